@@ -1,0 +1,70 @@
+"""How central each vertex is: PageRank and core numbers."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from batchmine.operators.graph.adjacency import Adjacency, adjacency, run_steps
+from batchmine.operators.graph.edges import is_loop, with_loops
+from batchmine.plans.lineage import checkpoint
+
+
+def pagerank(edges: DataFrame, usable: Column | None = None, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+    """Every vertex's PageRank over the distinct ``usable`` edges without loops: ``(id, score)``.
+
+    Vertices without such an out-edge share their score among all vertices, so scores sum to 1.
+    """
+    stranded = F.expr("sum(if(links = 0, score, 0))")
+    with adjacency(with_loops(edges, usable)) as graph:
+        vertices = checkpoint(_link_counts(graph, "links"), dead_ends=F.expr("count_if(links = 0)"))
+        uniform = 1 / max(vertices.count, 1)
+        scores, dead_end_score = vertices.rows.withColumn("score", F.lit(uniform)), vertices.metrics["dead_ends"] * uniform
+        for _ in range(iterations if vertices.count else 0):
+            base = (1 - damping + damping * dead_end_score) * uniform
+            received = graph.send(scores).groupBy(F.col("dst").alias("id"))
+            updated = received.agg(
+                F.expr("max(if(src = dst, links, NULL)) AS links"),
+                F.expr(f"{base!r}D + {damping!r}D * sum(if(src = dst, 0, score / links)) AS score"),
+            )
+            stored = checkpoint(updated, stranded=stranded)
+            scores, dead_end_score = stored.rows, stored.metrics["stranded"]
+    return scores.select("id", "score")
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """The largest k for which each vertex is in the k-core of the undirected network: ``(id, core)``.
+
+    Estimates start at the degrees. Each is replaced by the h-index of the neighbours' estimates
+    until none changes, which gives the exact core numbers (Montresor and others, 2013).
+    """
+    both_ways = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)").distinct()
+    with adjacency(both_ways) as graph:
+        estimates = _link_counts(graph, "core")
+        while True:
+            progress = run_steps(estimates, partial(_h_indexes, graph))
+            estimates = progress.rows
+            if not progress.metrics["fresh"]:
+                return estimates.select("id", F.col("core").cast("int"))
+
+
+def _link_counts(graph: Adjacency, name: str) -> DataFrame:
+    return graph.edges.groupBy(F.col("src").alias("id")).agg(F.count_if(~is_loop()).alias(name))
+
+
+def _h_indexes(graph: Adjacency, estimates: DataFrame) -> DataFrame:
+    """For each vertex the largest h such that h of its neighbours have an estimate of at least h.
+
+    Neighbours are counted per estimate first, so even a hub's window holds only O(sqrt(m)) rows.
+    """
+    from_the_top = Window.partitionBy("id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        graph.send(estimates)
+        .groupBy(F.col("dst").alias("id"), "core")
+        .agg(F.expr("count_if(src != dst) AS neighbours"), F.expr("bool_or(src = dst) AS is_own"))
+        .withColumn("supported", F.least("core", F.sum("neighbours").over(from_the_top)))
+        .groupBy("id")
+        .agg(F.expr("max(supported) AS core"), F.expr("max(supported) < max(if(is_own, core, NULL)) AS fresh"))
+    )
