@@ -1,0 +1,12 @@
+"""Every query whose result SQL can state agrees with that SQL on the sample tables."""
+
+import pytest
+
+from tests.expected_sql import EXPECTED_SQL
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize("query", EXPECTED_SQL)
+def test_query_matches_its_sql(spark, data_dir, query):
+    folder = str(data_dir / "sf0.01")
+    assert_matches_sql(query(spark, folder), folder, EXPECTED_SQL[query])
