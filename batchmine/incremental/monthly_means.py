@@ -40,7 +40,7 @@ def upsert_readings(
     def update(change: Change) -> None:
         change.require_settings(minimum_quality=minimum_quality)
         incoming = change.add(CURRENT_READINGS, latest_versions(readings))
-        stored = store.read_matching(CURRENT_READINGS, incoming, ["reading_id"])
+        stored = latest_versions(store.history(CURRENT_READINGS, incoming, ["reading_id"]))
         corrections = _in_exact_units(_signed_changes(stored, incoming.rows).where(is_good(minimum_quality)))
         sums = (
             corrections.unionByName(store.read(MONTHLY_SUMS))

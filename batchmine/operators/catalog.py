@@ -64,10 +64,10 @@ def top_authors_per_decade(authors: DataFrame, books: DataFrame, limit: int = 5)
         books.where(F.col("pub_year").isNotNull())
         .groupBy("author_id", decade.alias("decade"))
         .agg(F.count("*").alias("books"))
-        .join(author_names(authors), "author_id")
+        .join(authors.select("author_id").distinct(), "author_id")
     )
     leaders = top_shares_per_group(published, "decade", "books", "author_id", limit)
-    return leaders.select("decade", "rank", "author_id", "name", "books", "share")
+    return leaders.join(author_names(authors), "author_id").select("decade", "rank", "author_id", "name", "books", "share")
 
 
 def top_title_words(

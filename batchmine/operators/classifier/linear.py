@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,13 +49,21 @@ class LabelLayout:
         """One SQL text per lane. In the template, ``{i}`` is the lane and ``{slot}`` its label's index."""
         return [template.format(i=lane, slot=f"(block * {self.width} + {lane})") for lane in range(self.width)]
 
-    def label_array(self) -> Column:
-        """All labels as an array, in the order of their slots."""
-        return F.lit(list(self.labels)).cast("array<string>")
+    def unstack(self, template: str, name: str) -> str:
+        """SQL for a generator that turns the lanes of a row into rows ``(slot, NAME)``."""
+        return f"stack({self.width}, {', '.join(self.per_lane('{slot}, ' + template))}) AS (slot, {name})"
+
+    def slot_of(self, label_col: str) -> Column:
+        """The index of a label among all labels."""
+        return F.array_position(self._label_array, F.col(label_col)) - 1
 
-    def slot_of(self, label: str) -> Column:
-        """The index of the label in the given column."""
-        return F.array_position(self.label_array(), F.col(label)) - 1
+    def label_at(self, slot_col: str) -> Column:
+        """The label with an index; null for the unused lanes of the last block."""
+        return F.get(self._label_array, slot_col)
+
+    @cached_property
+    def _label_array(self) -> Column:
+        return F.lit(list(self.labels)).cast("array<string>")
 
     def widen(self, rows: DataFrame, keys: Sequence[str], value: str, frequency: Column) -> DataFrame:
         """Turn rows ``(*keys, label, value)`` into ``(*keys, block, frequency, w0, w1, ...)``."""

@@ -35,7 +35,8 @@ class Model(NamedTuple):
 
 def labeled_terms(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row ``(*by, label, term, count)`` with count 1 per term occurrence in a labeled document."""
-    occurrences = documents.select(*by, "label", F.explode("terms").alias("term"))
+    # Before a plain explode Spark tests the array for emptiness, which computes derived terms twice.
+    occurrences = documents.select(*by, "label", F.explode_outer("terms").alias("term"))
     return occurrences.where("label IS NOT NULL AND term IS NOT NULL").withColumn("count", F.lit(1).cast("long"))
 
 

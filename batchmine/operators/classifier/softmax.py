@@ -7,13 +7,13 @@ square root of its length.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchmine.operators.classifier.linear import TIE_DECIMALS, LabelLayout, best_label, sum_weights
+from batchmine.plans.iteration import fixed_partitioning
 from batchmine.plans.lineage import Measured, checkpoint
 from batchmine.plans.small import collect_bounded, local_table
 
@@ -50,28 +50,25 @@ def train_softmax(documents: DataFrame, steps: int = 4, learning_rate: float = 1
     """
     spark = documents.sparkSession
     labeled = documents.where(F.col("label").isNotNull())
-    labels = collect_bounded(labeled.select("label").distinct(), "labels")
-    layout = LabelLayout([row.label for row in labels])
+    sizes = collect_bounded(labeled.groupBy("label").agg(F.sum(F.array_size("terms"))), "labels")
+    layout = LabelLayout([label for label, _ in sizes])
     lanes = ", ".join(layout.per_lane("w{i} double"))
     untrained = Measured(local_table(spark, [], f"block int, term string, frequency bigint, {lanes}"), 0, 0)
 
-    examples = labeled.select("doc_id", layout.slot_of("label").alias("target"), "terms")
-    current = _evaluate(examples, untrained, layout)
-    while steps and current.count and learning_rate >= _SAFE_LEARNING_RATE:
-        moved = layout.per_lane(f"w{{i}} + {learning_rate!r}D * g{{i}} / (frequency + {_RARE_TERM_DAMPING}) AS w{{i}}")
-        proposal = replace(current, rows=current.rows.selectExpr("block", "term", "frequency", *moved))
-        evaluated = _evaluate(examples, proposal, layout)
-        if evaluated.metrics["loss"] < current.metrics["loss"]:
-            current, steps = evaluated, steps - 1
-        else:
-            learning_rate /= 2
-
-    weights = (
-        current.rows.selectExpr("*", f"stack({layout.width}, {', '.join(layout.per_lane('{slot}, w{i}'))}) AS (slot, weight)")
-        .where(F.col("slot") < len(labels))
-        .select("term", "frequency", F.get(layout.label_array(), "slot").alias("label"), "weight")
-    )
-    return SoftmaxModel(local_table(spark, labels, "label string"), weights)
+    with fixed_partitioning(spark, sum(occurrences or 0 for _, occurrences in sizes)):
+        targeted = labeled.select("doc_id", layout.slot_of("label").alias("target"), "terms")
+        examples = checkpoint(targeted.repartition("doc_id", "target").sortWithinPartitions("doc_id", "target")).rows
+        current = _evaluate(examples, untrained, layout)
+        while steps and current.count and learning_rate >= _SAFE_LEARNING_RATE:
+            evaluated = _evaluate(examples, _step(current, learning_rate, layout), layout)
+            if evaluated.metrics["loss"] < current.metrics["loss"]:
+                current, steps = evaluated, steps - 1
+            else:
+                learning_rate /= 2
+
+    weights = current.rows.selectExpr("term", "frequency", layout.unstack("w{i}", "weight"))
+    named = weights.select("term", "frequency", layout.label_at("slot").alias("label"), "weight")
+    return SoftmaxModel(local_table(spark, zip(layout.labels), "label string"), named.where("label IS NOT NULL"))
 
 
 def predict_softmax(documents: DataFrame, model: SoftmaxModel) -> DataFrame:
@@ -79,26 +76,32 @@ def predict_softmax(documents: DataFrame, model: SoftmaxModel) -> DataFrame:
     layout = LabelLayout([row.label for row in collect_bounded(model.labels, "labels")])
     weights = checkpoint(layout.widen(model.weights, ["term"], "weight", F.max("frequency")))
     identity = [column for column in documents.columns if column != "terms"]
-    margins = ", ".join(layout.per_lane("{slot}, w{i} / sqrt(greatest(length, 1))"))
     scores = (
         sum_weights(documents, weights, [], layout)
-        .selectExpr(*identity, f"stack({layout.width}, {margins}) AS (slot, score)")
-        .select(*identity, F.get(layout.label_array(), "slot").alias("candidate"), "score")
+        .selectExpr(*identity, layout.unstack("w{i} / sqrt(greatest(length, 1))", "score"))
+        .select(*identity, layout.label_at("slot").alias("candidate"), "score")
     )
     confidence = F.coalesce(F.round("confidence", TIE_DECIMALS), F.lit(0.0))
     return best_label(scores, confidence=True).select(*identity, "predicted", confidence.alias("confidence"))
 
 
+def _step(current: Measured, learning_rate: float, layout: LabelLayout) -> Measured:
+    moved = layout.per_lane(f"w{{i}} + {learning_rate!r}D * g{{i}} / (frequency + {_RARE_TERM_DAMPING}) AS w{{i}}")
+    return current.select("block", "term", "frequency", *map(F.expr, moved))
+
+
 def _evaluate(examples: DataFrame, weights: Measured, layout: LabelLayout) -> Measured:
     """The weights ``w0, ...`` beside their downhill gradient ``g0, ...``, with the metric ``loss``."""
-    spread = (
-        examples.join(_residuals(examples, weights, layout), ["doc_id", "target"])
-        .select("block", F.explode("terms").alias("term"), F.lit(1).alias("occurs"), "loss", *layout.per_lane("g{i}"))
+    gradient = (
+        examples.join(_residuals(examples, weights, layout).hint("merge"), ["doc_id", "target"])
+        .withColumn("term", F.explode("terms"))
+        .where(F.col("term").isNotNull())
         .groupBy("block", "term")
-        .agg(*map(F.expr, ["sum(occurs) AS frequency", "sum(loss) AS loss", *layout.per_lane("sum(g{i}) AS g{i}")]))
+        .agg(*map(F.expr, ["count(*) AS frequency", "sum(loss) AS loss", *layout.per_lane("sum(g{i}) AS g{i}")]))
     )
-    beside = spread.join(weights.rows.drop("frequency").hint("merge"), ["block", "term"], "left")
-    return checkpoint(beside.fillna(0.0, layout.per_lane("w{i}")), loss=F.sum("loss"))
+    beside = gradient.join(weights.rows.drop("frequency").hint("merge"), ["block", "term"], "left")
+    complete = beside.selectExpr(*gradient.columns, *layout.per_lane("coalesce(w{i}, 0D) AS w{i}"))
+    return checkpoint(complete, loss=F.sum("loss"))
 
 
 def _residuals(examples: DataFrame, weights: Measured, layout: LabelLayout) -> DataFrame:

@@ -7,7 +7,6 @@ thus reads the previous state only once, and several steps can run as one Spark
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,15 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchmine.operators.graph.edges import is_loop, source_vertices
+from batchmine.plans.iteration import fixed_partitioning
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
-from batchmine.plans.settings import SHUFFLE_PARTITIONS, hot_key_rows, overridden, shuffle_partitions
+from batchmine.plans.settings import hot_key_rows
 from batchmine.plans.skew import HotKeys
 
 STEPS_PER_CHECKPOINT = 4
 
-_MIN_EDGES_PER_PARTITION = 10_000
-_AMPLE_EDGES_PER_PARTITION = 1_000_000
-
 
 @dataclass(frozen=True)
 class Adjacency:
@@ -47,15 +44,13 @@ class Adjacency:
 def adjacency(edges: DataFrame | Measured) -> Iterator[Adjacency]:
     """Prepare edges, loops included, for the duration of a block. Checkpoint results before leaving it.
 
-    Inside the block every shuffle has the same number of partitions and adaptive execution is off.
-    Checkpoints then remember their partitioning, so a step shuffles its messages and neither the
-    edges nor, unless there are hubs, the state. Cached partitions that are lost with an executor
-    are rebuilt from the stored edges.
+    Inside the block a step shuffles its messages, and neither the edges nor, unless there are
+    hubs, the state. Cached partitions that are lost with an executor are rebuilt from the stored
+    edges.
     """
     stored = edges if isinstance(edges, Measured) else snapshot(edges)
     spark = stored.rows.sparkSession
-    settings = {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: _partition_count(stored)}
-    with overridden(spark, settings):
+    with fixed_partitioning(spark, stored.count):
         hubs = HotKeys.find(stored.rows, ["src"]) if stored.count > hot_key_rows(spark) else HotKeys(["src"], {})
         keys = ["src", *hubs.salt_columns]
         cached = hubs.split(stored.rows).repartition(*keys).sortWithinPartitions(*keys).persist()
@@ -73,11 +68,3 @@ def run_steps(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: i
     for _ in range(steps):
         state = step(state)
     return checkpoint(state, fresh=F.count_if("fresh"))
-
-
-def _partition_count(edges: Measured) -> int:
-    """The session's number of shuffle partitions, or fewer if the graph cannot keep them busy."""
-    spark = edges.rows.sparkSession
-    for_the_cores = min(spark.sparkContext.defaultParallelism, math.ceil(edges.count / _MIN_EDGES_PER_PARTITION))
-    for_the_data = math.ceil(edges.count / _AMPLE_EDGES_PER_PARTITION)
-    return min(shuffle_partitions(spark), max(for_the_cores, for_the_data, 1))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchmine.operators.graph.adjacency import Adjacency, adjacency, run_steps
 from batchmine.operators.graph.edges import is_loop, with_loops
-from batchmine.plans.lineage import checkpoint
+from batchmine.plans.lineage import Measured, checkpoint, snapshot
+from batchmine.plans.lookups import lookup
+
+# Laying the edges out again pays once no more than this share of them is still needed.
+_SHRINK_BELOW_SHARE = 1 / 3
 
 
 def pagerank(edges: DataFrame, usable: Column | None = None, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -17,37 +21,60 @@ def pagerank(edges: DataFrame, usable: Column | None = None, damping: float = 0.
 
     Vertices without such an out-edge share their score among all vertices, so scores sum to 1.
     """
-    stranded = F.expr("sum(if(links = 0, score, 0))")
     with adjacency(with_loops(edges, usable)) as graph:
-        vertices = checkpoint(_link_counts(graph, "links"), dead_ends=F.expr("count_if(links = 0)"))
-        uniform = 1 / max(vertices.count, 1)
-        scores, dead_end_score = vertices.rows.withColumn("score", F.lit(uniform)), vertices.metrics["dead_ends"] * uniform
+        start = _link_counts(graph, "links").withColumn("inflow", F.lit(0.0))
+        vertices = checkpoint(start, dead_ends=F.expr("count_if(links = 0)"))
+        # A score is its vertex's inflow over links plus a base that all vertices have in common.
+        state, stranded_inflow, base = vertices.rows, 0.0, 1 / max(vertices.count, 1)
         for _ in range(iterations if vertices.count else 0):
-            base = (1 - damping + damping * dead_end_score) * uniform
-            received = graph.send(scores).groupBy(F.col("dst").alias("id"))
+            offers = state.selectExpr("id", "links", f"try_divide({damping!r}D * ({base!r}D + inflow), links) AS part")
+            received = graph.send(offers).groupBy(F.col("dst").alias("id"))
             updated = received.agg(
-                F.expr("max(if(src = dst, links, NULL)) AS links"),
-                F.expr(f"{base!r}D + {damping!r}D * sum(if(src = dst, 0, score / links)) AS score"),
+                F.expr("max(if(src = dst, links, 0)) AS links"), F.expr("sum(if(src = dst, 0, part)) AS inflow")
             )
-            stored = checkpoint(updated, stranded=stranded)
-            scores, dead_end_score = stored.rows, stored.metrics["stranded"]
-    return scores.select("id", "score")
+            stranded = base * vertices.metrics["dead_ends"] + stranded_inflow
+            base = (1 - damping + damping * stranded) / vertices.count
+            stored = checkpoint(updated, stranded=F.expr("sum(if(links = 0, inflow, 0))"))
+            state, stranded_inflow = stored.rows, stored.metrics["stranded"]
+    return state.select("id", (F.col("inflow") + base).alias("score"))
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """The largest k for which each vertex is in the k-core of the undirected network: ``(id, core)``.
 
     Estimates start at the degrees. Each is replaced by the h-index of the neighbours' estimates
-    until none changes, which gives the exact core numbers (Montresor and others, 2013).
+    until none changes, which gives the exact core numbers (Montresor and others, 2013). Most
+    values of k settle early, so the edges are cut down to the unsettled vertices along the way.
     """
     both_ways = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)").distinct()
-    with adjacency(both_ways) as graph:
-        estimates = _link_counts(graph, "core")
-        while True:
-            progress = run_steps(estimates, partial(_h_indexes, graph))
-            estimates = progress.rows
-            if not progress.metrics["fresh"]:
-                return estimates.select("id", F.col("core").cast("int"))
+    remaining, outcomes = both_ways, []
+    while True:
+        stored = snapshot(remaining, links=F.count_if(~is_loop()))
+        with adjacency(stored) as graph:
+            start = outcomes[-1] if outcomes else _link_counts(graph, "core")
+            estimates, unsettled = _lower_estimates(graph, start, stored.metrics["links"] * _SHRINK_BELOW_SHARE)
+        outcomes.append(estimates.select("id", "core"))
+        if unsettled is None:
+            return reduce(DataFrame.union, outcomes).groupBy("id").agg(F.min("core").cast("int").alias("core"))
+        remaining = with_loops(lookup(stored.rows, unsettled.select(F.col("id").alias("dst")), ["dst"], "left_semi"))
+
+
+def _lower_estimates(graph: Adjacency, estimates: DataFrame, few_links: float) -> tuple[DataFrame, Measured | None]:
+    """Iterate until the unsettled vertices have only ``few_links``; return them too, or None if there are none.
+
+    Which vertices have an estimate of at least k depends only on which had one in the step before.
+    Once a step takes no vertex below k, the vertices whose estimate is k are therefore settled.
+    """
+    while True:
+        progress = run_steps(estimates, partial(_h_indexes, graph))
+        estimates = progress.rows
+        if not progress.metrics["fresh"]:
+            return estimates, None
+        vacated = estimates.where("fresh").selectExpr("explode(sequence(core + 1, before)) AS core").distinct()
+        # After the first step no estimate exceeds sqrt(2m), which bounds the broadcast.
+        unsettled = checkpoint(estimates.join(F.broadcast(vacated), "core", "left_semi"), links=F.sum("links"))
+        if (unsettled.metrics["links"] or 0) <= few_links:
+            return estimates, unsettled if unsettled.count else None
 
 
 def _link_counts(graph: Adjacency, name: str) -> DataFrame:
@@ -57,14 +84,16 @@ def _link_counts(graph: Adjacency, name: str) -> DataFrame:
 def _h_indexes(graph: Adjacency, estimates: DataFrame) -> DataFrame:
     """For each vertex the largest h such that h of its neighbours have an estimate of at least h.
 
-    Neighbours are counted per estimate first, so even a hub's window holds only O(sqrt(m)) rows.
+    Neighbours are counted per estimate first, so even a hub's window holds only O(sqrt(m)) rows. A
+    vertex that hears from no neighbour keeps the estimate it had ``before``.
     """
     from_the_top = Window.partitionBy("id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
     return (
         graph.send(estimates)
         .groupBy(F.col("dst").alias("id"), "core")
-        .agg(F.expr("count_if(src != dst) AS neighbours"), F.expr("bool_or(src = dst) AS is_own"))
-        .withColumn("supported", F.least("core", F.sum("neighbours").over(from_the_top)))
+        .agg(F.expr("count_if(src != dst) AS links"), F.expr("bool_or(src = dst) AS is_own"))
+        .withColumn("supported", F.least("core", F.sum("links").over(from_the_top)))
         .groupBy("id")
-        .agg(F.expr("max(supported) AS core"), F.expr("max(supported) < max(if(is_own, core, NULL)) AS fresh"))
+        .agg(F.expr("max(supported) AS h"), F.expr("max(if(is_own, core, 0)) AS before"), F.expr("sum(links) AS links"))
+        .selectExpr("id", "links", "before", "if(links > 0, h, before) AS core", "links > 0 AND h < before AS fresh")
     )

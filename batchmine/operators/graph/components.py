@@ -1,28 +1,20 @@
-"""Weakly and strongly connected components: ``(id, component, component_size)``.
-
-A component is named after its smallest id. Both algorithms run until they are done, and both use
-pointer jumping, so long chains do not cost one Spark job per vertex.
-"""
+"""Connected components of the network when the direction of edges is ignored."""
 
 from __future__ import annotations
 
-from functools import partial, reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchmine.operators.graph.adjacency import Adjacency, adjacency, run_steps
-from batchmine.operators.graph.edges import flatten_levels, is_loop, join_both_ends, links, name_groups
+from batchmine.operators.graph.edges import flatten_levels, join_both_ends, links, name_groups
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
 from batchmine.plans.lookups import fits_broadcast, lookup
 
-# Small-world networks settle within this many checkpoints; only deeper ones pay for pointer jumping.
-_CHECKPOINTS_BEFORE_JUMPING = 4
+# Broadcast pointers can be followed several times in one job without a shuffle.
+_JUMPS_PER_BROADCAST = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The pieces of the network when direction is ignored.
+    """``(id, component, component_size)``, where a component is named after its smallest id.
 
     Each vertex attaches to its smallest neighbour, the resulting trees are contracted to single
     vertices, and the same is done to what remains. The vertices at least halve every two levels,
@@ -39,84 +31,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _tree_roots(edges: DataFrame) -> Measured:
-    """``(id, group)``, where the group is the end of the path along ever smaller smallest neighbours."""
+    """``(id, group)``, where the group is the end of the path along ever smaller smallest neighbours.
+
+    Pointer jumping at least halves the remaining paths each time, so long chains are cheap.
+    """
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id"), F.least("src", "dst").alias("group"))
     pointers = checkpoint(ends.groupBy("id").agg(F.min("group").alias("group")))
     while True:
         parents = pointers.select(F.col("id").alias("group"), F.col("group").alias("parent"))
         jumped = pointers.rows
-        for _ in range(4 if fits_broadcast(parents) else 1):
+        for _ in range(_JUMPS_PER_BROADCAST if fits_broadcast(parents) else 1):
             joined = lookup(jumped.select("id", "group"), parents, ["group"])
             jumped = joined.selectExpr("id", "parent AS group", "parent != group AS moved")
         pointers = snapshot(jumped, moved=F.count_if("moved"))
         if not pointers.metrics["moved"]:
             return pointers
-
-
-def strongly_connected_components(edges: DataFrame) -> DataFrame:
-    """The groups of vertices with directed paths from each to every other.
-
-    Vertices are ranked by a one-to-one hash of their id. Each learns the lowest rank among its
-    ancestors and among its descendants; where the two are equal, the vertex is in the component
-    of the vertex with that rank. Members of one component always agree on both values, so only the
-    edges between unresolved vertices that agree are searched again.
-    """
-    remaining, outcomes = edges.select("src", "dst"), []
-    is_resolved = F.col("upstream") == F.col("downstream")
-    while True:
-        with adjacency(_both_directions(remaining)) as graph:
-            ranks = _lowest_ranks(graph)
-        outcomes.append(ranks.select("id", F.when(is_resolved, F.col("upstream")).alias("group")))
-        unresolved = checkpoint(ranks.where(~is_resolved))
-        undecided = snapshot(
-            join_both_ends(remaining.where(~is_loop()), unresolved, ["upstream", "downstream"])
-            .where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
-            .select("src", "dst")
-        )
-        if not undecided.count:
-            break
-        remaining = undecided.rows
-
-    group = F.coalesce(F.max("group"), F.xxhash64("id"))
-    members = reduce(DataFrame.unionByName, outcomes).groupBy("id").agg(group.alias("group"))
-    return name_groups(checkpoint(members).rows, "component")
-
-
-def _both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge ``along`` its direction and ``against`` it, and loops, which are both."""
-    stacked = edges.selectExpr(
-        """stack(4, src, dst, true, false, dst, src, false, true, src, src, true, true, dst, dst, true, true)
-           AS (src, dst, along, against)"""
-    )
-    return stacked.groupBy("src", "dst").agg(F.bool_or("along").alias("along"), F.bool_or("against").alias("against"))
-
-
-def _lowest_ranks(graph: Adjacency) -> DataFrame:
-    """``(id, upstream, downstream)``: the lowest ranks that reach each vertex and that it reaches."""
-    ranks = graph.vertices().selectExpr("id", "xxhash64(id) AS upstream", "xxhash64(id) AS downstream", "true AS fresh")
-    for checkpoints in count(1):
-        progress = run_steps(ranks, partial(_pass_on_ranks, graph))
-        if not progress.metrics["fresh"]:
-            return progress.rows
-        ranks = progress.rows if checkpoints < _CHECKPOINTS_BEFORE_JUMPING else _jump_ranks(progress)
-
-
-def _pass_on_ranks(graph: Adjacency, ranks: DataFrame) -> DataFrame:
-    upstream, downstream = "min(if(along, upstream, NULL))", "min(if(against, downstream, NULL))"
-    fresh = f"{upstream} < min(if(src = dst, upstream, NULL)) OR {downstream} < min(if(src = dst, downstream, NULL))"
-    return (
-        graph.send(ranks)
-        .where("fresh OR src = dst")
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.expr(upstream).alias("upstream"), F.expr(downstream).alias("downstream"), F.expr(fresh).alias("fresh"))
-    )
-
-
-def _jump_ranks(ranks: Measured) -> DataFrame:
-    """Let each vertex adopt what its best ancestor knows about ancestors, and likewise for descendants."""
-    jumped = ranks.rows
-    for side in ("upstream", "downstream"):
-        known = ranks.select(F.xxhash64("id").alias(side), F.col(side).alias("further"))
-        adopted = {"fresh": F.col("fresh") | (F.col("further") < F.col(side)), side: F.col("further")}
-        jumped = lookup(jumped, known, [side]).withColumns(adopted).drop("further")
-    return snapshot(jumped).rows

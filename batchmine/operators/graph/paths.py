@@ -2,51 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchmine.operators.graph.adjacency import STEPS_PER_CHECKPOINT, Adjacency, adjacency, run_steps
+from batchmine.operators.graph.adjacency import Adjacency, adjacency, run_steps
 from batchmine.operators.graph.edges import with_loops
 from batchmine.plans.lineage import checkpoint
 
 
-def advance(graph: Adjacency, reached: DataFrame, by: Sequence[str] = (), origin: str | None = None) -> DataFrame:
-    """Extend ``reached (id, hop, fresh)`` by one hop from its fresh rows.
-
-    Searches that differ in the columns ``by`` run side by side. The column ``origin`` is handed on
-    to newly reached vertices, which keep the smallest one they are offered.
-    """
-    carried = [f"coalesce(min(if(src = dst, {origin}, NULL)), min({origin})) AS {origin}"] if origin else []
-    values = ["min(if(src = dst, hop, hop + 1)) AS hop", "bool_and(src != dst) AS fresh", *carried]
+def advance(graph: Adjacency, reached: DataFrame) -> DataFrame:
+    """Extend ``reached (id, hop, fresh)`` by one hop from its fresh rows."""
     messages = graph.send(reached).where("fresh OR src = dst")
-    return messages.groupBy(F.col("dst").alias("id"), *by).agg(*map(F.expr, values))
-
-
-def search(
-    graph: Adjacency, starts: DataFrame, max_hops: int | None, by: Sequence[str] = (), origin: str | None = None
-) -> DataFrame:
-    """The vertices within ``max_hops`` edges of ``starts (id)``, each with its fewest edges as ``hop``.
-
-    The search ends early once a hop reaches nothing new. Only vertices with a loop take part.
-    """
-    if max_hops is not None and max_hops < 0:
-        raise ValueError(f"The number of hops cannot be negative: {max_hops}")
-    reached = starts.distinct().withColumns({"hop": F.lit(0), "fresh": F.lit(True)})
-    hops_left = float("inf") if max_hops is None else max_hops
-    while hops_left:
-        hops = min(STEPS_PER_CHECKPOINT, hops_left)
-        progress = run_steps(reached, partial(advance, graph, by=by, origin=origin), hops)
-        reached = progress.rows
-        hops_left = hops_left - hops if progress.metrics["fresh"] else 0
-    return reached.drop("fresh").join(graph.vertices().hint("merge"), "id", "left_semi")
-
-
-def hops_of_all_vertices(graph: Adjacency, starts: DataFrame, max_hops: int | None) -> DataFrame:
-    """``(id, hop)`` for every vertex with a loop, checkpointed; ``hop`` is null if it is not reached."""
-    return checkpoint(graph.vertices().join(search(graph, starts, max_hops).hint("merge"), "id", "left")).rows
+    return messages.groupBy(F.col("dst").alias("id")).agg(
+        F.expr("min(if(src = dst, hop, hop + 1)) AS hop"), F.expr("bool_and(src != dst) AS fresh")
+    )
 
 
 def hop_distances(edges: DataFrame, starts: DataFrame, usable: Column | None = None) -> DataFrame:
@@ -55,4 +26,10 @@ def hop_distances(edges: DataFrame, starts: DataFrame, usable: Column | None = N
     ``hops`` is null where no path leads. Starts that are not vertices are ignored.
     """
     with adjacency(with_loops(edges, usable)) as graph:
-        return hops_of_all_vertices(graph, starts.select("id"), None).withColumnRenamed("hop", "hops")
+        reached = starts.select("id").distinct().withColumns({"hop": F.lit(0), "fresh": F.lit(True)})
+        while True:
+            progress = run_steps(reached, partial(advance, graph))
+            reached = progress.rows
+            if not progress.metrics["fresh"]:
+                distances = graph.vertices().join(reached.hint("merge"), "id", "left")
+                return checkpoint(distances.select("id", F.col("hop").alias("hops"))).rows

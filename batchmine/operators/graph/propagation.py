@@ -1,9 +1,9 @@
 """How a chain message spreads from initiators, when each edge forwards it with some probability.
 
-A vertex forwards only when it is first reached, so each edge row is tried at most once. Drawing
-the live edges up front and searching along them is therefore the same process: the independent
-cascade model in its live-edge form (Kempe, Kleinberg and Tardos, 2003). Only sources, the vertices
-with an out-edge, take part; a message to any other vertex is lost.
+This is the independent cascade model (Kempe, Kleinberg and Tardos, 2003). Whether an edge row is
+live, and would forward, depends only on the seed and the row, so a run draws just the edges out of
+the vertices it reaches. Only sources, the vertices with an out-edge, take part; a message to any
+other vertex is lost.
 """
 
 from __future__ import annotations
@@ -16,10 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchmine.functions.draws import DEFAULT_SEED, check_probability, edge_draw, vertex_draw
-from batchmine.operators.graph.adjacency import Adjacency, adjacency
 from batchmine.operators.graph.edges import source_vertices
-from batchmine.operators.graph.paths import hops_of_all_vertices, search
-from batchmine.plans.lineage import checkpoint
+from batchmine.plans.lineage import Measured, checkpoint, row_bytes
 from batchmine.plans.lookups import lookup
 from batchmine.plans.settings import shuffle_partitions
 from batchmine.plans.small import each_of, local_table
@@ -49,8 +47,7 @@ def sample_edges(
     ``k`` numbers the parallel edges of a pair from 1. Adding rows never removes a kept one.
     """
     check_probability("probability", probability)
-    pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("tries"))
-    return _number_tries(pairs).where(edge_draw(seed) < probability).select("src", "dst", "k")
+    return _live_tries(edges.select("src", "dst"), probability, seed)
 
 
 def forward_messages(state: DataFrame, edges: DataFrame) -> DataFrame:
@@ -76,7 +73,7 @@ def propagate(
     initiators: DataFrame | None = None,
     ratio: float = DEFAULT_INITIATOR_RATIO,
     probability: float = DEFAULT_FORWARDING_PROBABILITY,
-    max_rounds: int | None = DEFAULT_ROUNDS,
+    max_rounds: int = DEFAULT_ROUNDS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Which sources get the message within ``max_rounds`` hops: ``(id, received)``.
@@ -84,44 +81,43 @@ def propagate(
     The message starts at ``initiators (id)`` or else at a drawn ``ratio`` of the sources. The run
     ends early when no message remains.
     """
-    with adjacency(live_edges(edges, probability, seed).drop("k")) as graph:
-        starts = _drawn_initiators(graph, ratio, seed) if initiators is None else initiators.select("id")
-        hops = hops_of_all_vertices(graph, starts, max_rounds)
-    return hops.select("id", F.col("hop").isNotNull().alias("received"))
+    sources = checkpoint(source_vertices(edges)).rows
+    starts = _drawn(sources, ratio, seed) if initiators is None else initiators.select("id").distinct()
+    reached = _cascade(edges, starts, probability, max_rounds, seed)[-1]
+    return sources.join(reached, "id", "left").select("id", F.col("hop").isNotNull().alias("received"))
 
 
 def propagate_campaigns(
     edges: DataFrame,
     initiators: DataFrame,
     probability: float = DEFAULT_FORWARDING_PROBABILITY,
-    max_rounds: int | None = DEFAULT_ROUNDS,
+    max_rounds: int = DEFAULT_ROUNDS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Whom each campaign of ``initiators (campaign, id)`` reaches, and when: ``(campaign, id, hop)``.
 
     All campaigns travel over the same live edges in the same jobs without affecting each other.
     """
-    with adjacency(live_edges(edges, probability, seed).drop("k")) as graph:
-        reached = search(graph, initiators.select("campaign", "id"), max_rounds, by=["campaign"])
-        return checkpoint(reached.select("campaign", "id", "hop")).rows
+    starts = initiators.select("campaign", "id").distinct()
+    reached = _cascade(edges, starts, probability, max_rounds, seed, by=["campaign"])[-1]
+    return reached.join(source_vertices(edges), "id").select("campaign", "id", "hop")
 
 
 def initiator_attribution(
     edges: DataFrame,
     ratio: float = DEFAULT_INITIATOR_RATIO,
     probability: float = DEFAULT_FORWARDING_PROBABILITY,
-    max_rounds: int | None = DEFAULT_ROUNDS,
+    max_rounds: int = DEFAULT_ROUNDS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Credit each reached source to its nearest initiator: ``(initiator, credited, max_hop)``.
 
     Of equally near initiators the one with the smallest id is credited.
     """
-    with adjacency(live_edges(edges, probability, seed).drop("k")) as graph:
-        starts = _drawn_initiators(graph, ratio, seed).withColumn("initiator", F.col("id"))
-        reached = search(graph, starts, max_rounds, origin="initiator")
-        credits = reached.groupBy("initiator").agg(F.count("*").alias("credited"), F.max("hop").alias("max_hop"))
-        return checkpoint(credits).rows
+    sources = checkpoint(source_vertices(edges)).rows
+    reached = _cascade(edges, _drawn(sources, ratio, seed), probability, max_rounds, seed)[-1]
+    credited = reached.join(sources, "id").groupBy("initiator")
+    return credited.agg(F.count("*").alias("credited"), F.max("hop").alias("max_hop"))
 
 
 def round_report(
@@ -131,32 +127,25 @@ def round_report(
     rounds: int = DEFAULT_ROUNDS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """One row per round of forwarding, with its senders, messages and what became of its recipients."""
-    round_no, hop = F.col("round_no"), F.col("hop")
-    with adjacency(live_edges(edges, probability, seed)) as graph:
-        sources = hops_of_all_vertices(graph, _drawn_initiators(graph, ratio, seed), rounds - 1)
-        senders = sources.where(hop.isNotNull()).select("id", (hop + 1).alias("round_no"))
-        outcomes = checkpoint(
-            graph.send(senders)
-            .where(F.col("k") > 0)
-            .groupBy(round_no, F.col("dst").alias("id"))
-            .agg(F.count("*").alias("messages"))
-            .join(sources.withColumn("is_source", F.lit(True)).hint("merge"), "id", "left")
-            .groupBy(round_no)
-            .agg(
-                F.sum("messages").alias("messages"),
-                F.count("*").alias("recipients"),
-                F.count_if(F.col("is_source").isNull()).alias("lost"),
-                F.count_if(hop < round_no).alias("already_reached"),
-            )
-        )
-    return (
-        local_table(edges.sparkSession, [(number + 1,) for number in range(rounds)], "round_no int")
-        .join(senders.groupBy(round_no).agg(F.count("*").alias("senders")), "round_no", "left")
-        .join(outcomes.rows, "round_no", "left")
-        .fillna(0)
-        .withColumn("newly_reached", F.col("recipients") - F.col("lost") - F.col("already_reached"))
+    """One row per round of forwarding, with its senders, its messages and the fate of their recipients."""
+    sources = checkpoint(source_vertices(edges)).rows
+    states = _cascade(edges, _drawn(sources, ratio, seed), probability, rounds, seed)
+    figures = {
+        "senders": "count_if(is_source AND hop = round_no - 1)",
+        "messages": "sum(messages)",
+        "recipients": "count_if(messages > 0)",
+        "lost": "count_if(messages > 0 AND is_source IS NULL)",
+        "already_reached": "count_if(messages > 0 AND is_source AND hop < round_no)",
+        "newly_reached": "count_if(is_source AND hop = round_no)",
+    }
+    report = (
+        _numbered(states, "round_no")
+        .join(sources.withColumn("is_source", F.lit(True)), "id", "left")
+        .groupBy("round_no")
+        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
     )
+    every_round = local_table(edges.sparkSession, zip(range(1, rounds + 1)), "round_no int")
+    return every_round.join(report, "round_no", "left").fillna(0)
 
 
 def reach_sweep(
@@ -171,37 +160,83 @@ def reach_sweep(
     One search answers for all probabilities. Each vertex keeps, over all paths to it, the smallest
     value of the path's largest draw; it is reached under every probability above that value.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("tries"), F.count_if("is_friend").alias("friends"))
-    draws = (
-        _number_tries(pairs)
-        .withColumn("all_draw", edge_draw(seed))
-        .selectExpr("src", "dst", "all_draw", "if(k <= friends, all_draw, 1D) AS friend_draw")
-        .union(source_vertices(edges).selectExpr("id", "id", "-1D", "-1D"))
-    )
-    after_each_round = []
-    with adjacency(draws) as graph:
-        needed = _drawn_initiators(graph, ratio, seed).selectExpr("id", "-1D AS all", "-1D AS friend")
-        for number in range(1, rounds + 1):
-            offers = graph.send(needed).groupBy(F.col("dst").alias("id"))
-            best = offers.agg(*(F.min(F.greatest(scope, f"{scope}_draw")).alias(scope) for scope in ("all", "friend")))
-            needed = checkpoint(best.join(graph.vertices().hint("merge"), "id", "left_semi")).rows
-            after_each_round.append(needed.withColumn("rounds", F.lit(number)))
-
-    settings = product(("all", "friend"), probabilities_pct, range(1, rounds + 1), [False])
-    every_setting = local_table(edges.sparkSession, settings, "scope string, probability_pct int, rounds int, hit boolean")
+    scopes = ("all", "friend")
+    sources = checkpoint(source_vertices(edges)).rows
+    states = [checkpoint(_drawn(sources, ratio, seed).selectExpr("id", "-1D AS all", "-1D AS friend"))]
+    for _ in range(rounds):
+        pairs = (
+            lookup(edges.select("src", "dst", "is_friend"), states[-1].select(F.col("id").alias("src"), *scopes), ["src"])
+            .groupBy("src", "dst", *scopes)
+            .agg(F.count("*").alias("tries"), F.count_if("is_friend").alias("friends"))
+        )
+        offers = (
+            _number_tries(pairs)
+            .withColumn("draw", edge_draw(seed))
+            .selectExpr("dst", "greatest(all, draw)", "greatest(friend, if(k <= friends, draw, 1))")
+        )
+        needed = states[-1].rows.union(offers).groupBy("id").agg(*(F.min(scope).alias(scope) for scope in scopes))
+        states.append(checkpoint(needed))
+
+    settings = product(scopes, probabilities_pct, range(1, rounds + 1), [False])
+    no_hits = local_table(edges.sparkSession, settings, "scope string, probability_pct int, rounds int, hit boolean")
     return (
-        reduce(DataFrame.unionByName, after_each_round)
-        .unpivot("rounds", ["all", "friend"], "scope", "needed")
-        .withColumn("probability_pct", each_of(set(probabilities_pct), "int"))
+        _numbered([state.rows for state in states], "rounds")
+        .where(F.col("rounds") > 0)
+        .join(sources, "id")
+        .unpivot("rounds", list(scopes), "scope", "needed")
+        .withColumn("probability_pct", each_of(sorted(set(probabilities_pct)), "int"))
         .select("scope", "probability_pct", "rounds", (F.col("needed") < F.col("probability_pct") / 100).alias("hit"))
-        .unionByName(every_setting)
+        .unionByName(no_hits)
         .groupBy("scope", "probability_pct", "rounds")
         .agg(F.count_if("hit").alias("reached"))
     )
 
 
-def _drawn_initiators(graph: Adjacency, ratio: float, seed: int) -> DataFrame:
-    return select_initiators(graph.vertices(), ratio, seed).where("received").select("id")
+def _cascade(
+    edges: DataFrame, starts: DataFrame, probability: float, max_rounds: int, seed: int, by: Sequence[str] = ()
+) -> list[DataFrame]:
+    """The state at the start and after each round that had senders.
+
+    A state has a row ``(*by, id, hop, initiator, messages)`` for each start and each vertex sent a
+    message so far, whether or not it is a source. ``messages`` are those of the latest round.
+    """
+    check_probability("probability", probability)
+    if max_rounds < 0:
+        raise ValueError(f"The number of rounds cannot be negative: {max_rounds}")
+    state = checkpoint(starts.selectExpr(*by, "id", "0 AS hop", "id AS initiator", "0L AS messages", "true AS fresh"))
+    senders, states = state, [state.rows]
+    while senders.count and len(states) <= max_rounds:
+        outgoing = senders.select(*by, F.col("id").alias("src"), (F.col("hop") + 1).alias("hop"), "initiator")
+        messages = _live_tries(lookup(edges.select("src", "dst"), outgoing, ["src"]), probability, seed)
+        merged = (
+            state.rows.selectExpr(*by, "id", "hop", "initiator", "false AS is_message")
+            .union(messages.selectExpr(*by, "dst", "hop", "initiator", "true"))
+            .groupBy(*by, "id")
+            .agg(
+                F.expr("min(hop) AS hop"),
+                F.expr("coalesce(min(if(is_message, NULL, initiator)), min(initiator)) AS initiator"),
+                F.expr("count_if(is_message) AS messages"),
+                F.expr("bool_and(is_message) AS fresh"),
+            )
+        )
+        state = checkpoint(merged, fresh=F.count_if("fresh"), fresh_bytes=F.sum(F.when(F.col("fresh"), row_bytes(merged))))
+        senders = Measured(state.rows.where("fresh"), state.metrics["fresh"], state.metrics["fresh_bytes"] or 0)
+        states.append(state.rows)
+    return states
+
+
+def _drawn(sources: DataFrame, ratio: float, seed: int) -> DataFrame:
+    return select_initiators(sources, ratio, seed).where("received").select("id")
+
+
+def _numbered(states: Sequence[DataFrame], column: str) -> DataFrame:
+    return reduce(DataFrame.union, (state.withColumn(column, F.lit(number)) for number, state in enumerate(states)))
+
+
+def _live_tries(edges: DataFrame, probability: float, seed: int) -> DataFrame:
+    """Number equal rows in a new column ``k`` and keep those whose draw is below the probability."""
+    pairs = edges.groupBy(*edges.columns).agg(F.count("*").alias("tries"))
+    return _number_tries(pairs).where(edge_draw(seed) < probability).drop("tries")
 
 
 def _number_tries(pairs: DataFrame) -> DataFrame:

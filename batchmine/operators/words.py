@@ -115,7 +115,8 @@ def approx_frequent_words(
     sketches = kept.groupBy(F.spark_partition_id() % _SKETCH_MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("total")
     )
-    merged = sketches.agg(
+    # Combining no sketches is an error; with a grouping key, empty input gives no row to combine.
+    merged = sketches.groupBy(F.col("total") > 0).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
     )
     return (

@@ -30,22 +30,17 @@ class Measured:
     metrics: Mapping[str, Any] = field(default_factory=dict)
 
     def select(self, *columns: Column | str) -> Measured:
-        """Pick or rename columns. The measured size stays valid as an upper bound."""
-        return replace(self, rows=self.rows.select(*columns))
+        """Pick or rename columns. The size stays valid as an upper bound."""
+        rows = self.rows.select(*columns)
+        fixed, varying = _size_terms(rows.schema)
+        varying_size = self.size - _size_terms(self.rows.schema)[0] * self.count if varying else 0
+        return replace(self, rows=rows, size=fixed * self.count + varying_size)
 
 
 def row_bytes(rows: DataFrame) -> Column:
     """The approximate size in memory of each row of ``rows``."""
-    terms = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.schema)}L"]
-    for column in rows.schema:
-        name = "`" + column.name.replace("`", "``") + "`"
-        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
-            terms.append(f"coalesce(octet_length({name}), 0)")
-        elif isinstance(column.dataType, T.ArrayType) and isinstance(column.dataType.elementType, T.NumericType):
-            terms.append(f"{_FIELD_BYTES}L * coalesce(array_size({name}) + 2, 0)")
-        elif isinstance(column.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            terms.append(f"{_FIELD_BYTES}L * coalesce(octet_length(cast({name} AS string)), 0)")
-    return F.expr(" + ".join(terms))
+    fixed, varying = _size_terms(rows.schema)
+    return F.expr(" + ".join([f"{fixed}L", *varying]))
 
 
 def measure(rows: DataFrame, **metrics: Column) -> Measured:
@@ -74,6 +69,20 @@ def snapshot(rows: DataFrame, path: str | None = None, **metrics: Column) -> Mea
     return _measured(spark.read.schema(rows.schema).parquet(path), observation.get)
 
 
+def _size_terms(schema: T.StructType) -> tuple[int, list[str]]:
+    """The bytes that every row takes, and SQL for the further bytes of each column of varying length."""
+    varying = []
+    for column in schema:
+        name, kind = "`" + column.name.replace("`", "``") + "`", column.dataType
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            varying.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            varying.append(f"{_FIELD_BYTES}L * coalesce(array_size({name}) + 2, 0)")
+        elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
+            varying.append(f"{_FIELD_BYTES}L * coalesce(octet_length(cast({name} AS string)), 0)")
+    return _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema), varying
+
+
 def _aggregates(rows: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
     wanted = {"_count": F.count("*"), "_size": F.sum(row_bytes(rows)), **metrics}
     return [aggregate.alias(name) for name, aggregate in wanted.items()]

@@ -21,8 +21,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows of one key beyond which the key is split over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
+    """The number of rows up to which a key is never worth splitting over several tasks."""
+    return max(int(spark.conf.get(HOT_KEY_ROWS, "10000")), 1)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -14,6 +14,7 @@ from batchmine.plans.settings import hot_key_rows, shuffle_partitions
 
 # Pieces are much smaller than a partition, so it does no harm if a few hash to the same one.
 _PIECES_PER_LIMIT = 4
+_SAMPLED_ROWS_OF_A_HOT_KEY = 100
 
 
 @dataclass(frozen=True)
@@ -32,15 +33,19 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], salt: str = "_salt") -> HotKeys:
-        """Count the rows of each key. A key is hot if it would fill half an average partition.
+        """Find the keys that would fill half an average partition: fewer than 2P, with P partitions.
 
-        With P shuffle partitions there are therefore fewer than 2P hot keys, whatever the data.
+        Key sizes are estimated from a sample. The estimate only steers where rows go; every row
+        takes part in the join whatever it says.
         """
         spark = rows.sparkSession
-        floor, halves = hot_key_rows(spark), 2 * shuffle_partitions(spark)
+        halves = 2 * shuffle_partitions(spark)
+        floor = min(hot_key_rows(spark), _SAMPLED_ROWS_OF_A_HOT_KEY)
         seen = Observation()
         largest = (
-            rows.groupBy(F.expr(_fingerprint(rows, keys)).alias("key"))
+            rows.select(F.expr(_fingerprint(rows, keys)).alias("key"))
+            .sample(floor / hot_key_rows(spark), seed=0)
+            .groupBy("key")
             .count()
             .observe(seen, F.sum("count").alias("rows"))
             .where(F.col("count") > floor)

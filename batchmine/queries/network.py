@@ -10,7 +10,16 @@ from batchmine.incremental.current_marks import CURRENT_MARKS, upsert_marks
 from batchmine.incremental.deliveries import deliveries
 from batchmine.jobs.network import run_out_degree_distribution
 from batchmine.operators import summaries
-from batchmine.operators.graph import centrality, communities, components, degrees, edges, signs, triangles
+from batchmine.operators.graph import (
+    centrality,
+    communities,
+    components,
+    degrees,
+    edges,
+    signs,
+    strong_components,
+    triangles,
+)
 from batchmine.plans.lineage import snapshot
 from batchmine.plans.workspace import scratch_path
 from batchmine.queries.staging import fresh_store, stage_lines, stage_stream
@@ -130,7 +139,7 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """Find the groups whose members can all reach each other."""
-    return components.strongly_connected_components(_edges(spark, folder))
+    return strong_components.strongly_connected_components(_edges(spark, folder))
 
 
 def friend_pagerank(spark: SparkSession, folder: str) -> DataFrame:

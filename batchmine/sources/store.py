@@ -12,13 +12,13 @@ import copy
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from batchmine.plans.lineage import Measured, snapshot
-from batchmine.plans.lookups import lookup
+from batchmine.plans.lookups import fits_broadcast, lookup
 from batchmine.plans.small import local_table
 from batchmine.sources.filesystem import Files
 
@@ -26,6 +26,8 @@ from batchmine.sources.filesystem import Files
 # table has O(log n) folders, and each row has been rewritten O(log n) times.
 FOLDERS_PER_COMPACTION = 8
 
+_SMALL_DELIVERY_RATIO = 4
+
 
 @dataclass(frozen=True)
 class Table:
@@ -79,12 +81,16 @@ class Store:
 
         return [current(table) for table in tables]
 
-    def read_matching(self, table: Table, wanted: Measured, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree with a ``wanted`` row on some key columns. Only they are merged."""
+    def history(self, table: Table, delivered: Measured, on: Sequence[str]) -> DataFrame:
+        """Unmerged stored rows that include all those agreeing with a ``delivered`` row on some columns.
+
+        For a delivery that is small beside the table, all other rows are dropped in the scan and
+        never shuffled. For a large one that would cost as much as it saves.
+        """
         folders = self._latest_commit()["tables"].get(table.name, [])
-        keys = replace(wanted, rows=wanted.rows.select(*on).distinct())
-        rows = lookup(self._scan(table, folders), keys, on, "left_semi")
-        return table.merge(rows) if len(folders) > 1 else rows
+        rows, keys = self._scan(table, folders), delivered.select(*on)
+        is_small = fits_broadcast(keys) and keys.count * _SMALL_DELIVERY_RATIO < sum(each["rows"] for each in folders)
+        return lookup(rows, keys, on, "left_semi") if is_small else rows
 
     def apply(self, delivery: int | str, update: Callable[[Change], object]) -> bool:
         """Let ``update`` change the tables and commit the result, unless the delivery is known.
@@ -141,7 +147,8 @@ class Change:
         path = f"{table.name}/{uuid.uuid4().hex}"
         written = snapshot(rows, f"{self.store.path}/{path}", **metrics)
         if written.count:
-            self.folders.setdefault(table.name, []).append({"path": path, "generation": generation})
+            folder = {"path": path, "generation": generation, "rows": written.count}
+            self.folders.setdefault(table.name, []).append(folder)
         return written
 
     def _compact(self, table: Table) -> None:

@@ -32,10 +32,12 @@ def current_distribution(store: Store) -> DataFrame:
 
 def _add_edges(change: Change, edges: DataFrame) -> None:
     added = change.add(OUT_DEGREES, all_out_degrees(edges))
-    before = change.store.read_matching(OUT_DEGREES, added, ["id"]).withColumnRenamed("degree", "before")
+    earlier = change.store.history(OUT_DEGREES, added, ["id"]).withColumn("before", F.col("degree"))
     histogram = (
-        added.rows.join(before, "id", "left")
-        .selectExpr("stack(2, coalesce(before, 0) + degree, 1L, before, -1L) AS (degree, vertices)")
+        added.rows.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.sum("degree").alias("after"), F.sum("before").alias("before"))
+        .selectExpr("stack(2, after, 1L, before, -1L) AS (degree, vertices)")
         .where(F.col("degree").isNotNull())
         .unionByName(change.store.read(DEGREE_HISTOGRAM))
         .groupBy("degree")

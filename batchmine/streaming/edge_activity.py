@@ -31,7 +31,7 @@ def _add_edges(change: Change, edges: DataFrame) -> None:
     change.add(UNDATED_EDGES, edges.where(created_at.isNull()).drop("created_at"))
     dated = edges.where(created_at.isNotNull()).withColumn("day", created_at.cast("date"))
     marks = change.add(SEEN_MARKS, dated.select("day", "src", "dst", "sign_text", "created_at").distinct())
-    earlier = change.store.read_matching(SEEN_MARKS, marks, ["day", "src"])
+    earlier = change.store.history(SEEN_MARKS, marks, ["day", "src"])
 
     is_new, is_friend = F.col("is_new"), is_friend_sign("sign_text")
     additions = (
