@@ -1,13 +1,15 @@
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from batchmine.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from batchmine.plans.small import local_table
 from batchmine.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from batchmine.sources.filesystem import Files
+from batchmine.sources.store import Store
+from tests.support import AS_IF_HUGE, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +17,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -40,10 +44,33 @@ def table(spark):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for large data: no table fits a broadcast, and a few rows make a key hot."""
-    settings = {BROADCAST_BYTES: "0", HOT_KEY_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with temporary_settings(spark, AS_IF_HUGE):
+        yield
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A block in which the n-th commit to a store fails, just before or just after it takes effect."""
+    publish = Files.publish
+
+    @contextmanager
+    def stopping(nth, after=False):
+        attempts = itertools.count(1)
+
+        def unreliable(files, path, content):
+            is_last = next(attempts) == nth
+            if after or not is_last:
+                publish(files, path, content)
+            if is_last:
+                raise InterruptedError("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Files, "publish", unreliable)
+            yield
+
+    return stopping

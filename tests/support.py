@@ -1,12 +1,17 @@
 """Helpers for comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 
+from batchmine.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from batchmine.sources.tables import SCHEMAS
 
+# Sends small data down the paths meant for large data: nothing fits a broadcast, and a few rows make a key hot.
+AS_IF_HUGE = {BROADCAST_BYTES: "0", HOT_KEY_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -19,6 +24,30 @@ SPARK_TYPES = {
 }
 
 
+@contextmanager
+def temporary_settings(spark, settings):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def final_plan(frame):
+    """Run a query and return the operators of the plan that Spark ended up using, subqueries included."""
+    frame.collect()
+    kept, skipped_depth = [], None
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_depth is not None and depth >= skipped_depth:
+            continue
+        skipped_depth = depth if "== Initial Plan ==" in line else None
+        kept.append(line.lstrip(" :+-"))
+    return "\n".join(kept)
+
+
 def connect(folder):
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
@@ -51,7 +80,8 @@ def assert_matches_sql(frame, folder, statement):
     """Compare the column names, column types and rows of a DataFrame with those of a statement."""
     with connect(folder) as connection:
         expected = connection.sql(statement)
-        assert frame.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        columns = [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
         assert_same_rows(frame, expected.fetchall())
 
 
