@@ -14,6 +14,7 @@ from batchmine.jobs.monthly_average import run_monthly_average
 from batchmine.jobs.network import run_message_propagation, run_out_degree_distribution
 from batchmine.jobs.streams import STREAMS, run_stream
 from batchmine.jobs.word_count import run_word_count
+from batchmine.plans.workspace import remove_scratch
 from batchmine.queries import catalog, classifier, network, propagation, temperatures, words
 from batchmine.session import build_session
 from batchmine.sources.filesystem import output_mode
@@ -96,7 +97,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
-    job = options.pop("job")
-    result = job(build_session(), **options)
-    if result is not None:
-        result.show(truncate=False)
+    job, spark = options.pop("job"), build_session()
+    try:
+        result = job(spark, **options)
+        if result is not None:
+            result.show(truncate=False)
+    finally:
+        remove_scratch(spark)

@@ -6,6 +6,8 @@ task retries the way ``rand()`` does.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,23 +15,29 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = -559038737
 
 
-def draw(*parts: Column) -> Column:
-    """A uniform number in [0, 1): the first 32 bits of the MD5 of the parts joined by colons."""
-    digest = F.md5(F.concat_ws(":", *parts))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32)
+def vertex_key(seed: int) -> Column:
+    """What the draw for the vertex in column ``id`` depends on."""
+    return F.concat_ws(":", F.lit(f"{seed}:v"), "id")
+
+
+def edge_key(seed: int) -> Column:
+    """What the draw for the ``k``-th parallel edge from ``src`` to ``dst`` depends on."""
+    return F.concat_ws(":", F.lit(f"{seed}:e"), "src", "dst", "k")
 
 
-def vertex_draw(seed: int) -> Column:
-    """The draw for the vertex in column ``id``."""
-    return draw(F.lit(f"{seed}:v"), F.col("id"))
+def draw(key: Column) -> Column:
+    """A uniform number in [0, 1): the first 32 bits of the key's MD5, divided by 2^32."""
+    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long") / float(2**32)
 
 
-def edge_draw(seed: int) -> Column:
-    """The draw for the ``k``-th parallel edge from ``src`` to ``dst``."""
-    return draw(F.lit(f"{seed}:e"), F.col("src"), F.col("dst"), F.col("k"))
+def is_drawn(key: Column, probability: float) -> Column:
+    """Whether ``draw(key) < probability``. Comparing the hex digits saves converting them."""
+    check_probability(probability)
+    threshold = math.ceil(probability * 2**32)
+    return F.md5(key) < f"{threshold:08x}" if threshold < 2**32 else F.lit(True)
 
 
-def check_probability(name: str, value: float) -> None:
+def check_probability(value: float) -> None:
     """Raise unless ``value`` lies between 0 and 1."""
     if not 0 <= value <= 1:
-        raise ValueError(f"{name} must lie between 0 and 1, not {value}")
+        raise ValueError(f"A probability or ratio must lie between 0 and 1, not {value}")

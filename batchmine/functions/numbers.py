@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 INTEGER_PATTERN = r"[+-]?[0-9]+"
+# Integers with so few digits that they cannot overflow 32 and 64 bits.
+SAFE_INT_PATTERN = r"[+-]?[0-9]{1,9}"
+SAFE_BIGINT_PATTERN = r"[+-]?[0-9]{1,18}"
 DECIMAL_PATTERN = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 FLOAT_PATTERN = r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)|NaN"
 

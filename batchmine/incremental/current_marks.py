@@ -18,7 +18,9 @@ def latest_marks(marks: DataFrame) -> DataFrame:
     return marks.groupBy("src", "dst").agg(is_friend.alias("is_friend"), latest.alias("marked_at"))
 
 
-CURRENT_MARKS = Table("current_marks", "src bigint, dst bigint, is_friend boolean, marked_at timestamp_ntz", latest_marks)
+CURRENT_MARKS = Table(
+    "current_marks", "src bigint, dst bigint, is_friend boolean, marked_at timestamp_ntz", latest_marks
+)
 
 
 def upsert_marks(store: Store, delivery: int | str, edges: DataFrame) -> bool:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchmine.functions.draws import DEFAULT_SEED
-from batchmine.operators.graph.adjacency import STEPS_PER_CHECKPOINT, Adjacency, adjacency
-from batchmine.operators.graph.paths import advance
+from batchmine.operators.graph.adjacency import STEPS_PER_CHECKPOINT
+from batchmine.operators.graph.paths import search
 from batchmine.operators.graph.propagation import (
     DEFAULT_FORWARDING_PROBABILITY,
     DEFAULT_INITIATOR_RATIO,
@@ -19,7 +19,9 @@ from batchmine.plans.lineage import measure
 from batchmine.sources.store import Change, Store, Table
 
 # One row per source, with the round in which it got the message: 0 for initiators, null if it has not.
-VERTEX_STATE = Table("vertex_state", "id bigint, hop int", lambda rows: rows.groupBy("id").agg(F.min("hop").alias("hop")))
+VERTEX_STATE = Table(
+    "vertex_state", "id bigint, hop int", lambda rows: rows.groupBy("id").agg(F.min("hop").alias("hop"))
+)
 LIVE_EDGES = Table("live_edges", "src bigint, dst bigint")
 
 
@@ -58,30 +60,26 @@ def propagate_until_quiet(
         change.require_settings(**settings)
         live = change.replace(LIVE_EDGES, live_edges(edges, probability, seed)).rows
         sources = live.where(F.col("k") == 0).select(F.col("src").alias("id"))
-        state = change.replace(VERTEX_STATE, _at_start(select_initiators(sources, ratio, seed)), senders=F.count("hop"))
-        change.notes.update(rounds=0, senders=state.metrics["senders"])
-
-    store.check_settings(**settings)
-    store.apply(0, start)
-    if store.notes["senders"]:
-        with adjacency(measure(store.read(LIVE_EDGES))) as graph:
-            while store.notes["senders"]:
-                _commit_further_rounds(store, graph, rounds_per_commit)
-    return current_state(store)
+        change.replace(VERTEX_STATE, _at_start(select_initiators(sources, ratio, seed)))
+        change.notes.update(rounds=0, is_quiet=False)
 
+    def commit(reached: DataFrame, is_quiet: bool) -> None:
+        done = store.notes["rounds"]
 
-def _commit_further_rounds(store: Store, graph: Adjacency, rounds: int) -> None:
-    hop, done = F.col("hop"), store.notes["rounds"]
-    reached = store.read(VERTEX_STATE).where(hop.isNotNull()).withColumn("fresh", hop == done)
-    for _ in range(rounds):
-        reached = advance(graph, reached)
-    newly_reached = reached.where(hop > done).join(graph.vertices().hint("merge"), "id", "left_semi").drop("fresh")
+        def update(change: Change) -> None:
+            change.add(VERTEX_STATE, reached.where(F.col("hop") > done))
+            change.notes.update(rounds=done + rounds_per_commit, is_quiet=is_quiet)
 
-    def update(change: Change) -> None:
-        added = change.add(VERTEX_STATE, newly_reached, senders=F.count_if(hop == done + rounds))
-        change.notes.update(rounds=done + rounds, senders=added.metrics["senders"])
+        store.apply(done + rounds_per_commit, update)
 
-    store.apply(done + rounds, update)
+    if rounds_per_commit < 1:
+        raise ValueError(f"A commit needs at least one round, not {rounds_per_commit}")
+    store.check_settings(**settings)
+    store.apply(0, start)
+    if not store.notes["is_quiet"]:
+        reached = store.read(VERTEX_STATE).dropna().withColumn("fresh", F.col("hop") == store.notes["rounds"])
+        search(measure(store.read(LIVE_EDGES)), reached, rounds_per_commit, commit)
+    return current_state(store)
 
 
 def _at_start(state: DataFrame) -> DataFrame:

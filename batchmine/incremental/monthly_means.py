@@ -71,6 +71,5 @@ def _in_exact_units(changes: DataFrame) -> DataFrame:
     the rest of its month.
     """
     unit = F.expr("pow(2, greatest(floor(log2(abs(temperature))) - 54, -1074))")
-    return changes.withColumn("unit", unit).selectExpr(
-        "year", "month", "unit", "bigint(sign) AS readings", "cast(sign * bigint(temperature / unit) AS decimal(38, 0)) AS units"
-    )
+    units = "cast(sign * bigint(temperature / unit) AS decimal(38, 0)) AS units"
+    return changes.withColumn("unit", unit).selectExpr("year", "month", "unit", "bigint(sign) AS readings", units)

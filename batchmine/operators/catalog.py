@@ -67,7 +67,8 @@ def top_authors_per_decade(authors: DataFrame, books: DataFrame, limit: int = 5)
         .join(authors.select("author_id").distinct(), "author_id")
     )
     leaders = top_shares_per_group(published, "decade", "books", "author_id", limit)
-    return leaders.join(author_names(authors), "author_id").select("decade", "rank", "author_id", "name", "books", "share")
+    named = leaders.join(author_names(authors), "author_id")
+    return named.select("decade", "rank", "author_id", "name", "books", "share")
 
 
 def top_title_words(

@@ -85,11 +85,13 @@ def classify(
     priors: DataFrame | None = None,
     confidence: bool = False,
 ) -> DataFrame:
-    """Replace the ``terms`` of every row by the ``predicted`` label and its ``score``.
+    """One prediction for every row: ``(doc_id, label, predicted, score)``, and optionally ``confidence``.
 
-    Rows are told apart by a unique ``doc_id``, which is added if it is missing. All labels are
-    equally likely beforehand unless ``priors`` from ``log_priors`` are given.
+    Rows are told apart by a unique ``doc_id``, which is added if it is missing; ``label`` is passed
+    on if it is there. All labels are equally likely beforehand unless ``priors`` from
+    ``log_priors`` are given.
     """
+    documents = documents.select(*(name for name in ("doc_id", "label") if name in documents.columns), "terms")
     if "doc_id" not in documents.columns:
         documents = snapshot(documents.select(F.monotonically_increasing_id().alias("doc_id"), "*")).rows
     return Scorer.of(model, smoothing, priors).predictions(documents, confidence)

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchmine.operators.graph.adjacency import Adjacency, adjacency, run_steps
-from batchmine.operators.graph.edges import with_loops
-from batchmine.plans.lineage import checkpoint
+from batchmine.operators.graph.adjacency import STEPS_PER_CHECKPOINT, Adjacency, adjacency, run_steps
+from batchmine.operators.graph.edges import is_loop, with_loops
+from batchmine.plans.lineage import Measured, checkpoint, snapshot
+from batchmine.plans.lookups import lookup
 
-
-def advance(graph: Adjacency, reached: DataFrame) -> DataFrame:
-    """Extend ``reached (id, hop, fresh)`` by one hop from its fresh rows."""
-    messages = graph.send(reached).where("fresh OR src = dst")
-    return messages.groupBy(F.col("dst").alias("id")).agg(
-        F.expr("min(if(src = dst, hop, hop + 1)) AS hop"), F.expr("bool_and(src != dst) AS fresh")
-    )
+_JOBS_BEFORE_FIRST_PRUNING = 3
 
 
 def hop_distances(edges: DataFrame, starts: DataFrame, usable: Column | None = None) -> DataFrame:
@@ -25,11 +22,43 @@ def hop_distances(edges: DataFrame, starts: DataFrame, usable: Column | None = N
 
     ``hops`` is null where no path leads. Starts that are not vertices are ignored.
     """
-    with adjacency(with_loops(edges, usable)) as graph:
-        reached = starts.select("id").distinct().withColumns({"hop": F.lit(0), "fresh": F.lit(True)})
-        while True:
-            progress = run_steps(reached, partial(advance, graph))
-            reached = progress.rows
-            if not progress.metrics["fresh"]:
-                distances = graph.vertices().join(reached.hint("merge"), "id", "left")
-                return checkpoint(distances.select("id", F.col("hop").alias("hops"))).rows
+    stored = snapshot(with_loops(edges, usable))
+    reached = search(stored, starts.selectExpr("id", "0 AS hop", "true AS fresh").distinct())
+    vertices = stored.rows.where(is_loop()).selectExpr("src AS id", "int(NULL) AS hop")
+    return vertices.union(reached).groupBy("id").agg(F.min("hop").alias("hops"))
+
+
+def search(
+    edges: Measured,
+    reached: DataFrame,
+    hops_per_job: int = STEPS_PER_CHECKPOINT,
+    after_job: Callable[[DataFrame, bool], object] = lambda reached, is_finished: None,
+) -> DataFrame:
+    """Go on from the fresh rows of ``reached (id, hop, fresh)`` until a hop reaches nothing new.
+
+    Only vertices with a loop take part. The result has rows ``(id, hop)``, and a vertex's smallest
+    ``hop`` is its distance. ``after_job`` is shown such rows as the search proceeds.
+
+    Most of a network is reached within a few hops, but stragglers can take many more. At doubling
+    intervals the search therefore drops the edges of the vertices that it is done with.
+    """
+    found = []
+    for prunings in count():
+        with adjacency(edges) as graph:
+            for _ in range(_JOBS_BEFORE_FIRST_PRUNING * 2**prunings):
+                progress = run_steps(reached, partial(_advance, graph), hops_per_job)
+                reached, is_finished = progress.rows, not progress.metrics["fresh"]
+                after_job(reached.drop("fresh").join(graph.vertices().hint("merge"), "id", "left_semi"), is_finished)
+                if is_finished:
+                    return reduce(DataFrame.union, found, reached.drop("fresh"))
+        done = checkpoint(reached.where("NOT fresh").drop("fresh"))
+        found.append(done.rows)
+        edges = snapshot(lookup(edges.rows, done.select(F.col("id").alias("src")), ["src"], "left_anti"))
+        reached = reached.where("fresh")
+
+
+def _advance(graph: Adjacency, reached: DataFrame) -> DataFrame:
+    messages = graph.send(reached).where("fresh OR src = dst")
+    return messages.groupBy(F.col("dst").alias("id")).agg(
+        F.expr("min(if(src = dst, hop, hop + 1)) AS hop"), F.expr("bool_and(src != dst) AS fresh")
+    )

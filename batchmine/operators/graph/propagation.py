@@ -8,16 +8,16 @@ other vertex is lost.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchmine.functions.draws import DEFAULT_SEED, check_probability, edge_draw, vertex_draw
+from batchmine.functions.draws import DEFAULT_SEED, check_probability, draw, edge_key, is_drawn, vertex_key
 from batchmine.operators.graph.edges import source_vertices
-from batchmine.plans.lineage import Measured, checkpoint, row_bytes
+from batchmine.plans.lineage import Measured, checkpoint, snapshot
 from batchmine.plans.lookups import lookup
 from batchmine.plans.settings import shuffle_partitions
 from batchmine.plans.small import each_of, local_table
@@ -35,8 +35,7 @@ def select_initiators(
     vertices: DataFrame, ratio: float = DEFAULT_INITIATOR_RATIO, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Flag a repeatable random share of ``vertices (id)``: ``(id, received)``."""
-    check_probability("ratio", ratio)
-    return vertices.select("id", (vertex_draw(seed) < ratio).alias("received"))
+    return vertices.select("id", is_drawn(vertex_key(seed), ratio).alias("received"))
 
 
 def sample_edges(
@@ -46,7 +45,6 @@ def sample_edges(
 
     ``k`` numbers the parallel edges of a pair from 1. Adding rows never removes a kept one.
     """
-    check_probability("probability", probability)
     return _live_tries(edges.select("src", "dst"), probability, seed)
 
 
@@ -81,10 +79,10 @@ def propagate(
     The message starts at ``initiators (id)`` or else at a drawn ``ratio`` of the sources. The run
     ends early when no message remains.
     """
-    sources = checkpoint(source_vertices(edges)).rows
-    starts = _drawn(sources, ratio, seed) if initiators is None else initiators.select("id").distinct()
-    reached = _cascade(edges, starts, probability, max_rounds, seed)[-1]
-    return sources.join(reached, "id", "left").select("id", F.col("hop").isNotNull().alias("received"))
+    sources = _flagged_sources(edges, ratio, seed)
+    starts = sources.where("received") if initiators is None else checkpoint(initiators.select("id").distinct())
+    reached = _cascade(_drawing_as_needed(edges, probability, seed), starts, max_rounds)[-1]
+    return sources.rows.join(reached, "id", "left").select("id", F.col("hop").isNotNull().alias("received"))
 
 
 def propagate_campaigns(
@@ -96,10 +94,12 @@ def propagate_campaigns(
 ) -> DataFrame:
     """Whom each campaign of ``initiators (campaign, id)`` reaches, and when: ``(campaign, id, hop)``.
 
-    All campaigns travel over the same live edges in the same jobs without affecting each other.
+    All campaigns travel in the same jobs without affecting each other. They share the live edges,
+    which are therefore drawn once, up front.
     """
-    starts = initiators.select("campaign", "id").distinct()
-    reached = _cascade(edges, starts, probability, max_rounds, seed, by=["campaign"])[-1]
+    live = snapshot(sample_edges(edges, probability, seed).drop("k")).rows
+    starts = checkpoint(initiators.select("campaign", "id").distinct())
+    reached = _cascade(lambda senders: lookup(live, senders, ["src"]), starts, max_rounds, by=["campaign"])[-1]
     return reached.join(source_vertices(edges), "id").select("campaign", "id", "hop")
 
 
@@ -114,9 +114,9 @@ def initiator_attribution(
 
     Of equally near initiators the one with the smallest id is credited.
     """
-    sources = checkpoint(source_vertices(edges)).rows
-    reached = _cascade(edges, _drawn(sources, ratio, seed), probability, max_rounds, seed)[-1]
-    credited = reached.join(sources, "id").groupBy("initiator")
+    sources = _flagged_sources(edges, ratio, seed)
+    reached = _cascade(_drawing_as_needed(edges, probability, seed), sources.where("received"), max_rounds)[-1]
+    credited = reached.join(sources.rows, "id").groupBy("initiator")
     return credited.agg(F.count("*").alias("credited"), F.max("hop").alias("max_hop"))
 
 
@@ -128,8 +128,8 @@ def round_report(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """One row per round of forwarding, with its senders, its messages and the fate of their recipients."""
-    sources = checkpoint(source_vertices(edges)).rows
-    states = _cascade(edges, _drawn(sources, ratio, seed), probability, rounds, seed)
+    sources = _flagged_sources(edges, ratio, seed)
+    states = _cascade(_drawing_as_needed(edges, probability, seed), sources.where("received"), rounds)
     figures = {
         "senders": "count_if(is_source AND hop = round_no - 1)",
         "messages": "sum(messages)",
@@ -140,7 +140,7 @@ def round_report(
     }
     report = (
         _numbered(states, "round_no")
-        .join(sources.withColumn("is_source", F.lit(True)), "id", "left")
+        .join(sources.rows.withColumn("is_source", F.lit(True)), "id", "left")
         .groupBy("round_no")
         .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
     )
@@ -161,17 +161,18 @@ def reach_sweep(
     value of the path's largest draw; it is reached under every probability above that value.
     """
     scopes = ("all", "friend")
-    sources = checkpoint(source_vertices(edges)).rows
-    states = [checkpoint(_drawn(sources, ratio, seed).selectExpr("id", "-1D AS all", "-1D AS friend"))]
+    sources = _flagged_sources(edges, ratio, seed)
+    states = [sources.where("received").select("id", *(F.lit(-1.0).alias(scope) for scope in scopes))]
     for _ in range(rounds):
+        senders = states[-1].select(F.col("id").alias("src"), *scopes)
         pairs = (
-            lookup(edges.select("src", "dst", "is_friend"), states[-1].select(F.col("id").alias("src"), *scopes), ["src"])
+            lookup(edges.select("src", "dst", "is_friend"), senders, ["src"])
             .groupBy("src", "dst", *scopes)
             .agg(F.count("*").alias("tries"), F.count_if("is_friend").alias("friends"))
         )
         offers = (
             _number_tries(pairs)
-            .withColumn("draw", edge_draw(seed))
+            .withColumn("draw", draw(edge_key(seed)))
             .selectExpr("dst", "greatest(all, draw)", "greatest(friend, if(k <= friends, draw, 1))")
         )
         needed = states[-1].rows.union(offers).groupBy("id").agg(*(F.min(scope).alias(scope) for scope in scopes))
@@ -182,7 +183,7 @@ def reach_sweep(
     return (
         _numbered([state.rows for state in states], "rounds")
         .where(F.col("rounds") > 0)
-        .join(sources, "id")
+        .join(sources.rows, "id")
         .unpivot("rounds", list(scopes), "scope", "needed")
         .withColumn("probability_pct", each_of(sorted(set(probabilities_pct)), "int"))
         .select("scope", "probability_pct", "rounds", (F.col("needed") < F.col("probability_pct") / 100).alias("hit"))
@@ -192,24 +193,33 @@ def reach_sweep(
     )
 
 
+def _flagged_sources(edges: DataFrame, ratio: float, seed: int) -> Measured:
+    return checkpoint(select_initiators(source_vertices(edges), ratio, seed), received=F.count_if("received"))
+
+
+def _drawing_as_needed(edges: DataFrame, probability: float, seed: int) -> Callable[[Measured], DataFrame]:
+    """A way of sending that draws only the senders' own edges."""
+    check_probability(probability)
+    return lambda senders: _live_tries(lookup(edges.select("src", "dst"), senders, ["src"]), probability, seed)
+
+
 def _cascade(
-    edges: DataFrame, starts: DataFrame, probability: float, max_rounds: int, seed: int, by: Sequence[str] = ()
+    send: Callable[[Measured], DataFrame], starts: Measured, max_rounds: int, by: Sequence[str] = ()
 ) -> list[DataFrame]:
-    """The state at the start and after each round that had senders.
+    """The state at the start and after each round that had senders; ``send`` joins those to live edges.
 
     A state has a row ``(*by, id, hop, initiator, messages)`` for each start and each vertex sent a
     message so far, whether or not it is a source. ``messages`` are those of the latest round.
     """
-    check_probability("probability", probability)
     if max_rounds < 0:
         raise ValueError(f"The number of rounds cannot be negative: {max_rounds}")
-    state = checkpoint(starts.selectExpr(*by, "id", "0 AS hop", "id AS initiator", "0L AS messages", "true AS fresh"))
-    senders, states = state, [state.rows]
+    senders = starts.select(*by, "id", *map(F.expr, ("0 AS hop", "id AS initiator", "0L AS messages")))
+    states = [senders.rows]
     while senders.count and len(states) <= max_rounds:
-        outgoing = senders.select(*by, F.col("id").alias("src"), (F.col("hop") + 1).alias("hop"), "initiator")
-        messages = _live_tries(lookup(edges.select("src", "dst"), outgoing, ["src"]), probability, seed)
+        messages = send(senders.select(*by, F.col("id").alias("src"), (F.col("hop") + 1).alias("hop"), "initiator"))
         merged = (
-            state.rows.selectExpr(*by, "id", "hop", "initiator", "false AS is_message")
+            states[-1]
+            .selectExpr(*by, "id", "hop", "initiator", "false AS is_message")
             .union(messages.selectExpr(*by, "dst", "hop", "initiator", "true"))
             .groupBy(*by, "id")
             .agg(
@@ -219,16 +229,12 @@ def _cascade(
                 F.expr("bool_and(is_message) AS fresh"),
             )
         )
-        state = checkpoint(merged, fresh=F.count_if("fresh"), fresh_bytes=F.sum(F.when(F.col("fresh"), row_bytes(merged))))
-        senders = Measured(state.rows.where("fresh"), state.metrics["fresh"], state.metrics["fresh_bytes"] or 0)
-        states.append(state.rows)
+        state = checkpoint(merged, fresh=F.count_if("fresh"))
+        senders = state.where("fresh")
+        states.append(state.rows.drop("fresh"))
     return states
 
 
-def _drawn(sources: DataFrame, ratio: float, seed: int) -> DataFrame:
-    return select_initiators(sources, ratio, seed).where("received").select("id")
-
-
 def _numbered(states: Sequence[DataFrame], column: str) -> DataFrame:
     return reduce(DataFrame.union, (state.withColumn(column, F.lit(number)) for number, state in enumerate(states)))
 
@@ -236,7 +242,7 @@ def _numbered(states: Sequence[DataFrame], column: str) -> DataFrame:
 def _live_tries(edges: DataFrame, probability: float, seed: int) -> DataFrame:
     """Number equal rows in a new column ``k`` and keep those whose draw is below the probability."""
     pairs = edges.groupBy(*edges.columns).agg(F.count("*").alias("tries"))
-    return _number_tries(pairs).where(edge_draw(seed) < probability).drop("tries")
+    return _number_tries(pairs).where(is_drawn(edge_key(seed), probability)).drop("tries")
 
 
 def _number_tries(pairs: DataFrame) -> DataFrame:

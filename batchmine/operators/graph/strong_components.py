@@ -83,7 +83,8 @@ def _search(graph: Adjacency, vertices: DataFrame, rank: Column, is_seed: Column
 
 def _pass_on_ranks(graph: Adjacency, ranks: DataFrame) -> DataFrame:
     upstream, downstream = "min(if(along, upstream, NULL))", "min(if(against, downstream, NULL))"
-    same = f"{upstream} <=> min(if(src = dst, upstream, NULL)) AND {downstream} <=> min(if(src = dst, downstream, NULL))"
+    own_upstream, own_downstream = "min(if(src = dst, upstream, NULL))", "min(if(src = dst, downstream, NULL))"
+    same = f"{upstream} <=> {own_upstream} AND {downstream} <=> {own_downstream}"
     values = [f"{upstream} AS upstream", f"{downstream} AS downstream", f"NOT ({same}) AS fresh"]
     return (
         graph.send(ranks)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchmine.functions.evaluation import computed_once
 from batchmine.operators.graph.edges import is_loop, join_both_ends, signed_links
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
 from batchmine.plans.lookups import lookup
@@ -89,5 +90,5 @@ def _closed_links(links: DataFrame, degrees: Measured) -> DataFrame:
         )
 
     sides = lookup(side("first").rows.withColumn("second", F.explode("first_others")), side("second"), ["second"])
-    thirds = F.explode(F.array(F.array_intersect("second_others", "first_others")))
+    thirds = computed_once(F.array_intersect("second_others", "first_others"))
     return sides.withColumn("thirds", thirds).where(F.size("thirds") > 0)

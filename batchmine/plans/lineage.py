@@ -36,6 +36,11 @@ class Measured:
         varying_size = self.size - _size_terms(self.rows.schema)[0] * self.count if varying else 0
         return replace(self, rows=rows, size=fixed * self.count + varying_size)
 
+    def where(self, flag: str) -> Measured:
+        """The rows in which a boolean column is set. The metric of the same name must have counted them."""
+        count, (fixed, _) = self.metrics[flag], _size_terms(self.rows.schema)
+        return Measured(self.rows.where(flag), count, self.size - fixed * (self.count - count))
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """The approximate size in memory of each row of ``rows``."""

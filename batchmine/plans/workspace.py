@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"batchmine-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make sure Spark can checkpoint.
@@ -32,6 +34,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder. Paths of one application share a parent folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/batchmine-{application}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path inside this process's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove what this process has written to scratch paths. Results that read from them become unusable."""
+    if spark.sparkContext.getCheckpointDir():
+        own = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/{_OWN_FOLDER}")
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)

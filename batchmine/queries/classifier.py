@@ -44,7 +44,7 @@ def classifier_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_labeled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Parse training and test lines into labels and terms, keeping malformed lines aside."""
-    lines = load_text_table(spark, folder, "labeled_lines")
+    lines = load_table(spark, folder, "labeled_lines")
     return documents_from_lines(lines, "line_text", rejects=scratch_path(spark, "rejects"))
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchmine.functions.draws import draw
+from batchmine.functions.draws import is_drawn
 from batchmine.incremental.current_marks import CURRENT_MARKS, upsert_marks
 from batchmine.incremental.deliveries import deliveries
 from batchmine.jobs.network import run_out_degree_distribution
@@ -24,7 +24,7 @@ from batchmine.plans.lineage import snapshot
 from batchmine.plans.workspace import scratch_path
 from batchmine.queries.staging import fresh_store, stage_lines, stage_stream
 from batchmine.sources import edge_lists, tsv
-from batchmine.sources.tables import as_edges, load_table, load_text_table
+from batchmine.sources.tables import as_edges, load_table
 from batchmine.streaming.degrees import current_distribution, start_out_degrees
 from batchmine.streaming.edge_activity import DAILY_ACTIVITY, start_daily_activity
 
@@ -46,13 +46,13 @@ def read_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_signed_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Parse edge-list lines into edges with a friend flag, keeping malformed lines aside."""
-    lines = load_text_table(spark, folder, "edge_lines")
+    lines = load_table(spark, folder, "edge_lines")
     return edge_lists.edges_from_lines(lines, "line_text", rejects=scratch_path(spark, "rejects")).drop("file_name")
 
 
 def edge_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count the comments, edges and malformed lines of each edge-list file."""
-    return edge_lists.audit_edge_lines(load_text_table(spark, folder, "edge_lines"), "line_text", "file_name", "line_id")
+    return edge_lists.audit_edge_lines(load_table(spark, folder, "edge_lines"), "line_text", "file_name", "line_id")
 
 
 def write_tuples(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +119,7 @@ def edge_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
 
 def edge_sign_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the signs of a repeatably drawn share of the marks from all the others."""
-    return signs.predict_signs(_edges(spark, folder), lambda src, dst: draw(src, dst) < HELD_OUT_SHARE)
+    return signs.predict_signs(_edges(spark, folder), _is_held_out)
 
 
 def signed_triangle_census(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,5 +185,9 @@ def stream_daily_edge_activity(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(DAILY_ACTIVITY)
 
 
+def _is_held_out(src: Column, dst: Column) -> Column:
+    return is_drawn(F.concat_ws(":", src, dst), HELD_OUT_SHARE)
+
+
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
     return as_edges(load_table(spark, folder, "signed_edges"))

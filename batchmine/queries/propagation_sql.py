@@ -89,7 +89,7 @@ SELECT id, hop AS hops FROM vertices LEFT JOIN shortest USING (id)"""
 
 REACH_BY_SCOPE_AND_PROBABILITY = f"""
 WITH RECURSIVE {_experiment()},
-settings AS (SELECT scope, unnest([10, 25, 50, 100]) AS probability_pct FROM (VALUES ('all'), ('friend')) scopes(scope)),
+settings AS (SELECT scope, unnest([10, 25, 50, 100]) AS probability_pct FROM unnest(['all', 'friend']) scopes(scope)),
 used AS (
     SELECT scope, probability_pct, src, dst, row_number() OVER (PARTITION BY scope, probability_pct, src, dst) AS k
     FROM settings JOIN edges ON scope = 'all' OR sign_text = '+1'

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchmine.plans.workspace import scratch_path
+from batchmine.sources.filesystem import Files
 from batchmine.sources.lines import write_lines
 from batchmine.sources.store import Store
 from batchmine.streaming.runner import read_inbox
@@ -29,9 +29,10 @@ def stage_stream(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     inbox = scratch_path(spark, "inbox")
     rows.withColumn("delivery", F.col("batch_no")).write.partitionBy("delivery").parquet(inbox)
-    files = spark.read.schema(rows.schema).parquet(inbox).inputFiles()
-    files_per_delivery = math.ceil(len(files) / len({posixpath.dirname(file) for file in files})) if files else None
-    return read_inbox(spark, inbox, rows.schema.toDDL(), files_per_delivery)
+    usage = Files(spark).usage(inbox)
+    # Neither the success marker nor the inbox itself belongs to a delivery.
+    files, deliveries = usage.files - 1, usage.folders - 1
+    return read_inbox(spark, inbox, rows.schema.toDDL(), math.ceil(files / deliveries) if deliveries else None)
 
 
 def fresh_store(spark: SparkSession, purpose: str) -> Store:

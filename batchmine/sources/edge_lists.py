@@ -5,49 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchmine.functions.numbers import INTEGER_PATTERN
+from batchmine.functions.numbers import INTEGER_PATTERN, SAFE_BIGINT_PATTERN
 from batchmine.functions.text import is_single_line
-from batchmine.sources.lines import read_lines, screen, with_parsed
+from batchmine.sources.lines import read_lines, screen
 
 # The file format: what starts a comment line, what separates fields, and the sign of a friend edge.
 COMMENT_PREFIX = "%"
 SEPARATORS = " \t,"
 FRIEND_SIGN = "+1"
 
-_STARTS_WITH_TWO_IDS = rf"\A{INTEGER_PATTERN}[{SEPARATORS}]{INTEGER_PATTERN}(?:[{SEPARATORS}]|\z)"
+_SEPARATOR = f"[{SEPARATORS}]"
+_ANY_FURTHER_FIELDS = rf"(?:{_SEPARATOR}[^\r\n]*+)?"
+_SOME_FURTHER_FIELD = rf"{_SEPARATOR}++[^\r\n]++"
 
 
-def is_friend_sign(sign_col: str) -> Column:
+def is_friend_sign(sign: Column) -> Column:
     """Whether a sign marks a friend. Every other text, and null, marks a foe."""
-    return F.col(sign_col).eqNullSafe(FRIEND_SIGN)
+    return sign.eqNullSafe(FRIEND_SIGN)
 
 
-def parse_edge_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
-    """Add ``src``, ``dst``, ``is_friend`` and the ``kind`` of each line.
+def is_comment_line(text: Column) -> Column:
+    """Whether a text is one line of comment."""
+    return text.startswith(COMMENT_PREFIX) & is_single_line(text)
 
-    The kind is ``comment``, ``signed`` (two 64-bit ids and a third field), ``unsigned`` (two ids
-    only) or ``malformed``. Nothing is trimmed, but empty fields at the end of a line do not count.
+
+def is_edge_line(text: Column, require_sign: bool) -> Column:
+    """Whether a text is one line that starts with two 64-bit ids and, if required, has a third field.
+
+    Nothing is trimmed, but empty fields at the end of a line do not count. Only ids that are long
+    enough to overflow have to be converted to find out.
     """
-    text = F.col(text_col)
-    uniform = F.rtrim(text, F.lit(SEPARATORS))
-    for separator in SEPARATORS[1:]:
-        uniform = F.replace(uniform, F.lit(separator), F.lit(SEPARATORS[0]))
-    fields = F.when(text.rlike(_STARTS_WITH_TWO_IDS), F.split(uniform, SEPARATORS[0], 4))
-
-    parsed = with_parsed(
-        lines.withColumn("_fields", fields),
-        src=F.get("_fields", 0).try_cast("long"),
-        dst=F.get("_fields", 1).try_cast("long"),
-        _sign=F.get("_fields", 2),
+    rest = _SOME_FURTHER_FIELD if require_sign else _ANY_FURTHER_FIELDS
+    short_ids, any_ids = (
+        text.rlike(rf"\A{number}{_SEPARATOR}{number}{rest}\z") for number in (SAFE_BIGINT_PATTERN, INTEGER_PATTERN)
     )
-    kind = (
-        F.when(~is_single_line(text), "malformed")
-        .when(text.startswith(COMMENT_PREFIX), "comment")
-        .when(F.col("src").isNull() | F.col("dst").isNull(), "malformed")
-        .when(F.col("_sign").isNull(), "unsigned")
-        .otherwise("signed")
-    )
-    return with_parsed(parsed, kind=kind, is_friend=is_friend_sign("_sign")).drop("_fields", "_sign")
+    src, dst, _ = _fields(text)
+    return short_ids | (any_ids & src.isNotNull() & dst.isNotNull())
 
 
 def edges_from_lines(
@@ -61,10 +54,11 @@ def edges_from_lines(
 
     Other lines go to ``rejects``, whose save mode is ``mode``, or fail the job.
     """
-    kinds = ["comment", "signed"] if require_sign else ["comment", "signed", "unsigned"]
-    parsed = parse_edge_lines(lines, text_col)
-    fit = screen(parsed, F.col("kind").isin(kinds), "Malformed edge line", lines.columns, rejects, mode)
-    return fit.where(F.col("kind") != "comment").drop(text_col, "kind")
+    text = F.col(text_col)
+    is_fit = is_comment_line(text) | is_edge_line(text, require_sign)
+    edges = screen(lines, is_fit, "Malformed edge line", rejects, mode).where(~is_comment_line(text))
+    src, dst, sign = _fields(text)
+    return edges.withColumns({"src": src, "dst": dst, "is_friend": is_friend_sign(sign)}).drop(text_col)
 
 
 def read_edges(
@@ -83,16 +77,29 @@ def read_signed_edges(
 
 def audit_edge_lines(lines: DataFrame, text_col: str, file_col: str, line_id_col: str) -> DataFrame:
     """Count each file's lines by kind and point to its first malformed line."""
-    kind = F.col("kind")
+    text = F.col(text_col)
+    kind = (
+        F.when(is_edge_line(text, require_sign=True), "signed_lines")
+        .when(is_edge_line(text, require_sign=False), "unsigned_lines")
+        .when(is_comment_line(text), "comments")
+        .otherwise("malformed_lines")
+    )
+    counts = (
+        F.sum(F.when(F.col("kind") == name, F.col("lines")).otherwise(0)).alias(name)
+        for name in ("comments", "signed_lines", "unsigned_lines", "malformed_lines")
+    )
+    first_malformed = F.min(F.when(F.col("kind") == "malformed_lines", F.col("first")))
     return (
-        parse_edge_lines(lines, text_col)
+        lines.groupBy(file_col, kind.alias("kind"))
+        .agg(F.count("*").alias("lines"), F.min(line_id_col).alias("first"))
         .groupBy(file_col)
-        .agg(
-            F.count("*").alias("total_lines"),
-            F.count_if(kind == "comment").alias("comments"),
-            F.count_if(kind == "signed").alias("signed_lines"),
-            F.count_if(kind == "unsigned").alias("unsigned_lines"),
-            F.count_if(kind == "malformed").alias("malformed_lines"),
-            F.min(F.when(kind == "malformed", F.col(line_id_col))).alias("first_malformed"),
-        )
+        .agg(F.sum("lines").alias("total_lines"), *counts, first_malformed.alias("first_malformed"))
     )
+
+
+def _fields(text: Column) -> tuple[Column, Column, Column]:
+    """The two ids and the sign. Splitting at a single character is much faster than at a pattern."""
+    for separator in SEPARATORS[1:]:
+        text = F.replace(text, F.lit(separator), F.lit(SEPARATORS[0]))
+    fields = F.split(text, SEPARATORS[0], 4)
+    return F.get(fields, 0).try_cast("long"), F.get(fields, 1).try_cast("long"), F.get(fields, 2)

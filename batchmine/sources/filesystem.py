@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """The total size in bytes, and the numbers of files and of folders."""
+
+    size: int
+    files: int
+    folders: int
+
+
 class Files:
     """File operations through the Hadoop configuration of a session."""
 
@@ -25,10 +34,11 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
+    def usage(self, path: str) -> Usage:
+        """What is stored at and below a path."""
         system, location = self._locate(path)
-        return system.getContentSummary(location).getLength()
+        summary = system.getContentSummary(location)
+        return Usage(summary.getLength(), summary.getFileCount(), summary.getDirectoryCount())
 
     def finished_at(self, folder: str) -> int | None:
         """When Spark finished writing a folder, in milliseconds, or None if it has not."""

@@ -19,7 +19,7 @@ def documents_from_lines(
     """
     text = F.col(text_col)
     is_fit = is_single_line(text) & text.rlike(r"\A[^\t]*+\t[^\t]")
-    fit = screen(lines, is_fit, "Malformed document line", lines.columns, rejects, mode)
+    fit = screen(lines, is_fit, "Malformed document line", rejects, mode)
 
     fields = F.split(text, "\t", 3)
     listed = F.rtrim(F.get(fields, 1), F.lit(","))

@@ -6,8 +6,6 @@ kept there as Parquet and the others go on. If it is not, the first unfit row fa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def write_lines(
     rejects: str | None = None,
 ) -> None:
     """Write a column as one line per row. Nulls and texts with line breaks are unfit."""
-    fit = screen(rows, is_single_line(F.col(text_col)), "Not a single line", rows.columns, rejects, mode)
+    fit = screen(rows, is_single_line(F.col(text_col)), "Not a single line", rejects, mode)
     write_text(fit, F.col(text_col), path, mode)
 
 
@@ -46,25 +44,13 @@ def write_text(rows: DataFrame, line: Column, path: str, mode: str) -> None:
     rows.select(line.alias("value")).select(protected.otherwise(text)).write.mode(mode).text(path)
 
 
-def screen(
-    rows: DataFrame, is_fit: Column, problem: str, shown: Sequence[str], rejects: str | None, mode: str
-) -> DataFrame:
-    """Return the fit rows. Write the ``shown`` columns of the others to ``rejects``, or fail on them.
+def screen(rows: DataFrame, is_fit: Column, problem: str, rejects: str | None, mode: str) -> DataFrame:
+    """Return the fit rows. Write the others to ``rejects`` with the given save mode, or fail on them.
 
     The strict check is a filter, so it also runs when a query needs none of the parsed columns.
     """
     if rejects is None:
-        message = F.concat(F.lit(f"{problem}: "), F.to_json(F.struct(*shown)))
+        message = F.concat(F.lit(f"{problem}: "), F.struct("*").cast("string"))
         return rows.where(F.assert_true(is_fit, message).isNull())
-    rows.where(~is_fit.eqNullSafe(True)).select(*shown).write.mode(mode).parquet(rejects)
+    rows.where(~is_fit.eqNullSafe(True)).write.mode(mode).parquet(rejects)
     return rows.where(is_fit)
-
-
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed once per row.
-
-    Spark copies a projected expression into every later filter that uses it, which would split or
-    match a line many times over. It does not do that with the output of a generator.
-    """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))

@@ -8,7 +8,6 @@ delivery is recognized. One writer at a time may use a store.
 
 from __future__ import annotations
 
-import copy
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -52,9 +51,9 @@ class Store:
         self._files = Files(spark)
 
     @property
-    def deliveries(self) -> list[int | str]:
-        """The ids of the deliveries applied so far, in order."""
-        return self._latest_commit()["deliveries"]
+    def version(self) -> int:
+        """The number of deliveries applied so far."""
+        return self._latest_commit()["version"]
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -98,18 +97,23 @@ class Store:
         Returns whether the delivery was new.
         """
         commit = self._latest_commit()
-        if delivery in commit["deliveries"]:
+        if any(type(first) is type(delivery) and first <= delivery <= last for first, last in commit["deliveries"]):
             return False
-        change = Change(self, copy.deepcopy(commit["tables"]), dict(commit["notes"]))
-        update(change)
-        deliveries = [*commit["deliveries"], delivery]
-        content = json.dumps({"deliveries": deliveries, "tables": change.folders, "notes": change.notes})
-        self._files.publish(f"{self.path}/commits/{len(deliveries):010d}.json", content)
+        update(Change(self, commit["tables"], commit["notes"]))
+
+        # Consecutive ids are kept as one range, so that the commits of a stream do not grow.
+        ranges = commit["deliveries"]
+        first = ranges.pop()[0] if ranges and isinstance(delivery, int) and ranges[-1][1] == delivery - 1 else delivery
+        ranges.append([first, delivery])
+        commit["version"] += 1
+        self._files.publish(f"{self.path}/commits/{commit['version']:010d}.json", json.dumps(commit))
         return True
 
     def _latest_commit(self) -> dict[str, Any]:
         latest = self._files.last_match(f"{self.path}/commits/*.json")
-        return json.loads(self._files.read(latest)) if latest else {"deliveries": [], "tables": {}, "notes": {}}
+        if latest is None:
+            return {"version": 0, "deliveries": [], "tables": {}, "notes": {}}
+        return json.loads(self._files.read(latest))
 
     def _scan(self, table: Table, folders: Sequence[dict]) -> DataFrame:
         if not folders:

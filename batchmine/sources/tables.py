@@ -42,10 +42,9 @@ def load_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     rows = load_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    size = Files(spark).size(f"{folder}/{name}.parquet")
-    return rows.repartition(cores, rows.columns[0]) if _MIN_BYTES_TO_SPREAD < size < cores * _ROW_GROUP_BYTES else rows
+    usage = Files(spark).usage(f"{folder}/{name}.parquet")
+    has_few_row_groups = usage.files < cores and _MIN_BYTES_TO_SPREAD < usage.size < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, rows.columns[0]) if has_few_row_groups else rows
 
 
 def as_readings(readings: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def as_readings(readings: DataFrame) -> DataFrame:
 
 def as_edges(signed_edges: DataFrame) -> DataFrame:
     """Give rows of ``signed_edges`` the ``is_friend`` flag that the graph operators use."""
-    return signed_edges.withColumn("is_friend", is_friend_sign("sign_text"))
+    return signed_edges.withColumn("is_friend", is_friend_sign(signed_edges["sign_text"]))
 
 
 def as_documents(labeled_docs: DataFrame) -> DataFrame:

@@ -5,18 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchmine.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from batchmine.sources.lines import read_lines, screen, with_parsed
+from batchmine.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, SAFE_INT_PATTERN
+from batchmine.sources.lines import read_lines, screen
 
-# The fields of a line, in order, with their spelling and their type.
-FIELDS = (
-    ("year", INTEGER_PATTERN, "int"),
-    ("month", INTEGER_PATTERN, "int"),
-    ("temperature", DECIMAL_PATTERN, "double"),
-    ("quality", DECIMAL_PATTERN, "double"),
-)
-
-_LINE_PATTERN = r"\A" + r"\t".join(pattern for _, pattern, _ in FIELDS) + r"(?:\t|\z)"
+FIELD_TYPES = {"year": "int", "month": "int", "temperature": "double", "quality": "double"}
 
 
 def read_temperatures(
@@ -27,8 +19,12 @@ def read_temperatures(
     Lines that do not start with these four numbers go to ``rejects``, whose save mode is ``mode``,
     or fail the job. Values are not checked for plausibility.
     """
-    fields = F.when(F.col("value").rlike(_LINE_PATTERN), F.split("value", "\t", len(FIELDS) + 1))
-    values = {name: F.get("_fields", index).try_cast(kind) for index, (name, _, kind) in enumerate(FIELDS)}
-    parsed = with_parsed(read_lines(spark, path).withColumn("_fields", fields), **values)
-    is_fit = F.col("year").isNotNull() & F.col("month").isNotNull()
-    return screen(parsed, is_fit, "Malformed reading", ["value"], rejects, mode).select(*values)
+    text = F.col("value")
+    fields = F.split(text, "\t", len(FIELD_TYPES) + 1)
+    values = {name: F.get(fields, index).try_cast(kind) for index, (name, kind) in enumerate(FIELD_TYPES.items())}
+    short_date, any_date = (
+        text.rlike(rf"\A{whole}\t{whole}\t{DECIMAL_PATTERN}\t{DECIMAL_PATTERN}(?:\t|\z)")
+        for whole in (SAFE_INT_PATTERN, INTEGER_PATTERN)
+    )
+    is_fit = short_date | (any_date & values["year"].isNotNull() & values["month"].isNotNull())
+    return screen(read_lines(spark, path), is_fit, "Malformed reading", rejects, mode).withColumns(values).drop("value")

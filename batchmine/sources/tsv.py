@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from batchmine.functions.evaluation import computed_once
 from batchmine.functions.numbers import FLOAT_PATTERN, INTEGER_PATTERN, parse_number
 from batchmine.functions.text import is_single_line
-from batchmine.sources.lines import read_lines, screen, with_parsed, write_lines, write_text
+from batchmine.sources.lines import read_lines, screen, write_lines, write_text
 
 
 def read_tsv(
@@ -34,7 +35,7 @@ def write_tsv(rows: DataFrame, path: str, mode: str = "errorifexists", rejects:
     fields = _as_text(rows, null="")
     texts = [text for text, column in zip(fields, rows.schema) if not isinstance(column.dataType, T.NumericType)]
     is_fit = reduce(operator.and_, (is_single_line(text) & ~text.contains("\t") for text in texts), F.lit(True))
-    fit = screen(rows, is_fit, "A field holds a tab or a line break", rows.columns, rejects, mode)
+    fit = screen(rows, is_fit, "A field holds a tab or a line break", rejects, mode)
     write_text(fit, F.concat_ws("\t", *fields), path, mode)
 
 
@@ -58,15 +59,12 @@ def _as_text(rows: DataFrame, null: str) -> list[Column]:
 def _typed(lines: DataFrame, fields: Column, schema: str, rejects: str | None, mode: str) -> DataFrame:
     """Convert each line's array of fields to the columns of the schema."""
     columns = T.StructType.fromDDL(schema).fields
-    values = {f"_{index}": _convert(F.get("_fields", index), column.dataType) for index, column in enumerate(columns)}
-    parsed = with_parsed(lines.withColumn("_fields", fields), **values)
-
-    is_fit = F.size("_fields") == len(columns)
-    for index, column in enumerate(columns):
-        is_present = F.col(f"_{index}").isNotNull()
-        is_fit &= is_present | (F.get("_fields", index) == "") if column.nullable else is_present
-    fit = screen(with_parsed(parsed, _fit=is_fit), F.col("_fit"), "Malformed line", ["value"], rejects, mode)
-    return fit.select(*(F.col(name).alias(column.name) for name, column in zip(values, columns)))
+    values = [_convert(F.get("fields", index), column.dataType) for index, column in enumerate(columns)]
+    is_fit = F.size("fields") == len(columns)
+    for index, (column, value) in enumerate(zip(columns, values)):
+        is_fit &= value.isNotNull() | (F.get("fields", index) == "") if column.nullable else value.isNotNull()
+    fit = screen(lines.withColumn("fields", computed_once(fields)), is_fit, "Malformed line", rejects, mode)
+    return fit.select(*(value.alias(column.name) for value, column in zip(values, columns)))
 
 
 def _convert(text: Column, data_type: T.DataType) -> Column:

@@ -33,7 +33,7 @@ def _add_edges(change: Change, edges: DataFrame) -> None:
     marks = change.add(SEEN_MARKS, dated.select("day", "src", "dst", "sign_text", "created_at").distinct())
     earlier = change.store.history(SEEN_MARKS, marks, ["day", "src"])
 
-    is_new, is_friend = F.col("is_new"), is_friend_sign("sign_text")
+    is_new, is_friend = F.col("is_new"), is_friend_sign(F.col("sign_text"))
     additions = (
         marks.rows.withColumn("is_new", F.lit(True))
         .unionByName(earlier.withColumn("is_new", F.lit(False)))

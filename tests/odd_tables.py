@@ -101,7 +101,8 @@ def _temperatures(rng):
         )
         for _ in range(500)
     ]
-    lone = [(900, 8, 2020, 5, 3.0, 1.0, datetime(2020, 5, 1), 0), (901, 9, None, None, None, None, datetime(2020, 5, 1), 0)]
+    may = datetime(2020, 5, 1)
+    lone = [(900, 8, 2020, 5, 3.0, 1.0, may, 0), (901, 9, None, None, None, None, may, 0)]
     return {
         "reading_lines": [(index, "archive", line) for index, line in enumerate(lines)],
         "readings": readings + readings[:20] + lone,
@@ -109,8 +110,8 @@ def _temperatures(rng):
 
 
 def _catalog(rng):
-    titles = [None, "", "null", " padded ", '"open', 'a "b" c', "back\\", "#1", "a\tb", "a\nb", "a\rb", "\0", "Salt, Sea"]
-    titles += ["The Sea and the Salt", "😀 Über", f"{BOM}marked", "a\N{LINE SEPARATOR}b"]
+    titles = [None, "", "null", " padded ", '"open', 'a "b" c', "back\\", "#1", "a\tb", "a\nb", "a\rb", "\0"]
+    titles += ["Salt, Sea", "The Sea and the Salt", "😀 Über", f"{BOM}marked", "a\N{LINE SEPARATOR}b"]
     ids, years = [1, 1, 1, 1, 2, 3, 4, 5, 6, 7, LONG_MIN, 99, None], [1999, 1990, 2000, 0, -1, -10, None]
     return {
         "authors": [
@@ -142,8 +143,9 @@ def _network(rng):
         (src, dst, rng.choice(["+1"] * 12 + ["-1", "1", "", "+1 ", None]), rng.choice(times), rng.choice(BATCHES))
         for src, dst in pairs
     ]
-    lines = [f"{BOM}1 2 +1", None, "", "% comment", " % indented", "%\n1 2 +1", "# 1 2", "1", "1 2", "1 2,,\t", "1 2  x"]
-    lines += ["1  2 +1", " 1 2 +1", "+7,007,+1,", "1\t2\t+1.0", "1 2 +1\n", "1 2\N{NEXT LINE}", "1 2 \N{LINE SEPARATOR}"]
+    lines = [f"{BOM}1 2 +1", None, "", "% comment", " % indented", "%\n1 2 +1", "# 1 2", "1", "1 2", "1 2,,\t"]
+    lines += ["1 2  x", "1  2 +1", " 1 2 +1", "+7,007,+1,", "1\t2\t+1.0"]
+    lines += ["1 2 +1\n", "1 2\N{NEXT LINE}", "1 2 \N{LINE SEPARATOR}"]
     lines += [f"{LONG_MIN} {LONG_MAX} 1", f"{LONG_MAX + 1} 1 +1", "0" * 30 + "5 -0 +1", "1.0 2 +1", "- 2 +1", "١ 2 +1"]
     lines += [rng.choice(" \t,").join([str(src), str(dst), sign or ""]) for src, dst, sign, _, _ in edges[:300]]
     starts = [("a", 7), ("a", 7), ("a", 300), ("b", 300), ("b", 200), ("b", LONG_MIN), ("c", None), ("d", 123456)]

@@ -100,7 +100,8 @@ def write_file(path, *lines):
 
 def _order(row):
     exact = repr([value for value in row if not isinstance(value, float)])
-    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    inexact = [value for value in row if isinstance(value, float)]
+    return exact, [(True, 0.0) if math.isnan(value) else (False, value) for value in inexact]
 
 
 def _same_value(got, wanted):

@@ -47,7 +47,9 @@ def test_frequent_words(spark, folder):
 
 
 def test_frequent_words_in_a_vocabulary_far_larger_than_the_sketch(spark):
-    lines = spark.range(300_000, numPartitions=3).selectExpr("concat('rare', id, ' w', floor(sqrt(id % 62500))) AS value")
+    lines = spark.range(300_000, numPartitions=3).selectExpr(
+        "concat('rare', id, ' w', floor(sqrt(id % 62500))) AS value"
+    )
     counts = Counter(f"w{int((index % 62500) ** 0.5)}" for index in range(300_000))
     counts.update(f"rare{index}" for index in range(300_000))
     assert_frequent_words(dict(rows_of(approx_frequent_words(lines, "value"))), counts)

@@ -96,6 +96,7 @@ def test_pagerank_with_other_parameters(table):
 
 def test_hop_distances_have_no_limit_and_follow_only_usable_edges(table):
     edges = [(src, dst, True) for src, dst in pairwise(range(30))] + [(0, 20, False), (29, 40, False)]
+    edges += [(vertex, vertex // 2, True) for vertex in range(30)]
     starts = table("id bigint", [(0,), (0,), (None,), (999,)])
     found = hop_distances(table(SIGNED, edges), starts, usable=F.col("is_friend"))
     assert_same_rows(found, [*((vertex, vertex) for vertex in range(30)), (40, None)])

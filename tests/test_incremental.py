@@ -33,7 +33,12 @@ def test_compaction_keeps_the_rows_and_leaves_few_folders(store, table, monkeypa
         assert store.apply(delivery, lambda change, rows=rows: change.add(TALLY, rows))
     assert_same_rows(store.read(TALLY), [(0, 9), (1, 50), (2, 40)])
     assert len({file.rsplit("/", 1)[0] for file in store.read(TALLY).inputFiles()}) == 2
-    assert store.deliveries == list(range(9))
+
+
+def test_exactly_the_deliveries_seen_before_are_skipped(store):
+    offered = [5, 6, 7, "6", 9, 4, 6, "6", 8, "5", 9, 4]
+    assert [each for each in offered if store.apply(each, lambda change: None)] == [5, 6, 7, "6", 9, 4, 8, "5"]
+    assert store.version == 8
 
 
 def test_a_small_delivery_reads_only_its_own_history(store, table):
@@ -47,11 +52,13 @@ def test_a_second_writer_cannot_overwrite_a_commit(store, table):
 
     with pytest.raises(FileExistsError):
         store.apply("mine", overtaken)
-    assert store.deliveries == ["other"]
+    assert rows_of(store.read(TALLY)) == [(1, 1)]
 
 
 def test_corrections_move_readings_and_remove_emptied_months(store, table):
-    first = [reading(1, EARLY, 1e300, 1), reading(2, EARLY, 0.1, 1), reading(3, EARLY, 5.0, 2), reading(4, LATE, 7.0, 4)]
+    first = [
+        reading(1, EARLY, 1e300, 1), reading(2, EARLY, 0.1, 1), reading(3, EARLY, 5.0, 2), reading(4, LATE, 7.0, 4)
+    ]
     second = [reading(1, LATE, 0.0, 3), reading(3, LATE, 5.0, 2, quality=0.1), reading(4, EARLY, 99.0, 5)]
     assert upsert_readings(store, 1, table(CURRENT_READINGS.schema, first))
     assert upsert_readings(store, 2, table(CURRENT_READINGS.schema, second))
@@ -95,8 +102,8 @@ def test_delivering_the_same_messages_twice_changes_nothing(store, table):
 
 
 def test_a_long_spread_resumes_after_its_last_commit(store, table, stop_at_commit):
-    path = [DRAWN_IDS[0], *range(1, 9)]
-    edges = table("src bigint, dst bigint", [*pairwise(path), (50, 1)])
+    path = [DRAWN_IDS[0], *range(1, 22)]
+    edges = table("src bigint, dst bigint", [*pairwise(path), (50, 1), (18, 2), (20, 3)])
     with stop_at_commit(3):
         message_state.propagate_until_quiet(store, edges, probability=1, rounds_per_commit=3)
     assert message_state.current_state(store).where("received").count() == 4

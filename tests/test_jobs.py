@@ -57,8 +57,8 @@ def test_monthly_average(spark, run, tmp_path):
 @pytest.mark.parametrize("strategy", ["broadcast", "repartition"])
 def test_join_books(run, tmp_path, strategy):
     write_file(tmp_path / "authors.tsv", "1\tAnn", "2\tBo", "3\tCy")
-    books = ["1\t1999\tSalt, Sea", '1\t2004\t"Q" Notes', "2\t2010\tDust", "2\t2010\tDust", "9\t2011\tOrphan", "\t2012\tNameless"]
-    write_file(tmp_path / "books.tsv", *books)
+    books = ["1\t1999\tSalt, Sea", '1\t2004\t"Q" Notes', "2\t2010\tDust", "2\t2010\tDust"]
+    write_file(tmp_path / "books.tsv", *books, "9\t2011\tOrphan", "\t2012\tNameless")
     run(f"join-books --authors @authors.tsv --books @books.tsv --output @out --strategy {strategy}")
     assert file_lines(tmp_path / "out") == ['Ann\t"Q" Notes\t2004', "Ann\tSalt, Sea\t1999", *["Bo\tDust\t2010"] * 2]
 

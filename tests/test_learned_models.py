@@ -16,7 +16,8 @@ SIGNED = "src bigint, dst bigint, is_friend boolean"
 
 HELD_OUT_MARKS_WITH_BASELINE = """
 WITH marks AS (
-    SELECT src, dst, bool_and(sign_text IS NOT DISTINCT FROM '+1') AS is_friend, md5(src || ':' || dst) < '3' AS held_out
+    SELECT src, dst, bool_and(sign_text IS NOT DISTINCT FROM '+1') AS is_friend,
+           md5(src || ':' || dst) < '3' AS held_out
     FROM signed_edges WHERE src <> dst GROUP BY src, dst
 )
 SELECT src, dst, is_friend,
@@ -36,7 +37,8 @@ def every_fifth(src, dst):
 
 def test_sign_prediction_beats_the_share_of_friendly_marks_of_the_target(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    found, baseline = rows_of(network.edge_sign_prediction(spark, folder)), sql_rows(folder, HELD_OUT_MARKS_WITH_BASELINE)
+    found = rows_of(network.edge_sign_prediction(spark, folder))
+    baseline = sql_rows(folder, HELD_OUT_MARKS_WITH_BASELINE)
     assert_same_rows([row[:3] for row in found], [row[:3] for row in baseline])
     assert all(0 <= row[3] <= 1 for row in found)
     assert area_under_roc(found) > area_under_roc(baseline)

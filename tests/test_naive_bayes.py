@@ -73,9 +73,9 @@ def test_smoothing_must_be_positive(table, model):
     "query", [classifier.score_documents, classifier.classify_new_documents, classifier.document_frequency_cut]
 )
 def test_more_labels_than_lanes_with_only_common_terms_broadcast(spark, tmp_path, query):
-    rng = random.Random(2)
+    rng, sets = random.Random(2), ["train", "train", "test", "new"]
     documents = [
-        (index, rng.choice(["train", "train", "test", "new"]), f"l{index % 70}", ["the", *rng.choices("abcdefghij", k=3), f"t{index % 90}"], 1)
+        (index, rng.choice(sets), f"l{index % 70}", ["the", *rng.choices("abcdefghij", k=3), f"t{index % 90}"], 1)
         for index in range(400)
     ]
     folder = write_tables(tmp_path, {"labeled_docs": documents})
@@ -83,7 +83,9 @@ def test_more_labels_than_lanes_with_only_common_terms_broadcast(spark, tmp_path
         assert_matches_sql(query(spark, folder), folder, EXPECTED_SQL[query])
 
 
-@pytest.mark.parametrize("query", [classifier.cross_validation, classifier.learning_curve, classifier.classification_job])
+@pytest.mark.parametrize(
+    "query", [classifier.cross_validation, classifier.learning_curve, classifier.classification_job]
+)
 def test_studies_and_jobs_with_nothing_to_train_or_test_on(spark, tmp_path, query):
     tables = {
         "labeled_docs": [(0, "train", "", ["a"], 1), (5, "train", "x", ["a"], 2)],

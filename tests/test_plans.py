@@ -87,7 +87,8 @@ def test_each_join_uses_its_strategy(sides):
 @pytest.mark.parametrize("join", [broadcast_join, repartition_join])
 def test_keys_that_are_hot_on_either_side_meet_exactly_once(sides, as_if_huge, join):
     joined = join(*sides, "key")
-    assert_same_rows(joined, [(key, fact, detail) for key, fact in FACTS for other, detail in DIMENSION if key and key == other])
+    pairs = [(key, fact, detail) for key, fact in FACTS for other, detail in DIMENSION if key and key == other]
+    assert_same_rows(joined, pairs)
     plan = final_plan(joined)
     assert "_fact_salt" in plan and "_dimension_salt" in plan and "Broadcast" not in plan
 
@@ -142,7 +143,7 @@ def test_the_edges_of_a_hub_are_spread_and_cached(spark):
 def test_ranks_and_running_shares_continue_across_ranges(spark):
     rows = spark.range(1000).selectExpr("id", "if(id < 900, 1, id) AS amount")
     with temporary_settings(spark, NO_COALESCING):
-        ranked = sorted(rank_with_running_share(rows, [F.desc("amount"), "id"], "amount").collect(), key=lambda row: row.rank)
+        ranked = rank_with_running_share(rows, [F.desc("amount"), "id"], "amount").orderBy("rank").collect()
     total, so_far = sum(row.amount for row in ranked), 0
     assert [(row.rank, row.id) for row in ranked] == list(enumerate([*range(999, 899, -1), *range(900)], start=1))
     for row in ranked:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from batchmine.functions.draws import DEFAULT_SEED, vertex_draw
+from batchmine.functions.draws import DEFAULT_SEED, draw, is_drawn, vertex_key
 from batchmine.operators.graph import degrees, propagation
 from batchmine.sources.edge_lists import read_signed_edges
 from tests import brute_force
@@ -60,8 +60,10 @@ def test_one_round_by_hand(table, edges):
     assert rows_of(propagation.receive_messages(state, messages)) == [(3, True)]
 
 
-def test_the_draw_of_a_known_vertex(table):
-    assert rows_of(table("id bigint", [(1,)]).select(vertex_draw(DEFAULT_SEED))) == [(0.8350012861192226,)]
+def test_the_draw_of_a_known_vertex_and_the_probabilities_around_it(table):
+    key, value = vertex_key(DEFAULT_SEED), 0.8350012861192226
+    outcomes = [is_drawn(key, probability) for probability in (0, value, value + 1e-15, 1 - 1e-15, 1)]
+    assert rows_of(table("id bigint", [(1,)]).select(draw(key), *outcomes)) == [(value, False, False, True, True, True)]
 
 
 def test_the_outcome_depends_on_seed_and_ratio_but_not_on_partitioning(table):

@@ -39,10 +39,10 @@ def test_a_stream_survives_stops_before_and_after_a_commit(spark, data_dir, tmp_
         deliver_and_run("batch_no > 2")
     with stop_at_commit(1):
         deliver_and_run("batch_no = 2")
-    assert store.deliveries == [0]
+    assert store.version == 1
     result = deliver_and_run("batch_no < 2")
 
-    assert store.deliveries == [0, 1, 2]
+    assert store.version == 3
     assert_matches_sql(current_distribution(store) if name == "out-degrees" else result, folder, EXPECTED[name])
     if name == "out-degrees":
         assert_matches_sql(store.read(OUT_DEGREES).where("degree > 0"), folder, network_sql.OUT_DEGREES)

@@ -26,7 +26,12 @@ MIXED_ROWS = st.tuples(st.none() | TEXTS, st.none() | st.integers(LONG_MIN, LONG
 READERS = [
     (read_edges, "+7,008", (7, 8), ["", "7", "7  8", "a b", f"{LONG_MAX + 1} 1"]),
     (read_signed_edges, "7\t8 +1,x", (7, 8, True), ["7 8", "7 8,,", " % indented"]),
-    (read_temperatures, "2001\t03\t-4.5\t1\tx", (2001, 3, -4.5, 1.0), ["2001\t3\tn/a\t1", "2001 3 4 1", "99999999999\t3\t4\t1"]),
+    (
+        read_temperatures,
+        "2001\t03\t-4.5\t1\tx",
+        (2001, 3, -4.5, 1.0),
+        ["2001\t3\tn/a\t1", "2001 3 4 1", "99999999999\t3\t4\t1"],
+    ),
     (read_labeled_documents, "a\t,b,,c,,\tx", ("a", ["", "b", "", "c"]), ["", "no tab", "a\t", "a\t\tb"]),
 ]
 
