@@ -1,14 +1,13 @@
-"""Strict conversions from text to numbers.
+"""How numbers may be spelled in text files, and a test for finite ones.
 
-Spark's casts trim white space and accept spellings such as ``1d``. These give null instead, so
-that a damaged field is noticed rather than guessed at.
+Spark's casts trim white space and accept spellings such as ``1d``. Readers match these patterns
+first, so that a damaged field is noticed rather than guessed at.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 # Integers with so few digits that they cannot overflow 32 and 64 bits.
@@ -18,11 +17,6 @@ DECIMAL_PATTERN = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 FLOAT_PATTERN = r"[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)|NaN"
 
 
-def parse_number(text: Column, pattern: str, data_type: DataType | str) -> Column:
-    """The number that ``text`` spells, or null unless all of it matches and fits the type."""
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
-
-
 def is_finite(number: Column | str) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
     return F.coalesce(F.abs(number) < float("inf"), F.lit(False))

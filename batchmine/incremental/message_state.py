@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from batchmine.functions.draws import DEFAULT_SEED
 from batchmine.operators.graph.adjacency import STEPS_PER_CHECKPOINT
 from batchmine.operators.graph.paths import search
-from batchmine.operators.graph.propagation import (
+from batchmine.operators.graph.propagation import receive_messages
+from batchmine.operators.graph.sampling import (
     DEFAULT_FORWARDING_PROBABILITY,
     DEFAULT_INITIATOR_RATIO,
     live_edges,
-    receive_messages,
     select_initiators,
 )
 from batchmine.plans.lineage import measure
@@ -22,7 +22,7 @@ from batchmine.sources.store import Change, Store, Table
 VERTEX_STATE = Table(
     "vertex_state", "id bigint, hop int", lambda rows: rows.groupBy("id").agg(F.min("hop").alias("hop"))
 )
-LIVE_EDGES = Table("live_edges", "src bigint, dst bigint")
+LIVE_EDGES = Table("live_edges", "src bigint, dst bigint, k bigint")
 
 
 def current_state(store: Store) -> DataFrame:
@@ -78,7 +78,7 @@ def propagate_until_quiet(
     store.apply(0, start)
     if not store.notes["is_quiet"]:
         reached = store.read(VERTEX_STATE).dropna().withColumn("fresh", F.col("hop") == store.notes["rounds"])
-        search(measure(store.read(LIVE_EDGES)), reached, rounds_per_commit, commit)
+        search(measure(store.read(LIVE_EDGES).drop("k")), reached, rounds_per_commit, commit)
     return current_state(store)
 
 

@@ -23,6 +23,7 @@ CURRENT_READINGS = Table(
     "reading_id bigint, received_at timestamp_ntz, batch_no int, quality double, temperature double, "
     "year int, month int",
     latest_versions,
+    lookup_key=["reading_id"],
 )
 MONTHLY_SUMS = Table("monthly_sums", "year int, month int, unit double, readings bigint, units decimal(38, 0)")
 MONTHLY_MEANS = Table("monthly_means", "year int, month int, readings bigint, average double")
@@ -40,7 +41,7 @@ def upsert_readings(
     def update(change: Change) -> None:
         change.require_settings(minimum_quality=minimum_quality)
         incoming = change.add(CURRENT_READINGS, latest_versions(readings))
-        stored = latest_versions(store.history(CURRENT_READINGS, incoming, ["reading_id"]))
+        stored = latest_versions(store.history(CURRENT_READINGS, incoming))
         corrections = _in_exact_units(_signed_changes(stored, incoming.rows).where(is_good(minimum_quality)))
         sums = (
             corrections.unionByName(store.read(MONTHLY_SUMS))

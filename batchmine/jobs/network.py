@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchmine.functions.draws import DEFAULT_SEED
 from batchmine.operators.graph.degrees import out_degree_distribution
-from batchmine.operators.graph.propagation import (
-    DEFAULT_FORWARDING_PROBABILITY,
-    DEFAULT_INITIATOR_RATIO,
-    DEFAULT_ROUNDS,
-    propagate,
-)
+from batchmine.operators.graph.propagation import propagate
+from batchmine.operators.graph.sampling import DEFAULT_FORWARDING_PROBABILITY, DEFAULT_INITIATOR_RATIO, DEFAULT_ROUNDS
 from batchmine.plans.lineage import checkpoint, snapshot
 from batchmine.sources.edge_lists import read_edges, read_signed_edges
 from batchmine.sources.filesystem import output_mode

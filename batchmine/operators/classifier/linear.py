@@ -34,24 +34,34 @@ class LabelLayout:
         """The number of lanes in a row."""
         return min(max(len(self.labels), 1), _MAX_LANES)
 
-    @property
-    def blocks(self) -> list[Sequence[str]]:
-        """The labels of each block."""
-        count = max(math.ceil(len(self.labels) / self.width), 1)
-        return [self.labels[block * self.width : (block + 1) * self.width] for block in range(count)]
+    @cached_property
+    def blocks(self) -> list[list[str | None]]:
+        """The label in each lane of each block; None for the unused lanes of the last."""
+        slots = max(math.ceil(len(self.labels) / self.width), 1) * self.width
+        padded = [*self.labels, *[None] * (slots - len(self.labels))]
+        return [padded[first : first + self.width] for first in range(0, slots, self.width)]
 
     def each_block(self) -> Column:
         """An expression that repeats its row once for every block."""
         last = len(self.blocks) - 1
         return F.explode(F.sequence(F.lit(0), F.lit(last))) if last else F.lit(0)
 
+    def block_key(self) -> Column:
+        """The block as a grouping key. A single block is a constant, which stays out of the partitioning."""
+        return F.col("block") if len(self.blocks) > 1 else F.lit(0).alias("block")
+
     def per_lane(self, template: str) -> list[str]:
         """One SQL text per lane. In the template, ``{i}`` is the lane and ``{slot}`` its label's index."""
         return [template.format(i=lane, slot=f"(block * {self.width} + {lane})") for lane in range(self.width)]
 
-    def unstack(self, template: str, name: str) -> str:
-        """SQL for a generator that turns the lanes of a row into rows ``(slot, NAME)``."""
-        return f"stack({self.width}, {', '.join(self.per_lane('{slot}, ' + template))}) AS (slot, {name})"
+    def greatest(self, template: str) -> str:
+        """SQL for the greatest value among the lanes."""
+        return f"greatest(NULL, {', '.join(self.per_lane(template))})"
+
+    def unstack(self, **templates: str) -> str:
+        """SQL for a generator that turns each lane into a row with the given columns."""
+        values = self.per_lane(", ".join(templates.values()))
+        return f"stack({self.width}, {', '.join(values)}) AS ({', '.join(templates)})"
 
     def slot_of(self, label_col: str) -> Column:
         """The index of a label among all labels."""
@@ -84,7 +94,7 @@ def sum_weights(documents: DataFrame, weights: Measured, on: Sequence[str], layo
     )
     sums = ["count(term) AS length", "count(frequency) AS known", *layout.per_lane("coalesce(sum(w{i}), 0D) AS w{i}")]
     matches = lookup_long_tailed(occurrences, weights, [*on, "block", "term"], "frequency")
-    return matches.groupBy(*identity, "block").agg(*map(F.expr, sums))
+    return matches.groupBy(*identity, layout.block_key()).agg(*map(F.expr, sums))
 
 
 def best_label(scores: DataFrame, confidence: bool = False) -> DataFrame:

@@ -1,20 +1,14 @@
-"""Multinomial Naive Bayes over two count tables.
-
-With smoothing a, a document's score for a label adds ln((n + a) / (T + a * V)) for each of its term
-occurrences. Here n is the term's training count under the label, T the sum of the label's counts,
-and V the number of distinct training terms.
-"""
+"""Multinomial Naive Bayes, whose model is two tables of counts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchmine.operators.classifier.linear import TIE_DECIMALS, LabelLayout, best_label, sum_weights
+from batchmine.operators.classifier.scorer import Scorer
 from batchmine.plans.lineage import checkpoint, snapshot
 from batchmine.plans.ranking import top_per_group
 from batchmine.plans.small import collect_bounded, grand_total, local_table
@@ -73,9 +67,17 @@ def train_naive_bayes(documents: DataFrame) -> Model:
     return Model(counts, label_totals(counts))
 
 
+def prepare(model: Model, smoothing: float = 1.0, priors: DataFrame | None = None) -> Scorer:
+    """Make a model ready for scoring. Without ``priors`` from ``log_priors``, all labels are equally likely."""
+    totals = model.label_totals
+    labels = totals.withColumn("log_prior", F.lit(0.0)) if priors is None else totals.join(priors, "label")
+    settings = {"variant": F.lit(0), "smoothing": F.lit(float(smoothing))}
+    return Scorer(model.term_counts.withColumn("variant", F.lit(0)), labels.withColumns(settings))
+
+
 def score_documents(documents: DataFrame, model: Model, smoothing: float = 1.0) -> DataFrame:
     """The log-likelihood of each document ``(doc_id, terms)`` under each label: ``(doc_id, candidate, score)``."""
-    return Scorer.of(model, smoothing).scores(documents.select("doc_id", "terms"))
+    return prepare(model, smoothing).scores(documents.select("doc_id", "terms"))
 
 
 def classify(
@@ -88,13 +90,12 @@ def classify(
     """One prediction for every row: ``(doc_id, label, predicted, score)``, and optionally ``confidence``.
 
     Rows are told apart by a unique ``doc_id``, which is added if it is missing; ``label`` is passed
-    on if it is there. All labels are equally likely beforehand unless ``priors`` from
-    ``log_priors`` are given.
+    on if it is there.
     """
     documents = documents.select(*(name for name in ("doc_id", "label") if name in documents.columns), "terms")
     if "doc_id" not in documents.columns:
         documents = snapshot(documents.select(F.monotonically_increasing_id().alias("doc_id"), "*")).rows
-    return Scorer.of(model, smoothing, priors).predictions(documents, confidence)
+    return prepare(model, smoothing, priors).predictions(documents, confidence)
 
 
 def indicative_terms(model: Model, limit: int = 20) -> DataFrame:
@@ -109,84 +110,3 @@ def indicative_terms(model: Model, limit: int = 20) -> DataFrame:
     lift = F.col("odds") * (grand_total(model.label_totals, "total") - total + vocabulary) / (total + vocabulary)
     leaders = top_per_group(odds, "label", [F.desc("odds"), "term"], limit)
     return leaders.join(model.label_totals, "label").select("label", "rank", "term", count, lift.alias("lift"))
-
-
-class Scorer:
-    """One or several models, prepared once for scoring any number of documents.
-
-    Several models are told apart by an integer column ``variant``; each document is then scored by
-    the model that its own ``variant`` names. That lets a parameter study run as a single job.
-    """
-
-    def __init__(self, counts: DataFrame, labels: DataFrame, count_unseen: bool = True):
-        """Take ``counts (variant, label, term, count)`` and ``labels (variant, label, total, smoothing, log_prior)``.
-
-        Terms that a model has never seen are smoothed like any other unless ``count_unseen`` is off.
-        """
-        wanted = labels.where(F.col("total") > 0).select("variant", "label", "total", "smoothing", "log_prior")
-        competing = {(row.variant, row.label): row for row in collect_bounded(wanted, "labels")}
-        variants = sorted({variant for variant, _ in competing})
-        self._count_unseen = count_unseen
-        self._layout = LabelLayout(sorted({label for _, label in competing}))
-
-        terms_of = {f"terms_{variant}": F.expr(f"count_if(variant = {variant} AND block = 0)") for variant in variants}
-        wide = checkpoint(self._layout.widen(counts, ["variant", "term"], "count", F.sum("count")), **terms_of)
-        self.vocabulary_sizes = {variant: wide.metrics[f"terms_{variant}"] for variant in variants}
-
-        def constants(variant: int, label: str) -> dict | None:
-            row = competing.get((variant, label))
-            return row and {**row.asDict(), "mass": row.total + row.smoothing * self.vocabulary_sizes[variant]}
-
-        lanes = [
-            (variant, block, [constants(variant, label) for label in block_labels])
-            for variant in variants
-            for block, block_labels in enumerate(self._layout.blocks)
-        ]
-        lane = "struct<label: string, mass: double, smoothing: double, log_prior: double>"
-        self._lanes = F.broadcast(local_table(counts.sparkSession, lanes, f"variant int, block int, lanes array<{lane}>"))
-        likelihoods = self._layout.per_lane("ln((w{i} + get(lanes, {i}).smoothing) / get(lanes, {i}).mass) AS w{i}")
-        weights = wide.rows.join(self._lanes, ["variant", "block"])
-        self._weights = replace(wide, rows=weights.selectExpr("variant", "block", "term", "frequency", *likelihoods))
-
-    @classmethod
-    def of(cls, model: Model, smoothing: float = 1.0, priors: DataFrame | None = None) -> Scorer:
-        """Prepare a single model."""
-        check_smoothing(smoothing)
-        totals = model.label_totals
-        labels = totals.withColumn("log_prior", F.lit(0.0)) if priors is None else totals.join(priors, "label")
-        settings = {"variant": F.lit(0), "smoothing": F.lit(float(smoothing))}
-        return cls(model.term_counts.withColumn("variant", F.lit(0)), labels.withColumns(settings))
-
-    def scores(self, documents: DataFrame) -> DataFrame:
-        """Replace each document's ``terms`` by one row per label, with ``candidate`` and ``score``."""
-        return self._candidates(documents).where(F.col("candidate").isNotNull()).drop("_best")
-
-    def predictions(self, documents: DataFrame, confidence: bool = False) -> DataFrame:
-        """Replace each document's ``terms`` by the outcome of ``best_label``."""
-        candidates = self._candidates(documents)
-        if not confidence:
-            candidates = candidates.where(f"_best IS NULL OR score >= _best - 2e-{TIE_DECIMALS}")
-        return best_label(candidates.drop("_best"), confidence)
-
-    def _candidates(self, documents: DataFrame) -> DataFrame:
-        """One row per document and lane, with the ``_best`` score of its block; unused lanes are null."""
-        identity = [column for column in documents.columns if column != "terms"]
-        if "variant" not in identity:
-            documents = documents.withColumn("variant", F.lit(0))
-        unseen = "(length - known)" if self._count_unseen else "0"
-        lane = "get(lanes, {i})"
-        scores = self._layout.per_lane(f"w{{i}} + {unseen} * ln({lane}.smoothing / {lane}.mass) + {lane}.log_prior")
-        return (
-            sum_weights(documents, self._weights, ["variant"], self._layout)
-            .join(self._lanes, ["variant", "block"], "left")
-            .selectExpr(*identity, "lanes.label AS candidates", f"array({', '.join(scores)}) AS scores")
-            .withColumn("_best", F.array_max("scores"))
-            .selectExpr(*identity, "_best", "candidates", "posexplode(scores) AS (lane, score)")
-            .selectExpr(*identity, "_best", "get(candidates, lane) AS candidate", "score")
-        )
-
-
-def check_smoothing(smoothing: float) -> None:
-    """Raise unless the constant is positive, which keeps every score finite."""
-    if not smoothing > 0:
-        raise ValueError(f"Smoothing must be positive, not {smoothing}")

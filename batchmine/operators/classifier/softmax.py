@@ -66,7 +66,7 @@ def train_softmax(documents: DataFrame, steps: int = 4, learning_rate: float = 1
             else:
                 learning_rate /= 2
 
-    weights = current.rows.selectExpr("term", "frequency", layout.unstack("w{i}", "weight"))
+    weights = current.rows.selectExpr("term", "frequency", layout.unstack(slot="{slot}", weight="w{i}"))
     named = weights.select("term", "frequency", layout.label_at("slot").alias("label"), "weight")
     return SoftmaxModel(local_table(spark, zip(layout.labels), "label string"), named.where("label IS NOT NULL"))
 
@@ -78,7 +78,7 @@ def predict_softmax(documents: DataFrame, model: SoftmaxModel) -> DataFrame:
     identity = [column for column in documents.columns if column != "terms"]
     scores = (
         sum_weights(documents, weights, [], layout)
-        .selectExpr(*identity, layout.unstack("w{i} / sqrt(greatest(length, 1))", "score"))
+        .selectExpr(*identity, layout.unstack(slot="{slot}", score="w{i} / sqrt(greatest(length, 1))"))
         .select(*identity, layout.label_at("slot").alias("candidate"), "score")
     )
     confidence = F.coalesce(F.round("confidence", TIE_DECIMALS), F.lit(0.0))

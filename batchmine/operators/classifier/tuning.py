@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchmine.operators.classifier.evaluation import accuracy
-from batchmine.operators.classifier.naive_bayes import Scorer, check_smoothing, label_totals, term_counts
+from batchmine.operators.classifier.naive_bayes import label_totals, term_counts
+from batchmine.operators.classifier.scorer import Scorer
 from batchmine.plans.lineage import checkpoint
 from batchmine.plans.small import collect_bounded, each_of, local_table
 
@@ -22,8 +23,6 @@ def smoothing_sweep(
     training: DataFrame, test: DataFrame, smoothings: Sequence[float] = (0.0625, 0.25, 0.5, 1.0, 2.0)
 ) -> DataFrame:
     """Test accuracy under each smoothing constant: ``(smoothing, correct, total, accuracy_pct)``."""
-    for smoothing in smoothings:
-        check_smoothing(smoothing)
     variants = range(len(smoothings))
     counts = _for_each(checkpoint(term_counts(training)).rows, variants)
     scorer = _scorer(counts, F.get(F.lit([float(smoothing) for smoothing in smoothings]), "variant"))

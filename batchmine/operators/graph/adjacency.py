@@ -8,15 +8,17 @@ thus reads the previous state only once, and several steps can run as one Spark
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchmine.operators.graph.edges import is_loop, source_vertices
 from batchmine.plans.iteration import fixed_partitioning
-from batchmine.plans.lineage import Measured, checkpoint, snapshot
+from batchmine.plans.lineage import Measured, checkpoint, measure, snapshot
+from batchmine.plans.lookups import fits_broadcast
 from batchmine.plans.settings import hot_key_rows
 from batchmine.plans.skew import HotKeys
 
@@ -37,7 +39,7 @@ class Adjacency:
     def send(self, state: DataFrame) -> DataFrame:
         """The edges out of the vertices in ``state (id, ...)``, each with its sender's columns."""
         senders = self.hubs.replicate(state.withColumnRenamed("id", "src"))
-        return self.edges.join(senders.hint("merge"), ["src", *self.hubs.salt_columns])
+        return self.edges.join(senders.hint("merge"), ["src", *self.hubs.salt_columns]).drop(*self.hubs.salt_columns)
 
 
 @contextmanager
@@ -60,6 +62,24 @@ def adjacency(edges: DataFrame | Measured) -> Iterator[Adjacency]:
             cached.unpersist()
 
 
+@contextmanager
+def out_edges(edges: DataFrame) -> Iterator[Callable[[Measured], DataFrame]]:
+    """``Adjacency.send`` for searches of a few hops, whose senders may well stay few.
+
+    Senders are broadcast to the edges where they lie for as long as they fit. The edges are
+    partitioned only when they no longer do, and then just once.
+    """
+    with ExitStack() as stack:
+        partitioned = cache(lambda: stack.enter_context(adjacency(measure(edges))))
+
+        def send(senders: Measured) -> DataFrame:
+            if fits_broadcast(senders):
+                return edges.join(F.broadcast(senders.rows.withColumnRenamed("id", "src")), "src")
+            return partitioned().send(senders.rows)
+
+        yield send
+
+
 def run_steps(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int = STEPS_PER_CHECKPOINT) -> Measured:
     """Apply ``step`` several times and checkpoint the result.
 

@@ -8,44 +8,29 @@ other vertex is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchmine.functions.draws import DEFAULT_SEED, check_probability, draw, edge_key, is_drawn, vertex_key
+from batchmine.functions.draws import DEFAULT_SEED, check_probability, draw, edge_key
+from batchmine.operators.graph.adjacency import out_edges
 from batchmine.operators.graph.edges import source_vertices
+from batchmine.operators.graph.sampling import (
+    DEFAULT_FORWARDING_PROBABILITY,
+    DEFAULT_INITIATOR_RATIO,
+    DEFAULT_ROUNDS,
+    number_tries,
+    sample_edges,
+    select_initiators,
+)
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
 from batchmine.plans.lookups import lookup
-from batchmine.plans.settings import shuffle_partitions
 from batchmine.plans.small import each_of, local_table
 
-# The standard experiment: the share of sources that start the message, the chance that an edge
-# forwards it, and the number of hops that it travels.
-DEFAULT_INITIATOR_RATIO = 0.00125
-DEFAULT_FORWARDING_PROBABILITY = 0.5
-DEFAULT_ROUNDS = 3
-
-_TRIES_PER_CHUNK = 1024
-
-
-def select_initiators(
-    vertices: DataFrame, ratio: float = DEFAULT_INITIATOR_RATIO, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Flag a repeatable random share of ``vertices (id)``: ``(id, received)``."""
-    return vertices.select("id", is_drawn(vertex_key(seed), ratio).alias("received"))
-
-
-def sample_edges(
-    edges: DataFrame, probability: float = DEFAULT_FORWARDING_PROBABILITY, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Keep each edge row with a probability, repeatably: ``(src, dst, k)``.
-
-    ``k`` numbers the parallel edges of a pair from 1. Adding rows never removes a kept one.
-    """
-    return _live_tries(edges.select("src", "dst"), probability, seed)
+_SCOPES = ("all", "friend")
 
 
 def forward_messages(state: DataFrame, edges: DataFrame) -> DataFrame:
@@ -60,12 +45,6 @@ def receive_messages(state: DataFrame, messages: DataFrame) -> DataFrame:
     return state.where(~F.col("received")).join(recipients, "id").select("id", F.lit(True).alias("received"))
 
 
-def live_edges(edges: DataFrame, probability: float, seed: int) -> DataFrame:
-    """The sampled edges, and at every source a loop with ``k`` = 0, as ``adjacency`` needs them."""
-    loops = source_vertices(edges).selectExpr("id AS src", "id AS dst", "0L AS k")
-    return sample_edges(edges, probability, seed).unionByName(loops)
-
-
 def propagate(
     edges: DataFrame,
     initiators: DataFrame | None = None,
@@ -81,7 +60,7 @@ def propagate(
     """
     sources = _flagged_sources(edges, ratio, seed)
     starts = sources.where("received") if initiators is None else checkpoint(initiators.select("id").distinct())
-    reached = _cascade(_drawing_as_needed(edges, probability, seed), starts, max_rounds)[-1]
+    reached = _cascade(edges, starts, max_rounds, probability, seed)[-1]
     return sources.rows.join(reached, "id", "left").select("id", F.col("hop").isNotNull().alias("received"))
 
 
@@ -99,7 +78,7 @@ def propagate_campaigns(
     """
     live = snapshot(sample_edges(edges, probability, seed).drop("k")).rows
     starts = checkpoint(initiators.select("campaign", "id").distinct())
-    reached = _cascade(lambda senders: lookup(live, senders, ["src"]), starts, max_rounds, by=["campaign"])[-1]
+    reached = _cascade(live, starts, max_rounds, probability=1, seed=seed, by=["campaign"])[-1]
     return reached.join(source_vertices(edges), "id").select("campaign", "id", "hop")
 
 
@@ -115,7 +94,7 @@ def initiator_attribution(
     Of equally near initiators the one with the smallest id is credited.
     """
     sources = _flagged_sources(edges, ratio, seed)
-    reached = _cascade(_drawing_as_needed(edges, probability, seed), sources.where("received"), max_rounds)[-1]
+    reached = _cascade(edges, sources.where("received"), max_rounds, probability, seed)[-1]
     credited = reached.join(sources.rows, "id").groupBy("initiator")
     return credited.agg(F.count("*").alias("credited"), F.max("hop").alias("max_hop"))
 
@@ -129,7 +108,7 @@ def round_report(
 ) -> DataFrame:
     """One row per round of forwarding, with its senders, its messages and the fate of their recipients."""
     sources = _flagged_sources(edges, ratio, seed)
-    states = _cascade(_drawing_as_needed(edges, probability, seed), sources.where("received"), rounds)
+    states = _cascade(edges, sources.where("received"), rounds, probability, seed)
     figures = {
         "senders": "count_if(is_source AND hop = round_no - 1)",
         "messages": "sum(messages)",
@@ -160,31 +139,19 @@ def reach_sweep(
     One search answers for all probabilities. Each vertex keeps, over all paths to it, the smallest
     value of the path's largest draw; it is reached under every probability above that value.
     """
-    scopes = ("all", "friend")
     sources = _flagged_sources(edges, ratio, seed)
-    states = [sources.where("received").select("id", *(F.lit(-1.0).alias(scope) for scope in scopes))]
-    for _ in range(rounds):
-        senders = states[-1].select(F.col("id").alias("src"), *scopes)
-        pairs = (
-            lookup(edges.select("src", "dst", "is_friend"), senders, ["src"])
-            .groupBy("src", "dst", *scopes)
-            .agg(F.count("*").alias("tries"), F.count_if("is_friend").alias("friends"))
-        )
-        offers = (
-            _number_tries(pairs)
-            .withColumn("draw", draw(edge_key(seed)))
-            .selectExpr("dst", "greatest(all, draw)", "greatest(friend, if(k <= friends, draw, 1))")
-        )
-        needed = states[-1].rows.union(offers).groupBy("id").agg(*(F.min(scope).alias(scope) for scope in scopes))
-        states.append(checkpoint(needed))
+    states = [sources.where("received").select("id", *(F.lit(-1.0).alias(scope) for scope in _SCOPES))]
+    with out_edges(edges.select("src", "dst", "is_friend")) as send:
+        for _ in range(rounds):
+            states.append(checkpoint(_lower_needed_draws(states[-1].rows, send(states[-1]), seed)))
 
-    settings = product(scopes, probabilities_pct, range(1, rounds + 1), [False])
+    settings = product(_SCOPES, probabilities_pct, range(1, rounds + 1), [False])
     no_hits = local_table(edges.sparkSession, settings, "scope string, probability_pct int, rounds int, hit boolean")
     return (
         _numbered([state.rows for state in states], "rounds")
         .where(F.col("rounds") > 0)
         .join(sources.rows, "id")
-        .unpivot("rounds", list(scopes), "scope", "needed")
+        .unpivot("rounds", list(_SCOPES), "scope", "needed")
         .withColumn("probability_pct", each_of(sorted(set(probabilities_pct)), "int"))
         .select("scope", "probability_pct", "rounds", (F.col("needed") < F.col("probability_pct") / 100).alias("hit"))
         .unionByName(no_hits)
@@ -193,70 +160,58 @@ def reach_sweep(
     )
 
 
-def _flagged_sources(edges: DataFrame, ratio: float, seed: int) -> Measured:
-    return checkpoint(select_initiators(source_vertices(edges), ratio, seed), received=F.count_if("received"))
+def _lower_needed_draws(needed: DataFrame, sent: DataFrame, seed: int) -> DataFrame:
+    """Extend all paths by one edge. A pair's first ``friends`` tries are those of its friend edges."""
+    counts = F.count("*").alias("tries"), F.count_if("is_friend").alias("friends")
+    offers = (
+        number_tries(sent.groupBy("src", "dst", *_SCOPES).agg(*counts))
+        .withColumn("draw", draw(edge_key(seed)))
+        .selectExpr("dst", "greatest(all, draw)", "greatest(friend, if(k <= friends, draw, 1))")
+    )
+    return needed.union(offers).groupBy("id").agg(*(F.min(scope).alias(scope) for scope in _SCOPES))
 
 
-def _drawing_as_needed(edges: DataFrame, probability: float, seed: int) -> Callable[[Measured], DataFrame]:
-    """A way of sending that draws only the senders' own edges."""
-    check_probability(probability)
-    return lambda senders: _live_tries(lookup(edges.select("src", "dst"), senders, ["src"]), probability, seed)
+def _flagged_sources(edges: DataFrame, ratio: float, seed: int) -> Measured:
+    return checkpoint(select_initiators(source_vertices(edges), ratio, seed), received=F.count_if("received"))
 
 
 def _cascade(
-    send: Callable[[Measured], DataFrame], starts: Measured, max_rounds: int, by: Sequence[str] = ()
+    edges: DataFrame, starts: Measured, max_rounds: int, probability: float, seed: int, by: Sequence[str] = ()
 ) -> list[DataFrame]:
-    """The state at the start and after each round that had senders; ``send`` joins those to live edges.
+    """The state at the start and after each round, until the rounds or the senders run out.
 
     A state has a row ``(*by, id, hop, initiator, messages)`` for each start and each vertex sent a
     message so far, whether or not it is a source. ``messages`` are those of the latest round.
     """
+    check_probability(probability)
     if max_rounds < 0:
         raise ValueError(f"The number of rounds cannot be negative: {max_rounds}")
     senders = starts.select(*by, "id", *map(F.expr, ("0 AS hop", "id AS initiator", "0L AS messages")))
-    states = [senders.rows]
-    while senders.count and len(states) <= max_rounds:
-        messages = send(senders.select(*by, F.col("id").alias("src"), (F.col("hop") + 1).alias("hop"), "initiator"))
-        merged = (
-            states[-1]
-            .selectExpr(*by, "id", "hop", "initiator", "false AS is_message")
-            .union(messages.selectExpr(*by, "dst", "hop", "initiator", "true"))
-            .groupBy(*by, "id")
-            .agg(
-                F.expr("min(hop) AS hop"),
-                F.expr("coalesce(min(if(is_message, NULL, initiator)), min(initiator)) AS initiator"),
-                F.expr("count_if(is_message) AS messages"),
-                F.expr("bool_and(is_message) AS fresh"),
-            )
-        )
-        state = checkpoint(merged, fresh=F.count_if("fresh"))
-        senders = state.where("fresh")
-        states.append(state.rows.drop("fresh"))
+    states, carried = [senders.rows], [*by, "hop", "initiator"]
+    with out_edges(edges.select("src", "dst")) as send:
+        while senders.count and len(states) <= max_rounds:
+            tried = send(senders.select("id", *carried))
+            messages = tried if probability == 1 else sample_edges(tried, probability, seed, carried)
+            state = checkpoint(_deliver(states[-1], messages, by), fresh=F.count_if("fresh"))
+            senders = state.where("fresh")
+            states.append(state.rows.drop("fresh"))
     return states
 
 
-def _numbered(states: Sequence[DataFrame], column: str) -> DataFrame:
-    return reduce(DataFrame.union, (state.withColumn(column, F.lit(number)) for number, state in enumerate(states)))
-
-
-def _live_tries(edges: DataFrame, probability: float, seed: int) -> DataFrame:
-    """Number equal rows in a new column ``k`` and keep those whose draw is below the probability."""
-    pairs = edges.groupBy(*edges.columns).agg(F.count("*").alias("tries"))
-    return _number_tries(pairs).where(is_drawn(edge_key(seed), probability)).drop("tries")
-
+def _deliver(state: DataFrame, messages: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The next state, in which the vertices reached for the first time are ``fresh``."""
+    return (
+        state.selectExpr(*by, "id", "hop", "initiator", "false AS is_message")
+        .union(messages.selectExpr(*by, "dst", "hop + 1", "initiator", "true"))
+        .groupBy(*by, "id")
+        .agg(
+            F.expr("min(hop) AS hop"),
+            F.expr("coalesce(min(if(is_message, NULL, initiator)), min(initiator)) AS initiator"),
+            F.expr("count_if(is_message) AS messages"),
+            F.expr("bool_and(is_message) AS fresh"),
+        )
+    )
 
-def _number_tries(pairs: DataFrame) -> DataFrame:
-    """Repeat each pair for ``k`` from 1 to its ``tries``.
 
-    Counting and then numbering needs no sort, and lets the tries of a pair with very many rows be
-    dealt out to many tasks in chunks.
-    """
-    tries, first = F.col("tries"), F.col("first")
-    few = pairs.withColumn("k", F.explode(F.when(tries <= _TRIES_PER_CHUNK, F.sequence(F.lit(1), tries))))
-    many = (
-        pairs.where(tries > _TRIES_PER_CHUNK)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), tries, F.lit(_TRIES_PER_CHUNK))))
-        .repartition(shuffle_partitions(pairs.sparkSession), "src", "dst", first)
-        .withColumn("k", F.explode(F.sequence(first, F.least(tries, first + _TRIES_PER_CHUNK - 1))))
-    )
-    return few.unionByName(many.drop("first"))
+def _numbered(states: Sequence[DataFrame], column: str) -> DataFrame:
+    return reduce(DataFrame.union, (state.withColumn(column, F.lit(number)) for number, state in enumerate(states)))

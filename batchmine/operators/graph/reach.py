@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from batchmine.functions.draws import DEFAULT_SEED
 from batchmine.operators.graph.adjacency import Adjacency, adjacency
 from batchmine.operators.graph.edges import with_loops
-from batchmine.operators.graph.propagation import DEFAULT_FORWARDING_PROBABILITY, DEFAULT_ROUNDS, live_edges
+from batchmine.operators.graph.sampling import DEFAULT_FORWARDING_PROBABILITY, DEFAULT_ROUNDS, live_edges
 from batchmine.plans.lineage import checkpoint, snapshot
 from batchmine.plans.small import local_table
 

@@ -9,8 +9,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchmine.operators.graph.edges import is_loop, join_both_ends, signed_links
+from batchmine.operators.graph.edges import is_loop, signed_links
 from batchmine.plans.lineage import checkpoint, snapshot
+from batchmine.plans.lookups import lookup
+
+# The other marks that the target got and that the source gave, and the answer to the mark itself.
+_FEATURES = {
+    "target_friends": "log1p(friends_got - int(known <=> true))",
+    "target_foes": "log1p(foes_got - int(known <=> false))",
+    "source_friends": "log1p(friends_given - int(known <=> true))",
+    "source_foes": "log1p(foes_given - int(known <=> false))",
+    "answered_as_friend": "double(answer <=> true)",
+    "answered_as_foe": "double(answer <=> false)",
+}
+_FEATURE_STEP = 0.25
 
 
 def friend_foe_ranking(edges: DataFrame, limit: int = 100) -> DataFrame:
@@ -61,9 +73,9 @@ def reciprocity(edges: DataFrame) -> DataFrame:
 def predict_signs(edges: DataFrame, is_held_out: Callable[[Column, Column], Column]) -> DataFrame:
     """Predict the held-out marks from the others: ``(src, dst, is_friend, friend_probability)``.
 
-    ``is_held_out`` decides from a mark's source and target. A logistic regression weighs how both
-    accounts mark and are marked elsewhere, and how the mark was answered. No held-out sign enters
-    a feature, and a training mark is left out of its own features.
+    ``is_held_out`` decides from a mark's source and target. A logistic regression weighs how the
+    source marks others, how others mark the target, and how the mark was answered. No held-out sign
+    enters a feature, and a training mark is left out of its own features.
     """
     src, dst = F.col("src"), F.col("dst")
     flagged = marks(edges).withColumns(
@@ -76,21 +88,29 @@ def predict_signs(edges: DataFrame, is_held_out: Callable[[Column, Column], Colu
     pairs = snapshot(flagged, friends=F.count_if(known), foes=F.count_if(~known))
     friends, foes = pairs.metrics["friends"], pairs.metrics["foes"]
     examples = _with_features(pairs.rows)
-
     if friends and foes:
-        training = examples.where(known.isNotNull()).select(
-            known.cast("double").alias("label"), array_to_vector(F.col("features")).alias("features")
-        )
-        model = LogisticRegression(maxIter=30, tol=1e-4, regParam=1e-3).fit(training)
-        terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
-        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+        probability = _fit_probability(examples.where(known.isNotNull()))
     else:
         probability = F.lit((friends + 1) / (friends + foes + 2))
     return examples.where(known.isNull()).select("src", "dst", "is_friend", probability.alias("friend_probability"))
 
 
+def _fit_probability(training: DataFrame) -> Column:
+    """Fit the regression and return it as an expression over the features.
+
+    Marks whose features agree after rounding become one weighted example. All marks count, but the
+    optimizer's many passes run over a grid instead of over the network.
+    """
+    rounded = [(F.rint(F.col(name) / _FEATURE_STEP) * _FEATURE_STEP).alias(name) for name in _FEATURES]
+    cells = checkpoint(training.groupBy(F.col("known").cast("double").alias("label"), *rounded).count()).rows
+    regression = LogisticRegression(weightCol="count", maxIter=30, tol=1e-4, regParam=1e-3)
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*_FEATURES))))
+    terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _with_features(pairs: DataFrame) -> DataFrame:
-    """Add the array ``features`` to marks whose sign is ``known`` or null."""
+    """Add the feature columns to marks whose sign is ``known`` or null."""
     records = (
         pairs.selectExpr("known", "stack(2, src, true, dst, false) AS (id, gave)")
         .groupBy("id")
@@ -101,10 +121,8 @@ def _with_features(pairs: DataFrame) -> DataFrame:
             F.expr("count_if(NOT gave AND NOT known)").alias("foes_got"),
         )
     )
-    features = """array(
-        log1p(dst_friends_got - int(known <=> true)), log1p(dst_foes_got - int(known <=> false)),
-        log1p(src_friends_given - int(known <=> true)), log1p(src_foes_given - int(known <=> false)),
-        log1p(src_friends_got) - log1p(src_foes_got), log1p(dst_friends_given) - log1p(dst_foes_given),
-        double(answer <=> true), double(answer <=> false)
-    )"""
-    return join_both_ends(pairs, checkpoint(records), records.columns[1:]).withColumn("features", F.expr(features))
+    stored = checkpoint(records)
+    sources = stored.select(F.col("id").alias("src"), "friends_given", "foes_given")
+    targets = stored.select(F.col("id").alias("dst"), "friends_got", "foes_got")
+    features = {name: F.expr(feature) for name, feature in _FEATURES.items()}
+    return lookup(lookup(pairs, sources, ["src"]), targets, ["dst"]).withColumns(features)

@@ -21,16 +21,10 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster has no fallback, because its executors cannot see each other's disks.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="batchmine-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    configured = spark.conf.get(CHECKPOINT_DIR, None)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured or _temporary_folder(context.master))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -43,3 +37,11 @@ def remove_scratch(spark: SparkSession) -> None:
     if spark.sparkContext.getCheckpointDir():
         own = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/{_OWN_FOLDER}")
         own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+def _temporary_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    folder = tempfile.mkdtemp(prefix="batchmine-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

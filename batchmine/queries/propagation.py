@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchmine.incremental import message_state
 from batchmine.jobs.network import run_message_propagation
-from batchmine.operators.graph import paths, propagation, reach
+from batchmine.operators.graph import paths, propagation, reach, sampling
 from batchmine.operators.graph.edges import source_vertices
 from batchmine.plans.workspace import scratch_path
 from batchmine.queries.staging import fresh_store, stage_lines
@@ -28,12 +28,12 @@ def propagate(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_initiators(spark: SparkSession, folder: str) -> DataFrame:
     """Flag a small, repeatably drawn share of the sources."""
-    return propagation.select_initiators(source_vertices(_edges(spark, folder)))
+    return sampling.select_initiators(source_vertices(_edges(spark, folder)))
 
 
 def sample_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a repeatably drawn half of the edge rows."""
-    return propagation.sample_edges(_edges(spark, folder))
+    return sampling.sample_edges(_edges(spark, folder))
 
 
 def forward_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchmine.plans.lineage import Measured, snapshot
 from batchmine.plans.lookups import fits_broadcast, lookup
@@ -34,12 +36,14 @@ class Table:
 
     ``merge`` reduces rows to one per key and decides what an upsert means, for example adding
     counts or keeping the newest version. It must give the same result in any order and grouping.
-    A table without it keeps every row added to it.
+    A table without it keeps every row added to it. ``lookup_key`` names the columns by which
+    ``Store.history`` finds the earlier rows that a delivery bears on.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    lookup_key: Sequence[str] = ()
 
 
 class Store:
@@ -80,16 +84,20 @@ class Store:
 
         return [current(table) for table in tables]
 
-    def history(self, table: Table, delivered: Measured, on: Sequence[str]) -> DataFrame:
-        """Unmerged stored rows that include all those agreeing with a ``delivered`` row on some columns.
+    def history(self, table: Table, delivered: Measured) -> DataFrame:
+        """Unmerged stored rows, among them all that share their ``lookup_key`` with a row just added.
 
-        For a delivery that is small beside the table, all other rows are dropped in the scan and
-        never shuffled. For a large one that would cost as much as it saves.
+        Only the delivery's range of the first key column is read, so old days or ids are skipped.
+        If the delivery is small beside the table, rows with other keys are dropped in the scan and
+        never shuffled; for a large one that would cost as much as it saves.
         """
         folders = self._latest_commit()["tables"].get(table.name, [])
-        rows, keys = self._scan(table, folders), delivered.select(*on)
+        keys = delivered.select(*table.lookup_key)
+        leading = keys.rows.schema[0]
+        first, last = (F.lit(delivered.metrics[end]).cast(leading.dataType) for end in ("first", "last"))
+        rows = self._scan(table, folders).where(F.col(leading.name).between(first, last))
         is_small = fits_broadcast(keys) and keys.count * _SMALL_DELIVERY_RATIO < sum(each["rows"] for each in folders)
-        return lookup(rows, keys, on, "left_semi") if is_small else rows
+        return lookup(rows, keys, table.lookup_key, "left_semi") if is_small else rows
 
     def apply(self, delivery: int | str, update: Callable[[Change], object]) -> bool:
         """Let ``update`` change the tables and commit the result, unless the delivery is known.
@@ -134,22 +142,25 @@ class Change:
         self.store.check_settings(**settings)
         self.notes["settings"] = settings
 
-    def add(self, table: Table, rows: DataFrame, **metrics: Column) -> Measured:
+    def add(self, table: Table, rows: DataFrame) -> Measured:
         """Upsert rows, at most one per key, or append them if the table does not merge.
 
         Only these rows are written; they meet the earlier ones when the table is read or compacted.
         """
         self._compact(table)
-        return self._write(table, rows, 0, metrics)
+        return self._write(table, rows, generation=0)
 
-    def replace(self, table: Table, rows: DataFrame, **metrics: Column) -> Measured:
+    def replace(self, table: Table, rows: DataFrame) -> Measured:
         """Make ``rows`` the whole content of a table."""
         self.folders[table.name] = []
-        return self._write(table, rows, 0, metrics)
+        return self._write(table, rows, generation=0)
 
-    def _write(self, table: Table, rows: DataFrame, generation: int, metrics: dict[str, Column]) -> Measured:
+    def _write(self, table: Table, rows: DataFrame, generation: int) -> Measured:
         path = f"{table.name}/{uuid.uuid4().hex}"
-        written = snapshot(rows, f"{self.store.path}/{path}", **metrics)
+        key = table.lookup_key
+        key_range = {"first": F.min(key[0]).cast("string"), "last": F.max(key[0]).cast("string")} if key else {}
+        columns = (F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(table.schema))
+        written = snapshot(rows.select(*columns), f"{self.store.path}/{path}", **key_range)
         if written.count:
             folder = {"path": path, "generation": generation, "rows": written.count}
             self.folders.setdefault(table.name, []).append(folder)
@@ -163,4 +174,4 @@ class Change:
             if newest[-1]["generation"] != generation:
                 return
             del folders[-FOLDERS_PER_COMPACTION:]
-            self._write(table, table.merge(self.store._scan(table, newest)), generation + 1, {})
+            self._write(table, table.merge(self.store._scan(table, newest)), generation + 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchmine.functions.evaluation import computed_once
-from batchmine.functions.numbers import FLOAT_PATTERN, INTEGER_PATTERN, parse_number
+from batchmine.functions.numbers import FLOAT_PATTERN, INTEGER_PATTERN
 from batchmine.functions.text import is_single_line
 from batchmine.sources.lines import read_lines, screen, write_lines, write_text
 
@@ -58,18 +58,19 @@ def _as_text(rows: DataFrame, null: str) -> list[Column]:
 
 def _typed(lines: DataFrame, fields: Column, schema: str, rejects: str | None, mode: str) -> DataFrame:
     """Convert each line's array of fields to the columns of the schema."""
-    columns = T.StructType.fromDDL(schema).fields
-    values = [_convert(F.get("fields", index), column.dataType) for index, column in enumerate(columns)]
-    is_fit = F.size("fields") == len(columns)
-    for index, (column, value) in enumerate(zip(columns, values)):
-        is_fit &= value.isNotNull() | (F.get("fields", index) == "") if column.nullable else value.isNotNull()
+    texts = [(F.get("fields", index), column) for index, column in enumerate(T.StructType.fromDDL(schema))]
+    is_fit = reduce(operator.and_, (_is_valid(*each) for each in texts), F.size("fields") == len(texts))
     fit = screen(lines.withColumn("fields", computed_once(fields)), is_fit, "Malformed line", rejects, mode)
-    return fit.select(*(value.alias(column.name) for value, column in zip(values, columns)))
+    return fit.select(*(_convert(text, column).alias(column.name) for text, column in texts))
 
 
-def _convert(text: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.IntegralType):
-        return parse_number(text, INTEGER_PATTERN, data_type)
-    if isinstance(data_type, T.FractionalType):
-        return parse_number(text, FLOAT_PATTERN, data_type)
-    return text.try_cast(data_type)
+def _is_valid(text: Column, column: T.StructField) -> Column:
+    is_value = _convert(text, column).isNotNull()
+    if isinstance(column.dataType, T.NumericType):
+        pattern = INTEGER_PATTERN if isinstance(column.dataType, T.IntegralType) else FLOAT_PATTERN
+        is_value = text.rlike(rf"\A(?:{pattern})\z") & is_value
+    return is_value | (text == "") if column.nullable else is_value
+
+
+def _convert(text: Column, column: T.StructField) -> Column:
+    return text if isinstance(column.dataType, T.StringType) else F.when(text != "", text.try_cast(column.dataType))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from batchmine.operators.classifier.naive_bayes import Model, Scorer
+from batchmine.operators.classifier.naive_bayes import Model, prepare
 from batchmine.sources.store import Store, Table
 from batchmine.streaming.runner import maintain
 
@@ -19,6 +19,6 @@ def start_classification(
 
     The model is prepared once, before the first micro-batch.
     """
-    scorer = Scorer.of(model, smoothing)
+    scorer = prepare(model, smoothing)
     wanted = documents.select("doc_id", "label", "terms")
     return maintain(wanted, store, lambda change, batch: change.add(PREDICTIONS, scorer.predictions(batch)), interval)

@@ -12,7 +12,10 @@ from batchmine.streaming.runner import maintain
 
 # Both tables include the vertices of degree 0, which belong to the denominator of the distribution.
 OUT_DEGREES = Table(
-    "out_degrees", "id bigint, degree bigint", lambda rows: rows.groupBy("id").agg(F.sum("degree").alias("degree"))
+    "out_degrees",
+    "id bigint, degree bigint",
+    lambda rows: rows.groupBy("id").agg(F.sum("degree").alias("degree")),
+    lookup_key=["id"],
 )
 DEGREE_HISTOGRAM = Table("degree_histogram", "degree bigint, vertices bigint")
 
@@ -32,7 +35,7 @@ def current_distribution(store: Store) -> DataFrame:
 
 def _add_edges(change: Change, edges: DataFrame) -> None:
     added = change.add(OUT_DEGREES, all_out_degrees(edges))
-    earlier = change.store.history(OUT_DEGREES, added, ["id"]).withColumn("before", F.col("degree"))
+    earlier = change.store.history(OUT_DEGREES, added).withColumn("before", F.col("degree"))
     histogram = (
         added.rows.unionByName(earlier, allowMissingColumns=True)
         .groupBy("id")

@@ -11,7 +11,10 @@ from batchmine.sources.store import Change, Store, Table
 from batchmine.streaming.runner import maintain
 
 SEEN_MARKS = Table(
-    "seen_marks", "day date, src bigint, dst bigint, sign_text string, created_at timestamp_ntz", DataFrame.distinct
+    "seen_marks",
+    "day date, src bigint, dst bigint, sign_text string, created_at timestamp_ntz",
+    lambda rows: rows.distinct(),
+    lookup_key=["day", "src"],
 )
 DAILY_ACTIVITY = Table("daily_activity", "day date, friend_marks bigint, foe_marks bigint, active_sources bigint")
 UNDATED_EDGES = Table("undated_edges", "src bigint, dst bigint, sign_text string, batch_no int")
@@ -31,7 +34,7 @@ def _add_edges(change: Change, edges: DataFrame) -> None:
     change.add(UNDATED_EDGES, edges.where(created_at.isNull()).drop("created_at"))
     dated = edges.where(created_at.isNotNull()).withColumn("day", created_at.cast("date"))
     marks = change.add(SEEN_MARKS, dated.select("day", "src", "dst", "sign_text", "created_at").distinct())
-    earlier = change.store.history(SEEN_MARKS, marks, ["day", "src"])
+    earlier = change.store.history(SEEN_MARKS, marks)
 
     is_new, is_friend = F.col("is_new"), is_friend_sign(F.col("sign_text"))
     additions = (

@@ -12,6 +12,7 @@ from batchmine.operators.graph.components import connected_components
 from batchmine.operators.graph.paths import hop_distances
 from batchmine.operators.graph.strong_components import strongly_connected_components
 from batchmine.operators.graph.triangles import clustering_coefficients, signed_triangle_census
+from batchmine.plans.lineage import checkpoint
 from batchmine.queries import network
 from tests import brute_force
 from tests.odd_tables import LONG_MAX, LONG_MIN
@@ -94,6 +95,20 @@ def test_pagerank_with_other_parameters(table):
     assert_same_rows(pagerank(table(PAIRS, pairs), damping=0.6, iterations=3), brute_force.pagerank(pairs, 0.6, 3))
 
 
+def test_an_iteration_survives_losing_everything_that_executors_hold(spark, table, monkeypatch):
+    def checkpoint_then_lose_executors(rows, **metrics):
+        stored = checkpoint(rows, **metrics)
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        return stored
+
+    monkeypatch.setattr("batchmine.operators.graph.centrality.checkpoint", checkpoint_then_lose_executors)
+    pairs = tangled_pairs(4)
+    assert_same_rows(pagerank(table(PAIRS, pairs), iterations=3), brute_force.pagerank(pairs, 0.85, 3))
+
+
 def test_hop_distances_have_no_limit_and_follow_only_usable_edges(table):
     edges = [(src, dst, True) for src, dst in pairwise(range(30))] + [(0, 20, False), (29, 40, False)]
     edges += [(vertex, vertex // 2, True) for vertex in range(30)]

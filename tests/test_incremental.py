@@ -10,13 +10,14 @@ from batchmine.incremental import message_state
 from batchmine.incremental.current_marks import CURRENT_MARKS, upsert_marks
 from batchmine.incremental.model_merge import merge_documents, stored_model
 from batchmine.incremental.monthly_means import CURRENT_READINGS, MONTHLY_MEANS, upsert_readings
-from batchmine.plans.lineage import measure
 from batchmine.sources import store as store_module
 from batchmine.sources.store import Table
 from tests.odd_tables import DRAWN_IDS
 from tests.support import assert_same_rows, rows_of
 
-TALLY = Table("tally", "key int, count bigint", lambda rows: rows.groupBy("key").agg(F.sum("count").alias("count")))
+TALLY = Table(
+    "tally", "key int, count bigint", lambda rows: rows.groupBy("key").agg(F.sum("count").alias("count")), ["key"]
+)
 DOCUMENTS = "label string, terms array<string>"
 MARKS = "src bigint, dst bigint, is_friend boolean, created_at timestamp_ntz"
 EARLY, LATE = datetime(2023, 1, 1), datetime(2023, 6, 1)
@@ -41,9 +42,16 @@ def test_exactly_the_deliveries_seen_before_are_skipped(store):
     assert store.version == 8
 
 
-def test_a_small_delivery_reads_only_its_own_history(store, table):
-    store.apply("all", lambda change: change.add(TALLY, table(TALLY.schema, [(key, 1) for key in range(50)])))
-    assert rows_of(store.history(TALLY, measure(table(TALLY.schema, [(7, 5), (99, 5)])), ["key"])) == [(7, 1)]
+@pytest.mark.parametrize(("keys", "found"), [([7, 20, 99], [7, 20]), (range(10, 41, 2), range(10, 41)), ([], [])])
+def test_a_delivery_reads_only_the_history_around_it(store, table, keys, found):
+    def add(change, added):
+        return change.add(TALLY, table(TALLY.schema, [(key, 1) for key in added]))
+
+    def check(change):
+        assert_same_rows(store.history(TALLY, add(change, keys)), [(key, 1) for key in found])
+
+    store.apply("earlier", lambda change: add(change, range(50)))
+    assert store.apply("later", check)
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(store, table):

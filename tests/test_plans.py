@@ -16,7 +16,7 @@ from batchmine.plans.ranking import rank_with_running_share
 from batchmine.plans.settings import BROADCAST_BYTES
 from batchmine.plans.skew import HotKeys
 from batchmine.plans.small import collect_bounded
-from batchmine.plans.workspace import shared_folder
+from batchmine.plans.workspace import remove_scratch, scratch_path, shared_folder
 from batchmine.queries import catalog, classifier, network, propagation, temperatures, words
 from tests.support import assert_same_rows, final_plan, rows_of, temporary_settings
 
@@ -58,7 +58,7 @@ def sides(table):
 
 def fake_session(master, configured=None):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: "".join(chosen), setCheckpointDir=chosen.append)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured}, chosen=chosen)
 
 
@@ -162,6 +162,15 @@ def test_lineage_is_cut_in_the_configured_folder(spark):
     assert set(Path(folder).glob("*/rdd-*")) - before and kept.rows.count() == 10
 
 
+def test_removing_scratch_spares_that_of_other_processes(spark):
+    foreign = Path(shared_folder(spark), "batchmine-of-another-process")
+    foreign.mkdir()
+    own = scratch_path(spark, "test")
+    snapshot(spark.range(1), own)
+    remove_scratch(spark)
+    assert foreign.exists() and not Path(own).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(fake_session("yarn"))

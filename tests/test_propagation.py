@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchmine.functions.draws import DEFAULT_SEED, draw, is_drawn, vertex_key
-from batchmine.operators.graph import degrees, propagation
+from batchmine.operators.graph import degrees, propagation, sampling
 from batchmine.sources.edge_lists import read_signed_edges
 from tests import brute_force
 from tests.odd_tables import odd_tables
@@ -80,7 +80,7 @@ def test_the_outcome_depends_on_seed_and_ratio_but_not_on_partitioning(table):
 
 def test_the_tries_of_one_huge_pair_are_exact_and_shared_among_tasks(table):
     pairs = [(1, 2)] * 20_001 + [(3, 4)] * 1024 + [(5, 6)] * 1025
-    sampled = rows_of(propagation.sample_edges(table(PAIRS, pairs)).withColumn("task", F.spark_partition_id()))
+    sampled = rows_of(sampling.sample_edges(table(PAIRS, pairs)).withColumn("task", F.spark_partition_id()))
     assert_same_rows([row[:3] for row in sampled], brute_force.live_tries(pairs))
     assert len({task for src, _, _, task in sampled if src == 1}) > 4
 
