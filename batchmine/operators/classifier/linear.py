@@ -46,10 +46,6 @@ class LabelLayout:
         last = len(self.blocks) - 1
         return F.explode(F.sequence(F.lit(0), F.lit(last))) if last else F.lit(0)
 
-    def block_key(self) -> Column:
-        """The block as a grouping key. A single block is a constant, which stays out of the partitioning."""
-        return F.col("block") if len(self.blocks) > 1 else F.lit(0).alias("block")
-
     def per_lane(self, template: str) -> list[str]:
         """One SQL text per lane. In the template, ``{i}`` is the lane and ``{slot}`` its label's index."""
         return [template.format(i=lane, slot=f"(block * {self.width} + {lane})") for lane in range(self.width)]
@@ -94,7 +90,10 @@ def sum_weights(documents: DataFrame, weights: Measured, on: Sequence[str], layo
     )
     sums = ["count(term) AS length", "count(frequency) AS known", *layout.per_lane("coalesce(sum(w{i}), 0D) AS w{i}")]
     matches = lookup_long_tailed(occurrences, weights, [*on, "block", "term"], "frequency")
-    return matches.groupBy(*identity, layout.block_key()).agg(*map(F.expr, sums))
+    if len(layout.blocks) > 1:
+        return matches.groupBy(*identity, "block").agg(*map(F.expr, sums))
+    # Grouping by the document alone saves a second shuffle in whatever follows per document.
+    return matches.groupBy(*identity).agg(F.max("block").alias("block"), *map(F.expr, sums))
 
 
 def best_label(scores: DataFrame, confidence: bool = False) -> DataFrame:

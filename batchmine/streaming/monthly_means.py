@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchmine.operators.temperatures import DEFAULT_MINIMUM_QUALITY, is_good, month_number
+from batchmine.plans.settings import SHUFFLE_PARTITIONS, overridden
 from batchmine.sources.store import Change, Store, Table
 from batchmine.streaming.runner import maintain
 
 RUNNING_MEANS = Table("monthly_means", "year int, month int, readings bigint, average double, late_readings bigint")
 
+# Every partition of the state writes a file in every micro-batch, and a few hold all the months.
+_STATE_PARTITIONS = 4
+
 
 def start_monthly_means(
     readings: DataFrame, store: Store, minimum_quality: float = DEFAULT_MINIMUM_QUALITY, interval: str | None = None
@@ -36,4 +40,5 @@ def start_monthly_means(
         change.require_settings(minimum_quality=minimum_quality)
         change.replace(RUNNING_MEANS, all_months)
 
-    return maintain(means, store, update, interval, output_mode="complete")
+    with overridden(readings.sparkSession, {SHUFFLE_PARTITIONS: _STATE_PARTITIONS}):
+        return maintain(means, store, update, interval, output_mode="complete")

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Any plan that joins without a key fails.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
