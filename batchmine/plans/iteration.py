@@ -26,6 +26,8 @@ def fixed_partitioning(spark: SparkSession, rows: int) -> AbstractContextManager
         SHUFFLE_PARTITIONS: min(shuffle_partitions(spark), max(for_the_cores, for_the_data, 1)),
         # A checkpoint remembers its partitioning only without adaptive execution.
         "spark.sql.adaptive.enabled": "false",
+        # Size estimates balloon from step to step and would trigger filters that remove nothing.
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
         # Equal steps share one generated class, which the JVM then has to optimize only once.
         "spark.sql.codegen.useIdInClassName": "false",
     }

@@ -11,11 +11,12 @@ from batchmine.incremental.deliveries import deliveries
 from batchmine.jobs.network import run_out_degree_distribution
 from batchmine.operators import summaries
 from batchmine.operators.graph import (
-    centrality,
     communities,
     components,
+    cores,
     degrees,
     edges,
+    pagerank,
     signs,
     strong_components,
     triangles,
@@ -144,12 +145,12 @@ def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame
 
 def friend_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Score accounts by PageRank over the friend marks."""
-    return centrality.pagerank(_edges(spark, folder), usable=F.col("is_friend"))
+    return pagerank.pagerank(_edges(spark, folder), usable=F.col("is_friend"))
 
 
 def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how deep in the dense core of the network each vertex lies."""
-    return centrality.core_numbers(_edges(spark, folder))
+    return cores.core_numbers(_edges(spark, folder))
 
 
 def friend_communities(spark: SparkSession, folder: str) -> DataFrame:

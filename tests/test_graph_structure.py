@@ -6,9 +6,10 @@ from itertools import combinations, pairwise, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from batchmine.operators.graph.centrality import core_numbers, pagerank
 from batchmine.operators.graph.communities import friend_communities
 from batchmine.operators.graph.components import connected_components
+from batchmine.operators.graph.cores import core_numbers
+from batchmine.operators.graph.pagerank import pagerank
 from batchmine.operators.graph.paths import hop_distances
 from batchmine.operators.graph.strong_components import strongly_connected_components
 from batchmine.operators.graph.triangles import clustering_coefficients, signed_triangle_census
@@ -73,9 +74,13 @@ def test_a_long_cycle_with_a_tail_is_one_strong_component_and_singletons(table):
     assert_same_rows(strongly_connected_components(table(PAIRS, pairs)), brute_force.strong_components(pairs))
 
 
-def test_cores_of_a_clique_with_a_long_tail(table):
-    pairs = [*combinations(range(15), 2), *pairwise(range(14, 35))]
-    assert_same_rows(core_numbers(table(PAIRS, pairs)), brute_force.core_numbers(pairs))
+def test_deep_cores_with_a_long_tail(table):
+    rng = random.Random(3)
+    pairs = [(a, b) for a, b in combinations(range(150), 2) if rng.random() < a * b / 90**2]
+    pairs += pairwise(range(149, 170))
+    expected = brute_force.core_numbers(pairs)
+    assert max(core for _, core in expected) > 64
+    assert_same_rows(core_numbers(table(PAIRS, pairs)), expected)
 
 
 def test_cores_of_the_sample_network(spark, data_dir):
@@ -104,7 +109,7 @@ def test_an_iteration_survives_losing_everything_that_executors_hold(spark, tabl
             environment.blockManager().master().removeRdd(cached, True)
         return stored
 
-    monkeypatch.setattr("batchmine.operators.graph.centrality.checkpoint", checkpoint_then_lose_executors)
+    monkeypatch.setattr("batchmine.operators.graph.pagerank.checkpoint", checkpoint_then_lose_executors)
     pairs = tangled_pairs(4)
     assert_same_rows(pagerank(table(PAIRS, pairs), iterations=3), brute_force.pagerank(pairs, 0.85, 3))
 
