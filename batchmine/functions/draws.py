@@ -20,9 +20,9 @@ def vertex_key(seed: int) -> Column:
     return F.concat_ws(":", F.lit(f"{seed}:v"), "id")
 
 
-def edge_key(seed: int) -> Column:
+def edge_key(seed: int, k: Column | str = "k") -> Column:
     """What the draw for the ``k``-th parallel edge from ``src`` to ``dst`` depends on."""
-    return F.concat_ws(":", F.lit(f"{seed}:e"), "src", "dst", "k")
+    return F.concat_ws(":", F.lit(f"{seed}:e"), "src", "dst", k)
 
 
 def draw(key: Column) -> Column:
@@ -34,7 +34,7 @@ def is_drawn(key: Column, probability: float) -> Column:
     """Whether ``draw(key) < probability``. Comparing the hex digits saves converting them."""
     check_probability(probability)
     threshold = math.ceil(probability * 2**32)
-    return F.md5(key) < f"{threshold:08x}" if threshold < 2**32 else F.lit(True)
+    return F.md5(key) < f"{threshold:08x}" if 0 < threshold < 2**32 else F.lit(threshold > 0)
 
 
 def check_probability(value: float) -> None:

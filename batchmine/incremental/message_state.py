@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from batchmine.functions.draws import DEFAULT_SEED
 from batchmine.operators.graph.adjacency import STEPS_PER_CHECKPOINT
+from batchmine.operators.graph.edges import is_loop
 from batchmine.operators.graph.paths import search
 from batchmine.operators.graph.propagation import receive_messages
 from batchmine.operators.graph.sampling import (
@@ -22,7 +23,7 @@ from batchmine.sources.store import Change, Store, Table
 VERTEX_STATE = Table(
     "vertex_state", "id bigint, hop int", lambda rows: rows.groupBy("id").agg(F.min("hop").alias("hop"))
 )
-LIVE_EDGES = Table("live_edges", "src bigint, dst bigint, k bigint")
+LIVE_EDGES = Table("live_edges", "src bigint, dst bigint")
 
 
 def current_state(store: Store) -> DataFrame:
@@ -59,7 +60,7 @@ def propagate_until_quiet(
     def start(change: Change) -> None:
         change.require_settings(**settings)
         live = change.replace(LIVE_EDGES, live_edges(edges, probability, seed)).rows
-        sources = live.where(F.col("k") == 0).select(F.col("src").alias("id"))
+        sources = live.where(is_loop()).select(F.col("src").alias("id"))
         change.replace(VERTEX_STATE, _at_start(select_initiators(sources, ratio, seed)))
         change.notes.update(rounds=0, is_quiet=False)
 
@@ -78,7 +79,7 @@ def propagate_until_quiet(
     store.apply(0, start)
     if not store.notes["is_quiet"]:
         reached = store.read(VERTEX_STATE).dropna().withColumn("fresh", F.col("hop") == store.notes["rounds"])
-        search(measure(store.read(LIVE_EDGES).drop("k")), reached, rounds_per_commit, commit)
+        search(measure(store.read(LIVE_EDGES)), reached, rounds_per_commit, commit)
     return current_state(store)
 
 

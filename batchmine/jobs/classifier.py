@@ -49,7 +49,8 @@ def run_all_stages(
 ) -> DataFrame:
     """Train, classify and evaluate, keeping the model and the result below one work folder.
 
-    With ``resume``, a stage is skipped if its files are complete and newer than the stage before.
+    ``resume`` continues a run with the same arguments: a stage is skipped if its files are complete
+    and newer than those of the stage before.
     """
     model_path, result_path = f"{work_path}/model", f"{work_path}/result"
     if not (resume and _finished_in_order(spark, *model_folders(model_path))):

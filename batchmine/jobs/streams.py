@@ -9,7 +9,7 @@ from batchmine.sources.store import Store
 from batchmine.sources.tables import SCHEMAS, as_documents, as_readings
 from batchmine.streaming.book_authors import NAMED_BOOKS, start_book_author_join
 from batchmine.streaming.classification import PREDICTIONS, start_classification
-from batchmine.streaming.degrees import DEGREE_HISTOGRAM, start_out_degrees
+from batchmine.streaming.degrees import DEGREE_DISTRIBUTION, start_out_degrees
 from batchmine.streaming.edge_activity import DAILY_ACTIVITY, start_daily_activity
 from batchmine.streaming.monthly_means import RUNNING_MEANS, start_monthly_means
 from batchmine.streaming.runner import read_inbox
@@ -19,7 +19,7 @@ from batchmine.streaming.word_counts import WORD_COUNTS, start_word_counts
 STREAMS = {
     "word-counts": ("text_lines", WORD_COUNTS),
     "monthly-means": ("readings", RUNNING_MEANS),
-    "out-degrees": ("signed_edges", DEGREE_HISTOGRAM),
+    "out-degrees": ("signed_edges", DEGREE_DISTRIBUTION),
     "daily-activity": ("signed_edges", DAILY_ACTIVITY),
     "book-authors": ("books", NAMED_BOOKS),
     "classification": ("labeled_docs", PREDICTIONS),

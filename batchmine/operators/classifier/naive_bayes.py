@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from batchmine.operators.classifier.scorer import Scorer
 from batchmine.plans.lineage import checkpoint, snapshot
+from batchmine.plans.lookups import lookup
 from batchmine.plans.ranking import top_per_group
-from batchmine.plans.small import collect_bounded, grand_total, local_table
+from batchmine.plans.small import grand_total
 
 
 class Model(NamedTuple):
@@ -22,9 +23,7 @@ class Model(NamedTuple):
 
     def as_table(self) -> DataFrame:
         """Both tables as one: ``(label, term, count, total)``."""
-        totals = collect_bounded(self.label_totals, "labels")
-        known = local_table(self.term_counts.sparkSession, totals, "label string, total bigint")
-        return self.term_counts.join(F.broadcast(known), "label")
+        return lookup(self.term_counts, checkpoint(self.label_totals), ["label"])
 
 
 def labeled_terms(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -30,15 +30,9 @@ def all_out_degrees(edges: DataFrame) -> DataFrame:
     return _edge_ends(edges).groupBy("id").agg(F.count_if("is_out").alias("degree"))
 
 
-def degree_histogram(degrees: DataFrame) -> DataFrame:
-    """The number of vertices with each degree: ``(degree, vertices)``."""
-    return degrees.groupBy("degree").agg(F.count("*").alias("vertices"))
-
-
 def degree_probabilities(histogram: DataFrame) -> DataFrame:
-    """Add each positive degree's ``probability``. Vertices of degree 0 count but get no row."""
-    probability = F.col("vertices") / grand_total(histogram, "vertices")
-    return histogram.where(F.col("degree") > 0).withColumn("probability", probability)
+    """Add each degree's share of all vertices as its ``probability``."""
+    return histogram.withColumn("probability", F.col("vertices") / grand_total(histogram, "vertices"))
 
 
 def out_degree_distribution(edges: DataFrame) -> DataFrame:
@@ -46,7 +40,8 @@ def out_degree_distribution(edges: DataFrame) -> DataFrame:
 
     The shares sum to less than 1 if some vertices have no out-edge.
     """
-    return degree_probabilities(degree_histogram(all_out_degrees(edges))).drop("vertices")
+    histogram = all_out_degrees(edges).groupBy("degree").agg(F.count("*").alias("vertices"))
+    return degree_probabilities(histogram).where(F.col("degree") > 0).drop("vertices")
 
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:

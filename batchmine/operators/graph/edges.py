@@ -55,12 +55,13 @@ def signed_links(edges: DataFrame) -> DataFrame:
     )
 
 
-def join_both_ends(edges: DataFrame, vertices: Measured, columns: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add vertex columns for both ends of every edge, as ``src_COLUMN`` and ``dst_COLUMN``."""
+def join_both_ends(edges: DataFrame, vertices: Measured, columns: Sequence[str]) -> DataFrame:
+    """The edges between two of ``vertices``, with their columns as ``src_COLUMN`` and ``dst_COLUMN``."""
+    joined = edges
     for end in ("src", "dst"):
         renamed = [F.col(column).alias(f"{end}_{column}") for column in columns]
-        edges = lookup(edges, vertices.select(F.col("id").alias(end), *renamed), [end], how)
-    return edges
+        joined = lookup(joined, vertices.select(F.col("id").alias(end), *renamed), [end], keys_from=edges)
+    return joined
 
 
 def flatten_levels(levels: Sequence[Measured]) -> DataFrame:

@@ -8,7 +8,7 @@ other vertex is lost.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
 
@@ -24,6 +24,7 @@ from batchmine.operators.graph.sampling import (
     DEFAULT_ROUNDS,
     number_tries,
     sample_edges,
+    sample_pairs,
     select_initiators,
 )
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
@@ -76,7 +77,7 @@ def propagate_campaigns(
     All campaigns travel in the same jobs without affecting each other. They share the live edges,
     which are therefore drawn once, up front.
     """
-    live = snapshot(sample_edges(edges, probability, seed).drop("k")).rows
+    live = snapshot(sample_pairs(edges, probability, seed)).rows
     starts = checkpoint(initiators.select("campaign", "id").distinct())
     reached = _cascade(live, starts, max_rounds, probability=1, seed=seed, by=["campaign"])[-1]
     return reached.join(source_vertices(edges), "id").select("campaign", "id", "hop")
@@ -108,23 +109,24 @@ def round_report(
 ) -> DataFrame:
     """One row per round of forwarding, with its senders, its messages and the fate of their recipients."""
     sources = _flagged_sources(edges, ratio, seed)
-    states = _cascade(edges, sources.where("received"), rounds, probability, seed)
+    states = _cascade(edges, sources.where("received"), rounds, probability, seed, sample=sample_edges)
     figures = {
         "senders": "count_if(is_source AND hop = round_no - 1)",
-        "messages": "sum(messages)",
+        "messages": "coalesce(sum(messages), 0)",
         "recipients": "count_if(messages > 0)",
         "lost": "count_if(messages > 0 AND is_source IS NULL)",
         "already_reached": "count_if(messages > 0 AND is_source AND hop < round_no)",
         "newly_reached": "count_if(is_source AND hop = round_no)",
     }
-    report = (
+    every_round = local_table(edges.sparkSession, zip(range(1, rounds + 1)), "round_no int")
+    return (
         _numbered(states, "round_no")
+        .where(F.col("round_no") > 0)
         .join(sources.rows.withColumn("is_source", F.lit(True)), "id", "left")
+        .unionByName(every_round, allowMissingColumns=True)
         .groupBy("round_no")
         .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
     )
-    every_round = local_table(edges.sparkSession, zip(range(1, rounds + 1)), "round_no int")
-    return every_round.join(report, "round_no", "left").fillna(0)
 
 
 def reach_sweep(
@@ -176,12 +178,19 @@ def _flagged_sources(edges: DataFrame, ratio: float, seed: int) -> Measured:
 
 
 def _cascade(
-    edges: DataFrame, starts: Measured, max_rounds: int, probability: float, seed: int, by: Sequence[str] = ()
+    edges: DataFrame,
+    starts: Measured,
+    max_rounds: int,
+    probability: float,
+    seed: int,
+    by: Sequence[str] = (),
+    sample: Callable[..., DataFrame] = sample_pairs,
 ) -> list[DataFrame]:
     """The state at the start and after each round, until the rounds or the senders run out.
 
     A state has a row ``(*by, id, hop, initiator, messages)`` for each start and each vertex sent a
-    message so far, whether or not it is a source. ``messages`` are those of the latest round.
+    message so far, whether or not it is a source. ``messages`` counts what ``sample`` let through
+    to it in the latest round.
     """
     check_probability(probability)
     if max_rounds < 0:
@@ -191,7 +200,7 @@ def _cascade(
     with out_edges(edges.select("src", "dst")) as send:
         while senders.count and len(states) <= max_rounds:
             tried = send(senders.select("id", *carried))
-            messages = tried if probability == 1 else sample_edges(tried, probability, seed, carried)
+            messages = tried if probability == 1 else sample(tried, probability, seed, carried)
             state = checkpoint(_deliver(states[-1], messages, by), fresh=F.count_if("fresh"))
             senders = state.where("fresh")
             states.append(state.rows.drop("fresh"))

@@ -67,7 +67,7 @@ def best_initiators(
     sources; then every source is estimated afresh. ``reached`` is exact and cumulative.
     """
     spark = edges.sparkSession
-    live = snapshot(live_edges(edges, probability, seed).drop("k"))
+    live = snapshot(live_edges(edges, probability, seed))
     turned = live.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     gains: dict[int, int] = {}
     with adjacency(live) as forward, adjacency(turned) as backward:

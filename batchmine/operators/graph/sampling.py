@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchmine.functions.draws import DEFAULT_SEED, edge_key, is_drawn, vertex_key
-from batchmine.operators.graph.edges import source_vertices
+from batchmine.operators.graph.edges import is_loop, source_vertices
 from batchmine.plans.settings import shuffle_partitions
 
 # The standard experiment: the share of sources that start the message, the chance that an edge
@@ -42,10 +42,29 @@ def sample_edges(
     return number_tries(pairs).where(is_drawn(edge_key(seed), probability)).drop("tries")
 
 
+def sample_pairs(edges: DataFrame, probability: float, seed: int, by: Sequence[str] = ()) -> DataFrame:
+    """The distinct pairs of which ``sample_edges`` keeps any row: ``(*by, src, dst)``.
+
+    Drawing stops at a pair's first kept row, so a pair costs about ``1 / probability`` draws
+    however often it is repeated.
+    """
+    tries = F.col("tries")
+
+    def is_kept(k: Column) -> Column:
+        return is_drawn(edge_key(seed, k), probability)
+
+    def any_is_kept(first: Column) -> Column:
+        return F.exists(F.sequence(first, F.least(tries, first + _TRIES_PER_CHUNK - 1)), is_kept)
+
+    chunks = F.sequence(F.lit(1), tries, F.lit(_TRIES_PER_CHUNK))
+    pairs = edges.groupBy(*by, "src", "dst").agg(F.count("*").alias("tries"))
+    return pairs.where(F.when(tries == 1, is_kept(tries)).otherwise(F.exists(chunks, any_is_kept))).drop(tries)
+
+
 def live_edges(edges: DataFrame, probability: float, seed: int) -> DataFrame:
-    """The sampled edges, and at every source a loop with ``k`` = 0, as ``adjacency`` needs them."""
-    loops = source_vertices(edges).selectExpr("id AS src", "id AS dst", "0L AS k")
-    return sample_edges(edges, probability, seed).unionByName(loops)
+    """The sampled pairs of different vertices, and one loop at every source, as ``adjacency`` needs them."""
+    loops = source_vertices(edges).selectExpr("id AS src", "id AS dst")
+    return sample_pairs(edges.where(~is_loop()), probability, seed).unionByName(loops)
 
 
 def number_tries(pairs: DataFrame) -> DataFrame:

@@ -125,4 +125,4 @@ def _with_features(pairs: DataFrame) -> DataFrame:
     sources = stored.select(F.col("id").alias("src"), "friends_given", "foes_given")
     targets = stored.select(F.col("id").alias("dst"), "friends_got", "foes_got")
     features = {name: F.expr(feature) for name, feature in _FEATURES.items()}
-    return lookup(lookup(pairs, sources, ["src"]), targets, ["dst"]).withColumns(features)
+    return lookup(lookup(pairs, sources, ["src"]), targets, ["dst"], keys_from=pairs).withColumns(features)

@@ -103,7 +103,7 @@ def _jump(ranks: Measured, rank: Column) -> DataFrame:
         known = ranks.select(rank.alias(side), F.col(side).alias("further"))
         best = F.least(side, "further", rank)
         adopted = {"fresh": F.col("fresh") | ~best.eqNullSafe(F.col(side)), side: best}
-        jumped = lookup(jumped, known, [side], "left").withColumns(adopted).drop("further")
+        jumped = lookup(jumped, known, [side], "left", keys_from=ranks.rows).withColumns(adopted).drop("further")
     return snapshot(jumped).rows
 
 

@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
-from batchmine.plans.settings import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
+from batchmine.plans.settings import ADAPTIVE, SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 
 _MIN_ROWS_PER_PARTITION = 10_000
 _AMPLE_ROWS_PER_PARTITION = 1_000_000
@@ -25,7 +25,7 @@ def fixed_partitioning(spark: SparkSession, rows: int) -> AbstractContextManager
     settings = {
         SHUFFLE_PARTITIONS: min(shuffle_partitions(spark), max(for_the_cores, for_the_data, 1)),
         # A checkpoint remembers its partitioning only without adaptive execution.
-        "spark.sql.adaptive.enabled": "false",
+        ADAPTIVE: "false",
         # Size estimates balloon from step to step and would trigger filters that remove nothing.
         "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
         # Equal steps share one generated class, which the JVM then has to optimize only once.

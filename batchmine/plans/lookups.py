@@ -18,14 +18,17 @@ def fits_broadcast(table: Measured) -> bool:
     return table.size <= broadcast_bytes(table.rows.sparkSession)
 
 
-def lookup(facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: Measured, on: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to ``table``: by broadcast if it fits, else by a shuffle with hot keys salted.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``facts`` is itself a join,
+    name its input as ``keys_from``, so that looking for hot keys does not run that join again.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table.rows), list(on), how)
-    hot = HotKeys.find(facts, on)
+    hot = HotKeys.find(facts if keys_from is None else keys_from, on)
     joined = hot.split(facts).join(hot.replicate(table.rows).hint("merge"), [*on, *hot.salt_columns], how)
     return joined.drop(*hot.salt_columns)
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 BROADCAST_BYTES = "spark.batchmine.broadcastBytes"
 HOT_KEY_ROWS = "spark.batchmine.hotKeyRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -26,8 +27,10 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions of a shuffle."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    """The number of partitions of a shuffle, before adaptive execution merges small ones."""
+    is_adaptive = spark.conf.get(ADAPTIVE).lower() == "true"
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) if is_adaptive else None
+    return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from batchmine.jobs.word_count import run_word_count
 from batchmine.operators import words
@@ -17,8 +16,8 @@ from batchmine.streaming.word_counts import WORD_COUNTS, start_word_counts
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count words from text files to tab-separated files."""
     work = scratch_path(spark, "word-count")
-    texts = load_table(spark, folder, "text_lines").where(F.col("line_text").isNotNull())
-    lines.write_text(texts, F.col("line_text"), f"{work}/input", "errorifexists")
+    # A text with line breaks becomes several lines of a file, and its words count like any others.
+    load_table(spark, folder, "text_lines").select("line_text").dropna().write.text(f"{work}/input")
     return run_word_count(spark, f"{work}/input", f"{work}/output")
 
 

@@ -1,7 +1,7 @@
 """Text files as tables of lines, and the handling of rows that do not fit a format.
 
-Every reader and writer of this package takes a ``rejects`` folder. If it is given, unfit rows are
-kept there as Parquet and the others go on. If it is not, the first unfit row fails the job.
+The text readers and writers of this package take a ``rejects`` folder. If it is given, unfit rows
+are kept there as Parquet and the others go on. If it is not, the first unfit row fails the job.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchmine.functions.text import is_single_line
+from batchmine.sources.filesystem import output_mode
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _ROW_IDS_PER_PARTITION = 1 << 33
@@ -28,20 +29,25 @@ def write_lines(
     rejects: str | None = None,
 ) -> None:
     """Write a column as one line per row. Nulls and texts with line breaks are unfit."""
-    fit = screen(rows, is_single_line(F.col(text_col)), "Not a single line", rejects, mode)
-    write_text(fit, F.col(text_col), path, mode)
+    text = F.col(text_col)
+    write_screened(rows, text, is_single_line(text), "Not a single line", path, mode, rejects)
 
 
-def write_text(rows: DataFrame, line: Column, path: str, mode: str) -> None:
-    """Write an expression as UTF-8 text without checking it.
+def write_screened(
+    rows: DataFrame, line: Column, is_fit: Column, problem: str, path: str, mode: str, rejects: str | None
+) -> None:
+    """Write ``line`` as UTF-8 text for the rows that pass ``screen``.
 
-    Readers drop a byte-order mark at the start of a file, so a first line that begins with that
-    character is given a second one.
+    Both folders are checked before either is written. Readers drop a byte-order mark at the start
+    of a file, so a first line that begins with that character is given a second one.
     """
+    if mode not in ("append", "ignore"):
+        output_mode(rows.sparkSession, [], [path, rejects], overwrite=mode == "overwrite")
     text = F.col("value")
     opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
     protected = F.when(opens_file & text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), text))
-    rows.select(line.alias("value")).select(protected.otherwise(text)).write.mode(mode).text(path)
+    fit = screen(rows, is_fit, problem, rejects, mode).select(line.alias("value"))
+    fit.select(protected.otherwise(text)).write.mode(mode).text(path)
 
 
 def screen(rows: DataFrame, is_fit: Column, problem: str, rejects: str | None, mode: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from batchmine.functions.evaluation import computed_once
 from batchmine.functions.numbers import FLOAT_PATTERN, INTEGER_PATTERN
 from batchmine.functions.text import is_single_line
-from batchmine.sources.lines import read_lines, screen, write_lines, write_text
+from batchmine.sources.lines import read_lines, screen, write_lines, write_screened
 
 
 def read_tsv(
@@ -35,8 +35,7 @@ def write_tsv(rows: DataFrame, path: str, mode: str = "errorifexists", rejects:
     fields = _as_text(rows, null="")
     texts = [text for text, column in zip(fields, rows.schema) if not isinstance(column.dataType, T.NumericType)]
     is_fit = reduce(operator.and_, (is_single_line(text) & ~text.contains("\t") for text in texts), F.lit(True))
-    fit = screen(rows, is_fit, "A field holds a tab or a line break", rejects, mode)
-    write_text(fit, F.concat_ws("\t", *fields), path, mode)
+    write_screened(rows, F.concat_ws("\t", *fields), is_fit, "A field holds a tab or a line break", path, mode, rejects)
 
 
 def write_tuples(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -17,20 +17,20 @@ OUT_DEGREES = Table(
     lambda rows: rows.groupBy("id").agg(F.sum("degree").alias("degree")),
     lookup_key=["id"],
 )
-DEGREE_HISTOGRAM = Table("degree_histogram", "degree bigint, vertices bigint")
+DEGREE_DISTRIBUTION = Table("degree_distribution", "degree bigint, vertices bigint, probability double")
 
 
 def start_out_degrees(edges: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep ``OUT_DEGREES`` and ``DEGREE_HISTOGRAM`` current.
+    """Keep ``OUT_DEGREES`` and ``DEGREE_DISTRIBUTION`` current.
 
-    Only the vertices of a micro-batch are looked up; each moves from its old degree to its new one.
+    The distribution is not recounted: each vertex of a micro-batch moves from its old degree to its new one.
     """
     return maintain(edges.select("src", "dst"), store, _add_edges, interval)
 
 
 def current_distribution(store: Store) -> DataFrame:
     """``(degree, vertices, probability)`` for every positive degree, as of the latest commit."""
-    return degree_probabilities(store.read(DEGREE_HISTOGRAM))
+    return store.read(DEGREE_DISTRIBUTION).where(F.col("degree") > 0)
 
 
 def _add_edges(change: Change, edges: DataFrame) -> None:
@@ -42,8 +42,8 @@ def _add_edges(change: Change, edges: DataFrame) -> None:
         .agg(F.sum("degree").alias("after"), F.sum("before").alias("before"))
         .selectExpr("stack(2, after, 1L, before, -1L) AS (degree, vertices)")
         .where(F.col("degree").isNotNull())
-        .unionByName(change.store.read(DEGREE_HISTOGRAM))
+        .unionByName(change.store.read(DEGREE_DISTRIBUTION).drop("probability"))
         .groupBy("degree")
         .agg(F.sum("vertices").alias("vertices"))
     )
-    change.replace(DEGREE_HISTOGRAM, histogram.where(F.col("vertices") > 0))
+    change.replace(DEGREE_DISTRIBUTION, degree_probabilities(histogram).where(F.col("vertices") > 0))

@@ -85,6 +85,13 @@ def test_the_tries_of_one_huge_pair_are_exact_and_shared_among_tasks(table):
     assert len({task for src, _, _, task in sampled if src == 1}) > 4
 
 
+@pytest.mark.parametrize("probability", [0, 0.0005, 0.5, 1])
+def test_a_pair_is_sampled_if_any_of_its_rows_is(table, probability):
+    pairs = [(rows, dst) for rows in (1, 2, 1024, 1025, 2500) for dst in range(12) for _ in range(rows)]
+    expected = {live[:2] for live in brute_force.live_tries(pairs, probability)}
+    assert_same_rows(sampling.sample_pairs(table(PAIRS, pairs), probability, DEFAULT_SEED), expected)
+
+
 @pytest.mark.parametrize("arguments", [{"ratio": -0.1}, {"probability": 1.5}, {"max_rounds": -1}])
 def test_senseless_parameters_are_refused(edges, arguments):
     with pytest.raises(ValueError):

@@ -55,8 +55,10 @@ def test_tsv_lines_are_plain(table, tmp_path):
 
 
 def test_writing_refuses_an_existing_folder_and_unfit_text(table, tmp_path):
-    with pytest.raises(PySparkException, match="already exists"):
-        write_tsv(table(MIXED, []), str(tmp_path))
+    (tmp_path / "taken").mkdir()
+    with pytest.raises(FileExistsError):
+        write_tsv(table(MIXED, []), str(tmp_path / "taken"), rejects=str(tmp_path / "rejects"))
+    assert not (tmp_path / "rejects").exists()
     with pytest.raises(PySparkException, match="tab or a line break"):
         write_tsv(table(MIXED, [("a\tb", 1, 1.0)]), str(tmp_path / "out"))
 
