@@ -78,7 +78,7 @@ def propagate_until_quiet(
     store.check_settings(**settings)
     store.apply(0, start)
     if not store.notes["is_quiet"]:
-        reached = store.read(VERTEX_STATE).dropna().withColumn("fresh", F.col("hop") == store.notes["rounds"])
+        reached = store.read(VERTEX_STATE).dropna().withColumn("fresh", F.col("hop") >= store.notes["rounds"])
         search(measure(store.read(LIVE_EDGES)), reached, rounds_per_commit, commit)
     return current_state(store)
 

@@ -1,4 +1,4 @@
-"""Breadth-first search along directed edges."""
+"""Shortest paths along directed edges, counted in hops."""
 
 from __future__ import annotations
 
@@ -31,34 +31,67 @@ def hop_distances(edges: DataFrame, starts: DataFrame, usable: Column | None = N
 def search(
     edges: Measured,
     reached: DataFrame,
-    hops_per_job: int = STEPS_PER_CHECKPOINT,
+    steps_per_job: int = STEPS_PER_CHECKPOINT,
     after_job: Callable[[DataFrame, bool], object] = lambda reached, is_finished: None,
 ) -> DataFrame:
-    """Go on from the fresh rows of ``reached (id, hop, fresh)`` until a hop reaches nothing new.
+    """Go on from the fresh rows of ``reached (id, hop, fresh)`` until a step finds nothing new.
 
     Only vertices with a loop take part. The result has rows ``(id, hop)``, and a vertex's smallest
     ``hop`` is its distance. ``after_job`` is shown such rows as the search proceeds.
 
     Most of a network is reached within a few hops, but stragglers can take many more. At doubling
-    intervals the search therefore drops the edges of the vertices that it is done with.
+    intervals the search therefore drops the edges of the vertices that it is done with, and from
+    the second time on it also adds shortcuts that cross a chain of any length in one step.
     """
-    found = []
+    edges, found = edges.select("src", "dst", F.expr("int(src != dst) AS length")), []
     for prunings in count():
         with adjacency(edges) as graph:
             for _ in range(_JOBS_BEFORE_FIRST_PRUNING * 2**prunings):
-                progress = run_steps(reached, partial(_advance, graph), hops_per_job)
+                progress = run_steps(reached, partial(_advance, graph), steps_per_job)
                 reached, is_finished = progress.rows, not progress.metrics["fresh"]
                 after_job(reached.drop("fresh").join(graph.vertices().hint("merge"), "id", "left_semi"), is_finished)
                 if is_finished:
                     return reduce(DataFrame.union, found, reached.drop("fresh"))
-        done = checkpoint(reached.where("NOT fresh").drop("fresh"))
+
+        is_done = F.col("hop") < reached.where("fresh").agg(F.min("hop")).first()[0]
+        done = checkpoint(reached.where(is_done).drop("fresh"))
         found.append(done.rows)
+        reached = reached.where(~is_done)
         edges = snapshot(lookup(edges.rows, done.select(F.col("id").alias("src")), ["src"], "left_anti"))
-        reached = reached.where("fresh")
+        if prunings:
+            edges = snapshot(edges.rows.where("length <= 1").unionByName(_shortcuts(edges.rows.where("length = 1"))))
 
 
 def _advance(graph: Adjacency, reached: DataFrame) -> DataFrame:
     messages = graph.send(reached).where("fresh OR src = dst")
-    return messages.groupBy(F.col("dst").alias("id")).agg(
-        F.expr("min(if(src = dst, hop, hop + 1)) AS hop"), F.expr("bool_and(src != dst) AS fresh")
-    )
+    shortest, known = F.expr("min(hop + length)"), F.expr("min(if(src = dst, hop, NULL))")
+    receivers = messages.groupBy(F.col("dst").alias("id"))
+    return receivers.agg(shortest.alias("hop"), (~shortest.eqNullSafe(known)).alias("fresh"))
+
+
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """``(src, dst, length)`` from the start of each one-way or two-way chain to each of its vertices.
+
+    An edge continues a chain if, turning back aside, just one edge leads into its source. Each such
+    edge keeps a path that starts at ``origin`` and is entered from ``previous``, and pointer jumping
+    doubles these paths until only those that run in circles remain open.
+    """
+    entrances = edges.groupBy("dst").agg(F.count("*").alias("ways"), F.min("src").alias("a"), F.max("src").alias("b"))
+    narrow = checkpoint(entrances.where("ways <= 2").selectExpr("dst AS src", "a", "b"))
+    previous = "CASE WHEN a = dst THEN nullif(b, dst) WHEN b = dst OR a = b THEN a END AS previous"
+    continuing = lookup(edges, narrow, ["src"]).selectExpr("src", "dst", "length", "src AS origin", previous).dropna()
+
+    paths, open_before = snapshot(continuing, open=F.count("previous")), None
+    while paths.metrics["open"] not in (0, open_before):
+        earlier = paths.select(
+            *map(F.expr, ("src previous", "dst origin", "length more", "origin next_origin", "previous next_previous"))
+        )
+        doubled = lookup(paths.rows, earlier, ["previous", "origin"], "left").selectExpr(
+            "src",
+            "dst",
+            "length + coalesce(more, int(previous IS NOT NULL)) AS length",
+            "coalesce(next_origin, previous, origin) AS origin",
+            "next_previous AS previous",
+        )
+        paths, open_before = snapshot(doubled, open=F.count("previous")), paths.metrics["open"]
+    return paths.rows.where("previous IS NULL AND origin != dst").selectExpr("origin AS src", "dst", "length")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from batchmine.operators.graph.communities import friend_communities
 from batchmine.operators.graph.components import connected_components
 from batchmine.operators.graph.cores import core_numbers
+from batchmine.operators.graph.edges import with_loops
 from batchmine.operators.graph.pagerank import pagerank
-from batchmine.operators.graph.paths import hop_distances
+from batchmine.operators.graph.paths import hop_distances, search
 from batchmine.operators.graph.strong_components import strongly_connected_components
 from batchmine.operators.graph.triangles import clustering_coefficients, signed_triangle_census
-from batchmine.plans.lineage import checkpoint
+from batchmine.plans.lineage import checkpoint, snapshot
 from batchmine.queries import network
 from tests import brute_force
 from tests.odd_tables import LONG_MAX, LONG_MIN
@@ -122,6 +123,20 @@ def test_hop_distances_have_no_limit_and_follow_only_usable_edges(table):
     assert_same_rows(found, [*((vertex, vertex) for vertex in range(30)), (40, None)])
 
 
+def test_long_chains_are_crossed_in_few_steps_and_the_shorter_way_still_wins(table):
+    one_way, two_way = list(pairwise(range(3000))), brute_force.both_ways(pairwise(range(2999, 5000)))
+    braid = [(10_000 + step, 10_000 + step + jump) for step in range(50) for jump in (1, 2)]
+    pairs = one_way + two_way + braid + [(20, 10_000), (10_051, 4000), (4500, 20_000)]
+    pairs += [*pairwise([30_000, 30_001, 30_002, 30_000, 30_003])]
+    jobs = []
+
+    start = table("id bigint, hop int, fresh boolean", [(0, 0, True)])
+    found = search(snapshot(with_loops(table(PAIRS, pairs))), start, 1, lambda *progress: jobs.append(progress))
+
+    assert_same_rows(found.groupBy("id").min("hop"), brute_force.distances(brute_force.successors(pairs), [0]).items())
+    assert len(jobs) < 50
+
+
 def test_triangles_around_a_hub(table):
     spokes = [(0, rim, True) for rim in range(1, 2001)]
     edges = table(SIGNED, spokes + [(rim, rim + 1, rim % 4 != 1) for rim in range(1, 2001, 2)])

@@ -120,3 +120,14 @@ def test_a_long_spread_resumes_after_its_last_commit(store, table, stop_at_commi
         message_state.propagate_until_quiet(store, edges, probability=0.5)
     resumed = message_state.propagate_until_quiet(store, edges.limit(0), probability=1)
     assert_same_rows(resumed, [*((vertex, True, hop) for hop, vertex in enumerate(path[:-1])), (50, False, None)])
+
+
+def test_a_spread_resumes_after_it_has_skipped_along_a_chain(store, table, stop_at_commit):
+    path = [DRAWN_IDS[0], *range(1, 100)]
+    edges = table("src bigint, dst bigint", [*pairwise(path), (300, 96)])
+    with stop_at_commit(11, after=True):
+        message_state.propagate_until_quiet(store, edges, probability=1, rounds_per_commit=1)
+    assert message_state.current_state(store).where("received").count() == 97
+
+    resumed = message_state.propagate_until_quiet(store, edges, probability=1)
+    assert_same_rows(resumed, [*((vertex, True, hop) for hop, vertex in enumerate(path[:-1])), (300, False, None)])
