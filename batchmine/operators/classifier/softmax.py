@@ -86,7 +86,7 @@ def predict_softmax(documents: DataFrame, model: SoftmaxModel) -> DataFrame:
 
 
 def _step(current: Measured, learning_rate: float, layout: LabelLayout) -> Measured:
-    moved = layout.per_lane(f"w{{i}} + {learning_rate!r}D * g{{i}} / (frequency + {_RARE_TERM_DAMPING}) AS w{{i}}")
+    moved = layout.per_lane(f"w{{i}} + {learning_rate}D * g{{i}} / (frequency + {_RARE_TERM_DAMPING}) AS w{{i}}")
     return current.select("block", "term", "frequency", *map(F.expr, moved))
 
 

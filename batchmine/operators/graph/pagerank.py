@@ -21,7 +21,7 @@ def pagerank(edges: DataFrame, usable: Column | None = None, damping: float = 0.
         # A score is its vertex's inflow over links plus a base that all vertices have in common.
         state, stranded_inflow, base = vertices.rows, 0.0, 1 / max(vertices.count, 1)
         for _ in range(iterations if vertices.count else 0):
-            offers = state.selectExpr("id", "links", f"try_divide({damping!r}D * ({base!r}D + inflow), links) AS part")
+            offers = state.selectExpr("id", "links", f"try_divide({damping}D * ({base}D + inflow), links) AS part")
             received = graph.send(offers).groupBy(F.col("dst").alias("id"))
             updated = received.agg(
                 F.expr("max(if(src = dst, links, 0)) AS links"), F.expr("sum(if(src = dst, 0, part)) AS inflow")

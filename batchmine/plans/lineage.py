@@ -48,9 +48,9 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join([f"{fixed}L", *varying]))
 
 
-def measure(rows: DataFrame, **metrics: Column) -> Measured:
+def measure(rows: DataFrame) -> Measured:
     """Measure rows with one pass and without storing them. Suits rows that are cheap to read again."""
-    return _measured(rows, rows.agg(*_aggregates(rows, metrics)).first().asDict())
+    return _measured(rows, rows.agg(*_aggregates(rows, {})).first().asDict())
 
 
 def checkpoint(rows: DataFrame, **metrics: Column) -> Measured:
