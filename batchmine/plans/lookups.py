@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchmine.plans.lineage import Measured, row_bytes
+from batchmine.plans.lineage import Measured, checkpoint, row_bytes
 from batchmine.plans.settings import broadcast_bytes
 from batchmine.plans.skew import HotKeys
 from batchmine.plans.small import grand_total
@@ -44,6 +44,6 @@ def lookup_long_tailed(facts: DataFrame, table: Measured, on: Sequence[str], fre
     if fits_broadcast(table):
         return lookup(facts, table, on, "left")
     share = F.col(frequency) / grand_total(table.rows, frequency)
-    common = F.broadcast(table.rows.where(share * broadcast_bytes(facts.sparkSession) > row_bytes(table.rows)))
-    others = facts.join(common, list(on), "left_anti")
-    return facts.join(common, list(on)).unionByName(lookup(others, table, on, "left"))
+    common = checkpoint(table.rows.where(share * broadcast_bytes(facts.sparkSession) > row_bytes(table.rows)))
+    others = lookup(facts, common, on, "left_anti")
+    return lookup(facts, common, on).unionByName(lookup(others, table, on, "left"))
