@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from batchmine.plans.lineage import checkpoint
 from batchmine.plans.settings import shuffle_partitions
-from batchmine.plans.small import collect_bounded, local_table
+from batchmine.plans.small import collect_bounded, constant_table
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -44,7 +44,7 @@ def rank_with_running_share(rows: DataFrame, order: Sequence[Column | str], amou
         offsets.append((summary["_range"], rows_before, amount_before))
         rows_before += summary["rows"]
         amount_before += summary["amount"]
-    starts = local_table(spark, offsets, "_range int, _rows_before bigint, _amount_before bigint")
+    starts = constant_table(spark, offsets, "_range int, _rows_before bigint, _amount_before bigint")
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running_amount = F.col("_amount_before") + F.sum(amount).over(so_far)

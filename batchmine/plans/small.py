@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -28,6 +29,18 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested value of texts and numbers as one literal, however many elements it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of texts and numbers as a table that is made by SQL functions alone."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(records, f"array<{struct.simpleString()}>")))
+
+
 def each_of(values: Iterable, data_type: str) -> Column:
     """A generator that repeats its row once for each of a few given values."""
     return F.explode(F.lit(list(values)).cast(f"array<{data_type}>"))
