@@ -28,7 +28,10 @@ def lookup(
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table.rows), list(on), how)
-    hot = HotKeys.find(facts if keys_from is None else keys_from, on)
+    salt = "_salt"
+    while salt in map(str.lower, facts.columns + table.rows.columns):
+        salt += "_"
+    hot = HotKeys.find(facts if keys_from is None else keys_from, on, salt)
     joined = hot.split(facts).join(hot.replicate(table.rows).hint("merge"), [*on, *hot.salt_columns], how)
     return joined.drop(*hot.salt_columns)
 
