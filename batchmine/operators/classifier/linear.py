@@ -1,7 +1,8 @@
 """What both classifiers share: adding up one weight per label over the terms of each document.
 
 Weights are stored with one row per term and one column, a lane, per label. A term occurrence then
-joins to one row instead of one per label, and the sums stay in generated code.
+joins to one row instead of one per label, and the sums stay in generated code. Many labels are split
+into blocks, and a term has rows only for the blocks in which it occurs.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchmine.plans.lineage import Measured
-from batchmine.plans.lookups import lookup_long_tailed
+from batchmine.plans.lookups import LongTailed
+from batchmine.plans.small import constant
 
 # Scores that agree to this many decimals are tied, so the order of a sum cannot decide a prediction.
 TIE_DECIMALS = 6
@@ -43,8 +44,7 @@ class LabelLayout:
 
     def each_block(self) -> Column:
         """An expression that repeats its row once for every block."""
-        last = len(self.blocks) - 1
-        return F.explode(F.sequence(F.lit(0), F.lit(last))) if last else F.lit(0)
+        return F.explode(F.sequence(F.lit(0), F.lit(len(self.blocks) - 1)))
 
     def per_lane(self, template: str) -> list[str]:
         """One SQL text per lane. In the template, ``{i}`` is the lane and ``{slot}`` its label's index."""
@@ -69,31 +69,43 @@ class LabelLayout:
 
     @cached_property
     def _label_array(self) -> Column:
-        return F.lit(list(self.labels)).cast("array<string>")
+        return constant(list(self.labels), "array<string>")
 
     def widen(self, rows: DataFrame, keys: Sequence[str], value: str, frequency: Column) -> DataFrame:
-        """Turn rows ``(*keys, label, value)`` into ``(*keys, block, frequency, w0, w1, ...)``."""
+        """Turn rows ``(*keys, label, value)`` into ``(*keys, block, frequency, w0, w1, ..., leads)``.
+
+        Only blocks that hold a value get a row. ``frequency`` is that of the key's most frequent
+        block, and ``leads`` marks one row of each key.
+        """
         lanes = self.per_lane(f"sum(if(slot = {{slot}}, {value}, 0)) AS w{{i}}")
-        slotted = rows.withColumn("slot", self.slot_of("label")).withColumn("block", self.each_block())
-        return slotted.groupBy(*keys, "block").agg(frequency.alias("frequency"), *map(F.expr, lanes))
+        block = F.expr(f"int(greatest(slot, 0) DIV {self.width})")
+        slotted = rows.withColumn("slot", self.slot_of("label")).withColumn("block", block)
+        wide = slotted.groupBy(*keys, "block").agg(frequency.alias("frequency"), *map(F.expr, lanes))
+        if len(self.blocks) == 1:
+            return wide.withColumn("leads", F.lit(True))
+        key = Window.partitionBy(*keys)
+        leads = F.col("block") == F.min("block").over(key)
+        return wide.withColumns({"frequency": F.max("frequency").over(key), "leads": leads})
 
 
-def sum_weights(documents: DataFrame, weights: Measured, on: Sequence[str], layout: LabelLayout) -> DataFrame:
+def sum_weights(documents: DataFrame, weights: LongTailed, on: Sequence[str], layout: LabelLayout) -> DataFrame:
     """Per document and block: its ``length``, how many of its terms are ``known``, and the lane sums.
 
     A document is identified by its columns other than ``terms``; those named in ``on`` must also
-    match in ``weights``. Common terms are looked up by broadcast and summed before any shuffle.
+    match in ``weights``. Common terms are looked up by broadcast and summed before any shuffle, and
+    a term meets only the blocks in which it has a weight.
     """
     identity = [column for column in documents.columns if column != "terms"]
-    occurrences = documents.withColumn("block", layout.each_block()).select(
-        *identity, "block", F.explode_outer("terms").alias("term")
-    )
-    sums = ["count(term) AS length", "count(frequency) AS known", *layout.per_lane("coalesce(sum(w{i}), 0D) AS w{i}")]
-    matches = lookup_long_tailed(occurrences, weights, [*on, "block", "term"], "frequency")
-    if len(layout.blocks) > 1:
-        return matches.groupBy(*identity, "block").agg(*map(F.expr, sums))
-    # Grouping by the document alone saves a second shuffle in whatever follows per document.
-    return matches.groupBy(*identity).agg(F.max("block").alias("block"), *map(F.expr, sums))
+    matches = weights.lookup(documents.select(*identity, F.explode_outer("terms").alias("term")), [*on, "term"])
+    counts = ["count_if(term IS NOT NULL AND leads IS NOT FALSE) AS length", "count_if(leads) AS known"]
+    sums = [F.expr(each) for each in [*counts, *layout.per_lane("coalesce(sum(w{i}), 0D) AS w{i}")]]
+    if len(layout.blocks) == 1:
+        # Grouping by the document alone saves a second shuffle in whatever follows per document.
+        return matches.groupBy(*identity).agg(F.expr("coalesce(max(block), 0) AS block"), *sums)
+    every_block = documents.select(*identity, layout.each_block().alias("block"))
+    rows = matches.fillna(0, ["block"]).unionByName(every_block, allowMissingColumns=True)
+    of_document = {name: F.sum(name).over(Window.partitionBy(*identity)) for name in ("length", "known")}
+    return rows.groupBy(*identity, "block").agg(*sums).withColumns(of_document)
 
 
 def best_label(scores: DataFrame, confidence: bool = False) -> DataFrame:

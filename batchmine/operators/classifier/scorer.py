@@ -3,6 +3,9 @@
 With smoothing a, a document's score for a label adds ln((n + a) / (T + a * V)) for each of its term
 occurrences. Here n is the term's training count under the label, T the sum of the label's counts,
 and V the number of distinct training terms. The denominator is called the label's ``mass``.
+
+That is ln(1 + n / a), which is zero wherever there is no count and is not stored there, plus
+ln(a / mass), which depends on the label alone and is multiplied by the document's length.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from batchmine.operators.classifier.linear import TIE_DECIMALS, LabelLayout, best_label, sum_weights
 from batchmine.plans.lineage import checkpoint
+from batchmine.plans.lookups import LongTailed
 from batchmine.plans.small import collect_bounded, local_table
 
 _LANES_SCHEMA = (
@@ -43,14 +47,15 @@ class Scorer:
 
         term_rows = self._layout.widen(counts, ["variant", "term"], "count", F.sum("count"))
         variants = sorted({row.variant for row in competing})
-        sizes = {f"terms_{variant}": F.expr(f"count_if(variant = {variant} AND block = 0)") for variant in variants}
+        sizes = {f"terms_{variant}": F.expr(f"count_if(variant = {variant} AND leads)") for variant in variants}
         stored = checkpoint(term_rows, **sizes)
         self.vocabulary_sizes = {variant: stored.metrics[f"terms_{variant}"] for variant in variants}
 
         self._lanes = F.broadcast(self._lane_constants(counts.sparkSession, competing))
-        likelihoods = self._layout.per_lane("ln((w{i} + lanes[{i}].smoothing) / lanes[{i}].mass) AS w{i}")
+        lifts = self._layout.per_lane("log1p(w{i} / lanes[{i}].smoothing) AS w{i}")
         weights = stored.rows.join(self._lanes, ["variant", "block"])
-        self._weights = replace(stored, rows=weights.selectExpr("variant", "block", "term", "frequency", *likelihoods))
+        rows = weights.selectExpr("variant", "block", "term", "frequency", "leads", *lifts)
+        self.weights = LongTailed(replace(stored, rows=rows), "frequency")
 
     def scores(self, documents: DataFrame) -> DataFrame:
         """Replace each document's ``terms`` by one row per label, with ``candidate`` and ``score``."""
@@ -84,10 +89,10 @@ class Scorer:
         if len(self.vocabulary_sizes) > 1 and not variant:
             raise ValueError("With several models, each document must name its variant")
 
-        layout, unseen = self._layout, "(length - known)" if self._count_unseen else "0"
-        score = "w{i} + " + unseen + " * ln(lanes[{i}].smoothing / lanes[{i}].mass) + lanes[{i}].log_prior AS s{i}"
+        layout, counted = self._layout, "length" if self._count_unseen else "known"
+        score = "w{i} + " + counted + " * ln(lanes[{i}].smoothing / lanes[{i}].mass) + lanes[{i}].log_prior AS s{i}"
         return (
-            sum_weights(documents, self._weights, variant, layout)
+            sum_weights(documents, self.weights, variant, layout)
             .join(self._lanes, [*variant, "block"], "left")
             .selectExpr(*identity, "lanes", *layout.per_lane(score))
             .selectExpr("*", f"{layout.greatest('s{i}')} AS best")

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchmine.operators.classifier.linear import TIE_DECIMALS, LabelLayout, best_label, sum_weights
-from batchmine.plans.iteration import fixed_partitioning
-from batchmine.plans.lineage import Measured, checkpoint
-from batchmine.plans.small import collect_bounded, local_table
+from batchmine.plans.iteration import loop_session
+from batchmine.plans.lineage import Measured, checkpoint, snapshot
+from batchmine.plans.lookups import LongTailed
+from batchmine.plans.sessions import moved_to
+from batchmine.plans.small import collect_bounded, each_of, local_table
 
 # Added to a term's frequency when its gradient is averaged, so rare terms take smaller steps.
 _RARE_TERM_DAMPING = 5
-# Steps this short always lower the loss, unless it is as low as it gets.
-_SAFE_LEARNING_RATE = 1.0
+_VALIDATION_FOLDS = 5
+_MIN_VALIDATION_DOCUMENTS = 30
+_ROUNDING = 1e-9
+_EXAMPLE = ["doc_id", "target", "is_trial", "is_checked"]
 
 
 class SoftmaxModel(NamedTuple):
@@ -42,31 +46,48 @@ class SoftmaxModel(NamedTuple):
         return cls(labels, spark.read.schema(columns).parquet(f"{path}/weights"))
 
 
-def train_softmax(documents: DataFrame, steps: int = 4, learning_rate: float = 16.0) -> SoftmaxModel:
+def train_softmax(documents: DataFrame, learning_rate: float = 4.0, tolerance: float = 0.01) -> SoftmaxModel:
     """Lower the cross-entropy on ``documents (doc_id, label, terms)`` by full gradient steps.
 
-    A step that fails to lower it is retried at half the rate. Stopping after a few steps is what
-    keeps the model from memorizing rare terms.
+    A trial model, which never learns from a hashed fifth of the documents, takes the same steps
+    beside the real one, and its loss on that fifth decides. ``learning_rate`` is only where the search
+    starts: the rate doubles until a step fails, and a failed step is retried at half the rate.
+    Training ends when the gain per document has dwindled below ``tolerance``. With too few documents
+    to spare any, the training loss decides.
     """
-    spark = documents.sparkSession
-    labeled = documents.where(F.col("label").isNotNull())
-    sizes = collect_bounded(labeled.groupBy("label").agg(F.sum(F.array_size("terms"))), "labels")
-    layout = LabelLayout([label for label, _ in sizes])
-    lanes = ", ".join(layout.per_lane("w{i} double"))
-    untrained = Measured(local_table(spark, [], f"block int, term string, frequency bigint, {lanes}"), 0, 0)
-
-    with fixed_partitioning(spark, sum(occurrences or 0 for _, occurrences in sizes)):
-        targeted = labeled.select("doc_id", layout.slot_of("label").alias("target"), "terms")
-        examples = checkpoint(targeted.repartition("doc_id", "target").sortWithinPartitions("doc_id", "target")).rows
-        current = _evaluate(examples, untrained, layout)
-        while steps and current.count and learning_rate >= _SAFE_LEARNING_RATE:
-            evaluated = _evaluate(examples, _step(current, learning_rate, layout), layout)
-            if evaluated.metrics["loss"] < current.metrics["loss"]:
-                current, steps = evaluated, steps - 1
-            else:
-                learning_rate /= 2
-
-    weights = current.rows.selectExpr("term", "frequency", layout.unstack(slot="{slot}", weight="w{i}"))
+    if not (learning_rate > 0 and tolerance > 0):
+        raise ValueError("The learning rate and the tolerance must be positive")
+    spark, is_spared = documents.sparkSession, F.pmod(F.xxhash64("doc_id"), F.lit(_VALIDATION_FOLDS)) == 0
+    labeled, has_terms = documents.where(F.col("label").isNotNull()), F.array_size("terms") > 0
+    counts = F.sum(F.array_size("terms")), F.count_if(has_terms), F.count_if(has_terms & is_spared)
+    sizes = collect_bounded(labeled.groupBy("label").agg(*counts), "labels")
+    occurrences, trained, spared = (sum(row[column] or 0 for row in sizes) for column in (1, 2, 3))
+    layout = LabelLayout([row.label for row in sizes])
+    columns = ["is_trial boolean, block int, term string, frequency bigint, leads boolean", *layout.per_lane("w{i} double")]
+
+    targeted = moved_to(loop_session(spark, occurrences), labeled).select(
+        "doc_id", layout.slot_of("label").alias("target"), each_of([False, True], "boolean").alias("is_trial"), "terms"
+    )
+    flagged = targeted.withColumn("is_checked", F.col("is_trial") & is_spared)
+    examples = checkpoint(flagged.repartition(*_EXAMPLE).sortWithinPartitions(*_EXAMPLE)).rows
+    current = _evaluate(examples, Measured(local_table(spark, [], ", ".join(columns)), 0, 0), layout)
+    growth, last_gain = 2, 0.0
+    while current.count:
+        tried = _evaluate(examples, _step(current, learning_rate, layout), layout)
+        fitted, checked = (current.metrics[loss] - tried.metrics[loss] for loss in ("loss", "checked_loss"))
+        gain = checked / spared if spared >= _MIN_VALIDATION_DOCUMENTS else fitted / trained
+        if fitted > 0 and gain > 0:
+            current, learning_rate = tried, learning_rate * growth
+            if gain < min(tolerance, last_gain):
+                break
+            last_gain = gain
+        elif -_ROUNDING < fitted / trained < tolerance:
+            break
+        else:
+            growth, learning_rate = 1, learning_rate / 2
+
+    learned = moved_to(spark, current.rows).where("NOT is_trial")
+    weights = learned.selectExpr("term", "frequency", layout.unstack(slot="{slot}", weight="w{i}"))
     named = weights.select("term", "frequency", layout.label_at("slot").alias("label"), "weight")
     return SoftmaxModel(local_table(spark, zip(layout.labels), "label string"), named.where("label IS NOT NULL"))
 
@@ -77,7 +98,7 @@ def predict_softmax(documents: DataFrame, model: SoftmaxModel) -> DataFrame:
     weights = checkpoint(layout.widen(model.weights, ["term"], "weight", F.max("frequency")))
     identity = [column for column in documents.columns if column != "terms"]
     scores = (
-        sum_weights(documents, weights, [], layout)
+        sum_weights(documents, LongTailed(weights, "frequency"), [], layout)
         .selectExpr(*identity, layout.unstack(slot="{slot}", score="w{i} / sqrt(greatest(length, 1))"))
         .select(*identity, layout.label_at("slot").alias("candidate"), "score")
     )
@@ -87,38 +108,47 @@ def predict_softmax(documents: DataFrame, model: SoftmaxModel) -> DataFrame:
 
 def _step(current: Measured, learning_rate: float, layout: LabelLayout) -> Measured:
     moved = layout.per_lane(f"w{{i}} + {learning_rate}D * g{{i}} / (frequency + {_RARE_TERM_DAMPING}) AS w{{i}}")
-    return current.select("block", "term", "frequency", *map(F.expr, moved))
+    return current.select("is_trial", "block", "term", "frequency", *map(F.expr, ["block = 0 AS leads", *moved]))
 
 
 def _evaluate(examples: DataFrame, weights: Measured, layout: LabelLayout) -> Measured:
-    """The weights ``w0, ...`` beside their downhill gradient ``g0, ...``, with the metric ``loss``."""
+    """The weights ``w0, ...`` beside their downhill gradient ``g0, ...``.
+
+    The metric ``loss`` is that of the real model, and ``checked_loss`` that of the trial model on the spared documents.
+    """
+    sums = [
+        "count_if(NOT is_checked) AS frequency",
+        "sum(if(is_trial, 0, loss)) AS loss",
+        "sum(if(is_checked, loss, 0)) AS checked_loss",
+        *layout.per_lane("sum(if(is_checked, 0, g{i})) AS g{i}"),
+    ]
+    key = ["is_trial", "block", "term"]
     gradient = (
-        examples.join(_residuals(examples, weights, layout).hint("merge"), ["doc_id", "target"])
+        examples.join(_residuals(examples, weights, layout).hint("merge"), _EXAMPLE)
         .withColumn("term", F.explode("terms"))
         .where(F.col("term").isNotNull())
-        .groupBy("block", "term")
-        .agg(*map(F.expr, ["count(*) AS frequency", "sum(loss) AS loss", *layout.per_lane("sum(g{i}) AS g{i}")]))
+        .groupBy(*key)
+        .agg(*map(F.expr, sums))
     )
-    beside = gradient.join(weights.rows.drop("frequency").hint("merge"), ["block", "term"], "left")
+    beside = gradient.join(weights.rows.drop("frequency").hint("merge"), key, "left")
     complete = beside.selectExpr(*gradient.columns, *layout.per_lane("coalesce(w{i}, 0D) AS w{i}"))
-    return checkpoint(complete, loss=F.sum("loss"))
+    return snapshot(complete, loss=F.sum("loss"), checked_loss=F.sum("checked_loss"))
 
 
 def _residuals(examples: DataFrame, weights: Measured, layout: LabelLayout) -> DataFrame:
     """Per document and block, what each of its term occurrences adds to the loss and the gradient."""
-    document = Window.partitionBy("doc_id", "target")
+    document = Window.partitionBy(*_EXAMPLE)
     margins = layout.per_lane(f"if({{slot}} < {len(layout.labels)}, w{{i}} / sqrt(length), double('-inf')) AS m{{i}}")
     own_loss = " + ".join(layout.per_lane("if({slot} = target, log_mass - m{i}, 0)"))
     return (
-        sum_weights(examples, weights, [], layout)
+        sum_weights(examples, LongTailed(weights, "frequency"), ["is_trial"], layout)
         .where(F.col("length") > 0)
-        .selectExpr("doc_id", "target", "block", "length", *margins)
+        .selectExpr(*_EXAMPLE, "block", "length", *margins)
         .withColumn("peak", F.max(F.array_max(F.array(layout.per_lane("m{i}")))).over(document))
         .withColumn("mass", F.sum(F.expr(" + ".join(layout.per_lane("exp(m{i} - peak)")))).over(document))
         .withColumn("log_mass", F.col("peak") + F.ln("mass"))
         .selectExpr(
-            "doc_id",
-            "target",
+            *_EXAMPLE,
             "block",
             f"({own_loss}) / length AS loss",
             *layout.per_lane("(double({slot} = target) - exp(m{i} - log_mass)) / sqrt(length) AS g{i}"),

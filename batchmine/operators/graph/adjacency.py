@@ -2,7 +2,8 @@
 
 One step of such an algorithm is ``graph.send(state)`` followed by a ``groupBy`` of the receivers.
 Every vertex that keeps a value has a loop edge, over which it receives that value back. A step
-thus reads the previous state only once, and several steps can run as one Spark job.
+thus reads the previous state only once, and several steps can run as one Spark job. Where few
+vertices have something to send, ``graph.exchange`` moves only their messages.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchmine.operators.graph.edges import is_loop, source_vertices
-from batchmine.plans.iteration import fixed_partitioning
-from batchmine.plans.lineage import Measured, checkpoint, measure, snapshot
+from batchmine.plans.iteration import loop_session
+from batchmine.plans.lineage import Measured, measure, snapshot
 from batchmine.plans.lookups import fits_broadcast
+from batchmine.plans.sessions import moved_to
 from batchmine.plans.settings import hot_key_rows
 from batchmine.plans.skew import HotKeys
 
@@ -27,10 +29,18 @@ STEPS_PER_CHECKPOINT = 4
 
 @dataclass(frozen=True)
 class Adjacency:
-    """Cached edges, partitioned and sorted by ``src``, with each hub's edges spread over partitions."""
+    """Cached edges, partitioned and sorted by ``src``, with each hub's edges spread over partitions.
+
+    They belong to a private session, and so does whatever is derived from them until it is released.
+    """
 
     edges: DataFrame
     hubs: HotKeys
+    caller: SparkSession
+
+    def release(self, rows: DataFrame) -> DataFrame:
+        """Hand rows back to the session that the edges came from."""
+        return moved_to(self.caller, rows)
 
     def vertices(self) -> DataFrame:
         """The vertices that have a loop: ``(id)``."""
@@ -41,6 +51,14 @@ class Adjacency:
         senders = self.hubs.replicate(state.withColumnRenamed("id", "src"))
         return self.edges.join(senders.hint("merge"), ["src", *self.hubs.salt_columns]).drop(*self.hubs.salt_columns)
 
+    def exchange(self, state: DataFrame, *received: Column) -> DataFrame:
+        """Add to ``state (id, fresh, ...)`` aggregates of what its fresh vertices send; null where nothing arrives.
+
+        Only the edges of fresh vertices are joined, and a state that is partitioned by id stays in place.
+        """
+        inbox = self.send(state.where("fresh")).groupBy(F.col("dst").alias("id")).agg(*received)
+        return state.join(inbox.hint("merge"), "id", "left")
+
 
 @contextmanager
 def adjacency(edges: DataFrame | Measured) -> Iterator[Adjacency]:
@@ -52,14 +70,14 @@ def adjacency(edges: DataFrame | Measured) -> Iterator[Adjacency]:
     """
     stored = edges if isinstance(edges, Measured) else snapshot(edges)
     spark = stored.rows.sparkSession
-    with fixed_partitioning(spark, stored.count):
-        hubs = HotKeys.find(stored.rows, ["src"]) if stored.count > hot_key_rows(spark) else HotKeys(["src"], {})
-        keys = ["src", *hubs.salt_columns]
-        cached = hubs.split(stored.rows).repartition(*keys).sortWithinPartitions(*keys).persist()
-        try:
-            yield Adjacency(cached, hubs)
-        finally:
-            cached.unpersist()
+    rows = moved_to(loop_session(spark, stored.count), stored.rows)
+    hubs = HotKeys.find(rows, ["src"]) if stored.count > hot_key_rows(spark) else HotKeys(["src"], {})
+    keys = ["src", *hubs.salt_columns]
+    cached = hubs.split(rows).repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield Adjacency(cached, hubs, spark)
+    finally:
+        cached.unpersist()
 
 
 @contextmanager
@@ -78,13 +96,3 @@ def out_edges(edges: DataFrame) -> Iterator[Callable[[Measured], DataFrame]]:
             return partitioned().send(senders.rows)
 
         yield send
-
-
-def run_steps(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int = STEPS_PER_CHECKPOINT) -> Measured:
-    """Apply ``step`` several times and checkpoint the result.
-
-    The step marks the rows it changed in a column ``fresh``; the metric ``fresh`` counts them.
-    """
-    for _ in range(steps):
-        state = step(state)
-    return checkpoint(state, fresh=F.count_if("fresh"))

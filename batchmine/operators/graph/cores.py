@@ -4,25 +4,30 @@ The k-core is what remains when vertices with fewer than k neighbours are peeled
 there are any. Peeling for one k after another would take thousands of steps, so each vertex instead
 has a range ``[low, high)`` of possible core numbers, and one pass peels for several thresholds in
 that range at once. The first pass tests the powers of two. Later passes cut every range into equal
-parts, and need only the edges whose two ends are in the same range.
+parts, and need only the edges whose two ends are in the same range. Chains, which would lose one
+vertex per step, are found by pointer jumping and peeled at once.
 """
 
 from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchmine.operators.graph.adjacency import STEPS_PER_CHECKPOINT, Adjacency, adjacency
+from batchmine.operators.graph.components import connected_components
 from batchmine.operators.graph.edges import is_loop, join_both_ends
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
+from batchmine.plans.lookups import lookup
 
 # SQL for the threshold number j of a vertex; threshold 0 is its ``low``.
 _POWER_OF_TWO = "(shiftleft(1L, {j}) DIV 2)"
 _PARTS = 16
 _EQUAL_PART = f"(low + {{j}} * ceil((high - low) / {_PARTS}))"
+_CHECKPOINTS_PER_AVALANCHE = 8
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -43,12 +48,12 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     return known.select("id", F.col("low").cast("int").alias("core"))
 
 
-def _narrow(graph: Adjacency, ranges: DataFrame, threshold: str, count: int) -> Measured:
-    """Narrow ``ranges (id, low, high, support)`` to lie between two of ``count`` thresholds.
+def _narrow(graph: Adjacency, ranges: DataFrame, threshold: str, tests: int) -> Measured:
+    """Narrow ``ranges (id, low, high, support)`` to lie between two of ``tests`` thresholds.
 
     ``support`` counts a vertex's neighbours whose core number is at least its ``low``.
     """
-    tested = {f"slack{j}": threshold.format(j=j) for j in range(1, count + 1)}
+    tested = {f"slack{j}": threshold.format(j=j) for j in range(1, tests + 1)}
     start = ranges.selectExpr(
         "id",
         " + ".join(f"int({k} < high)" for k in tested.values()) + " AS before",
@@ -59,7 +64,8 @@ def _narrow(graph: Adjacency, ranges: DataFrame, threshold: str, count: int) ->
         "id", f"{passed} AS low", f"least(high, {failed}) AS high", f"coalesce({passed} + slack, support) AS support"
     )
     width = F.col("high") - F.col("low")
-    return snapshot(narrowed.withColumn("unsure", width > 1), unsure=F.count_if("unsure"), widest=F.max(width))
+    flagged = graph.release(narrowed).withColumn("unsure", width > 1)
+    return snapshot(flagged, unsure=F.count_if("unsure"), widest=F.max(width))
 
 
 def _peel(graph: Adjacency, start: DataFrame, slacks: list[str]) -> DataFrame:
@@ -69,16 +75,40 @@ def _peel(graph: Adjacency, start: DataFrame, slacks: list[str]) -> DataFrame:
     Once a step peels nothing off at some threshold, the vertices at that level are finished.
     """
     state, finished = _with_level(start, slacks), []
-    while True:
+    for checkpoints in count(1):
         for _ in range(STEPS_PER_CHECKPOINT):
             state = _with_level(_report_failures(graph, state, slacks), slacks)
         stored = checkpoint(state, peeling=F.expr("bit_or(shiftleft(2L, before) - shiftleft(2L, level))"))
         is_active = F.expr(f"level < before OR getbit({stored.metrics['peeling'] or 0}L, level) = 1")
         finished.append(stored.rows.where(~is_active))
         if not stored.metrics["peeling"]:
-            slack = F.get(F.array(*slacks), F.col("level") - 1)
-            return reduce(DataFrame.union, finished).select("id", "level", slack.alias("slack"))
+            return reduce(DataFrame.union, finished).select("id", "level", _last_slack(slacks).alias("slack"))
         state = stored.rows.where(is_active)
+        if checkpoints % _CHECKPOINTS_PER_AVALANCHE == 0:
+            state, finished = _avalanche(graph, state, slacks), [snapshot(reduce(DataFrame.union, finished)).rows]
+
+
+def _avalanche(graph: Adjacency, state: DataFrame, slacks: list[str]) -> DataFrame:
+    """Fail at once every vertex without slack that is connected, through such vertices, to one that has just failed.
+
+    Each of them would fail as soon as its neighbour on that path did. A pendant chain is the
+    commonest case, but the rule holds at every threshold.
+    """
+    has_failed = F.expr("level < before").alias("has_failed")
+    at_risk = state.where(has_failed | (_last_slack(slacks) == 0)).select("id", "before", has_failed)
+    fragile = snapshot(graph.release(at_risk))
+    sent = graph.release(graph.send(fragile.rows))
+    ties = snapshot(lookup(sent, fragile.select(F.col("id").alias("dst"), "before"), ["dst", "before"], "left_semi"))
+    clusters = checkpoint(connected_components(ties.rows).join(fragile.rows, "id")).rows
+    struck = checkpoint(clusters.where("has_failed").select("component").distinct())
+    doomed = lookup(clusters.where("NOT has_failed"), struck, ["component"], "left_semi")
+    marked = state.join(doomed.selectExpr("id", "before AS doomed_at").hint("merge"), "id", "left")
+    failed = {slack: F.expr(f"if(doomed_at = {j}, -1, {slack})") for j, slack in enumerate(slacks, start=1)}
+    return snapshot(_with_level(marked.withColumns(failed).drop("doomed_at"), slacks)).rows
+
+
+def _last_slack(slacks: list[str]) -> Column:
+    return F.get(F.array(*slacks), F.col("level") - 1)
 
 
 def _with_level(state: DataFrame, slacks: list[str]) -> DataFrame:

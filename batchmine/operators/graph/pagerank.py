@@ -30,4 +30,4 @@ def pagerank(edges: DataFrame, usable: Column | None = None, damping: float = 0.
             base = (1 - damping + damping * stranded) / vertices.count
             stored = checkpoint(updated, stranded=F.expr("sum(if(links = 0, inflow, 0))"))
             state, stranded_inflow = stored.rows, stored.metrics["stranded"]
-    return state.select("id", (F.col("inflow") + base).alias("score"))
+    return graph.release(state).select("id", (F.col("inflow") + base).alias("score"))

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchmine.operators.graph.adjacency import STEPS_PER_CHECKPOINT, Adjacency, adjacency, run_steps
+from batchmine.operators.graph.adjacency import STEPS_PER_CHECKPOINT, Adjacency, adjacency
 from batchmine.operators.graph.edges import is_loop, with_loops
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
 from batchmine.plans.lookups import lookup
 
-_JOBS_BEFORE_FIRST_PRUNING = 3
+# A frontier has collapsed when it holds less than one in this many vertices.
+_COLLAPSED_FRONTIER = 16
+_REPORTS_BEFORE_SHORTCUTS = 9
 
 
 def hop_distances(edges: DataFrame, starts: DataFrame, usable: Column | None = None) -> DataFrame:
@@ -31,42 +33,56 @@ def hop_distances(edges: DataFrame, starts: DataFrame, usable: Column | None = N
 def search(
     edges: Measured,
     reached: DataFrame,
-    steps_per_job: int = STEPS_PER_CHECKPOINT,
-    after_job: Callable[[DataFrame, bool], object] = lambda reached, is_finished: None,
+    steps_per_report: int = STEPS_PER_CHECKPOINT,
+    report: Callable[[DataFrame, bool], object] = lambda reached, is_finished: None,
 ) -> DataFrame:
     """Go on from the fresh rows of ``reached (id, hop, fresh)`` until a step finds nothing new.
 
-    Only vertices with a loop take part. The result has rows ``(id, hop)``, and a vertex's smallest
-    ``hop`` is its distance. ``after_job`` is shown such rows as the search proceeds.
+    Only vertices with a loop take part. The result has a row ``(id, hop)`` for each that is
+    reached, and ``report`` is shown such rows as the search proceeds.
 
-    Most of a network is reached within a few hops, but stragglers can take many more. At doubling
-    intervals the search therefore drops the edges of the vertices that it is done with, and from
-    the second time on it also adds shortcuts that cross a chain of any length in one step.
+    A step joins only the edges out of the frontier. Most of a network is reached within a few hops,
+    but stragglers can take many more. So once the frontier has collapsed, the vertices that are
+    done are dropped with their edges, and at doubling intervals a long search adds shortcuts that
+    cross a chain of any length in one step.
     """
     edges, found = edges.select("src", "dst", F.expr("int(src != dst) AS length")), []
-    for prunings in count():
+    steps, shortcuts_due = count(1), _REPORTS_BEFORE_SHORTCUTS * steps_per_report
+    while True:
         with adjacency(edges) as graph:
-            for _ in range(_JOBS_BEFORE_FIRST_PRUNING * 2**prunings):
-                progress = run_steps(reached, partial(_advance, graph), steps_per_job)
-                reached, is_finished = progress.rows, not progress.metrics["fresh"]
-                after_job(reached.drop("fresh").join(graph.vertices().hint("merge"), "id", "left_semi"), is_finished)
-                if is_finished:
-                    return reduce(DataFrame.union, found, reached.drop("fresh"))
-
-        is_done = F.col("hop") < reached.where("fresh").agg(F.min("hop")).first()[0]
-        done = checkpoint(reached.where(is_done).drop("fresh"))
-        found.append(done.rows)
-        reached = reached.where(~is_done)
-        edges = snapshot(lookup(edges.rows, done.select(F.col("id").alias("src")), ["src"], "left_anti"))
-        if prunings:
+            state = _stored(graph.vertices().join(reached.hint("merge"), "id", "left"), F.lit(False))
+            for step in steps:
+                is_done = F.coalesce(F.col("hop") <= F.lit(state.metrics["nearest"]), F.lit(False))
+                state = _stored(_advance(graph, state.rows), is_done)
+                is_finished = not state.metrics["fresh"]
+                if is_finished or step % steps_per_report == 0:
+                    so_far = graph.release(reduce(DataFrame.union, found, state.rows.select("id", "hop").dropna()))
+                    report(so_far, is_finished)
+                    if is_finished:
+                        return so_far
+                if step == shortcuts_due or _is_worth_pruning(state):
+                    break
+            found.append(state.rows.where(is_done).select("id", "hop"))
+            reached = state.rows.where(~is_done)
+            edges = snapshot(graph.release(graph.send(reached.select("id"))))
+        if step == shortcuts_due:
+            shortcuts_due *= 2
             edges = snapshot(edges.rows.where("length <= 1").unionByName(_shortcuts(edges.rows.where("length = 1"))))
 
 
-def _advance(graph: Adjacency, reached: DataFrame) -> DataFrame:
-    messages = graph.send(reached).where("fresh OR src = dst")
-    shortest, known = F.expr("min(hop + length)"), F.expr("min(if(src = dst, hop, NULL))")
-    receivers = messages.groupBy(F.col("dst").alias("id"))
-    return receivers.agg(shortest.alias("hop"), (~shortest.eqNullSafe(known)).alias("fresh"))
+def _advance(graph: Adjacency, state: DataFrame) -> DataFrame:
+    offered = graph.exchange(state, F.expr("min(hop + length) AS offer"))
+    return offered.selectExpr("id", "least(hop, offer) AS hop", "NOT (least(hop, offer) <=> hop) AS fresh")
+
+
+def _stored(state: DataFrame, is_done: Column) -> Measured:
+    nearest = F.expr("min(if(fresh, hop, NULL))")
+    return checkpoint(state, fresh=F.count_if("fresh"), nearest=nearest, done=F.count_if(is_done))
+
+
+def _is_worth_pruning(state: Measured) -> bool:
+    """Each pruning at least halves the vertices, so all of them together cost about as much as two."""
+    return 2 * state.metrics["done"] >= state.count > _COLLAPSED_FRONTIER * state.metrics["fresh"]
 
 
 def _shortcuts(edges: DataFrame) -> DataFrame:

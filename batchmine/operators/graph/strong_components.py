@@ -8,19 +8,20 @@ both values, so only the edges between unresolved vertices that agree are search
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchmine.operators.graph.adjacency import Adjacency, adjacency, run_steps
+from batchmine.operators.graph.adjacency import Adjacency, adjacency
 from batchmine.operators.graph.edges import is_loop, join_both_ends, name_groups
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
 from batchmine.plans.lookups import lookup
 
-# Small-world networks settle within this many checkpoints; only deeper ones pay for pointer jumping.
-_CHECKPOINTS_BEFORE_JUMPING = 4
+# Small-world networks settle within this many steps; only deeper ones pay for pointer jumping.
+_STEPS_BEFORE_JUMPING = 16
+_STEPS_PER_JUMP = 2
 _TRIMMING_STEPS = 6
 _LOWEST_RANK = -(2**63)
 
@@ -73,26 +74,25 @@ def _possible_cycle_members(graph: Adjacency) -> DataFrame:
 def _search(graph: Adjacency, vertices: DataFrame, rank: Column, is_seed: Column) -> DataFrame:
     """``(id, upstream, downstream)`` within ``vertices``; a value is null where no seed applies."""
     own = F.when(is_seed, rank)
-    ranks = vertices.select("id", own.alias("upstream"), own.alias("downstream"), is_seed.alias("fresh"))
-    for checkpoints in count(1):
-        progress = run_steps(ranks, partial(_pass_on_ranks, graph))
+    seeded = vertices.select("id", own.alias("upstream"), own.alias("downstream"), is_seed.alias("fresh"))
+    ranks = checkpoint(seeded).rows
+    for step in count(1):
+        progress = checkpoint(_pass_on_ranks(graph, ranks), fresh=F.count_if("fresh"))
         if not progress.metrics["fresh"]:
-            return progress.rows
-        ranks = progress.rows if checkpoints < _CHECKPOINTS_BEFORE_JUMPING else _jump(progress, rank)
+            return graph.release(progress.rows)
+        is_jump_due = step >= _STEPS_BEFORE_JUMPING and step % _STEPS_PER_JUMP == 0
+        ranks = _jump(progress, rank) if is_jump_due else progress.rows
 
 
 def _pass_on_ranks(graph: Adjacency, ranks: DataFrame) -> DataFrame:
-    upstream, downstream = "min(if(along, upstream, NULL))", "min(if(against, downstream, NULL))"
-    own_upstream, own_downstream = "min(if(src = dst, upstream, NULL))", "min(if(src = dst, downstream, NULL))"
-    same = f"{upstream} <=> {own_upstream} AND {downstream} <=> {own_downstream}"
-    values = [f"{upstream} AS upstream", f"{downstream} AS downstream", f"NOT ({same}) AS fresh"]
-    return (
-        graph.send(ranks)
-        .where("fresh OR src = dst")
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.bool_or(is_loop()).alias("takes_part"), *map(F.expr, values))
-        .where("takes_part")
-        .drop("takes_part")
+    """Only the vertices whose ranks have just changed send them on."""
+    offers = ("min(if(along, upstream, NULL)) AS from_above", "min(if(against, downstream, NULL)) AS from_below")
+    upstream, downstream = "least(upstream, from_above)", "least(downstream, from_below)"
+    return graph.exchange(ranks, *map(F.expr, offers)).selectExpr(
+        "id",
+        f"{upstream} AS upstream",
+        f"{downstream} AS downstream",
+        f"NOT ({upstream} <=> upstream AND {downstream} <=> downstream) AS fresh",
     )
 
 

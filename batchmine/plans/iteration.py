@@ -1,24 +1,24 @@
-"""Session settings for loops that join the same large table in every step."""
+"""A session for loops that join the same large table in every step."""
 
 from __future__ import annotations
 
 import math
-from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
-from batchmine.plans.settings import ADAPTIVE, SHUFFLE_PARTITIONS, overridden, shuffle_partitions
+from batchmine.plans.sessions import private_session
+from batchmine.plans.settings import ADAPTIVE, SHUFFLE_PARTITIONS, shuffle_partitions
 
 _MIN_ROWS_PER_PARTITION = 10_000
 _AMPLE_ROWS_PER_PARTITION = 1_000_000
 
 
-def fixed_partitioning(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
-    """Inside this block, tables that are partitioned by a key stay so from one step to the next.
+def loop_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A private session in which tables that are partitioned by a key stay so from one step to the next.
 
     All shuffles have the same number of partitions: the session's, or fewer if ``rows`` rows could
     not keep them busy. Spark does not adapt to skew in here, so callers salt hot keys themselves.
-    The session's own settings return when the block ends.
+    The settings of ``spark`` never change, so other work and other loops can run alongside.
     """
     for_the_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_PARTITION))
     for_the_data = math.ceil(rows / _AMPLE_ROWS_PER_PARTITION)
@@ -31,4 +31,4 @@ def fixed_partitioning(spark: SparkSession, rows: int) -> AbstractContextManager
         # Equal steps share one generated class, which the JVM then has to optimize only once.
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    return overridden(spark, settings)
+    return private_session(spark, settings)

@@ -61,7 +61,7 @@ def checkpoint(rows: DataFrame, **metrics: Column) -> Measured:
     return _measured(stored, observation.get)
 
 
-def snapshot(rows: DataFrame, path: str | None = None, **metrics: Column) -> Measured:
+def snapshot(rows: DataFrame, path: str | None = None, rows_per_file: int | None = None, **metrics: Column) -> Measured:
     """Store rows as a Parquet table, by default at a new scratch path.
 
     Suits large results that are read several times: the table is compact, its columns can be
@@ -70,7 +70,8 @@ def snapshot(rows: DataFrame, path: str | None = None, **metrics: Column) -> Mea
     spark = rows.sparkSession
     path = path or scratch_path(spark, "snapshot")
     observation = Observation()
-    rows.observe(observation, *_aggregates(rows, metrics)).write.parquet(path)
+    writer = rows.observe(observation, *_aggregates(rows, metrics)).write
+    (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(path)
     return _measured(spark.read.schema(rows.schema).parquet(path), observation.get)
 
 

@@ -36,17 +36,25 @@ def lookup(
     return joined.drop(*hot.salt_columns)
 
 
-def lookup_long_tailed(facts: DataFrame, table: Measured, on: Sequence[str], frequency: str) -> DataFrame:
-    """Left-join ``facts`` to a table with one row per key that says how common each key is.
+class LongTailed:
+    """A table that says how common each of its keys is, prepared for any number of lookups.
 
     When the whole table is too large to broadcast, its most common rows still are, and only facts
     with other keys are shuffled. For the words of a language that is a small part of them. A row
     is broadcast if its share of all occurrences exceeds its share of the broadcast limit, so
-    together those rows cannot exceed the limit.
+    together those rows cannot exceed the limit. Rows with one key must agree in frequency and size.
     """
-    if fits_broadcast(table):
-        return lookup(facts, table, on, "left")
-    share = F.col(frequency) / grand_total(table.rows, frequency)
-    common = checkpoint(table.rows.where(share * broadcast_bytes(facts.sparkSession) > row_bytes(table.rows)))
-    others = lookup(facts, common, on, "left_anti")
-    return lookup(facts, common, on).unionByName(lookup(others, table, on, "left"))
+
+    def __init__(self, table: Measured, frequency: str):
+        self.table, self._common = table, None
+        if not fits_broadcast(table):
+            share = F.try_divide(F.col(frequency), grand_total(table.rows, frequency))
+            limit = broadcast_bytes(table.rows.sparkSession)
+            self._common = checkpoint(table.rows.where(share * limit > row_bytes(table.rows)))
+
+    def lookup(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Left-join ``facts`` to the table."""
+        if self._common is None:
+            return lookup(facts, self.table, on, "left")
+        others = lookup(facts, self._common, on, "left_anti")
+        return lookup(facts, self._common, on).unionByName(lookup(others, self.table, on, "left"))

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -13,8 +9,6 @@ BROADCAST_BYTES = "spark.batchmine.broadcastBytes"
 HOT_KEY_ROWS = "spark.batchmine.hotKeyRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_override_lock = threading.RLock()
-
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is broadcast rather than shuffled."""
@@ -31,23 +25,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
     is_adaptive = spark.conf.get(ADAPTIVE).lower() == "true"
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) if is_adaptive else None
     return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
-
-
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings inside a block and put the earlier values back afterwards.
-
-    Threads take turns, so that one never mistakes another's override for the session's own value.
-    """
-    with _override_lock:
-        earlier = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, str(value))
-            yield
-        finally:
-            for name, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

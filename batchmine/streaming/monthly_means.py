@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchmine.operators.temperatures import DEFAULT_MINIMUM_QUALITY, is_good, month_number
-from batchmine.plans.settings import SHUFFLE_PARTITIONS, overridden
+from batchmine.plans.sessions import moved_to, private_session
+from batchmine.plans.settings import SHUFFLE_PARTITIONS
 from batchmine.sources.store import Change, Store, Table
 from batchmine.streaming.runner import maintain
 
@@ -22,7 +23,8 @@ def start_monthly_means(
 ) -> StreamingQuery:
     """Keep ``RUNNING_MEANS`` current. A reading is late if its ``received_at`` is in a later month.
 
-    The state is one row per month, so Spark's own streaming aggregation holds it.
+    The state is one row per month, so Spark's own streaming aggregation holds it. The query runs in
+    a private session; control it through the returned handle.
     """
     received = month_number(F.year("received_at"), F.month("received_at"))
     is_late = received > month_number(F.col("year"), F.col("month"))
@@ -40,5 +42,5 @@ def start_monthly_means(
         change.require_settings(minimum_quality=minimum_quality)
         change.replace(RUNNING_MEANS, all_months)
 
-    with overridden(readings.sparkSession, {SHUFFLE_PARTITIONS: _STATE_PARTITIONS}):
-        return maintain(means, store, update, interval, output_mode="complete")
+    session = private_session(readings.sparkSession, {SHUFFLE_PARTITIONS: _STATE_PARTITIONS})
+    return maintain(moved_to(session, means), store, update, interval, output_mode="complete")

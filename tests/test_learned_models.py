@@ -1,9 +1,11 @@
 """The learned models beat simple baselines on held-out rows and never see held-out answers."""
 
 import random
+from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from batchmine.operators.classifier.softmax import SoftmaxModel, predict_softmax, train_softmax
 from batchmine.operators.graph.signs import predict_signs
@@ -44,6 +46,16 @@ def test_sign_prediction_beats_the_share_of_friendly_marks_of_the_target(spark,
     assert area_under_roc(found) > area_under_roc(baseline)
 
 
+def test_the_sign_features_also_win_on_a_split_of_the_training_marks_alone(table, data_dir):
+    statement = """SELECT src, dst, bool_and(sign_text IS NOT DISTINCT FROM '+1') FROM signed_edges
+                   WHERE src <> dst AND md5(src || ':' || dst) >= '3' GROUP BY src, dst"""
+    training = sql_rows(data_dir / "sf0.01", statement)
+    found = rows_of(predict_signs(table(SIGNED, training), lambda src, dst: F.xxhash64(src, dst) % 5 == 0))
+    known = Counter(mark[1:] for mark in set(training) - {row[:3] for row in found})
+    baseline = [(*row[:3], (known[row[1], True] + 1) / (known[row[1], False] + 1)) for row in found]
+    assert area_under_roc(found) > area_under_roc(baseline)
+
+
 def test_sign_prediction_on_odd_rows(spark, tmp_path, as_if_huge):
     folder = write_tables(tmp_path, odd_tables())
     found = rows_of(network.edge_sign_prediction(spark, folder))
@@ -90,17 +102,30 @@ def test_softmax_regression_on_odd_rows_ignores_test_labels(spark, tmp_path, as_
 
 def test_softmax_regression_with_more_labels_than_lanes(spark, table, tmp_path):
     documents = table(DOCUMENTS, [(index, f"l{index % 40}", ["the", f"t{index % 40}"]) for index in range(200)])
-    train_softmax(documents, steps=1).save(str(tmp_path / "model"))
+    train_softmax(documents).save(str(tmp_path / "model"))
     found = predict_softmax(documents, SoftmaxModel.load(spark, str(tmp_path / "model"))).collect()
     assert len(found) == 200 and all(row.predicted == row.label for row in found)
 
 
 def test_softmax_regression_shortens_steps_that_overshoot(table):
     documents = table(DOCUMENTS, [(index, "b" if index % 10 < 7 else "a", ["same"]) for index in range(500)])
-    found = predict_softmax(documents.limit(1), train_softmax(documents, steps=3)).first()
+    found = predict_softmax(documents.limit(1), train_softmax(documents, learning_rate=64)).first()
     assert (found.predicted, found.confidence) == ("b", pytest.approx(0.7, abs=0.1))
 
 
+def test_softmax_regression_learns_from_a_low_starting_rate(table):
+    documents = table(DOCUMENTS, [(index, "ab"[index % 2], [f"t{index % 2}"]) for index in range(100)])
+    found = predict_softmax(documents, train_softmax(documents, learning_rate=0.5)).collect()
+    assert all(row.predicted == row.label and row.confidence > 0.95 for row in found)
+    with pytest.raises(ValueError, match="positive"):
+        train_softmax(documents, learning_rate=0)
+
+
+def test_softmax_regression_does_not_memorize_what_validation_rows_cannot_confirm(table):
+    documents = table(DOCUMENTS, [(index, "ab"[index % 2], [f"only{index}"]) for index in range(400)])
+    assert predict_softmax(documents, train_softmax(documents)).where("confidence > 0.6").count() == 0
+
+
 @pytest.mark.parametrize(("training", "expected"), [([], ("", 0.0)), ([(1, "b", None), (2, "a", [None])], ("a", 0.5))])
 def test_softmax_regression_without_terms_to_learn_from(table, training, expected):
     model = train_softmax(table(DOCUMENTS, training))

@@ -7,7 +7,7 @@ import pytest
 
 from batchmine.operators.classifier.evaluation import accuracy
 from batchmine.operators.classifier.linear import best_label
-from batchmine.operators.classifier.naive_bayes import classify, log_priors, score_documents, train_naive_bayes
+from batchmine.operators.classifier.naive_bayes import classify, log_priors, prepare, score_documents, train_naive_bayes
 from batchmine.plans.settings import BROADCAST_BYTES
 from batchmine.queries import classifier
 from tests.expected_sql import EXPECTED_SQL
@@ -64,6 +64,16 @@ def test_scores_equal_to_six_decimals_go_to_the_smallest_label(table):
     assert sorted(rows_of(found)) == [(1, "a", -1.0000004), (2, "b", -1.0000004)]
 
 
+def test_a_model_with_a_thousand_labels_has_no_more_weight_rows_than_counts(table):
+    documents = table(DOCUMENTS, [(index, f"l{index}", ["the", f"t{index}", f"t{index}"]) for index in range(1000)])
+    model = train_naive_bayes(documents)
+    scorer = prepare(model)
+    assert scorer.weights.table.rows.count() == 1000 + 32 < model.term_counts.count()
+    score = math.log(2 / 1004) + 2 * math.log(3 / 1004)
+    expected = [(index, f"l{index}", f"l{index}", score) for index in range(0, 1000, 100)]
+    assert_same_rows(scorer.predictions(documents.where("doc_id % 100 = 0")), expected)
+
+
 def test_smoothing_must_be_positive(table, model):
     with pytest.raises(ValueError, match="Smoothing"):
         classify(table(DOCUMENTS, TEST), model, smoothing=0)

@@ -1,7 +1,9 @@
 """What keeps the jobs safe at scale: join strategies, salting, single scans and durable lineage cuts."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -9,10 +11,10 @@ from pyspark.sql import functions as F
 
 from batchmine.operators.graph.adjacency import adjacency
 from batchmine.operators.joins import broadcast_join, repartition_join
-from batchmine.plans.iteration import fixed_partitioning
 from batchmine.plans.lineage import checkpoint, measure, snapshot
-from batchmine.plans.lookups import lookup, lookup_long_tailed
+from batchmine.plans.lookups import LongTailed, lookup
 from batchmine.plans.ranking import rank_with_running_share
+from batchmine.plans.sessions import moved_to, private_session
 from batchmine.plans.settings import BROADCAST_BYTES
 from batchmine.plans.skew import HotKeys
 from batchmine.plans.small import collect_bounded
@@ -120,7 +122,7 @@ def test_a_long_tailed_lookup_broadcasts_only_the_common_keys(spark, table):
     known = table("key bigint, frequency bigint", [(0, 1000), *((key, 1) for key in range(1, 100))])
     facts = table("key bigint", [(0,)] * 50 + [(5,), (500,), (None,)])
     with temporary_settings(spark, {BROADCAST_BYTES: "100"}):
-        joined = lookup_long_tailed(facts, measure(known), ["key"], "frequency")
+        joined = LongTailed(measure(known), "frequency").lookup(facts, ["key"])
     assert Counter(rows_of(joined)) == {(0, 1000): 50, (5, 1): 1, (500, None): 1, (None, None): 1}
     assert "BroadcastHashJoin" in final_plan(joined) and "SortMergeJoin" in final_plan(joined)
 
@@ -179,11 +181,28 @@ def test_a_cluster_must_name_its_shared_folder():
     assert Path(shared_folder(fake_session("local[2]"))).is_dir()
 
 
-def test_session_settings_return_after_a_failed_iteration(spark):
-    before = dict(spark.conf.getAll)
-    with pytest.raises(ZeroDivisionError), fixed_partitioning(spark, 10):
-        raise ZeroDivisionError
-    assert dict(spark.conf.getAll) == before
+def test_two_loops_run_at_once_and_the_session_keeps_its_settings(spark):
+    before, both_inside = spark.conf.getAll, Barrier(2, timeout=120)
+
+    def loop(size):
+        with adjacency(spark.range(size).selectExpr("id AS src", "id AS dst")) as graph:
+            both_inside.wait()
+            vertices = graph.release(graph.vertices())
+            seen = spark.conf.getAll, vertices.sparkSession, vertices.count()
+            both_inside.wait()
+        return seen
+
+    with ThreadPoolExecutor(2) as pool:
+        assert list(pool.map(loop, [10, 20])) == [(before, spark, 10), (before, spark, 20)]
+
+
+def test_a_private_session_inherits_settings_and_moving_rows_leaves_them_cached(spark):
+    with temporary_settings(spark, {BROADCAST_BYTES: "7"}):
+        session = private_session(spark, {"spark.sql.shuffle.partitions": 3})
+    assert (session.conf.get(BROADCAST_BYTES), session.conf.get("spark.sql.shuffle.partitions")) == ("7", "3")
+    cached = spark.range(5).cache()
+    assert moved_to(session, cached).count() == 5 and cached.storageLevel.useMemory
+    cached.unpersist()
 
 
 def test_a_list_that_is_not_short_is_refused_rather_than_cut(spark):
