@@ -1,11 +1,13 @@
 """The iterative graph algorithms against brute force."""
 
 import random
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
+from batchmine.operators.graph.adjacency import Adjacency
 from batchmine.operators.graph.communities import friend_communities
 from batchmine.operators.graph.components import connected_components
 from batchmine.operators.graph.cores import core_numbers
@@ -39,6 +41,19 @@ def shuffled_chain(length):
     return list(pairwise(random.Random(length).sample(range(10 * length), length)))
 
 
+@pytest.fixture
+def sent(monkeypatch):
+    """The edges and the messages of every step that is taken."""
+    steps, send = [], Adjacency.send
+
+    def recorded(graph, state):
+        steps.append((graph.edges, send(graph, state)))
+        return steps[-1][1]
+
+    monkeypatch.setattr(Adjacency, "send", recorded)
+    return steps
+
+
 ALGORITHMS = [
     (connected_components, brute_force.weak_components),
     (strongly_connected_components, brute_force.strong_components),
@@ -84,6 +99,14 @@ def test_deep_cores_with_a_long_tail(table):
     assert_same_rows(core_numbers(table(PAIRS, pairs)), expected)
 
 
+@pytest.mark.parametrize("shape", ["tail", "ladder"])
+def test_very_long_chains_without_slack_are_peeled_in_few_steps(table, sent, shape):
+    ladder = [(vertex, vertex + 2) for vertex in range(7, 1005)] + [(vertex, vertex + 1) for vertex in range(7, 1007, 2)]
+    pairs = [*combinations(range(8), 2), *(pairwise(range(7, 3008)) if shape == "tail" else ladder)]
+    assert_same_rows(core_numbers(table(PAIRS, pairs)), brute_force.core_numbers(pairs))
+    assert len(sent) < 50
+
+
 def test_cores_of_the_sample_network(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     pairs = sql_rows(folder, "SELECT src, dst FROM signed_edges")
@@ -123,6 +146,18 @@ def test_hop_distances_have_no_limit_and_follow_only_usable_edges(table):
     assert_same_rows(found, [*((vertex, vertex) for vertex in range(30)), (40, None)])
 
 
+def test_late_hops_join_only_the_edges_of_the_frontier(table, sent):
+    pairs = [*permutations(range(60), 2), *pairwise(range(59, 66))]
+    found = hop_distances(table(PAIRS, pairs), table("id bigint", [(0,)]))
+    assert_same_rows(found, brute_force.distances(brute_force.successors(pairs), [0]).items())
+    assert all(edges.count() < 20 and messages.count() <= 2 for edges, messages in sent[-3:])
+
+    sent.clear()
+    cycle = [*pairs, (65, 0)]
+    assert_same_rows(strongly_connected_components(table(PAIRS, cycle)), [(vertex, 0, 66) for vertex in range(66)])
+    assert all(messages.count() <= 6 for _, messages in sent[-3:])
+
+
 def test_long_chains_are_crossed_in_few_steps_and_the_shorter_way_still_wins(table):
     one_way, two_way = list(pairwise(range(3000))), brute_force.both_ways(pairwise(range(2999, 5000)))
     braid = [(10_000 + step, 10_000 + step + jump) for step in range(50) for jump in (1, 2)]
@@ -159,7 +194,7 @@ def test_planted_circles_are_found_despite_an_account_that_befriends_everyone(ta
     assert found == {**{vertex: circle[0] for circle in circles for vertex in circle}, 900: 900, 901: 901}
 
 
-def test_circles_of_the_sample_network_hold_friends_and_few_foes(spark, data_dir):
+def test_circles_of_the_sample_network_hold_friends_and_few_foes_and_have_settled(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     marks = sql_rows(folder, "SELECT DISTINCT src, dst, sign_text = '+1' FROM signed_edges")
     rows = network.friend_communities(spark, folder).collect()
@@ -168,5 +203,20 @@ def test_circles_of_the_sample_network_hold_friends_and_few_foes(spark, data_dir
     foes = [(src, dst) for src, dst, is_friend in marks if not is_friend and src != dst]
 
     assert sorted(row.id for row in rows) == sorted({vertex for mark in marks for vertex in mark[:2]})
-    assert brute_force.modularity(friends, community) > 0.25
+    assert brute_force.modularity(friends, community) > 0.3
     assert sum(community[src] == community[dst] for src, dst in foes) < 0.1 * len(foes)
+
+    weights = {**dict.fromkeys(friends, 1), **dict.fromkeys(foes, -1)}
+    strengths = Counter(vertex for pair, weight in weights.items() if weight > 0 for vertex in pair)
+    volumes, ties = Counter(community[vertex] for vertex in strengths.elements()), defaultdict(Counter)
+    for (src, dst), weight in weights.items():
+        ties[src][community[dst]] += weight
+        ties[dst][community[src]] += weight
+    total = strengths.total()
+
+    def worth(vertex, circle):
+        others = volumes[circle] - strengths[vertex] * (circle == community[vertex])
+        return ties[vertex][circle] - strengths[vertex] * others / total
+
+    restless = [v for v, own in community.items() if any(worth(v, c) > worth(v, own) + 1e-6 for c in [*ties[v], None])]
+    assert len(restless) < 0.01 * len(community)
