@@ -8,9 +8,10 @@ and Vigna, 2011). A sketch with 2^precision registers has a relative standard er
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import accumulate, islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchmine.functions.draws import DEFAULT_SEED
@@ -24,6 +25,9 @@ DEFAULT_PRECISION = 9
 
 # One search follows this many sources at once, each as one bit of a signed 64-bit integer.
 _SOURCES_PER_SEARCH = 63
+_BATCHES_PER_PRECISION = 3
+_PRECISION_STEP = 3
+_MAX_PRECISION = 21
 
 
 def approx_hop_plot(edges: DataFrame, max_hops: int = 6, precision: int = DEFAULT_PRECISION) -> DataFrame:
@@ -49,7 +53,7 @@ def approx_reach(
 ) -> DataFrame:
     """The sources that a message from each source alone would reach: ``(id, estimated_reach)``."""
     with adjacency(live_edges(edges, probability, seed).selectExpr("dst AS src", "src AS dst")) as backward:
-        return checkpoint(_estimate_reach(backward, backward.vertices(), rounds, precision)).rows
+        return backward.release(checkpoint(_estimate_reach(backward, backward.vertices(), rounds, precision)).rows)
 
 
 def best_initiators(
@@ -59,12 +63,14 @@ def best_initiators(
     rounds: int = DEFAULT_ROUNDS,
     seed: int = DEFAULT_SEED,
     precision: int = DEFAULT_PRECISION,
+    tolerance: float = 0.03,
 ) -> DataFrame:
     """Greedily choose sources that together reach the most: ``(rank, id, reached)``.
 
-    Sketches estimate what every source would add, and one search counts that exactly for the most
-    promising ones. Picks are taken from those for as long as they beat the estimates of all other
-    sources; then every source is estimated afresh. ``reached`` is exact and cumulative.
+    Sketches estimate what every source would add, and searches count that exactly, batch after
+    batch, for the most promising ones. A source is picked only when its gain is within ``tolerance``
+    of the most that any other could add: its count, or its estimate plus three standard errors. If
+    many sources are nearly tied, the sketches are sharpened. ``reached`` is exact and cumulative.
     """
     spark = edges.sparkSession
     live = snapshot(live_edges(edges, probability, seed))
@@ -74,19 +80,23 @@ def best_initiators(
         sources = checkpoint(forward.vertices())
         unreached, wanted = sources.rows, min(wanted, sources.count)
         while len(gains) < wanted:
-            ranking = (
-                sources.rows.where(~F.col("id").isin(list(gains)))
-                .join(_estimate_reach(backward, unreached, rounds, precision).hint("merge"), "id", "left")
-                .orderBy(F.desc("estimated_reach"), "id")
-                .take(_SOURCES_PER_SEARCH + 1)
-            )
-            candidates, rivals = ranking[:_SOURCES_PER_SEARCH], ranking[_SOURCES_PER_SEARCH:]
-            to_beat = max((rival.estimated_reach or 0 for rival in rivals), default=0)
-            reached_by = _reached_by(forward, candidates, rounds)
-            masks = checkpoint(unreached.join(reached_by.hint("merge"), "id", "left").fillna(0, ["mask"])).rows
-            picks = _pick_greedily(masks, len(candidates), wanted - len(gains), to_beat)
-            gains.update({candidates[bit].id: gain for bit, gain in picks.items()})
-            unreached = _missed_by(masks, picks).select("id")
+            estimates = _estimate_reach(backward, unreached, rounds, precision)
+            free = sources.rows.where(~F.col("id").isin(list(gains))).join(estimates.hint("merge"), "id", "left")
+            batches = _batches(checkpoint(free.fillna(0)).rows, precision)
+            leader, best_dropped = [], 0
+            for batch, best_uncounted in islice(batches, _BATCHES_PER_PRECISION if precision < _MAX_PRECISION else None):
+                candidates = leader + batch
+                reached_by = _reached_by(forward, candidates, rounds)
+                masks = checkpoint(unreached.join(reached_by.hint("merge"), "id", "left").fillna(0, ["mask"])).rows
+                to_beat = (1 - tolerance) * max(best_uncounted, best_dropped)
+                picks, counted = _pick_greedily(masks, len(candidates), wanted - len(gains), to_beat)
+                if picks:
+                    gains.update({candidates[bit]: gain for bit, gain in picks.items()})
+                    unreached = _missed_by(masks, picks).select("id")
+                    break
+                leader, best_dropped = [candidates[counted.index(max(counted))]], max(best_dropped, sorted(counted)[-2])
+            else:
+                precision = min(precision + _PRECISION_STEP, _MAX_PRECISION)
     chosen = zip(range(1, wanted + 1), gains, accumulate(gains.values()))
     return local_table(spark, chosen, "rank int, id bigint, reached bigint")
 
@@ -109,26 +119,37 @@ def _estimate_reach(backward: Adjacency, targets: DataFrame, rounds: int, precis
     return sketches.select("id", F.hll_sketch_estimate("sketch").alias("estimated_reach"))
 
 
-def _reached_by(forward: Adjacency, candidates: list[Row], rounds: int) -> DataFrame:
+def _batches(estimates: DataFrame, precision: int) -> Iterator[tuple[list[int], float]]:
+    """All sources by falling estimate, in batches that leave a bit free, each with the most that a later one may add."""
+    size, margin = _SOURCES_PER_SEARCH - 1, 1 + 3 * 1.04 / 2 ** (precision / 2)
+    estimate, left = F.col("estimated_reach"), estimates
+    while len(ranking := left.orderBy(estimate.desc(), "id").take(size + 1)) > size:
+        source, most = ranking.pop()
+        yield [row.id for row in ranking], most * margin
+        left = estimates.where((estimate < most) | ((estimate == most) & (F.col("id") >= source)))
+    yield [row.id for row in ranking], 0
+
+
+def _reached_by(forward: Adjacency, candidates: list[int], rounds: int) -> DataFrame:
     """``(id, mask)``, where bit i of the mask tells whether the i-th candidate reaches the vertex."""
-    bits = [(candidate.id, 1 << bit) for bit, candidate in enumerate(candidates)]
+    bits = [(candidate, 1 << bit) for bit, candidate in enumerate(candidates)]
     masks = local_table(forward.edges.sparkSession, bits, "id bigint, mask bigint")
     for _ in range(rounds):
         masks = forward.send(masks).groupBy(F.col("dst").alias("id")).agg(F.bit_or("mask").alias("mask"))
     return masks
 
 
-def _pick_greedily(masks: DataFrame, candidates: int, wanted: int, to_beat: int) -> dict[int, int]:
-    """Map the bits of the chosen candidates to their exact gains. At least one is chosen."""
+def _pick_greedily(masks: DataFrame, candidates: int, wanted: int, to_beat: float) -> tuple[dict[int, int], list[int]]:
+    """The bits of the chosen candidates with their exact gains, and the gains of all as they were last counted."""
     picks: dict[int, int] = {}
     counts = ", ".join(f"count_if(getbit(mask, {bit}) = 1)" for bit in range(candidates))
     while len(picks) < min(wanted, candidates):
         (gains,) = _missed_by(masks, picks).selectExpr(f"array({counts})").first()
         best = max((bit for bit in range(candidates) if bit not in picks), key=gains.__getitem__)
-        if picks and gains[best] < to_beat:
+        if gains[best] < to_beat:
             break
         picks[best] = gains[best]
-    return picks
+    return picks, gains
 
 
 def _missed_by(masks: DataFrame, picks: dict[int, int]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from batchmine.operators.graph.reach import best_initiators
 from batchmine.operators.words import approx_frequent_words
 from batchmine.queries import network, propagation, temperatures, temperatures_sql, words, words_sql
 from tests import brute_force
@@ -113,6 +114,14 @@ def test_best_initiators(spark, folder, reach):
     assert len(covered) >= 0.98 * brute_force.greedy_reach(reach, 10)
 
 
+def test_the_best_of_many_nearly_tied_sources_are_found_with_coarse_sketches(table):
+    fans = {star: 46 if star % 100 == 57 else 40 for star in range(400)}
+    leaves = [(star, 1000 * (star + 1) + leaf) for star, size in fans.items() for leaf in range(size)]
+    edges = table("src bigint, dst bigint", leaves + [(leaf, leaf) for _, leaf in leaves])
+    found = best_initiators(edges, wanted=4, probability=1, rounds=1, precision=4).collect()
+    assert sorted(row.id for row in found) == [57, 157, 257, 357] and max(row.reached for row in found) == 4 * 47
+
+
 def test_all_sources_are_chosen_when_there_are_few(spark, tmp_path):
     edges = [(src, dst, None, None, 1) for src, dst in [(1, 2)] * 9 + [(2, 1)] * 9 + [(3, 4)]]
     tables = write_tables(tmp_path, {"signed_edges": edges})
