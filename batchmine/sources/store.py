@@ -22,10 +22,13 @@ from batchmine.plans.lineage import Measured, snapshot
 from batchmine.plans.lookups import fits_broadcast, lookup
 from batchmine.plans.small import local_table
 from batchmine.sources.filesystem import Files
+from batchmine.sources.key_ranges import KeyRange, holding, key_ranges
 
 # This many folders of one generation are rewritten as one folder of the next. After n deliveries a
 # table has O(log n) folders, and each row has been rewritten O(log n) times.
 FOLDERS_PER_COMPACTION = 8
+# Looking up one key reads about this many rows of each folder, however long the history is.
+ROWS_PER_SORTED_FILE = 1 << 20
 
 _SMALL_DELIVERY_RATIO = 4
 
@@ -37,7 +40,8 @@ class Table:
     ``merge`` reduces rows to one per key and decides what an upsert means, for example adding
     counts or keeping the newest version. It must give the same result in any order and grouping.
     A table without it keeps every row added to it. ``lookup_key`` names the columns by which
-    ``Store.history`` finds the earlier rows that a delivery bears on.
+    ``Store.history`` finds the earlier rows that a delivery bears on. The files of such a table
+    are sorted by these columns, of which the first is a whole number or a date.
     """
 
     name: str
@@ -53,10 +57,11 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark)
+        self._seen = (0, json.dumps({"version": 0, "deliveries": [], "tables": {}, "notes": {}}))
 
     @property
     def version(self) -> int:
-        """The number of deliveries applied so far."""
+        """The number of commits so far: one for each delivery and each call of ``compact``."""
         return self._latest_commit()["version"]
 
     @property
@@ -79,7 +84,7 @@ class Store:
         folders = self._latest_commit()["tables"]
 
         def current(table: Table) -> DataFrame:
-            rows = self._scan(table, folders.get(table.name, []))
+            rows = self._scan(table, [folder["path"] for folder in folders.get(table.name, [])])
             return table.merge(rows) if len(folders.get(table.name, [])) > 1 else rows
 
         return [current(table) for table in tables]
@@ -87,16 +92,21 @@ class Store:
     def history(self, table: Table, delivered: Measured) -> DataFrame:
         """Unmerged stored rows, among them all that share their ``lookup_key`` with a row just added.
 
-        Only the delivery's range of the first key column is read, so old days or ids are skipped.
-        If the delivery is small beside the table, rows with other keys are dropped in the scan and
-        never shuffled; for a large one that would cost as much as it saves.
+        Only the files whose key range contains a delivered key are read, so one late row costs one
+        file per folder at most. If the delivery is small beside those files, rows with other keys are
+        dropped in the scan and never shuffled; for a large one that would cost as much as it saves.
         """
-        folders = self._latest_commit()["tables"].get(table.name, [])
         keys = delivered.select(*table.lookup_key)
         leading = keys.rows.schema[0]
+        stored = [
+            KeyRange(f"{folder['path']}/{name}", *facts)
+            for folder in self._latest_commit()["tables"].get(table.name, [])
+            for name, *facts in folder.get("files", [("", folder["rows"])])
+        ]
+        files = holding(stored, keys.rows, leading.name)
         first, last = (F.lit(delivered.metrics[end]).cast(leading.dataType) for end in ("first", "last"))
-        rows = self._scan(table, folders).where(F.col(leading.name).between(first, last))
-        is_small = fits_broadcast(keys) and keys.count * _SMALL_DELIVERY_RATIO < sum(each["rows"] for each in folders)
+        rows = self._scan(table, [file.path for file in files]).where(F.col(leading.name).between(first, last))
+        is_small = fits_broadcast(keys) and keys.count * _SMALL_DELIVERY_RATIO < sum(file.rows for file in files)
         return lookup(rows, keys, table.lookup_key, "left_semi") if is_small else rows
 
     def apply(self, delivery: int | str, update: Callable[[Change], object]) -> bool:
@@ -113,20 +123,49 @@ class Store:
         ranges = commit["deliveries"]
         first = ranges.pop()[0] if ranges and isinstance(delivery, int) and ranges[-1][1] == delivery - 1 else delivery
         ranges.append([first, delivery])
-        commit["version"] += 1
-        self._files.publish(f"{self.path}/commits/{commit['version']:010d}.json", json.dumps(commit))
+        self._publish(commit)
         return True
 
-    def _latest_commit(self) -> dict[str, Any]:
-        latest = self._files.last_match(f"{self.path}/commits/*.json")
-        if latest is None:
-            return {"version": 0, "deliveries": [], "tables": {}, "notes": {}}
-        return json.loads(self._files.read(latest))
+    def compact(self, *tables: Table) -> None:
+        """Rewrite each table as one folder of merged rows, which any Parquet reader can use as it is."""
+        commit = self._latest_commit()
+        change = Change(self, commit["tables"], commit["notes"])
+        for table, rows in zip(tables, self.read_together(*tables)):
+            oldest = max((folder["generation"] for folder in change.folders.pop(table.name, [])), default=0)
+            change._write(table, rows, oldest + 1)
+        self._publish(commit)
+
+    def unlisted_folders(self, *tables: Table) -> list[str]:
+        """The tables' folders that the latest commit does not use. Remove them while nobody reads or writes."""
+        commit = self._latest_commit()
+        listed = {folder["path"] for folders in commit["tables"].values() for folder in folders}
+        paths = (f"{table.name}/{name}" for table in tables for name in self._files.names(f"{self.path}/{table.name}"))
+        return sorted(f"{self.path}/{path}" for path in paths if path not in listed)
 
-    def _scan(self, table: Table, folders: Sequence[dict]) -> DataFrame:
-        if not folders:
+    def _publish(self, commit: dict[str, Any]) -> None:
+        commit["version"] += 1
+        self._files.publish(self._commit_path(commit["version"]), json.dumps(commit))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
+
+    def _latest_commit(self) -> dict[str, Any]:
+        """Versions have no gaps, so the last is found by probing in growing and then shrinking strides, not by listing."""
+        (seen, text), stride = self._seen, 1
+        version = seen
+        while self._files.exists(self._commit_path(version + stride)):
+            version, stride = version + stride, stride * 2
+        while stride := stride // 2:
+            version += stride * self._files.exists(self._commit_path(version + stride))
+        if version != seen:
+            text = self._files.read(self._commit_path(version))
+            self._seen = version, text
+        return json.loads(text)
+
+    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return local_table(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.path}/{each['path']}" for each in folders))
+        return self.spark.read.schema(table.schema).parquet(*(f"{self.path}/{path}" for path in paths))
 
 
 @dataclass
@@ -157,13 +196,17 @@ class Change:
 
     def _write(self, table: Table, rows: DataFrame, generation: int) -> Measured:
         path = f"{table.name}/{uuid.uuid4().hex}"
-        key = table.lookup_key
-        key_range = {"first": F.min(key[0]).cast("string"), "last": F.max(key[0]).cast("string")} if key else {}
         columns = (F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(table.schema))
-        written = snapshot(rows.select(*columns), f"{self.store.path}/{path}", **key_range)
+        rows, target, key = rows.select(*columns), f"{self.store.path}/{path}", table.lookup_key
+        if key:
+            ends = {"first": F.min(key[0]).cast("string"), "last": F.max(key[0]).cast("string")}
+            written = snapshot(rows.orderBy(*key), target, ROWS_PER_SORTED_FILE, **ends)
+        else:
+            written = snapshot(rows, target)
         if written.count:
             folder = {"path": path, "generation": generation, "rows": written.count}
-            self.folders.setdefault(table.name, []).append(folder)
+            ranges = {"files": key_ranges(written.rows, key[0])} if key else {}
+            self.folders.setdefault(table.name, []).append(folder | ranges)
         return written
 
     def _compact(self, table: Table) -> None:
@@ -174,4 +217,4 @@ class Change:
             if newest[-1]["generation"] != generation:
                 return
             del folders[-FOLDERS_PER_COMPACTION:]
-            self._write(table, table.merge(self.store._scan(table, newest)), generation + 1)
+            self._write(table, table.merge(self.store._scan(table, [each["path"] for each in newest])), generation + 1)

@@ -11,7 +11,8 @@ from batchmine.incremental.current_marks import CURRENT_MARKS, upsert_marks
 from batchmine.incremental.model_merge import merge_documents, stored_model
 from batchmine.incremental.monthly_means import CURRENT_READINGS, MONTHLY_MEANS, upsert_readings
 from batchmine.sources import store as store_module
-from batchmine.sources.store import Table
+from batchmine.sources.filesystem import Files
+from batchmine.sources.store import Store, Table
 from tests.odd_tables import DRAWN_IDS
 from tests.support import assert_same_rows, rows_of
 
@@ -54,6 +55,31 @@ def test_a_delivery_reads_only_the_history_around_it(store, table, keys, found):
     assert store.apply("later", check)
 
 
+def test_after_many_deliveries_a_late_row_costs_one_file_and_few_probes(spark, store, table, monkeypatch):
+    monkeypatch.setattr(store_module, "ROWS_PER_SORTED_FILE", 20)
+    for delivery in range(50):
+        rows = spark.range(20 * delivery, 20 * delivery + 20, 1, 1).selectExpr("id AS key", "1 AS count")
+        store.apply(delivery, lambda change, rows=rows: change.add(TALLY, rows))
+    probes, exists = [], Files.exists
+    monkeypatch.setattr(Files, "exists", lambda files, path: probes.append(path) or exists(files, path))
+
+    def check(change):
+        earlier = change.store.history(TALLY, change.add(TALLY, table(TALLY.schema, [(45, 1), (999, 1), (1000, 1)])))
+        assert_same_rows(earlier, [(45, 1), (999, 1)])
+        assert len(set(earlier.inputFiles()) & set(change.store.read(TALLY).inputFiles())) == 2
+
+    assert Store(spark, store.path).apply(50, check) and len(probes) < 16
+
+
+def test_a_compacted_table_is_plain_parquet_and_names_what_it_no_longer_uses(spark, store, table):
+    for delivery in range(2):
+        store.apply(delivery, lambda change: change.add(TALLY, table(TALLY.schema, [(1, 1)])))
+    assert store.unlisted_folders(TALLY) == []
+    store.compact(TALLY)
+    assert rows_of(spark.read.parquet(*store.read(TALLY).inputFiles())) == [(1, 2)]
+    assert len(store.unlisted_folders(TALLY)) == 2 and not store.apply(1, lambda change: None)
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(store, table):
     def overtaken(change):
         store.apply("other", lambda other: other.add(TALLY, table(TALLY.schema, [(1, 1)])))
