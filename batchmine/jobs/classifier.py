@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from batchmine.operators.classifier.evaluation import accuracy
 from batchmine.operators.classifier.naive_bayes import classify, train_naive_bayes
-from batchmine.sources.filesystem import Files, output_mode
-from batchmine.sources.labeled_text import read_labeled_documents
+from batchmine.sources.filesystem import ARGUMENTS_FILE, Files, output_mode
+from batchmine.sources.labeled_text import read_labeled_documents, store_labeled_documents
 from batchmine.sources.model_files import load_model, model_folders, read_predictions, save_model, write_predictions
 
 
@@ -28,7 +31,7 @@ def run_classification(
     """Predict a label for every test line with a saved model, and write label, predicted and score."""
     mode = output_mode(spark, [*model_folders(model_path), test_path], [result_path, rejects], overwrite=True)
     model = load_model(spark, model_path)
-    documents = read_labeled_documents(spark, test_path, rejects, mode)
+    documents = store_labeled_documents(spark, test_path, rejects, mode)
     write_predictions(classify(documents, model, smoothing), result_path, mode)
     return read_predictions(spark, result_path)
 
@@ -49,17 +52,21 @@ def run_all_stages(
 ) -> DataFrame:
     """Train, classify and evaluate, keeping the model and the result below one work folder.
 
-    ``resume`` continues a run with the same arguments: a stage is skipped if its files are complete
-    and newer than those of the stage before.
+    With ``resume`` a stage is skipped if it has finished with the same arguments and unchanged
+    inputs, which it notes in its output folder. Otherwise it is redone.
     """
-    model_path, result_path = f"{work_path}/model", f"{work_path}/result"
-    if not (resume and _finished_in_order(spark, *model_folders(model_path))):
-        run_training(spark, training_path, model_path, rejects and f"{rejects}/training")
-    if not (resume and _finished_in_order(spark, *model_folders(model_path), result_path)):
-        run_classification(spark, model_path, test_path, result_path, smoothing, rejects and f"{rejects}/test")
-    return run_evaluation(spark, result_path)
+    files, model_path, result_path = Files(spark), f"{work_path}/model", f"{work_path}/result"
 
+    def stage(job: Callable[..., object], inputs: Sequence[str], outputs: Sequence[str], *arguments: object) -> None:
+        note = json.dumps({"arguments": arguments, "inputs": [files.stamp(path) for path in inputs]})
+        note_paths = [f"{output}/{ARGUMENTS_FILE}" for output in outputs]
+        if not (resume and all(files.exists(path) and files.read(path) == note for path in note_paths)):
+            job(spark, *arguments)
+            for path in note_paths:
+                files.publish(path, note)
 
-def _finished_in_order(spark: SparkSession, *folders: str) -> bool:
-    times = [Files(spark).finished_at(folder) for folder in folders]
-    return None not in times and times == sorted(times)
+    model = model_folders(model_path)
+    stage(run_training, [training_path], model, training_path, model_path, rejects and f"{rejects}/training")
+    settings = smoothing, rejects and f"{rejects}/test"
+    stage(run_classification, [*model, test_path], [result_path], model_path, test_path, result_path, *settings)
+    return run_evaluation(spark, result_path)

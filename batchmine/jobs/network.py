@@ -8,8 +8,8 @@ from batchmine.functions.draws import DEFAULT_SEED
 from batchmine.operators.graph.degrees import out_degree_distribution
 from batchmine.operators.graph.propagation import propagate
 from batchmine.operators.graph.sampling import DEFAULT_FORWARDING_PROBABILITY, DEFAULT_INITIATOR_RATIO, DEFAULT_ROUNDS
-from batchmine.plans.lineage import checkpoint, snapshot
-from batchmine.sources.edge_lists import read_edges, read_signed_edges
+from batchmine.plans.lineage import checkpoint
+from batchmine.sources.edge_lists import read_signed_edges, store_edges
 from batchmine.sources.filesystem import output_mode
 from batchmine.sources.tsv import read_tuples, write_tuples
 
@@ -36,7 +36,7 @@ def run_message_propagation(
 ) -> DataFrame:
     """Find who receives a chain message, and optionally write it as lines (id,received)."""
     mode = output_mode(spark, [input_path], [output_path, rejects], overwrite=True)
-    edges = snapshot(read_edges(spark, input_path, rejects, mode)).rows
+    edges = store_edges(spark, input_path, rejects, mode)
     state = propagate(edges, ratio=ratio, probability=probability, max_rounds=rounds, seed=seed)
     if output_path:
         write_tuples(state, output_path, mode)

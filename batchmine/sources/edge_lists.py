@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchmine.functions.numbers import INTEGER_PATTERN, SAFE_BIGINT_PATTERN
 from batchmine.functions.text import is_single_line
-from batchmine.sources.lines import read_lines, screen
+from batchmine.sources.lines import read_lines, screen, screen_and_store
 
 # The file format: what starts a comment line, what separates fields, and the sign of a friend edge.
 COMMENT_PREFIX = "%"
@@ -68,6 +68,16 @@ def read_edges(
     return edges_from_lines(read_lines(spark, path), require_sign=False, rejects=rejects, mode=mode).drop("is_friend")
 
 
+def store_edges(spark: SparkSession, path: str, rejects: str | None, mode: str) -> DataFrame:
+    """Parse edge-list files once into a stored table ``(src, dst)``."""
+    text = F.col("value")
+    is_fit = is_comment_line(text) | is_edge_line(text, require_sign=False)
+    src, dst, _ = _fields(text)
+    lines = read_lines(spark, path)
+    # A comment is fit, but does not start with a number.
+    return screen_and_store(lines, is_fit, {"src": src, "dst": dst}, "Malformed edge line", rejects, mode).dropna()
+
+
 def read_signed_edges(
     spark: SparkSession, path: str, rejects: str | None = None, mode: str = "errorifexists"
 ) -> DataFrame:

@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# A job may note its arguments in this file inside its output folder. Readers skip it because of the underscore.
+ARGUMENTS_FILE = "_arguments.json"
+
 
 class Usage(NamedTuple):
     """The total size in bytes, and the numbers of files and of folders."""
@@ -40,22 +43,22 @@ class Files:
         summary = system.getContentSummary(location)
         return Usage(summary.getLength(), summary.getFileCount(), summary.getDirectoryCount())
 
-    def finished_at(self, folder: str) -> int | None:
-        """When Spark finished writing a folder, in milliseconds, or None if it has not."""
-        system, marker = self._locate(f"{folder}/_SUCCESS")
-        return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
-
     def holds_only_job_output(self, folder: str) -> bool:
         """Whether ``folder`` is a folder with nothing in it but what a Spark write leaves there."""
         system, location = self._locate(folder)
-        written = system.globStatus(location.suffix("/{part-*,_SUCCESS,_temporary,.*.crc}")) or []
+        written = system.globStatus(location.suffix(f"/{{part-*,_SUCCESS,_temporary,.*.crc,{ARGUMENTS_FILE}*}}")) or []
         return system.getFileStatus(location).isDirectory() and len(system.listStatus(location)) == len(written)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The alphabetically last path that matches a glob pattern, if any does."""
+    def names(self, folder: str) -> list[str]:
+        """The names of what lies directly in a folder, or none if there is no such folder."""
+        system, location = self._locate(folder)
+        return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+    def stamp(self, pattern: str) -> list[list]:
+        """The name, size and time of change of each path that matches. It differs once such an input is rewritten."""
         system, location = self._locate(pattern)
-        matches = system.globStatus(location)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+        paths = {status.getPath().toString(): status for status in system.globStatus(location) or []}
+        return [[path, self.usage(path).size, status.getModificationTime()] for path, status in sorted(paths.items())]
 
     def read(self, path: str) -> str:
         """The content of a small UTF-8 file."""

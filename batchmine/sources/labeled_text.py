@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchmine.functions.text import is_single_line
-from batchmine.sources.lines import read_lines, screen
+from batchmine.sources.lines import read_lines, screen, screen_and_store
+
+_PROBLEM = "Malformed document line"
 
 
 def documents_from_lines(
@@ -18,13 +20,7 @@ def documents_from_lines(
     without a non-empty second field go to ``rejects``, whose save mode is ``mode``, or fail the job.
     """
     text = F.col(text_col)
-    is_fit = is_single_line(text) & text.rlike(r"\A[^\t]*+\t[^\t]")
-    fit = screen(lines, is_fit, "Malformed document line", rejects, mode)
-
-    fields = F.split(text, "\t", 3)
-    listed = F.rtrim(F.get(fields, 1), F.lit(","))
-    terms = F.when(F.col("terms") == "", F.array()).otherwise(F.split("terms", ","))
-    return fit.withColumns({"label": F.get(fields, 0), "terms": listed}).withColumn("terms", terms).drop(text_col)
+    return screen(lines, _is_document(text), _PROBLEM, rejects, mode).withColumns(_parsed(text)).drop(text_col)
 
 
 def read_labeled_documents(
@@ -32,3 +28,20 @@ def read_labeled_documents(
 ) -> DataFrame:
     """Read labeled text files as ``(label, terms)``."""
     return documents_from_lines(read_lines(spark, path), rejects=rejects, mode=mode)
+
+
+def store_labeled_documents(spark: SparkSession, path: str, rejects: str | None, mode: str) -> DataFrame:
+    """Parse labeled text files once into a stored table ``(doc_id, label, terms)``, with an id for every line."""
+    text = F.col("value")
+    parsed = {"doc_id": F.monotonically_increasing_id(), **_parsed(text)}
+    return screen_and_store(read_lines(spark, path), _is_document(text), parsed, _PROBLEM, rejects, mode)
+
+
+def _is_document(text: Column) -> Column:
+    return is_single_line(text) & text.rlike(r"\A[^\t]*+\t[^\t]")
+
+
+def _parsed(text: Column) -> dict[str, Column]:
+    listed = F.rtrim(F.split_part(text, F.lit("\t"), F.lit(2)), F.lit(","))
+    terms = F.when(listed == "", F.array()).otherwise(F.split(listed, ","))
+    return {"label": F.substring_index(text, "\t", 1), "terms": terms}

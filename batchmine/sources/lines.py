@@ -6,10 +6,14 @@ are kept there as Parquet and the others go on. If it is not, the first unfit ro
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchmine.functions.evaluation import computed_once
 from batchmine.functions.text import is_single_line
+from batchmine.plans.lineage import snapshot
 from batchmine.sources.filesystem import output_mode
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -60,3 +64,20 @@ def screen(rows: DataFrame, is_fit: Column, problem: str, rejects: str | None, m
         return rows.where(F.assert_true(is_fit, message).isNull())
     rows.where(~is_fit.eqNullSafe(True)).write.mode(mode).parquet(rejects)
     return rows.where(is_fit)
+
+
+def screen_and_store(
+    rows: DataFrame, is_fit: Column, parsed: Mapping[str, Column], problem: str, rejects: str | None, mode: str
+) -> DataFrame:
+    """``screen`` for rows that are needed several times: store the ``parsed`` columns of the fit ones.
+
+    The input is read and checked once. Unfit rows are stored in the same pass, and copied to ``rejects`` from there.
+    """
+    if rejects is None:
+        return snapshot(screen(rows, is_fit, problem, None, mode).withColumns(parsed).select(*parsed)).rows
+    fits = F.col("_fits")
+    columns = [F.when(fits, value).alias(name) for name, value in parsed.items()]
+    checked = rows.withColumn("_fits", computed_once(is_fit.eqNullSafe(True)))
+    stored = snapshot(checked.select(*columns, fits, F.when(~fits, F.struct(*rows.columns)).alias("_unfit"))).rows
+    stored.where(~fits).select("_unfit.*").write.mode(mode).parquet(rejects)
+    return stored.where(fits).select(*parsed)
