@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchmine.jobs.book_author_join import JOIN_STRATEGIES, run_book_author_join
 from batchmine.jobs.classifier import run_all_stages, run_classification, run_evaluation, run_training
+from batchmine.jobs.collocations import run_collocations
 from batchmine.jobs.monthly_average import run_monthly_average
 from batchmine.jobs.network import run_message_propagation, run_out_degree_distribution
 from batchmine.jobs.streams import STREAMS, run_stream
@@ -60,6 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("word-count", run_word_count, "input", "output")
     options.add_argument("--stop-words", nargs="*", metavar="WORD", help="the words to leave out")
 
+    options = command("collocations", run_collocations, "input", "output")
+    options.add_argument("--minimum-count", type=int, help="how often a pair must occur")
+
     options = command("monthly-average", run_monthly_average, "input", "output")
     options.add_argument("--minimum-quality", type=float, help="the lowest quality that is kept")
 
@@ -80,7 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("train-and-evaluate", run_all_stages, "training", "test", "work")
     options.add_argument("--smoothing", type=float)
-    options.add_argument("--resume", action="store_true", help="skip the stages that an earlier run finished")
+    options.add_argument("--resume", action="store_true", help="skip the stages that finished with the same inputs")
 
     options = command("stream", run_stream, "inbox", "store")
     options.add_argument("name", choices=STREAMS)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchmine.functions.numbers import is_finite
+from batchmine.plans.lineage import checkpoint
 from batchmine.plans.small import each_of
 
 DEFAULT_MINIMUM_QUALITY = 0.25
@@ -116,6 +117,42 @@ def monthly_anomalies(readings: DataFrame, minimum_quality: float = DEFAULT_MINI
     return means.withColumn("anomaly", F.col("average") - F.col("normal"))
 
 
+def fill_gaps(readings: DataFrame, minimum_quality: float = DEFAULT_MINIMUM_QUALITY) -> DataFrame:
+    """Every month from a station's first to its last observed one: ``(station_id, year, month, readings, temperature)``.
+
+    A month without good readings gets the station's normal for that time of year plus the anomaly
+    interpolated between the observed months around it, or null if there is no such normal.
+    """
+    all_years = Window.partitionBy("station_id", "month")
+    in_time = Window.partitionBy("station_id").orderBy("number")
+    mean, normal = F.col("degrees") / F.col("readings"), F.sum("degrees").over(all_years) / F.sum("readings").over(all_years)
+    observed = checkpoint(
+        _station_months(readings, minimum_quality).withColumns(
+            {"number": month_number(F.col("year"), F.col("month")), "mean": mean, "normal": normal}
+        )
+    ).rows
+    spans = observed.select(
+        "station_id",
+        "number",
+        "readings",
+        "mean",
+        F.expr("mean - normal").alias("anomaly"),
+        F.lead(F.expr("mean - normal")).over(in_time).alias("next_anomaly"),
+        F.coalesce(F.lead("number").over(in_time) - F.col("number"), F.lit(1)).alias("span"),
+    )
+    months = spans.selectExpr("*", "explode(sequence(0, span - 1)) AS step").withColumn(
+        "month", F.expr("int(pmod(number + step - 1, 12) + 1)")
+    )
+    normals = observed.groupBy("station_id", "month").agg(F.max("normal").alias("normal"))
+    return months.join(normals, ["station_id", "month"], "left").selectExpr(
+        "station_id",
+        "int((number + step - month) DIV 12) AS year",
+        "month",
+        "if(step = 0, readings, 0) AS readings",
+        "if(step = 0, mean, normal + anomaly + (next_anomaly - anomaly) * step / span) AS temperature",
+    )
+
+
 def rolling_average(
     readings: DataFrame, months: int = 12, minimum_quality: float = DEFAULT_MINIMUM_QUALITY
 ) -> DataFrame:

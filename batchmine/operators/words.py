@@ -12,9 +12,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchmine.functions.evaluation import computed_once
 from batchmine.functions.text import WORD_PATTERN, words
+from batchmine.plans.lineage import checkpoint, snapshot
+from batchmine.plans.lookups import lookup
 from batchmine.plans.ranking import rank_with_running_share, top_shares_per_group
-from batchmine.plans.small import collect_bounded, each_of, grand_total
+from batchmine.plans.settings import shuffle_partitions
+from batchmine.plans.small import grand_total
 
 # The words that are left out of counts unless the caller names others.
 DEFAULT_STOP_WORDS = ("the", "to", "and", "in")
@@ -51,15 +55,41 @@ def word_count(
 def word_count_by_stop_list(rows: DataFrame, text_col: str, stop_lists: DataFrame) -> DataFrame:
     """Count words under each list of ``stop_lists (list_name, word)``: ``(list_name, word, count)``.
 
-    The text is counted once; the lists are applied to the vocabulary afterwards.
+    The text is counted once; the lists are applied to the vocabulary afterwards. The vocabulary is
+    dealt into parts that each meet all list names, so neither has to fit on one machine.
     """
-    names = [row.list_name for row in collect_bounded(stop_lists.select("list_name").distinct(), "stop lists")]
+    parts = shuffle_partitions(rows.sparkSession)
+    names = stop_lists.select("list_name").distinct().withColumn("part", F.expr(f"explode(sequence(0, {parts - 1}))"))
     entries = stop_lists.select("list_name", F.lower("word").alias("word"))
-    counts = word_count(rows, text_col, stop_words=())
-    per_list = counts.select(each_of(names, "string").alias("list_name"), "word", "count")
+    counts = word_count(rows, text_col, stop_words=()).withColumn("part", F.pmod(F.hash("word"), F.lit(parts)))
+    per_list = counts.join(names, "part").select("list_name", "word", "count")
     return per_list.join(entries, ["list_name", "word"], "left_anti")
 
 
+def collocations(
+    rows: DataFrame, text_col: str = "value", minimum_count: int = 5, stop_words: Iterable[str] = DEFAULT_STOP_WORDS
+) -> DataFrame:
+    """The pairs of consecutive words that occur more often than by chance: ``(first_word, second_word, count, lift)``.
+
+    Pairs that hold a stop word are dropped before anything is counted. The lift compares a pair's
+    count with what the counts of its words, in first and in second place, would lead one to expect.
+    """
+    ends = ["first_word", "second_word"]
+    listed = rows.select(computed_once(words(text_col)).alias("words"))
+    pairs = listed.selectExpr("inline(arrays_zip(words, slice(words, 2, size(words))))").toDF(*ends).dropna()
+    kept = remove_stop_words(remove_stop_words(pairs, ends[0], stop_words := list(stop_words)), ends[1], stop_words)
+    counts = snapshot(kept.groupBy(*ends).count(), total=F.sum("count"))
+    frequent = joined = counts.rows.where(F.col("count") >= minimum_count)
+    for end in ends:
+        totals = checkpoint(counts.rows.groupBy(end).agg(F.sum("count").alias(f"{end}_count")))
+        joined = lookup(joined, totals, [end], keys_from=frequent)
+    # Products of counts outgrow 64 bits.
+    seen = F.col("count").cast("decimal(18)") * F.lit(counts.metrics["total"]).cast("decimal(18)")
+    expected = F.col("first_word_count").cast("decimal(18)") * F.col("second_word_count").cast("decimal(18)")
+    lift = seen.cast("double") / expected.cast("double")
+    return joined.where(seen > expected).select(*ends, "count", lift.alias("lift"))
+
+
 def top_words(
     rows: DataFrame, text_col: str, by: str, limit: int = 10, stop_words: Iterable[str] = DEFAULT_STOP_WORDS
 ) -> DataFrame:

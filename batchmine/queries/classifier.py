@@ -16,7 +16,7 @@ from batchmine.queries.staging import fresh_store, stage_lines, stage_stream
 from batchmine.sources import model_files
 from batchmine.sources.labeled_text import documents_from_lines
 from batchmine.sources.lines import read_lines
-from batchmine.sources.tables import as_documents, load_table, load_text_table
+from batchmine.sources.tables import as_documents, load_table
 from batchmine.streaming.classification import PREDICTIONS, start_classification
 
 
@@ -121,7 +121,7 @@ def classify_with_priors(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_plain_text(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the language of prose from four fifths of ``documents`` and predict it for the last fifth."""
-    prose = load_text_table(spark, folder, "documents").where(F.col("lang").isNotNull())
+    prose = load_table(spark, folder, "documents").where(F.col("lang").isNotNull())
     documents = prose.select("doc_id", F.col("lang").alias("label"), words("text").alias("terms"))
     is_test = F.col("doc_id") % 5 == 0
     return naive_bayes.classify(documents.where(is_test), naive_bayes.train_naive_bayes(documents.where(~is_test)))
@@ -203,7 +203,7 @@ def _saved_model(spark: SparkSession, folder: str) -> str:
 
 
 def _documents(spark: SparkSession, folder: str, doc_set: str) -> DataFrame:
-    return as_documents(load_text_table(spark, folder, "labeled_docs")).where(F.col("doc_set") == doc_set)
+    return as_documents(load_table(spark, folder, "labeled_docs")).where(F.col("doc_set") == doc_set)
 
 
 def _labeled(spark: SparkSession, folder: str, doc_set: str) -> DataFrame:

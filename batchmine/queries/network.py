@@ -19,6 +19,7 @@ from batchmine.operators.graph import (
     pagerank,
     signs,
     strong_components,
+    suggestions,
     triangles,
 )
 from batchmine.plans.lineage import snapshot
@@ -158,6 +159,11 @@ def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
     return communities.friend_communities(_edges(spark, folder))
 
 
+def friend_suggestion_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store for every account the ten unmarked accounts that most of its friends like."""
+    return snapshot(suggestions.suggest_friends(_edges(spark, folder)), scratch_path(spark, "suggestions")).rows
+
+
 def approx_vertex_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store one sketch per month, and estimate the active and the accumulated vertices from those."""
     stored = snapshot(summaries.monthly_vertex_sketches(_edges(spark, folder)), scratch_path(spark, "vertex-sketches"))

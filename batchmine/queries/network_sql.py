@@ -168,3 +168,15 @@ DAILY_ACTIVITY = """
 SELECT created_at::DATE AS day, count(*) FILTER (sign_text = '+1') AS friend_marks,
        count(*) FILTER (sign_text IS DISTINCT FROM '+1') AS foe_marks, count(DISTINCT src) AS active_sources
 FROM (SELECT DISTINCT src, dst, sign_text, created_at FROM signed_edges WHERE created_at IS NOT NULL) GROUP BY day"""
+
+FRIEND_SUGGESTIONS = """
+WITH pairs AS (
+    SELECT src, dst, bool_and(sign_text IS NOT DISTINCT FROM '+1') AS likes FROM signed_edges WHERE src <> dst GROUP BY ALL
+),
+candidates AS (
+    SELECT a.src, b.dst, count(*) AS via_friends FROM pairs a JOIN pairs b ON a.dst = b.src
+    WHERE a.likes AND b.likes AND a.src <> b.dst GROUP BY ALL
+)
+SELECT src AS id, (row_number() OVER (PARTITION BY src ORDER BY via_friends DESC, dst))::INTEGER AS rank,
+       dst AS suggested, via_friends
+FROM candidates ANTI JOIN pairs USING (src, dst) QUALIFY rank <= 10"""

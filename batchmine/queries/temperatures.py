@@ -8,6 +8,7 @@ from batchmine.incremental.deliveries import deliveries
 from batchmine.incremental.monthly_means import MONTHLY_MEANS, upsert_readings
 from batchmine.jobs.monthly_average import run_monthly_average
 from batchmine.operators import summaries, temperatures
+from batchmine.plans.lineage import snapshot
 from batchmine.plans.workspace import scratch_path
 from batchmine.queries.staging import fresh_store, stage_lines, stage_stream
 from batchmine.sources.tables import as_readings, load_table
@@ -51,6 +52,11 @@ def monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return temperatures.monthly_anomalies(_readings(spark, folder))
 
 
+def station_gap_filling_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store an unbroken monthly series for every station, estimating the months without good readings."""
+    return snapshot(temperatures.fill_gaps(_readings(spark, folder)), scratch_path(spark, "station-series")).rows
+
+
 def rolling_annual_average(spark: SparkSession, folder: str) -> DataFrame:
     """Average each station over a moving period of twelve calendar months."""
     return temperatures.rolling_average(_readings(spark, folder))

@@ -78,3 +78,22 @@ AVERAGES_WITH_LATE_READINGS = f"""
 SELECT obs_year AS year, obs_month AS month, count(*) AS readings, avg(temperature) AS average,
        count(*) FILTER ((year(received_at), month(received_at)) > (obs_year, obs_month)) AS late_readings
 FROM readings WHERE {_GOOD} GROUP BY obs_year, obs_month"""
+
+UNBROKEN_STATION_SERIES = f"""
+WITH good AS ({GOOD_READINGS}),
+normals AS (SELECT station_id, month, avg(temperature) AS normal FROM good GROUP BY ALL),
+observed AS (
+    SELECT station_id, year::BIGINT * 12 + month - 1 AS n, count(*) AS readings, avg(temperature) AS mean,
+           avg(temperature) - any_value(normal) AS anomaly
+    FROM good JOIN normals USING (station_id, month) GROUP BY station_id, n
+),
+months AS (
+    SELECT station_id, n, floor(n / 12)::INTEGER AS year, (n - 12 * floor(n / 12) + 1)::INTEGER AS month
+    FROM (SELECT station_id, unnest(generate_series(min(n), max(n))) AS n FROM observed GROUP BY station_id)
+)
+SELECT m.station_id, m.year, m.month, if(a.n = m.n, a.readings, 0) AS readings,
+       if(a.n = m.n, a.mean, normal + a.anomaly + (b.anomaly - a.anomaly) * (m.n - a.n) / (b.n - a.n)) AS temperature
+FROM months m
+ASOF JOIN observed a ON a.station_id = m.station_id AND m.n >= a.n
+ASOF JOIN observed b ON b.station_id = m.station_id AND m.n <= b.n
+LEFT JOIN normals ON normals.station_id = m.station_id AND normals.month = m.month"""

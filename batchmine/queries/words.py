@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchmine.jobs.collocations import run_collocations
 from batchmine.jobs.word_count import run_word_count
 from batchmine.operators import words
 from batchmine.plans.workspace import scratch_path
 from batchmine.queries.staging import fresh_store, stage_lines, stage_stream
 from batchmine.sources import lines
-from batchmine.sources.tables import load_table, load_text_table
+from batchmine.sources.tables import load_table
 from batchmine.streaming.word_counts import WORD_COUNTS, start_word_counts
 
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count words from text files to tab-separated files."""
     work = scratch_path(spark, "word-count")
-    # A text with line breaks becomes several lines of a file, and its words count like any others.
-    load_table(spark, folder, "text_lines").select("line_text").dropna().write.text(f"{work}/input")
-    return run_word_count(spark, f"{work}/input", f"{work}/output")
+    return run_word_count(spark, _stage_texts(spark, folder, work), f"{work}/output")
+
+
+def collocation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the word pairs that follow each other more often than by chance, from text files to tab-separated files."""
+    work = scratch_path(spark, "collocations")
+    return run_collocations(spark, _stage_texts(spark, folder, work), f"{work}/output")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,5 +84,11 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(WORD_COUNTS)
 
 
+def _stage_texts(spark: SparkSession, folder: str, work: str) -> str:
+    """A text with line breaks becomes several lines of a file, and its words count like any others."""
+    _text(spark, folder).select("line_text").dropna().write.text(f"{work}/input")
+    return f"{work}/input"
+
+
 def _text(spark: SparkSession, folder: str) -> DataFrame:
-    return load_text_table(spark, folder, "text_lines")
+    return load_table(spark, folder, "text_lines")

@@ -51,3 +51,21 @@ SELECT word, count(DISTINCT file_name) AS files, count(*) AS count,
        word IN (SELECT lower(word) FROM stop_words WHERE word IS NOT NULL) AS listed
 FROM words GROUP BY word
 HAVING 2 * files >= (SELECT count(DISTINCT file_name) FROM text_lines)"""
+
+COLLOCATIONS = r"""
+WITH lines AS (
+    SELECT regexp_extract_all(line, '[\p{L}\p{N}]+') AS list
+    FROM (SELECT unnest(regexp_split_to_array(lower(line_text), '[\r\n]')) AS line FROM text_lines)
+),
+pairs AS (
+    SELECT first_word, second_word, count(*) AS count
+    FROM (SELECT unnest(list) AS first_word, unnest(list[2:]) AS second_word FROM lines)
+    WHERE first_word NOT IN ('the', 'to', 'and', 'in') AND second_word NOT IN ('the', 'to', 'and', 'in')
+    GROUP BY ALL
+),
+products AS (
+    SELECT *, count * sum(count) OVER () AS seen,
+           sum(count) OVER (PARTITION BY first_word) * sum(count) OVER (PARTITION BY second_word) AS expected
+    FROM pairs
+)
+SELECT first_word, second_word, count, seen / expected AS lift FROM products WHERE count >= 5 AND seen > expected"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchmine.sources.edge_lists import is_friend_sign
-from batchmine.sources.filesystem import Files
 
 SCHEMAS = {
     "text_lines": "line_id bigint, file_name string, line_text string, batch_no int",
@@ -25,28 +24,12 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string",
 }
 
-_MIN_BYTES_TO_SPREAD = 2 << 20
-_ROW_GROUP_BYTES = 32 << 20
-
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def load_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, and whose first column is a unique id.
-
-    Parquet is read one row group per task. A table with too few of them to occupy the cores is
-    spread over the cores by its id; a large table is left as it is.
-    """
-    rows = load_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    usage = Files(spark).usage(f"{folder}/{name}.parquet")
-    has_few_row_groups = usage.files < cores and _MIN_BYTES_TO_SPREAD < usage.size < cores * _ROW_GROUP_BYTES
-    return rows.repartition(cores, rows.columns[0]) if has_few_row_groups else rows
-
-
 def as_readings(readings: DataFrame) -> DataFrame:
     """Give rows of ``readings`` the column names that the temperature operators use."""
     return readings.withColumnsRenamed({"obs_year": "year", "obs_month": "month"})

@@ -17,6 +17,7 @@ from batchmine.queries import (
 
 EXPECTED_SQL = {
     words.word_count_job: words_sql.WORD_COUNTS,
+    words.collocation_job: words_sql.COLLOCATIONS,
     words.read_lines: words_sql.TEXT_FILE_LINES,
     words.tokenize: words_sql.WORD_POSITIONS,
     words.remove_stop_words: words_sql.KEPT_WORD_POSITIONS,
@@ -34,6 +35,7 @@ EXPECTED_SQL = {
     temperatures.quality_floor_sweep: temperatures_sql.AVERAGES_BY_QUALITY_FLOOR,
     temperatures.station_temperature_rollup: temperatures_sql.STATION_ROLLUP,
     temperatures.monthly_anomalies: temperatures_sql.MONTHLY_ANOMALIES,
+    temperatures.station_gap_filling_job: temperatures_sql.UNBROKEN_STATION_SERIES,
     temperatures.rolling_annual_average: temperatures_sql.ROLLING_ANNUAL_AVERAGES,
     temperatures.station_temperature_trend: temperatures_sql.STATION_TRENDS,
     temperatures.monthly_average_upsert: temperatures_sql.AVERAGES_OF_LATEST_VERSIONS,
@@ -70,6 +72,7 @@ EXPECTED_SQL = {
     network.clustering_coefficients: network_sql.CLUSTERING_COEFFICIENTS,
     network.connected_components: network_sql.CONNECTED_COMPONENTS,
     network.friend_pagerank: network_sql.FRIEND_PAGERANK,
+    network.friend_suggestion_job: network_sql.FRIEND_SUGGESTIONS,
     network.current_edge_upsert: network_sql.CURRENT_MARKS,
     network.stream_out_degree_distribution: network_sql.OUT_DEGREE_HISTOGRAM,
     network.stream_daily_edge_activity: network_sql.DAILY_ACTIVITY,

@@ -97,17 +97,32 @@ def test_the_classifier_stage_by_stage(run, tmp_path, capsys):
     assert "66.666" in capsys.readouterr().out
 
 
-def test_a_resumed_run_repeats_only_unfinished_and_outdated_stages(spark, tmp_path):
+def test_a_resumed_run_repeats_only_the_stages_whose_arguments_or_inputs_differ(spark, tmp_path):
     training, test = write_file(tmp_path / "train.tab", *TRAINING), write_file(tmp_path / "test.tab", *TEST)
-    work, missing = str(tmp_path / "work"), str(tmp_path / "missing")
+    work = tmp_path / "work"
 
-    with pytest.raises(PySparkException):
-        classifier.run_all_stages(spark, training, missing, work)
-    assert classifier.run_all_stages(spark, missing, test, work, resume=True).first().correct == 2
-    assert classifier.run_all_stages(spark, missing, missing, work, resume=True).first().correct == 2
+    def written():
+        return [set((work / name).rglob("part-*")) for name in ("model", "result")]
+
+    def resume(*paths, **settings):
+        before = written()
+        correct = classifier.run_all_stages(spark, *paths, str(work), resume=True, **settings).first().correct
+        return correct, [old != new for old, new in zip(before, written())]
 
-    classifier.run_training(spark, test, f"{work}/model")
-    assert classifier.run_all_stages(spark, missing, test, work, resume=True).first().correct == 3
+    with pytest.raises(PySparkException):
+        classifier.run_all_stages(spark, training, str(tmp_path / "missing"), str(work))
+    assert resume(training, test) == (2, [False, True])
+    assert resume(training, test) == (2, [False, False])
+    assert resume(training, test, smoothing=0.5) == (2, [False, True])
+    write_file(tmp_path / "test.tab", *TEST, "tech\tchip")
+    assert resume(training, test, smoothing=0.5) == (3, [False, True])
+    assert resume(test, test, smoothing=0.5) == (4, [True, True])
+
+
+def test_collocations(run, tmp_path):
+    write_file(tmp_path / "in.txt", "Red wine, red wine", "red", "wine in red ink")
+    run("collocations --input @in.txt --output @out --minimum-count 2")
+    assert file_lines(tmp_path / "out") == [f"red\twine\t2\t{4 / 3}"]
 
 
 def test_stream(run, table, tmp_path, capsys):
