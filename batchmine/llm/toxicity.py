@@ -35,7 +35,8 @@ class Training:
     Beyond ``max_confirmed`` confirmed examples, a hashed sample of about that many is used; all
     unlabelled documents are always used, ``shard_documents`` per classifier. Of the features in two
     or more confirmed examples, the ``max_candidates`` most common are counted in the corpus. One
-    enters the model if the likelihood-ratio statistic of its excess reaches ``min_evidence``.
+    enters the model if the likelihood-ratio statistic of its excess reaches ``min_evidence``, and
+    if by the prior at least a share ``min_precision`` of the documents that have it are toxic.
     ``penalty`` is the price of a unit of weight, in errors on confirmed examples.
     """
 
@@ -43,6 +44,7 @@ class Training:
     max_candidates: int = 1 << 18
     shard_documents: int = 50_000
     min_evidence: float = 8.0
+    min_precision: float = 0.5
     penalty: float = 0.03
 
 
@@ -78,7 +80,10 @@ def train_toxicity(
     in_corpus, documents = _document_counts(texts, candidates)
     if not documents or not len(candidates):
         return uninformed
-    stands_out = _evidence(in_positives, positives.count, in_corpus, documents) >= training.min_evidence
+    is_significant = _evidence(in_positives, positives.count, in_corpus, documents) >= training.min_evidence
+    # In a large corpus even the slightest excess of a common word is significant, so it must also be large.
+    is_telling = prior * in_positives / positives.count >= training.min_precision * in_corpus / documents
+    stands_out = is_significant & is_telling
     if not stands_out.any():
         return uninformed
 

@@ -48,6 +48,12 @@ def test_a_few_confirmed_examples_reveal_the_others_even_at_the_end_of_a_long_te
     assert_same_rows(drop_toxic(docs, model), map(tuple, expected))
 
 
+def test_a_word_that_toxic_documents_share_with_many_clean_ones_stays_out_of_the_model(documents):
+    rows = [(n, f"{text} xylo" if n % 5 < 3 else text) for n, text in corpus(900)]
+    model = train_toxicity(documents(rows[::5]), documents(rows), 0.2)
+    assert "grxwump " in model.features.to_pylist() and "xylo " not in model.features.to_pylist()
+
+
 @pytest.mark.parametrize(("confirmed", "unlabelled"), [(0, 0), (0, 5), (5, 0), (3, 5)])
 def test_without_evidence_every_text_gets_the_prior(documents, confirmed, unlabelled):
     model = train_toxicity(documents(ODD_DOCUMENTS[:confirmed]), documents(ODD_DOCUMENTS[:unlabelled]), 0.1)
