@@ -25,7 +25,7 @@ class Hmm:
 
     @classmethod
     def random(cls, background: np.ndarray, states: int, persistence: float, seed: int) -> Hmm:
-        """States that stay with probability ``persistence`` or else move at random, and emit the background with noise."""
+        """States that stay with probability ``persistence``, else move at random, and emit a noisy background."""
         generator = np.random.default_rng(seed)
         noisy = background[:, None] * generator.gamma(2.0, size=(len(background), states))
         transition = persistence * np.eye(states) + (1 - persistence) * generator.dirichlet(np.ones(states), states)

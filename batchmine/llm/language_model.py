@@ -130,12 +130,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rest = found.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
 
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
+    log_mass = math.log10(model.train_tokens + model.vocabulary.count + 1)
     score = log_counts + F.col("log_paths")
     return partial.join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * math.log10(model.train_tokens + model.vocabulary.count + 1)).alias("base_score"),
+        (log_counts - F.col("n_tokens") * log_mass).alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )

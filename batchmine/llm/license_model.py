@@ -110,7 +110,8 @@ def paragraph_features(paragraphs: DataFrame, grams: list[str]) -> DataFrame:
     # A generator makes Spark split the paragraph once for both the filter and the n-grams.
     split = paragraphs.select(*keys, F.explode(F.array(F.split(spelled, _SEPARATOR))).alias("words"))
     words = F.col("words")
-    telling = split.where(F.arrays_overlap(words, constant([gram for gram in grams if " " not in gram], "array<string>")))
+    single = constant([gram for gram in grams if " " not in gram], "array<string>")
+    telling = split.where(F.arrays_overlap(words, single))
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, other: F.concat(one, F.lit(" "), other))
     numbered = constant_table(spark, enumerate(grams), "number int, gram string")
     found = telling.select(*keys, F.explode(F.concat(words, pairs)).alias("gram")).join(F.broadcast(numbered), "gram")

@@ -36,12 +36,14 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     described = paragraph_features(_paragraphs(docs), model.grams)
     scored = snapshot(described.withColumn("probabilities", model.probabilities(F.col("features")))).rows
     of_notices = F.slice("probabilities", 2, len(model.classes) - 1)
+    highest = F.array_max(of_notices)
     likeliest = scored.where(F.col("probabilities")[model.classes.index(NONE)] < 0.5).withColumns(
-        {"probability": F.array_max(of_notices), "label": F.array_position(of_notices, F.array_max(of_notices)).cast("int")}
+        {"probability": highest, "label": F.array_position(of_notices, highest).cast("int")}
     )
     compared = likeliest.withColumn("similarity", model.similarity(F.col("features"), F.col("label")))
     is_confirmed = (F.col("probability") >= model.min_probability) & (F.col("similarity") >= min_similarity)
-    notices = compared.withColumn("family", F.when(is_confirmed, F.lit(model.classes)[F.col("label")]).otherwise(UNKNOWN))
+    family = F.when(is_confirmed, F.lit(model.classes)[F.col("label")]).otherwise(UNKNOWN)
+    notices = compared.withColumn("family", family)
 
     strength = F.struct(F.col("family") != UNKNOWN, "probability", -F.col("paragraph_no"))
     found = notices.groupBy(*ROW_KEY).agg(

@@ -54,7 +54,8 @@ class LineMatches:
 
         offered = lookup(both_ways, firsts, LINE).select(*OTHER_LINE, *_PLACE)
         earliest = firsts.rows.union(offered).groupBy(*LINE).agg(F.min(place).alias("first"))
-        originals = snapshot(earliest.select(*LINE, *(F.col(f"first.{name}").alias(f"first_{name}") for name in _PLACE)))
+        flat = [F.col(f"first.{name}").alias(f"first_{name}") for name in _PLACE]
+        originals = snapshot(earliest.select(*LINE, *flat))
         original = F.struct(*(F.col(f"first_{name}").alias(name) for name in _PLACE))
         joined = lookup(self.occurrences.select(*_PLACE, *LINE), originals, LINE)
         return joined.where(place > original).select(*_PLACE, original.alias("original"))
@@ -99,7 +100,8 @@ def remove_repeated_lines(
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
     text = F.when(removed.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
-    return joined.with_columns(text=text, **({removed_column: F.coalesce(removed, F.array())} if removed_column else {}))
+    report = {removed_column: F.coalesce(removed, F.array())} if removed_column else {}
+    return joined.with_columns(text=text, **report)
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ class _Builder:
             self._end_block()
 
     def finish(self) -> Page:
-        """Settle which boxes are furniture. A name such as ``with-sidebar`` does not count on a box around the article."""
+        """Settle which boxes are furniture. A name like ``with-sidebar`` does not count around the article."""
         self._end_block()
         boxes = self._page.boxes
         for box in boxes[1:]:
@@ -141,7 +141,7 @@ class _Builder:
         for index in range(len(boxes) - 1, 0, -1):
             totals[boxes[index].parent] += totals[index]
         headlines = [index for index in self._headlines if not boxes[index].is_furniture]
-        around = max(headlines, key=lambda index: (boxes[index].in_article, "main" not in boxes[index].label), default=0)
+        around = max(headlines, key=lambda at: (boxes[at].in_article, "main" not in boxes[at].label), default=0)
         is_declared = boxes[around].in_article
         while around > 0:
             boxes[around].looks_like_furniture &= not (is_declared or 2 * totals[around] > totals[0])
@@ -159,7 +159,8 @@ class _Builder:
             return index
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         role = values.get("role", "").lower()
-        words = [word.lower() for word in _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')} {role}")]
+        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        words = [word.lower() for word in _NAME_WORD.findall(names)]
         is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         parent.style.append(" ".join([tag, *words]))
         if tag in FLOW_TAGS and not words and not is_hidden:

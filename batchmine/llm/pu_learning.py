@@ -23,7 +23,7 @@ _PROGRESS = 1e-3
 
 @dataclass(frozen=True)
 class Examples:
-    """Distinct sets of binary features as pairs of ``owners`` and ``features``, and each set's share of the examples."""
+    """Distinct sets of binary features as pairs of ``owners`` and ``features``, and each set's share of all."""
 
     owners: np.ndarray
     features: np.ndarray

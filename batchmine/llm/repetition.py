@@ -75,7 +75,8 @@ def _measure(texts: pa.Array, rules: RepetitionRules) -> dict[str, object]:
     window_starts, window_ends = repeated_spans(depths, rules.window_words)
     starts, ends = repeated_spans(depths, rules.min_repeat_words)
     n_words = total(owners)
-    spans = pa.StructArray.from_arrays([starts - bounds_of(n_words)[owners[starts]], ends - starts], ["start", "length"])
+    own_starts = starts - bounds_of(n_words)[owners[starts]]
+    spans = pa.StructArray.from_arrays([own_starts, ends - starts], ["start", "length"])
     return {
         "n_words": n_words,
         "word_chars": total(owners, pc.utf8_length(vocabulary).to_numpy()[codes]),

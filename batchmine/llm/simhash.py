@@ -71,7 +71,8 @@ def near_duplicates(
     grouped = distinct.join(linked, "fingerprint", "left").where("rows > 1 OR component IS NOT NULL")
     members = snapshot(grouped.withColumn("group", F.coalesce("component", "fingerprint"))).rows
     summary = members.groupBy("group").agg(F.min("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
-    return NearDuplicates(prints, snapshot(lookup(members.select("fingerprint", "group"), snapshot(summary), ["group"])))
+    components = lookup(members.select("fingerprint", "group"), snapshot(summary), ["group"])
+    return NearDuplicates(prints, snapshot(components))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

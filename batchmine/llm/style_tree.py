@@ -28,7 +28,9 @@ MIN_IMPORTANCE = 0.3
 _ATTENUATION = 0.9
 _DIGITS = b"0123456789"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
-_OUTLINE = "row_id bigint, row_version bigint, node bigint, style bigint, blocks array<struct<block: bigint, chars: int>>"
+_OUTLINE = (
+    "row_id bigint, row_version bigint, node bigint, style bigint, blocks array<struct<block: bigint, chars: int>>"
+)
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
@@ -77,7 +79,8 @@ def style_tree(boxes: DataFrame) -> DataFrame:
     """
     uses = F.col("count")
     styles = boxes.groupBy("node", "style").count().groupBy("node")
-    looks = styles.agg(F.sum(uses).alias("pages"), F.count("*").alias("styles"), F.sum(uses * F.log(uses)).alias("alike"))
+    alike = F.sum(uses * F.log(uses)).alias("alike")
+    looks = styles.agg(F.sum(uses).alias("pages"), F.count("*").alias("styles"), alike)
     blocks = boxes.select("node", F.inline("blocks")).groupBy("node", "block")
     reads = (
         blocks.agg(F.count("*").alias("count"), F.sum("chars").alias("chars"))

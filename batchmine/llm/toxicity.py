@@ -97,7 +97,8 @@ def train_toxicity(
         return pa.table({"parameter": used, "value": parameters[used] * share})
 
     shard = F.pmod("draw", F.lit(math.ceil(documents / training.shard_documents))).alias("shard")
-    counted = _feature_sets(texts, features).groupBy(shard, "features").count().withColumn("order", F.xxhash64("features"))
+    sets = _feature_sets(texts, features).groupBy(shard, "features").count()
+    counted = sets.withColumn("order", F.xxhash64("features"))
     trained = counted.groupBy("shard").applyInArrow(train_shard, "parameter bigint, value double")
     average = np.zeros(len(features) + 1)
     for parameter, value in trained.groupBy("parameter").sum("value").collect():
@@ -113,7 +114,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    rejected = _scores(docs, model).where(F.col("score") >= threshold).groupBy(*ROW_KEY).agg(F.max("score").alias("score"))
+    toxic = _scores(docs, model).where(F.col("score") >= threshold)
+    rejected = toxic.groupBy(*ROW_KEY).agg(F.max("score").alias("score"))
     joined = attach(docs, snapshot(rejected), row_key())
     return joined.where(joined["score"].isNull()).with_columns()
 
@@ -152,7 +154,8 @@ def _document_counts(texts: DataFrame, features: pa.Array) -> tuple[np.ndarray,
             counts[-1] += len(part)
         yield {"position": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    positions, sums = map_tasks(texts, count, "position bigint, count bigint").groupBy("position").sum("count").toArrow()
+    per_task = map_tasks(texts, count, "position bigint, count bigint")
+    positions, sums = per_task.groupBy("position").sum("count").toArrow()
     totals = np.zeros(len(features) + 1, np.int64)
     totals[positions.to_numpy()] = sums.to_numpy()
     return totals[:-1], int(totals[-1])

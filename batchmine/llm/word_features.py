@@ -39,7 +39,9 @@ def _features_of_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Arra
     owners, codes, vocabulary = split_words(binaries(_BLANKED[data], bounds).view(pa.string()))
     words = pc.utf8_lower(pc.utf8_trim(vocabulary, _OUTER_PUNCTUATION))
     lengths, nothing = pc.utf8_length(words), pa.scalar(None, pa.string())
-    prefixes = [pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(words, 0, n), nothing) for n in PREFIX_LENGTHS]
+    prefixes = [
+        pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(words, 0, n), nothing) for n in PREFIX_LENGTHS
+    ]
     return owners, codes, pa.concat_arrays([pc.binary_join_element_wise(words, "", " "), *prefixes])
 
 

@@ -26,7 +26,8 @@ def test_fingerprints_are_the_polynomial_of_the_whole_text_however_it_is_cut(doc
         return [sum(byte * base**at for at, byte in enumerate(text.encode())) % prime for base, prime in POLYNOMIALS]
 
     expected = [(doc_id, 1 + (doc_id == 3), len(text.encode()), polynomial(text)) for doc_id, text in enumerate(texts)]
-    assert_same_rows(fingerprints(documents(rows), chunk_bytes).select("doc_id", "rows", "length", "fingerprint"), expected)
+    prints = fingerprints(documents(rows), chunk_bytes)
+    assert_same_rows(prints.select("doc_id", "rows", "length", "fingerprint"), expected)
 
 
 def test_colliding_fingerprints_are_told_apart_by_their_chunks(documents, as_if_huge):

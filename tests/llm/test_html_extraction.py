@@ -61,7 +61,8 @@ def test_importances_are_the_entropies_of_styles_and_blocks(table):
 
 def test_a_template_without_telling_markup_is_learned_per_host(table, as_if_huge):
     def page(n):
-        return f"<div>Welcome, visitor {n}</div><div><h2>{prose(n, 3)}</h2><p>Stock phrase<p>{prose(-n - 0.5, 40)}</div><div>Bye</div>"
+        body = f"<h2>{prose(n, 3)}</h2><p>Stock phrase<p>{prose(-n - 0.5, 40)}"
+        return f"<div>Welcome, visitor {n}</div><div>{body}</div><div>Bye</div>"
 
     def article(n):
         return f"{prose(n, 3)}\n\nStock phrase\n\n{prose(-n - 0.5, 40)}"
@@ -91,7 +92,8 @@ def test_odd_rows(table):
 def test_the_query_returns_each_article(spark, corpus_dir):
     def article(markup):
         blocks = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", each)).split()) for each in blocks)))
+        texts = (html.unescape(re.sub("<br?>", " ", block)) for block in blocks)
+        return "\n\n".join(filter(None, (" ".join(text.split()) for text in texts)))
 
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in read_rows(corpus_dir, "pages")]
     assert_same_rows(queries.main_texts(spark, corpus_dir), [(*row, len(row[2])) for row in expected])

@@ -42,7 +42,8 @@ def test_training_learns_word_order_and_never_loses_likelihood(documents):
     docs = documents([(doc_id, " ".join(words)) for doc_id, words in enumerate(sentences[1:])])
     model = train_language_model(docs, Training(prior_tokens=1.0))
     assert all(later > earlier - 1e-4 for earlier, later in itertools.pairwise(model.history))
-    natural, jumbled = sorted(score_texts(documents(enumerate(map(" ".join, [sentences[0], sentences[0][::-1]]))), model).collect())
+    unseen = documents([(0, " ".join(sentences[0])), (1, " ".join(reversed(sentences[0])))])
+    natural, jumbled = sorted(score_texts(unseen, model).collect())
     assert natural.base_score == pytest.approx(jumbled.base_score)
     assert natural.score > natural.base_score + 4 and jumbled.score < jumbled.base_score
 

@@ -44,7 +44,8 @@ def test_a_family_needs_a_template_to_confirm_it(documents, model):
 
 
 def test_odd_rows_and_several_notices(documents, model, as_if_huge):
-    both = f"{prose(1, 30_000)}\n\nReleased under the MIT License.\n{prose(2, 50)} Licensed under the Zope Public License"
+    first, second = "Released under the MIT License.", "Licensed under the Zope Public License"
+    both = f"{prose(1, 30_000)}\n\n{first}\n{prose(2, 50)} {second}"
     rows = [*ODD_DOCUMENTS, (7, both), (7, both), (None, "All rights reserved")]
     result = scan_licenses(documents(rows), model).selectExpr("doc_id", "license", "families", "notices.paragraph_no")
     found = [*[(7, "MIT", ["MIT", "unknown"], [2, 3])] * 2, (None, "proprietary", ["proprietary"], [0])]
@@ -53,7 +54,8 @@ def test_odd_rows_and_several_notices(documents, model, as_if_huge):
 
 
 def test_the_query_finds_every_notice_of_the_corpus_and_nothing_else(spark, corpus_dir):
-    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "rights reserved"}
+    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License"}
+    marks["proprietary"] = "rights reserved"
     expected = [
         (row["doc_id"], [family for family, mark in marks.items() if mark in row["text"]])
         for row in read_rows(corpus_dir, "documents")

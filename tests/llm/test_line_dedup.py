@@ -57,7 +57,8 @@ def test_distances_match_the_full_table_and_no_filter_loses_a_pair(table, limit)
         & F.arrays_overlap(class_hashes(short, limit), class_hashes(long, limit))
     )
     both_ways = [banded_distance(short, long, limit), banded_distance(long, short, limit)]
-    for one, other, forth, back, passed in table("short string, long string", pairs).select("*", *both_ways, passes).collect():
+    results = table("short string, long string", pairs).select("*", *both_ways, passes)
+    for one, other, forth, back, passed in results.collect():
         distance = levenshtein(one, other)
         assert forth == back == (distance if distance <= limit else None), (one, other)
         assert passed or distance > limit, (one, other)
@@ -67,7 +68,8 @@ def test_removals_and_links_match_brute_force_on_a_crowded_family(documents, as_
     rng = random.Random(1)
     template = "the same long opening of many lines"
     lines = [template + "".join(rng.choices("abcde", k=5)) for _ in range(90)]
-    lines += [edited(rng, prose(seed % 8, 5), rng.randint(0, 4)) for seed in range(70)] + ["ok", "oh", "ok", "", " "] * 2
+    lines += [edited(rng, prose(seed % 8, 5), rng.randint(0, 4)) for seed in range(70)]
+    lines += ["ok", "oh", "ok", "", " "] * 2
     rng.shuffle(lines)
     rows = [(doc_id, "\n".join(lines[doc_id::40])) for doc_id in range(40)]
 

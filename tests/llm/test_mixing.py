@@ -47,7 +47,8 @@ def test_thresholds_equal_those_of_a_full_sort_and_budgets_are_nested(documents,
         report, by_source = mix.report(budget).collect(), defaultdict(list)
         for row in sorted(report, key=lambda row: draws[row.doc_id]):
             by_source[row.source].append(row)
-        assert sum(members[0].target for members in by_source.values()) == pytest.approx(budget * sum(r.size for r in report))
+        words = sum(row.size for row in report)
+        assert sum(members[0].target for members in by_source.values()) == pytest.approx(budget * words)
         for members in by_source.values():
             epochs, missing = divmod(int(members[0].target + 0.5), members[0].source_size)
             for row in members:

@@ -56,7 +56,8 @@ def test_each_limit_rejects_on_its_own(documents):
     def with_repeat(length, filler):
         return f"{prose(1, length)} {prose(2, filler)} {prose(1, length)}"
 
-    rows = [(1, with_repeat(15, 70)), (2, with_repeat(16, 68)), (3, with_repeat(200, 2000)), (4, with_repeat(201, 2000))]
+    sizes = [(15, 70), (16, 68), (200, 2000), (201, 2000)]
+    rows = [(doc_id, with_repeat(*size)) for doc_id, size in enumerate(sizes, start=1)]
     judged = {row.doc_id: row for row in judge_repetition(documents(rows)).collect()}
     assert [(row.base_failed, row.kept) for _, row in sorted(judged.items())] == [(False, True), (False, False)] * 2
     assert (judged[1].covered_fraction, judged[1].repeated_spans) == (0.3, [(0, 15), (85, 15)])

@@ -52,7 +52,8 @@ def test_links_connect_exactly_what_lies_within_the_distance(table, distance):
 
 
 def test_odd_rows_and_a_hot_group(documents, as_if_huge):
-    rows = [*ODD_DOCUMENTS, (12, prose(10, 30_000) + " end"), *((100 + n, prose(1, 3000) + f" {n % 7}") for n in range(40))]
+    hot_group = [(100 + n, prose(1, 3000) + f" {n % 7}") for n in range(40)]
+    rows = [*ODD_DOCUMENTS, (12, prose(10, 30_000) + " end"), *hot_group]
     docs = documents(rows)
     found, expected = near_duplicates(docs), expected_report(rows)
     assert_same_rows(found.report(), expected)

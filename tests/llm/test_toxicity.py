@@ -20,7 +20,8 @@ INSULTS = ["grxwump", "Flyxdrop", "QUAZZLE!"]
 def corpus(count, first_id=0):
     """Every fifth document holds an insult."""
     ids = range(first_id, first_id + count)
-    return [(n, f"{prose(n, 15)} {'' if n % 5 else random.Random(n).choice(INSULTS)} {prose(-n - 0.5, 15)}") for n in ids]
+    insults = {n: "" if n % 5 else random.Random(n).choice(INSULTS) for n in ids}
+    return [(n, f"{prose(n, 15)} {insult} {prose(-n - 0.5, 15)}") for n, insult in insults.items()]
 
 
 def test_features_are_whole_words_and_their_beginnings():
@@ -63,8 +64,9 @@ def test_without_evidence_every_text_gets_the_prior(documents, confirmed, unlabe
 
 def test_labels_of_held_out_documents_change_nothing(documents, table):
     docs = documents(corpus(300))
-    labels = table("doc_id bigint, toxic int", [*((n, int(n % 5 == 0)) for n in range(200)), (None, 1), (3, None), (5, 1)])
-    flipped = labels.withColumn("toxic", F.when(recipes.toxicity_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    marks = [(n, int(n % 5 == 0)) for n in range(200)]
+    labels, toxic = table("doc_id bigint, toxic int", [*marks, (None, 1), (3, None), (5, 1)]), F.col("toxic")
+    flipped = labels.withColumn("toxic", F.when(recipes.toxicity_held_out(), 1 - toxic).otherwise(toxic))
     one, other = (score_toxicity(docs, recipes.toxicity_model(docs, each)).collect() for each in (labels, flipped))
     assert_same_rows(one, other)
 
@@ -77,5 +79,6 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in result)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in result)
     labels = {row["doc_id"]: row["toxic"] for row in read_rows(corpus_dir, "labels")}
-    flagged = [np.mean([row.predicted for row in result if row.held_out and labels.get(row.doc_id) == y]) for y in (0, 1)]
+    held_out = [row for row in result if row.held_out]
+    flagged = [np.mean([row.predicted for row in held_out if labels.get(row.doc_id) == label]) for label in (0, 1)]
     assert flagged[0] < 0.02 and flagged[1] >= 0.8
