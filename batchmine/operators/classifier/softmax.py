@@ -63,7 +63,8 @@ def train_softmax(documents: DataFrame, learning_rate: float = 4.0, tolerance: f
     sizes = collect_bounded(labeled.groupBy("label").agg(*counts), "labels")
     occurrences, trained, spared = (sum(row[column] or 0 for row in sizes) for column in (1, 2, 3))
     layout = LabelLayout([row.label for row in sizes])
-    columns = ["is_trial boolean, block int, term string, frequency bigint, leads boolean", *layout.per_lane("w{i} double")]
+    lanes = layout.per_lane("w{i} double")
+    columns = ["is_trial boolean, block int, term string, frequency bigint, leads boolean", *lanes]
 
     targeted = moved_to(loop_session(spark, occurrences), labeled).select(
         "doc_id", layout.slot_of("label").alias("target"), each_of([False, True], "boolean").alias("is_trial"), "terms"

@@ -84,7 +84,8 @@ def best_initiators(
             free = sources.rows.where(~F.col("id").isin(list(gains))).join(estimates.hint("merge"), "id", "left")
             batches = _batches(checkpoint(free.fillna(0)).rows, precision)
             leader, best_dropped = [], 0
-            for batch, best_uncounted in islice(batches, _BATCHES_PER_PRECISION if precision < _MAX_PRECISION else None):
+            patience = _BATCHES_PER_PRECISION if precision < _MAX_PRECISION else None
+            for batch, best_uncounted in islice(batches, patience):
                 candidates = leader + batch
                 reached_by = _reached_by(forward, candidates, rounds)
                 masks = checkpoint(unreached.join(reached_by.hint("merge"), "id", "left").fillna(0, ["mask"])).rows
@@ -120,7 +121,7 @@ def _estimate_reach(backward: Adjacency, targets: DataFrame, rounds: int, precis
 
 
 def _batches(estimates: DataFrame, precision: int) -> Iterator[tuple[list[int], float]]:
-    """All sources by falling estimate, in batches that leave a bit free, each with the most that a later one may add."""
+    """All sources by falling estimate, in batches that leave a bit free, with the most that a later one may add."""
     size, margin = _SOURCES_PER_SEARCH - 1, 1 + 3 * 1.04 / 2 ** (precision / 2)
     estimate, left = F.col("estimated_reach"), estimates
     while len(ranking := left.orderBy(estimate.desc(), "id").take(size + 1)) > size:

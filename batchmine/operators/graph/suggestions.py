@@ -53,7 +53,8 @@ def suggest_friends(edges: DataFrame, limit: int = 10) -> DataFrame:
 def _busiest_friends(friendships: DataFrame, likes: DataFrame, pairs: DataFrame, limit: int) -> Measured:
     """``(id, busiest, first, last)``: the places of enough of that friend's likes to leave ``limit`` unmarked ones."""
     lists = checkpoint(likes.groupBy("via").agg(F.count("*").alias("size"), F.min("place").alias("first")))
-    longest = lookup(friendships, lists, ["via"]).groupBy("id").agg(F.max(F.struct("size", "via", "first")).alias("list"))
+    sized = lookup(friendships, lists, ["via"])
+    longest = sized.groupBy("id").agg(F.max(F.struct("size", "via", "first")).alias("list"))
     marked = pairs.groupBy(F.col("src").alias("id")).count()
     last = f"list.first + least(list.size - 1, count + {limit}) AS last"
     return snapshot(longest.join(marked, "id").selectExpr("id", "list.via AS busiest", "list.first", last))

@@ -18,6 +18,8 @@ from batchmine.plans.small import each_of
 
 DEFAULT_MINIMUM_QUALITY = 0.25
 
+_MONTHS_AT_ONCE = 1 << 14
+
 
 def filter_min_quality(
     rows: DataFrame, quality_col: str = "quality", minimum: float = DEFAULT_MINIMUM_QUALITY
@@ -118,14 +120,15 @@ def monthly_anomalies(readings: DataFrame, minimum_quality: float = DEFAULT_MINI
 
 
 def fill_gaps(readings: DataFrame, minimum_quality: float = DEFAULT_MINIMUM_QUALITY) -> DataFrame:
-    """Every month from a station's first to its last observed one: ``(station_id, year, month, readings, temperature)``.
+    """A station's months from the first to the last observed: ``(station_id, year, month, readings, temperature)``.
 
     A month without good readings gets the station's normal for that time of year plus the anomaly
     interpolated between the observed months around it, or null if there is no such normal.
     """
     all_years = Window.partitionBy("station_id", "month")
     in_time = Window.partitionBy("station_id").orderBy("number")
-    mean, normal = F.col("degrees") / F.col("readings"), F.sum("degrees").over(all_years) / F.sum("readings").over(all_years)
+    mean = F.col("degrees") / F.col("readings")
+    normal = F.sum("degrees").over(all_years) / F.sum("readings").over(all_years)
     observed = checkpoint(
         _station_months(readings, minimum_quality).withColumns(
             {"number": month_number(F.col("year"), F.col("month")), "mean": mean, "normal": normal}
@@ -140,8 +143,10 @@ def fill_gaps(readings: DataFrame, minimum_quality: float = DEFAULT_MINIMUM_QUAL
         F.lead(F.expr("mean - normal")).over(in_time).alias("next_anomaly"),
         F.coalesce(F.lead("number").over(in_time) - F.col("number"), F.lit(1)).alias("span"),
     )
-    months = spans.selectExpr("*", "explode(sequence(0, span - 1)) AS step").withColumn(
-        "month", F.expr("int(pmod(number + step - 1, 12) + 1)")
+    months = (
+        spans.selectExpr("*", f"explode(sequence(0, span - 1, {_MONTHS_AT_ONCE})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_MONTHS_AT_ONCE}, span) - 1)) AS step")
+        .selectExpr("*", "int(pmod(number + step - 1, 12) + 1) AS month")
     )
     normals = observed.groupBy("station_id", "month").agg(F.max("normal").alias("normal"))
     return months.join(normals, ["station_id", "month"], "left").selectExpr(

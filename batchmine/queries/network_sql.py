@@ -171,7 +171,8 @@ FROM (SELECT DISTINCT src, dst, sign_text, created_at FROM signed_edges WHERE cr
 
 FRIEND_SUGGESTIONS = """
 WITH pairs AS (
-    SELECT src, dst, bool_and(sign_text IS NOT DISTINCT FROM '+1') AS likes FROM signed_edges WHERE src <> dst GROUP BY ALL
+    SELECT src, dst, bool_and(sign_text IS NOT DISTINCT FROM '+1') AS likes
+    FROM signed_edges WHERE src <> dst GROUP BY ALL
 ),
 candidates AS (
     SELECT a.src, b.dst, count(*) AS via_friends FROM pairs a JOIN pairs b ON a.dst = b.src

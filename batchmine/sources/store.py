@@ -150,7 +150,7 @@ class Store:
         return f"{self.path}/commits/{version:010d}.json"
 
     def _latest_commit(self) -> dict[str, Any]:
-        """Versions have no gaps, so the last is found by probing in growing and then shrinking strides, not by listing."""
+        """Versions have no gaps, so probing in growing and then shrinking strides finds the last without a listing."""
         (seen, text), stride = self._seen, 1
         version = seen
         while self._files.exists(self._commit_path(version + stride)):

@@ -101,7 +101,8 @@ def test_deep_cores_with_a_long_tail(table):
 
 @pytest.mark.parametrize("shape", ["tail", "ladder"])
 def test_very_long_chains_without_slack_are_peeled_in_few_steps(table, sent, shape):
-    ladder = [(vertex, vertex + 2) for vertex in range(7, 1005)] + [(vertex, vertex + 1) for vertex in range(7, 1007, 2)]
+    rails = [(vertex, vertex + 2) for vertex in range(7, 1005)]
+    ladder = rails + [(vertex, vertex + 1) for vertex in range(7, 1007, 2)]
     pairs = [*combinations(range(8), 2), *(pairwise(range(7, 3008)) if shape == "tail" else ladder)]
     assert_same_rows(core_numbers(table(PAIRS, pairs)), brute_force.core_numbers(pairs))
     assert len(sent) < 50

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from batchmine.queries.temperatures import station_gap_filling_job
 from tests.expected_sql import EXPECTED_SQL
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import AS_IF_HUGE, assert_matches_sql, temporary_settings
@@ -17,8 +18,15 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
     else:
         folder = write_tables(tmp_path_factory.mktemp("tables"), {} if request.param == "empty" else odd_tables())
 
+    own_folders = {}
+    if request.param == "odd_as_if_huge":
+        # An unbroken series up to the largest of the odd years would have billions of rows.
+        readings = [row for row in odd_tables()["readings"] if abs(row[2] or 0) < 10_000]
+        own_folders[station_gap_filling_job] = write_tables(tmp_path_factory.mktemp("tables"), {"readings": readings})
+
     def compare(query):
-        assert_matches_sql(query(spark, folder), folder, EXPECTED_SQL[query])
+        tables = own_folders.get(query, folder)
+        assert_matches_sql(query(spark, tables), tables, EXPECTED_SQL[query])
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     selected = [case["query"] for case in cases if case["comparisons"] == request.param]
