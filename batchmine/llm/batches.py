@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 Columns = Mapping[str, object]
 
@@ -30,7 +30,9 @@ def map_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(_slices(batches, bulk)):
             yield pa.RecordBatch.from_pydict({name: columns[name] for name in arrow_schema.names}, arrow_schema)
+        # A reused worker would otherwise keep the peak of Arrow's allocator and that of the C library.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

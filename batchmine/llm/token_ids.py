@@ -15,7 +15,7 @@ from batchmine.llm.batches import binaries, bounds_of, bytes_of
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 1 << 19
 _WORDS_PER_CALL = 256
 
 
@@ -46,7 +46,7 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts. Strings of special tokens count as ordinary text.
 
     A byte-level tokenizer always starts a new token at a space that a visible character follows.
-    Texts are cut there into words, and the ids of the last million distinct words are remembered.
+    Texts are cut there into words, and the ids of up to half a million distinct words are remembered.
     """
 
     def __init__(self, file: TokenizerFile):
