@@ -14,7 +14,7 @@ from batchmine.llm.batches import binaries, bytes_of, distinct_pairs, split_word
 PREFIX_LENGTHS = range(3, 9)
 
 _BLANKED = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), np.uint8)
-_OUTER_PUNCTUATION = "¡¿«»‹›“”„‘’‚…–—· "
+_OUTER_PUNCTUATION = "¡¿«»‹›“”„‘’‚…–—·\u00a0"
 
 
 def all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -31,7 +31,7 @@ ODD_DOCUMENTS = [
     (3, " \t\r\n\x0b\x0c\n", "web"),
     (4, "one", ""),
     (5, "Two WORDS", "web"),
-    (6, "Grüße aus KÖLN 😀 #1 <b>&|$%*\n\x00\x1c\x85", "wéb"),
+    (6, "Grüße\u00a0aus\u2003KÖLN 😀 #1 <b>&|$%*\n\x00\x1c\x85", "wéb"),
     (7, prose(7, 80), "news"),
     (7, prose(7, 80), "news"),
     (7, prose(8, 80), "news"),

@@ -47,7 +47,7 @@ def without_repeats(rows, max_edits, min_chars):
 @pytest.mark.parametrize("limit", [0, 1, 2, 3])
 def test_distances_match_the_full_table_and_no_filter_loses_a_pair(table, limit):
     rng = random.Random(limit)
-    bases = ["".join(rng.choices("abé😀﻿", k=rng.choice([0, 1, 3, 8, 40]))) for _ in range(1500)]
+    bases = ["".join(rng.choices("abé😀\ufeff", k=rng.choice([0, 1, 3, 8, 40]))) for _ in range(1500)]
     pairs = [sorted([base, edited(rng, base, rng.randint(0, 5))], key=len) for base in bases]
     short, long = F.col("short"), F.col("long")
     own = F.slice(segment_keys(short, F.length(short), limit), 1, limit + 1)

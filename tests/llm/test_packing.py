@@ -15,7 +15,7 @@ from batchmine.llm.token_ids import Encoder, TokenizerFile
 from tests.llm.samples import ODD_DOCUMENTS, read_rows
 from tests.support import assert_same_rows
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "a", "The", "'s", "'", "é", "7", "!", "😀", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "a", "The", "'s", "'", "é", "7", "!", "😀", "<|endoftext|>"]
 
 
 def tokenizer_path(name="byte_bpe_50k.json"):
