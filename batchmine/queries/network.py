@@ -11,6 +11,7 @@ from batchmine.incremental.deliveries import deliveries
 from batchmine.jobs.network import run_out_degree_distribution
 from batchmine.operators import summaries
 from batchmine.operators.graph import (
+    betweenness,
     communities,
     components,
     cores,
@@ -164,6 +165,11 @@ def friend_suggestion_job(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot(suggestions.suggest_friends(_edges(spark, folder)), scratch_path(spark, "suggestions")).rows
 
 
+def approx_betweenness(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate the share of all shortest routes that runs through each account, to find the brokers."""
+    return betweenness.approx_betweenness(_edges(spark, folder))
+
+
 def approx_vertex_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store one sketch per month, and estimate the active and the accumulated vertices from those."""
     stored = snapshot(summaries.monthly_vertex_sketches(_edges(spark, folder)), scratch_path(spark, "vertex-sketches"))

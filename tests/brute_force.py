@@ -3,6 +3,8 @@
 import hashlib
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from batchmine.functions.draws import DEFAULT_SEED
 
 
@@ -34,6 +36,22 @@ def distances(following, starts, max_hops=float("inf")):
     return found
 
 
+def betweenness(pairs):
+    ids = sorted(vertices(pairs))
+    src, dst = np.searchsorted(ids, list(set(pairs))).T
+    size, totals = len(ids), np.zeros(len(ids))
+    for start in set(src):
+        paths, shares, steps = np.zeros(size), np.zeros(size), []
+        paths[start] = 1
+        while len(step := np.flatnonzero((paths > 0)[src] & (paths == 0)[dst])):
+            steps.append((src[step], dst[step]))
+            paths += np.bincount(dst[step], paths[src[step]], size)
+        for near, far in reversed(steps[1:]):
+            shares += np.bincount(near, paths[near] / paths[far] * (1 + shares[far]), size)
+        totals += shares
+    return dict(zip(ids, totals / (size * (size - 1))))
+
+
 def strong_components(pairs):
     following = successors(pairs)
     reach = {vertex: distances(following, [vertex]) for vertex in vertices(pairs)}
