@@ -30,9 +30,7 @@ def map_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(_slices(batches, bulk)):
             yield pa.RecordBatch.from_pydict({name: columns[name] for name in arrow_schema.names}, arrow_schema)
-        # A reused worker would otherwise keep the peak of Arrow's allocator and that of the C library.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -44,6 +42,20 @@ def map_slices(
     return map_tasks(rows, lambda parts: ({**columns_of(part), **compute(part)} for part in parts), schema, bulk)
 
 
+def filter_texts(rows: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose ``text``, with nulls made empty, ``keep`` accepts. All columns stay, and no row is shuffled."""
+    # Columns travel under their positions, because Arrow functions cannot take every name that a table may have.
+    numbered = rows.toDF(*(f"column_{position}" for position in range(len(rows.columns))))
+    text = numbered.columns[[name.lower() for name in rows.columns].index("text")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches, text):
+            yield part.filter(keep(part[text].fill_null("")))
+        _release_memory()
+
+    return numbered.mapInArrow(run, numbered.schema).toDF(*rows.columns)
+
+
 def columns_of(part: pa.RecordBatch) -> dict[str, pa.Array]:
     """The columns of a slice by name."""
     return dict(zip(part.schema.names, part.columns))
@@ -91,6 +103,12 @@ def distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, n
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _release_memory() -> None:
+    """A reused worker would otherwise keep the peak of Arrow's allocator and that of the C library."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(batches: Iterator[pa.RecordBatch], bulk: str) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         column = batch[bulk]

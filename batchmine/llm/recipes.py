@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from batchmine.llm.mixing import Mix, cyclic_weights, plan_mix
 from batchmine.llm.packing import pack_documents
-from batchmine.llm.toxicity import ToxicityModel, train_toxicity
+from batchmine.llm.toxicity import ToxicityModel, Training, train_toxicity
 from batchmine.plans.lineage import snapshot
 from batchmine.plans.lookups import lookup
 
@@ -33,19 +33,23 @@ def language_model_held_out() -> Column:
     return in_fold(2, 7)
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Train on the documents marked toxic outside the held-out fold, with all of ``docs`` as unlabelled text.
 
     Documents marked clean serve only to estimate the share of toxic ones. Null labels are ignored,
-    and a document that is marked both ways counts as toxic.
+    and a document that is marked both ways counts as toxic. The bound on confirmed examples is applied
+    to their ids, so that these can be broadcast to the texts however many labels there are.
     """
     usable = labels.where(~toxicity_held_out() & F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     verdicts = usable.groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
     marked = snapshot(verdicts, is_toxic=F.count_if("is_toxic"))
     # Half a toxic and two clean documents are added, so that even no labels at all give a usable, low share.
     prior = (marked.metrics["is_toxic"] + 0.5) / (marked.count + 2.5)
-    texts = docs.select("doc_id", "text")
-    return train_toxicity(lookup(texts, marked.where("is_toxic"), ["doc_id"], "left_semi"), texts, prior)
+    texts, toxic = docs.select("doc_id", "text"), marked.where("is_toxic")
+    if toxic.count > training.max_confirmed:
+        present = lookup(docs.select("doc_id"), toxic, ["doc_id"], "left_semi").distinct()
+        toxic = snapshot(present.orderBy(F.xxhash64("doc_id")).limit(training.max_confirmed))
+    return train_toxicity(lookup(texts, toxic, ["doc_id"], "left_semi"), texts, prior, training)
 
 
 def source_mix(docs: DataFrame) -> Mix:

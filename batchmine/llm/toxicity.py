@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchmine.llm.batches import Columns, lists_by_owner, map_slices, map_tasks
-from batchmine.llm.corpus import ROW_KEY, attach, named, row_key, whole_text
+from batchmine.llm.batches import Columns, filter_texts, lists_by_owner, map_slices, map_tasks
+from batchmine.llm.corpus import whole_text
 from batchmine.llm.pu_learning import Examples, fit, sigmoid
 from batchmine.llm.word_features import all_features, listed_features
 from batchmine.plans.lineage import Measured, snapshot
@@ -109,25 +109,18 @@ def train_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id`` and ``score``, from the text alone. A null or empty text gets the model's lowest score."""
-    return _scores(docs, model).select("doc_id", "score")
-
-
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, with all their columns."""
-    toxic = _scores(docs, model).where(F.col("score") >= threshold)
-    rejected = toxic.groupBy(*ROW_KEY).agg(F.max("score").alias("score"))
-    joined = attach(docs, snapshot(rejected), row_key())
-    return joined.where(joined["score"].isNull()).with_columns()
-
-
-def _scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_slices(
-        docs.select(*named(row_key()), "doc_id", whole_text()),
+        docs.select("doc_id", whole_text()),
         lambda part: {"score": model.probabilities(part["text"])},
-        "row_id bigint, row_version bigint, doc_id bigint, score double",
+        "doc_id bigint, score double",
     )
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows that score below the threshold, with all their columns. Each is judged where it is read."""
+    return filter_texts(docs, lambda texts: model.probabilities(texts) < threshold)
+
+
 def _bounded_sample(docs: DataFrame, limit: int) -> Measured:
     drawn = snapshot(docs.select(F.xxhash64("doc_id", "text").alias("draw"), whole_text()))
     return drawn if drawn.count <= limit else snapshot(drawn.rows.where(F.pmod("draw", F.lit(drawn.count)) < limit))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from batchmine.llm import queries, recipes
 from batchmine.llm.pu_learning import Examples, non_negative_risk
-from batchmine.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
+from batchmine.llm.toxicity import ToxicityModel, Training, drop_toxic, score_toxicity, train_toxicity
 from batchmine.llm.word_features import all_features
 from tests.llm.samples import ODD_DOCUMENTS, prose, read_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 # Nonsense words that stand for insults in these tests.
 INSULTS = ["grxwump", "Flyxdrop", "QUAZZLE!"]
@@ -62,6 +62,21 @@ def test_without_evidence_every_text_gets_the_prior(documents, confirmed, unlabe
     assert drop_toxic(documents([]), model).collect() == []
 
 
+def test_dropping_is_one_pass_without_a_shuffle(documents, as_if_huge):
+    model = ToxicityModel(pa.array(["grxwump "]), np.array([9.0]), -3.0)
+    docs = documents([(1, "a grxwump"), (1, "fine"), (1, "fine"), (None, None)]).withColumn("a.`b", F.array("doc_id"))
+    kept = drop_toxic(docs, model)
+    assert kept.dtypes == docs.dtypes and kept.collect() == docs.collect()[1:]
+    assert "Exchange" not in final_plan(kept)
+
+
+def test_the_bound_on_confirmed_examples_is_not_spent_on_labels_without_a_document(documents, table):
+    marks = [(n, int(n % 5 == 0)) for n in range(20_000)]
+    model = recipes.toxicity_model(documents(corpus(900)), table("doc_id bigint, toxic int", marks), Training(60))
+    fresh = corpus(100, first_id=1000)
+    assert_same_rows(drop_toxic(documents(fresh), model).select("doc_id"), [(n,) for n, _ in fresh if n % 5])
+
+
 def test_labels_of_held_out_documents_change_nothing(documents, table):
     docs = documents(corpus(300))
     marks = [(n, int(n % 5 == 0)) for n in range(200)]
