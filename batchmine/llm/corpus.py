@@ -54,6 +54,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def without_places(items: Column, places: Column) -> Column:
+    """An array that is not empty, without the items at ``places``, counted from 0. Takes linear time."""
+    return F.transform(F.array_except(F.sequence(F.lit(0), F.size(items) - 1), places), lambda place: items[place])
+
+
 @dataclass(frozen=True)
 class Attached:
     """Rows left-joined to a table whose columns are out of the way of their own. ``self[name]`` is such a column."""

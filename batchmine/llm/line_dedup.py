@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchmine.llm.corpus import ROW_KEY, attach, let, named, row_key
+from batchmine.llm.corpus import ROW_KEY, attach, let, named, row_key, without_places
 from batchmine.llm.edit_distance import (
     MAX_LIMIT,
     banded_distance,
@@ -94,12 +94,8 @@ def remove_repeated_lines(
     removals = repeats.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
     joined = attach(docs, snapshot(removals), row_key())
     removed = joined["line_nos"]
-
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
-
-    text = F.when(removed.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
+    remaining = let(F.split("text", "\n"), lambda lines: F.array_join(without_places(lines, removed), "\n"))
+    text = F.when(removed.isNull(), F.col("text")).otherwise(remaining)
     report = {removed_column: F.coalesce(removed, F.array())} if removed_column else {}
     return joined.with_columns(text=text, **report)
 

@@ -4,12 +4,13 @@ The pages of a host are merged into one tree: boxes that are reached by the same
 are one node. What a site's template supplies looks and reads the same on every page, while articles
 vary, so a node's importance is the entropy of its presentation and of its content. The tree exists
 only as a table of nodes, keyed by a hash of host and path, so no task ever holds a whole host.
+Markup is never shuffled: the tree is built from hashes, and only the places of the blocks that it
+rejects are joined back to the parsed pages.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 import xxhash
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchmine.llm.batches import Columns, map_slices
-from batchmine.llm.corpus import ROW_KEY, attach, named, row_key, whole_text
-from batchmine.llm.page_tree import Page, parse_page
+from batchmine.llm.corpus import ROW_KEY, attach, named, row_key, whole_text, without_places
+from batchmine.llm.page_tree import Box, Page, parse_page
 from batchmine.plans.lineage import snapshot
 from batchmine.plans.lookups import lookup
 
@@ -29,8 +30,10 @@ _ATTENUATION = 0.9
 _DIGITS = b"0123456789"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _OUTLINE = (
-    "row_id bigint, row_version bigint, node bigint, style bigint, blocks array<struct<block: bigint, chars: int>>"
+    "row_id bigint, row_version bigint, node bigint, style bigint, blocks array<struct<block: bigint, chars: int>>, "
+    "prior double, places array<int>"
 )
+_CANDIDATES = "row_id bigint, row_version bigint, page_id bigint, url string, candidates array<string>"
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
@@ -47,25 +50,19 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     """
     key = row_key("page_id", "url", "html")
     keyed = pages.select(*named(key), "page_id", "url", _host().alias("host"), whole_text("html"))
-    outlines = map_slices(keyed.where("host != ''").select(*ROW_KEY, "host", "html"), _outline, _OUTLINE, bulk="html")
-    boxes = snapshot(outlines.distinct()).rows
-
-    known = lookup(boxes.select(*ROW_KEY, "node"), snapshot(style_tree(boxes)), ["node"])
-    per_page = known.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("node", "presentation", "content")).alias("nodes"))
-    columns = ["node", "presentation", "content"]
-    nodes = snapshot(per_page.select(*ROW_KEY, *(F.col(f"nodes.{name}") for name in columns)))
-    joined = attach(keyed, nodes, {name: F.col(name) for name in ROW_KEY})
-
-    def extract(part: pa.RecordBatch) -> Columns:
-        texts = []
-        for host, markup, *nodes in zip(*(part[name].to_pylist() for name in ["host", "html", *columns])):
-            page = parse_page(markup)
-            importances = {node: rest for node, *rest in zip(*(values or [] for values in nodes))}
-            texts.append(_text(page, host, importances, min_importance) or _text(page, host, {}, min_importance))
-        return {"text": texts}
-
-    judged = joined.with_columns(**{name: joined[name] for name in columns}).drop(*ROW_KEY)
-    extracted = map_slices(judged, extract, "page_id bigint, url string, text string", bulk="html")
+    hosted = keyed.where("host != ''").select(*ROW_KEY, "host", "html")
+    outlines = map_slices(hosted, lambda part: _outline(part, min_importance), _OUTLINE, bulk="html")
+    removals = snapshot(_template_blocks(snapshot(outlines.distinct()).rows, min_importance))
+
+    def candidates(part: pa.RecordBatch) -> Columns:
+        parsed = map(parse_page, part["html"].to_pylist())
+        return {"candidates": [[text for _, text in _candidates(page, min_importance)] for page in parsed]}
+
+    blocks = map_slices(keyed.drop("host"), candidates, _CANDIDATES, bulk="html")
+    joined = attach(blocks, removals, {name: F.col(name) for name in ROW_KEY})
+    everything, removed = F.col("candidates"), joined["places"]
+    kept = F.when(F.array_size(removed) < F.size(everything), without_places(everything, removed)).otherwise(everything)
+    extracted = joined.rows.select("page_id", "url", F.array_join(kept, "\n\n").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -101,6 +98,14 @@ def style_tree(boxes: DataFrame) -> DataFrame:
     )
 
 
+def _template_blocks(boxes: DataFrame, min_importance: float) -> DataFrame:
+    """For each page that loses candidate blocks to its host's tree: the row key and their ``places``."""
+    open_to_doubt = boxes.where(F.size("places") > 0).select(*ROW_KEY, "node", "prior", "places")
+    importance = F.col("prior") * (1 - (1 - F.col("presentation")) * (1 - F.col("content")))
+    rejected = lookup(open_to_doubt, snapshot(style_tree(boxes)), ["node"]).where(importance < min_importance)
+    return rejected.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("places")).alias("places"))
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
 
@@ -118,27 +123,34 @@ def _node_ids(page: Page, host: str) -> list[int]:
     return ids
 
 
-def _outline(part: pa.RecordBatch) -> Columns:
-    """A row per box, with hashes in place of texts. Digits are ignored, so dates and counters do not make text new."""
-    rows, nodes, styles, blocks = [], [], [], []
+def _prior(box: Box) -> float:
+    """The most importance that a box can have, by its markup alone."""
+    return 0.0 if box.is_furniture else 1 - box.link_chars / max(box.chars, 1)
+
+
+def _candidates(page: Page, min_importance: float) -> list[tuple[int, str]]:
+    """The blocks that stay unless the tree rejects their box."""
+    return [(index, text) for index, text in page.blocks if _prior(page.boxes[index]) >= min_importance]
+
+
+def _outline(part: pa.RecordBatch, min_importance: float) -> Columns:
+    """A row per box, with hashes in place of texts, and the places of its blocks among the page's candidates.
+
+    Digits are ignored, so dates and counters do not make text new.
+    """
+    rows, nodes, styles, blocks, priors, places = [], [], [], [], [], []
     for row, (host, markup) in enumerate(zip(part["host"].to_pylist(), part["html"].to_pylist())):
         page = parse_page(markup)
-        held = [Counter() for _ in page.boxes]
+        held, own_places = [Counter() for _ in page.boxes], [[] for _ in page.boxes]
         for index, text in page.blocks:
             held[index][_hash(text.encode().translate(None, _DIGITS))] += len(text)
+        for place, (index, _) in enumerate(_candidates(page, min_importance)):
+            own_places[index].append(place)
         rows += [row] * len(page.boxes)
         nodes += _node_ids(page, host)
         styles += [_hash("/".join(box.style).encode()) for box in page.boxes]
         blocks += [list(chars.items()) for chars in held]
+        priors += map(_prior, page.boxes)
+        places += own_places
     key = {name: part[name].take(pa.array(rows, pa.int32())) for name in ROW_KEY}
-    return {**key, "node": nodes, "style": styles, "blocks": blocks}
-
-
-def _text(page: Page, host: str, importances: Mapping[int, Sequence[float]], min_importance: float) -> str:
-    """Join the blocks of the boxes that are important by their presentation or their content."""
-    is_kept = []
-    for box, node in zip(page.boxes, _node_ids(page, host)):
-        presentation, content = importances.get(node, (0.0, 1.0))
-        prior = 0.0 if box.is_furniture else 1 - box.link_chars / max(box.chars, 1)
-        is_kept.append(prior * (1 - (1 - presentation) * (1 - content)) >= min_importance)
-    return "\n\n".join(text for index, text in page.blocks if is_kept[index])
+    return {**key, "node": nodes, "style": styles, "blocks": blocks, "prior": priors, "places": places}
