@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from batchmine.llm.batches import Columns, bytes_of, columns_of, map_tasks
 from batchmine.llm.corpus import ROW_KEY, named, row_key, whole_text
 from batchmine.llm.groups import Groups
+from batchmine.llm.sieve import sift
 from batchmine.plans.lineage import Measured, snapshot
 from batchmine.plans.lookups import lookup
 
@@ -111,7 +112,8 @@ def _with_differences(suspects: Measured, texts: DataFrame, chunk_bytes: int) ->
     Chunks stream through an aggregation that compares their bytes, first inside each task, so even
     a huge group of copies sends only one copy of a chunk per task.
     """
-    chunks = _chunks(lookup(texts, suspects.select(*ROW_KEY, "fingerprint"), ROW_KEY), chunk_bytes)
+    wanted = suspects.select(*ROW_KEY, "fingerprint")
+    chunks = _chunks(lookup(sift(texts, wanted, ROW_KEY), wanted, ROW_KEY), chunk_bytes)
     place = [*_MATCH, "offset"]
     variants = chunks.select(*place, "chunk").distinct()
     disputed = snapshot(variants.groupBy(*place).count().where("count > 1").drop("count"))

@@ -21,6 +21,7 @@ from batchmine.llm.edit_distance import (
     segment_keys,
     sketches_allow,
 )
+from batchmine.llm.sieve import sift
 from batchmine.operators.joins import repartition_join
 from batchmine.plans.lineage import Measured, snapshot
 from batchmine.plans.lookups import lookup
@@ -71,7 +72,8 @@ def match_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
     lines = _lines(docs)
     keys = F.when(F.col("length") >= min_chars, segment_keys(F.col("line"), F.col("length"), max_edits))
     occurrences = snapshot(lines.select(*_PLACE, *LINE, keys.alias("keys"))).rows
-    suspects = lookup(lines, _sharing_a_segment(occurrences, max_edits), ["line_hash"], "left_semi", occurrences)
+    sharing = _sharing_a_segment(occurrences, max_edits)
+    suspects = lookup(sift(lines, sharing, ["line_hash"]), sharing, ["line_hash"], "left_semi", occurrences)
     distinct = suspects.select(*LINE, "line", "length").distinct()
     texts = snapshot(distinct.withColumns({"keys": keys, "sketch": bigram_sketch(F.col("line"))}))
     return LineMatches(occurrences.drop("keys"), _verified(_candidates(texts.rows, max_edits), texts, max_edits))
