@@ -1,8 +1,9 @@
 """Estimates betweenness from the shortest paths out of sampled sources (Brandes and Pich, 2007).
 
-A batch of sources, called origins, is searched at once. A level of the search has one row per vertex,
-with an amount for each origin that is exactly that far away and a bit mask of those origins. Path
-counts flow outwards from level to level, and each vertex's share of the paths then flows back.
+A batch of sources, called origins, is searched at once. Path counts flow outwards from level to level,
+and each vertex's share of the paths then flows back. A level has rows ``(id, team, mask, amounts)``
+with one lane for each origin of a team: a bit that says whether the vertex is exactly that far from
+the origin, and an amount that is 0 if it is not. One message thus serves a whole team.
 """
 
 from __future__ import annotations
@@ -11,16 +12,17 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchmine.functions.draws import DEFAULT_SEED
 from batchmine.operators.graph.adjacency import Adjacency, adjacency
 from batchmine.operators.graph.edges import is_loop, source_vertices, vertex_ids
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
-from batchmine.plans.lookups import lookup
 from batchmine.plans.small import local_table
 
+_LANES = 32
+_KEY = ["id", "team"]
 _STANDARD_ERRORS = 3.5
 # Sources that a sample has missed show no variance. So it must be large enough to expect this many
 # hits in any set of sources that could move an estimate by the absolute tolerance.
@@ -53,11 +55,10 @@ def approx_betweenness(
     shuffled, used, per_origin = sources.rows.orderBy(F.xxhash64(F.lit(seed), "id"), "id"), 0, []
     reversed_pairs = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     with adjacency(pairs) as outwards, adjacency(reversed_pairs) as inwards:
-        search = _Search(outwards, inwards, math.ceil(batch / 64))
         while used < sources.count and not _is_precise(sums, per_origin, used, sources.count, tolerance):
             origins = [row.id for row in shuffled.offset(used).limit(batch).collect()]
-            levels = search.count_paths(origins)
-            gathered = reduce(DataFrame.union, search.share_paths(levels), sums.rows).groupBy("id")
+            levels = _count_paths(outwards, origins)
+            gathered = reduce(DataFrame.union, _share_paths(inwards, levels), sums.rows).groupBy("id")
             sums = checkpoint(gathered.agg(F.sum("total").alias("total"), F.sum("squares").alias("squares")))
             per_origin += _inner_vertices_per_origin(levels)
             used += len(origins)
@@ -65,69 +66,57 @@ def approx_betweenness(
     return sums.rows.select("id", F.least(estimate, F.lit(1.0)).alias("estimated_betweenness"))
 
 
-@dataclass(frozen=True)
-class _Search:
-    """Levels are rows ``(id, origins, amounts, mask)``, in which a mask takes ``words`` 64-bit numbers."""
-
-    outwards: Adjacency
-    inwards: Adjacency
-    words: int
-
-    def count_paths(self, origins: list[int]) -> list[Measured]:
-        """The levels from distance 0 on. An amount is the number of shortest paths from its origin."""
-        starts = [(vertex, origin, 1.0) for origin, vertex in enumerate(origins)]
-        schema = "id bigint, origin int, amount double"
-        level = seen = self._level(local_table(self.outwards.edges.sparkSession, starts, schema))
-        levels = []
-        while level.count:
-            levels.append(level)
-            arrivals = _relay(self.outwards, level, seen, marked=False).groupBy("id", "origin")
-            level = self._level(arrivals.agg(F.sum("amount").alias("amount")))
-            masks = seen.rows.select("id", "mask").union(level.rows.select("id", "mask"))
-            merged = F.array(*(F.bit_or(F.col("mask")[word]) for word in range(self.words)))
-            seen = checkpoint(masks.groupBy("id").agg(merged.alias("mask")))
-        return levels
-
-    def share_paths(self, levels: list[Measured]) -> list[DataFrame]:
-        """Per level ``(id, total, squares)``: sums over the origins of the paths' shares that pass the vertex."""
-        passed, beyond = [], None
-        for level in reversed(levels[1:]):
-            own = level.rows.selectExpr("id", "inline(arrays_zip(origins, amounts)) AS (origin, paths)", "0D AS amount")
-            if beyond:
-                both = own.unionByName(_relay(self.inwards, beyond, level, marked=True), allowMissingColumns=True)
-                own = both.groupBy("id", "origin").agg(F.max("paths").alias("paths"), F.sum("amount").alias("amount"))
-            shares = own.selectExpr("id", "origin", "paths * amount AS share", "1 / paths + amount AS amount")
-            beyond = self._level(shares, F.expr("sum(share) AS total"), F.expr("sum(share * share) AS squares"))
-            passed.append(beyond.rows.select("id", "total", "squares"))
-        return passed
-
-    def _level(self, rows: DataFrame, *aggregates: Column) -> Measured:
-        """Store ``(id, origin, amount)`` as one row per vertex, which has at most a batch of origins."""
-        words = (f"bit_or(if(origin >> 6 = {word}, 1L << (origin & 63), 0L))" for word in range(self.words))
-        entries = F.collect_list(F.struct("origin", "amount")).alias("entries")
-        packed = rows.groupBy("id").agg(entries, F.array(*map(F.expr, words)).alias("mask"), *aggregates)
-        lists = {"origins": F.col("entries.origin"), "amounts": F.col("entries.amount")}
-        return checkpoint(packed.withColumns(lists).drop("entries"))
-
-
-def _relay(graph: Adjacency, senders: Measured, masks: Measured, marked: bool) -> DataFrame:
-    """Send a level's amounts one hop, to the vertices whose mask has or lacks the origin: ``(id, origin, amount)``."""
-    sent = graph.send(senders.rows).selectExpr("dst AS id", "origins", "amounts")
-    return (
-        lookup(sent, masks.select("id", "mask"), ["id"], "inner" if marked else "left")
-        .selectExpr("id", "mask", "amounts", "posexplode(origins) AS (place, origin)")
-        .where(f"coalesce(bit_get(mask[origin >> 6], origin & 63), 0) = {int(marked)}")
-        .selectExpr("id", "origin", "amounts[place] AS amount")
-    )
-
-
-def _inner_vertices_per_origin(levels: list[Measured]) -> list[int]:
+def _count_paths(graph: Adjacency, origins: list[int]) -> list[DataFrame]:
+    """The levels from distance 0 on. An amount is the number of shortest paths from its origin."""
+    lanes = [(vertex, *divmod(number, _LANES)) for number, vertex in enumerate(origins)]
+    starts = local_table(graph.edges.sparkSession, lanes, "id bigint, team int, lane int")
+    one_path = f"transform(sequence(0, {_LANES - 1}), other -> double(other = lane)) AS amounts"
+    level, levels = checkpoint(starts.selectExpr(*_KEY, "1L << lane AS mask", one_path)), []
+    seen = level.rows.selectExpr(*_KEY, "mask AS seen")
+    while level.count:
+        levels.append(level.rows)
+        arrived = _relay(graph, level.rows).join(seen.hint("merge"), _KEY, "left")
+        fresh = arrived.selectExpr(*_KEY, "mask & ~coalesce(seen, 0) AS mask", "amounts").where("mask != 0")
+        first_arrivals = F.expr("transform(amounts, (amount, lane) -> if(bit_get(mask, lane) = 1, amount, 0D))")
+        level = checkpoint(fresh.withColumn("amounts", first_arrivals))
+        masks = seen.union(level.rows.select(*_KEY, "mask"))
+        # A checkpoint would pass on Spark's size estimate, which the join above squares at every level.
+        seen = snapshot(masks.groupBy(*_KEY).agg(F.bit_or("seen").alias("seen"))).rows
+    return levels
+
+
+def _share_paths(reversed_graph: Adjacency, levels: list[DataFrame]) -> list[DataFrame]:
+    """Per level ``(id, total, squares)``: sums over a team's origins of the paths' shares that pass the vertex."""
+    passed, beyond = [], levels[-1].limit(0)
+    for level in reversed(levels[1:]):
+        returned = _relay(reversed_graph, beyond).selectExpr(*_KEY, "amounts AS returned")
+        joined = level.join(returned.hint("merge"), _KEY, "left")
+        shares = joined.withColumn("returned", F.expr(f"coalesce(returned, array_repeat(0D, {_LANES}))")).selectExpr(
+            *_KEY,
+            "mask",
+            "zip_with(amounts, returned, (paths, back) -> if(paths > 0, 1 / paths + back, 0D)) AS amounts",
+            "zip_with(amounts, returned, (paths, back) -> paths * back) AS shares",
+        )
+        sums = {
+            "total": F.expr("aggregate(shares, 0D, (so_far, share) -> so_far + share)"),
+            "squares": F.expr("aggregate(shares, 0D, (so_far, share) -> so_far + share * share)"),
+        }
+        beyond = checkpoint(shares.withColumns(sums).drop("shares")).rows
+        passed.append(beyond.select("id", "total", "squares"))
+    return passed
+
+
+def _relay(graph: Adjacency, level: DataFrame) -> DataFrame:
+    """Send a level one hop, and add up what arrives lane by lane, first inside each task."""
+    amounts = F.expr(f"array({', '.join(f'sum(amounts[{lane}])' for lane in range(_LANES))}) AS amounts")
+    return graph.send(level).groupBy(F.col("dst").alias("id"), "team").agg(F.bit_or("mask").alias("mask"), amounts)
+
+
+def _inner_vertices_per_origin(levels: list[DataFrame]) -> list[int]:
     """What each origin adds to the sum of all shares: a target ``d`` hops away lies behind ``d - 1`` vertices."""
-    behind = [
-        level.rows.select(F.explode("origins").alias("origin"), F.lit(max(hops - 1, 0)).alias("behind"))
-        for hops, level in enumerate(levels)
-    ]
-    return [total for _, total in reduce(DataFrame.union, behind).groupBy("origin").sum("behind").collect()]
+    numbered = (level.withColumn("behind", F.lit(max(hops - 1, 0))) for hops, level in enumerate(levels))
+    lanes = reduce(DataFrame.union, numbered).selectExpr("team", "behind", "posexplode(amounts) AS (lane, paths)")
+    return [total for *_, total in lanes.where("paths > 0").groupBy("team", "lane").sum("behind").collect()]
 
 
 def _scale(vertices: int, used: int, sources: int) -> float:

@@ -25,6 +25,11 @@ def test_a_tight_tolerance_takes_further_batches_until_the_result_is_exact(table
     assert dict(rows_of(found)) == pytest.approx(brute_force.betweenness(pairs))
 
 
+def test_a_chain_is_followed_to_its_end(table):
+    found = approx_betweenness(table(EDGES, [(n, n + 1) for n in range(29)]))
+    assert_same_rows(found, [(n, n * (29 - n) / (30 * 29)) for n in range(30)])
+
+
 @pytest.mark.parametrize("pairs", [[], [(1, 1)]])
 def test_graphs_without_paths(table, pairs):
     assert rows_of(approx_betweenness(table(EDGES, pairs))) == [(src, 0.0) for src, _ in pairs]
