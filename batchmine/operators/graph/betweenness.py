@@ -1,7 +1,11 @@
-"""Estimates betweenness from the shortest paths out of sampled sources (Brandes and Pich, 2007).
+"""Estimates betweenness from a sample of the network's shortest paths.
 
-A batch of sources, called origins, is searched at once. Path counts flow outwards from level to level,
-and each vertex's share of the paths then flows back. A level has rows ``(id, team, mask, amounts)``
+A sample of pairs is cheapest, because a search from both ends sees only a small part of the network.
+But where few pairs are connected it says little about the sum of all shares, and then whole searches
+out of sampled sources take over (Brandes and Pich, 2007).
+
+A batch of such sources, called origins, is searched at once. Path counts flow outwards from level to
+level, and each vertex's share of the paths then flows back. A level has rows ``(id, team, mask, amounts)``
 with one lane for each origin of a team: a bit that says whether the vertex is exactly that far from
 the origin, and an amount that is 0 if it is not. One message thus serves a whole team.
 """
@@ -9,6 +13,7 @@ the origin, and an amount that is 0 if it is not. One message thus serves a whol
 from __future__ import annotations
 
 import math
+import random
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 from batchmine.functions.draws import DEFAULT_SEED
 from batchmine.operators.graph.adjacency import Adjacency, adjacency
 from batchmine.operators.graph.edges import is_loop, source_vertices, vertex_ids
+from batchmine.operators.graph.routes import route_shares
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
 from batchmine.plans.small import local_table
 
@@ -27,6 +33,10 @@ _STANDARD_ERRORS = 3.5
 # Sources that a sample has missed show no variance. So it must be large enough to expect this many
 # hits in any set of sources that could move an estimate by the absolute tolerance.
 _EXPECTED_HITS = 5
+# The chance that a sample of pairs puts a given vertex outside the tolerance.
+_RISK = 1e-6
+# The pairs of a sample are listed by the submitting process. A tolerance that needs more is met by sources.
+_MOST_PAIRS = 100_000
 
 
 @dataclass(frozen=True)
@@ -44,17 +54,65 @@ def approx_betweenness(
     """Each vertex's share of the shortest directed paths between other vertices: ``(id, estimated_betweenness)``.
 
     Shares are summed over all ordered pairs and divided by ``N * (N - 1)``. Loops and repeated edges
-    change nothing. Batches of sources are searched, each to its full depth, until the standard errors
-    are well within the tolerance, or until all sources are used and the result is exact.
+    change nothing, and paths may have any length. As many pairs are drawn as the tolerance of a single
+    estimate needs. If they leave the sum in doubt, batches of sources are searched until all standard
+    errors are well within the tolerance. The result is exact once all pairs or all sources are used.
     """
     if batch < 1 or tolerance.absolute <= 0:
         raise ValueError("The batch size and the absolute tolerance must be positive")
-    pairs = snapshot(edges.where(~is_loop()).select("src", "dst").distinct())
-    sums = checkpoint(vertex_ids(edges).selectExpr("id", "0D AS total", "0D AS squares"))
-    sources = checkpoint(source_vertices(pairs.rows))
+    links = snapshot(edges.where(~is_loop()).select("src", "dst").distinct())
+    vertices, sources = checkpoint(vertex_ids(edges)), checkpoint(source_vertices(links.rows))
+    sums = _from_pairs(links, sources, tolerance, seed)
+    if sums is None:
+        sums = _from_sources(links, vertices, sources, tolerance, batch, seed)
+    estimate = F.least(F.sum("total") / max(vertices.count * (vertices.count - 1), 1), F.lit(1.0))
+    everyone = vertices.rows.selectExpr("id", "0D AS total").union(sums)
+    return everyone.groupBy("id").agg(estimate.alias("estimated_betweenness"))
+
+
+def _from_pairs(links: Measured, sources: Measured, tolerance: Tolerance, seed: int) -> DataFrame | None:
+    """``(id, total)``, estimated sums of shares over all pairs, or None if sampled pairs cannot meet the tolerance."""
+    targets = checkpoint(links.rows.selectExpr("dst AS id").distinct())
+    population = sources.count * targets.count
+    size = min(_pairs_needed(tolerance), population)
+    if not 0 < size <= _MOST_PAIRS:
+        return None
+    shares = snapshot(route_shares(links.rows, _draw_pairs(sources, targets, size, seed))).rows
+    per_pair = [total for _, total in shares.groupBy("pair").sum("share").collect()]
+    if size < population and not _is_sum_precise(per_pair, size, population, tolerance):
+        return None
+    return shares.select("id", (F.col("share") * (population / size)).alias("total"))
+
+
+def _pairs_needed(tolerance: Tolerance) -> int:
+    """The sample that Bernstein's inequality asks for at the least favourable true value, whatever the network."""
+    values = [0.0, *(0.99**step for step in range(2000))]
+    errors = [tolerance.absolute + tolerance.relative * value for value in values]
+    worst = max(2 * (value + error / 3) / error**2 for value, error in zip(values, errors))
+    return max(math.ceil(worst * math.log(2 / _RISK)), 2)
+
+
+def _draw_pairs(sources: Measured, targets: Measured, size: int, seed: int) -> list[tuple[int, int]]:
+    """Different pairs, all equally likely. Their ends are drawn as numbers, and only those get a vertex."""
+    generator, drawn, ends = random.Random(seed), set(), []
+    while len(drawn) < size:
+        drawn.add((generator.randrange(sources.count), generator.randrange(targets.count)))
+    for side, (vertices, numbers) in enumerate(zip((sources, targets), zip(*sorted(drawn)))):
+        distinct = sorted(set(numbers))
+        chosen = vertices.rows.orderBy(F.xxhash64(F.lit(seed), F.lit(side), "id"), "id").limit(len(distinct)).collect()
+        vertex_of = {number: row.id for number, row in zip(distinct, chosen)}
+        ends.append([vertex_of[number] for number in numbers])
+    return list(zip(*ends))
+
+
+def _from_sources(
+    links: Measured, vertices: Measured, sources: Measured, tolerance: Tolerance, batch: int, seed: int
+) -> DataFrame:
+    """``(id, total)``, estimated sums of shares over all pairs, from as many batches of sources as it takes."""
+    sums = vertices.select("id", F.expr("0D AS total"), F.expr("0D AS squares"))
     shuffled, used, per_origin = sources.rows.orderBy(F.xxhash64(F.lit(seed), "id"), "id"), 0, []
-    reversed_pairs = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    with adjacency(pairs) as outwards, adjacency(reversed_pairs) as inwards:
+    reversed_links = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    with adjacency(links) as outwards, adjacency(reversed_links) as inwards:
         while used < sources.count and not _is_precise(sums, per_origin, used, sources.count, tolerance):
             origins = [row.id for row in shuffled.offset(used).limit(batch).collect()]
             levels = _count_paths(outwards, origins)
@@ -62,8 +120,7 @@ def approx_betweenness(
             sums = checkpoint(gathered.agg(F.sum("total").alias("total"), F.sum("squares").alias("squares")))
             per_origin += _inner_vertices_per_origin(levels)
             used += len(origins)
-    estimate = F.col("total") * _scale(sums.count, used, sources.count)
-    return sums.rows.select("id", F.least(estimate, F.lit(1.0)).alias("estimated_betweenness"))
+    return sums.rows.select("id", (F.col("total") * (sources.count / max(used, 1))).alias("total"))
 
 
 def _count_paths(graph: Adjacency, origins: list[int]) -> list[DataFrame]:
@@ -119,20 +176,22 @@ def _inner_vertices_per_origin(levels: list[DataFrame]) -> list[int]:
     return [total for *_, total in lanes.where("paths > 0").groupBy("team", "lane").sum("behind").collect()]
 
 
-def _scale(vertices: int, used: int, sources: int) -> float:
-    """Turns a sum over ``used`` of the sources into a share of all ordered pairs."""
-    return sources / (used * vertices * (vertices - 1)) if used else 0.0
+def _width(used: int, population: int) -> float:
+    """Turns the root of a sample's squared deviations into the margin of its sum, for draws without replacement."""
+    return _STANDARD_ERRORS * math.sqrt((1 - used / population) * used / (used - 1))
+
+
+def _is_sum_precise(amounts: list[float], used: int, population: int, tolerance: Tolerance) -> bool:
+    """Whether the sum of ``used`` draws is within tolerance. Draws of 0 need not be listed, but alone prove nothing."""
+    total, squares = sum(amounts), sum(each * each for each in amounts)
+    margin = _width(used, population) * math.sqrt(max(squares - total * total / used, 0))
+    return bool(amounts) and margin <= tolerance.of_sum * (total - margin)
 
 
 def _is_precise(sums: Measured, per_origin: list[int], used: int, sources: int, tolerance: Tolerance) -> bool:
-    """Whether the sum and every single estimate are within tolerance, for a sample drawn without replacement."""
-    if used < max(2, _EXPECTED_HITS / tolerance.absolute):
-        return False
-    width = _STANDARD_ERRORS * math.sqrt((1 - used / sources) * used / (used - 1))
-    total, squares = sum(per_origin), sum(each * each for each in per_origin)
-    margin = width * math.sqrt((squares * used - total * total) / used)
-    if margin > tolerance.of_sum * (total - margin):
+    """Whether the sum and every single estimate are within tolerance after ``used`` of the sources."""
+    if used < max(2, _EXPECTED_HITS / tolerance.absolute) or not _is_sum_precise(per_origin, used, sources, tolerance):
         return False
-    margins = width * F.expr(f"sqrt(greatest(squares - total * total / {used}, 0))")
-    allowed = tolerance.absolute / _scale(sums.count, used, sources) + tolerance.relative * (F.col("total") - margins)
-    return sums.rows.where(margins > allowed).isEmpty()
+    margins = _width(used, sources) * F.expr(f"sqrt(greatest(squares - total * total / {used}, 0))")
+    absolute = tolerance.absolute * sums.count * (sums.count - 1) * used / sources
+    return sums.rows.where(margins > absolute + tolerance.relative * (F.col("total") - margins)).isEmpty()

@@ -1,10 +1,13 @@
-"""Sampled betweenness is exact once all sources are used, and within its tolerance before that."""
+"""Sampled betweenness is exact once all pairs or sources are used, and within its tolerance before that."""
 
 import random
 
 import pytest
 
+from batchmine.operators.graph import routes
 from batchmine.operators.graph.betweenness import Tolerance, approx_betweenness
+from batchmine.operators.graph.routes import route_shares
+from batchmine.plans.lineage import snapshot
 from batchmine.queries import network
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -25,6 +28,34 @@ def test_a_tight_tolerance_takes_further_batches_until_the_result_is_exact(table
     assert dict(rows_of(found)) == pytest.approx(brute_force.betweenness(pairs))
 
 
+def test_searches_from_both_ends_of_all_pairs_give_the_exact_result(table, as_if_huge):
+    choose = random.Random(4).randrange
+    pairs = [(choose(40), choose(40)) for _ in range(170)]
+    assert dict(rows_of(approx_betweenness(table(EDGES, pairs)))) == pytest.approx(brute_force.betweenness(pairs))
+
+
+def test_searches_meet_at_a_hub_without_following_its_edges(table, monkeypatch):
+    steps = []
+
+    def counting(rows, **metrics):
+        stored = snapshot(rows, **metrics)
+        steps.append(stored.count if "previous" in rows.columns else 0)
+        return stored
+
+    monkeypatch.setattr(routes, "snapshot", counting)
+    star = table(EDGES, [*brute_force.both_ways((0, n) for n in range(1, 2000)), (2, 5000)])
+    found = route_shares(star, [(1, 5000), (3, 3), (4, 0), (5000, 1), (-1, 2)])
+    assert_same_rows(found, [(0, 0, 1.0), (0, 2, 1.0)])
+    assert 0 < sum(steps) < 10
+
+
+def test_a_network_of_islands_is_estimated_from_sources(table):
+    islands = [(3 * n + step, 3 * n + step + 1) for n in range(400) for step in range(2)]
+    found = dict(rows_of(approx_betweenness(table(EDGES, islands))))
+    assert sum(found.values()) == pytest.approx(400 / (1200 * 1199), rel=0.1)
+    assert all(vertex % 3 == 1 for vertex, estimate in found.items() if estimate)
+
+
 def test_a_chain_is_followed_to_its_end(table):
     found = approx_betweenness(table(EDGES, [(n, n + 1) for n in range(29)]))
     assert_same_rows(found, [(n, n * (29 - n) / (30 * 29)) for n in range(30)])
