@@ -14,6 +14,9 @@ MIN_SIMILARITY = 0.8
 PROSE_PARAGRAPHS = 5000
 
 _PROSE_BYTES = 4000
+# Holds after the break of a line of 40 to 100 characters that stops in mid-sentence, unless a blank line follows.
+_WRAPPED = r"(?<=[^\n]{39}[^.!?\s]\r?\n)(?<![^\n]{100}[^\r\n]\r?\n)[^\S\n]*\S"
+_PARAGRAPH_END = rf"\n(?!{_WRAPPED})"
 
 
 def sample_prose(docs: DataFrame, limit: int = PROSE_PARAGRAPHS) -> DataFrame:
@@ -25,9 +28,12 @@ def sample_prose(docs: DataFrame, limit: int = PROSE_PARAGRAPHS) -> DataFrame:
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Per row: ``doc_id``, its ``license``, all its ``families`` in order, and its ``notices``.
 
-    Paragraphs end at ``\\n`` and are numbered from 0. One is a notice if the model finds that more
-    likely than not. It gets the likeliest family if the ``probability`` reaches the model's floor and
-    its ``similarity`` to a template of the family reaches ``min_similarity``; otherwise it is ``unknown``.
+    Paragraphs end at ``\\n`` and are numbered from 0. File headers wrap their notices, so a line of 40
+    to 100 characters that stops in mid-sentence goes on in the next one, unless that is blank.
+
+    A paragraph is a notice if the model finds that more likely than not. It gets the likeliest family
+    if the ``probability`` reaches the model's floor and its ``similarity`` to a template of the family
+    reaches ``min_similarity``; otherwise it is ``unknown``.
 
     ``license`` is the family of the most probable confirmed notice, the earlier one in a tie; or
     ``unknown`` if no notice is confirmed; or ``none`` without a notice, as for a null or empty
@@ -61,4 +67,4 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
     keyed = docs.select(*named(row_key()), "text")
-    return keyed.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("paragraph_no", "paragraph"))
+    return keyed.select(*ROW_KEY, F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph_no", "paragraph"))

@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 
 from batchmine.llm import queries
@@ -43,6 +45,24 @@ def test_a_family_needs_a_template_to_confirm_it(documents, model):
     assert [scan_licenses(docs, model, similarity).first().license for similarity in (0.5, 0.9)] == ["MIT", "unknown"]
 
 
+def test_a_notice_is_one_paragraph_wherever_a_file_header_wraps_it(documents, model):
+    # Made-up headers around the standard wording of three licences.
+    notices = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+        "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+        "LGPL": "You may link your own programs to it under the terms of the GNU Lesser General Public License.",
+    }
+    headers = [
+        (family, end.join(margin + line for line in textwrap.wrap(notice, width)))
+        for family, notice in notices.items()
+        for width in (55, 65, 72, 80)
+        for margin, end in (("", "\n"), (" * ", "\n"), ("# ", "\r\n"))
+    ]
+    result = scan_licenses(documents(enumerate(text for _, text in headers)), model)
+    expected = [(doc_id, [family], [0]) for doc_id, (family, _) in enumerate(headers)]
+    assert_same_rows(result.selectExpr("doc_id", "families", "notices.paragraph_no"), expected)
+
+
 def test_odd_rows_and_several_notices(documents, model, as_if_huge):
     first, second = "Released under the MIT License.", "Licensed under the Zope Public License"
     both = f"{prose(1, 30_000)}\n\n{first}\n{prose(2, 50)} {second}"
