@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from batchmine.llm.corpus import ROW_KEY, attach, row_key
 from batchmine.plans.lineage import Measured, snapshot
+from batchmine.plans.lookups import lookup
 
 
 @dataclass(frozen=True)
@@ -19,8 +20,9 @@ class Groups:
 
     @classmethod
     def of(cls, members: DataFrame) -> Groups:
-        """Store the members, given one row per distinct document."""
-        return cls(snapshot(members.select(*ROW_KEY, "group", "group_size", "keep_id")))
+        """Store the members, given each distinct document once with its ``doc_id`` and its number of ``rows``."""
+        leads = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("leads")
+        return cls(snapshot(members.select(*ROW_KEY, "group", "group_size", "keep_id", "rows", leads)))
 
     def mark(self, docs: DataFrame) -> DataFrame:
         """Add ``keep_id``, ``group_size`` and ``kept`` to every row. Repeated rows share their verdict."""
@@ -30,8 +32,18 @@ class Groups:
         return joined.with_columns(keep_id=keep_id, group_size=size, kept=keep_id.eqNullSafe(F.col("doc_id")))
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
-        """Exactly one row of each group, even if the id that stays is repeated, and all rows outside the groups."""
-        joined = attach(docs, self.members, row_key())
-        alone = joined.where(joined["group"].isNull())
-        leaders = joined.where(joined["group"].isNotNull() & joined["keep_id"].eqNullSafe(F.col("doc_id")))
-        return alone.with_columns().union(leaders.one_per("group").with_columns())
+        """Of the rows that were grouped: exactly one of each group, and all that belong to none.
+
+        The texts pass one join, to the rows that go. Only if several rows of a group have the id that
+        stays are those fetched apart, to choose one of them.
+        """
+        leading = self.members.rows.where("leads").groupBy("group").agg(F.sum("rows").alias("leaders"))
+        ties = snapshot(leading.where("leaders > 1"))
+        doubtful = lookup(self.members.rows, ties, ["group"], "left").where("NOT leads OR leaders > 1")
+        set_aside = snapshot(doubtful.select(*ROW_KEY, "group", "leads"), leads=F.count_if("leads"))
+        joined = attach(docs, set_aside.select(*ROW_KEY, "leads"), row_key())
+        kept = joined.where(joined["leads"].isNull()).with_columns()
+        if not ties.count:
+            return kept
+        tied = attach(docs, set_aside.where("leads"), row_key())
+        return kept.union(tied.where(tied["leads"]).one_per("group").with_columns())

@@ -51,7 +51,8 @@ class NearDuplicates:
 
     def groups(self) -> Groups:
         """The components with more than one row, ready to be applied to the documents."""
-        return Groups.of(lookup(self.prints, self.components, ["fingerprint"]).dropDuplicates(ROW_KEY))
+        members = lookup(self.prints, self.components, ["fingerprint"]).drop("fingerprint")
+        return Groups.of(members.groupBy(*members.columns).agg(F.count("*").alias("rows")))
 
 
 def near_duplicates(

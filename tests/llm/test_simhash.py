@@ -6,7 +6,7 @@ import xxhash
 from batchmine.llm import queries
 from batchmine.llm.simhash import close_fingerprints, near_duplicates
 from tests.llm.samples import ODD_DOCUMENTS, prose, read_rows, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -63,6 +63,14 @@ def test_odd_rows_and_a_hot_group(documents, as_if_huge):
     assert_same_rows(kept.select("doc_id"), zip([1, 4, 5, 6, 7, 7, None, -(2**63), 11, 100]))
 
 
+def test_without_repeated_ids_the_texts_pass_a_single_join(documents, as_if_huge):
+    docs = documents([(n, prose(n % 4, 30)) for n in range(7)])
+    kept = near_duplicates(docs).groups().keep_one(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3]
+    plan = final_plan(kept)
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+
+
 def test_an_empty_table(documents):
     assert near_duplicates(documents([])).report().collect() == []
 
