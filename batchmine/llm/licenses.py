@@ -14,6 +14,7 @@ MIN_SIMILARITY = 0.8
 PROSE_PARAGRAPHS = 5000
 
 _PROSE_BYTES = 4000
+_SPARE_DRAWS = 100
 # Holds after the break of a line of 40 to 100 characters that stops in mid-sentence, unless a blank line follows.
 _WRAPPED = r"(?<=[^\n]{39}[^.!?\s]\r?\n)(?<![^\n]{100}[^\r\n]\r?\n)[^\S\n]*\S"
 _PARAGRAPH_END = rf"\n(?!{_WRAPPED})"
@@ -22,7 +23,10 @@ _PARAGRAPH_END = rf"\n(?!{_WRAPPED})"
 def sample_prose(docs: DataFrame, limit: int = PROSE_PARAGRAPHS) -> DataFrame:
     """At most ``limit`` paragraphs of ordinary length, chosen by hash, to show a classifier what the corpus is like."""
     ordinary = _paragraphs(docs).where(F.octet_length("paragraph").between(1, _PROSE_BYTES))
-    return ordinary.orderBy(F.xxhash64(*ROW_KEY, "paragraph_no")).limit(limit).select("paragraph")
+    draw = F.xxhash64(*ROW_KEY, "paragraph_no") / 2.0**64 + 0.5
+    # Without a threshold, every partition would send ``limit`` paragraphs to the one task that picks the lowest draws.
+    threshold = (2 * limit + _SPARE_DRAWS) / max(ordinary.count(), 1)
+    return ordinary.where(draw <= threshold).orderBy(draw).limit(limit).select("paragraph")
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -35,6 +35,11 @@ def model(spark):
     return train_license_model(sample_prose(local_table(spark, [], "doc_id bigint, text string")))
 
 
+def test_a_sample_of_prose_is_the_beginning_of_any_larger_one(documents):
+    docs = documents([(n, f"{prose(n, 5)}\n{prose(-n - 0.5, 5)}.") for n in range(600)])
+    assert sample_prose(docs, 20).collect() == sample_prose(docs, 2000).collect()[:20]
+
+
 def test_unseen_wordings_get_their_family(documents, model):
     result = scan_licenses(documents(enumerate(UNSEEN)), model).orderBy("doc_id").collect()
     assert dict(zip(UNSEEN, (row.license for row in result))) == UNSEEN
