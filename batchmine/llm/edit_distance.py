@@ -1,4 +1,4 @@
-"""Edit distance up to a small limit, and the filters that spare most pairs of strings from it, as SQL expressions.
+"""Edit distance up to a limit, and the filters that spare most pairs of strings from it, as SQL expressions.
 
 Distances count insertions, deletions and substitutions of code points.
 """
@@ -8,15 +8,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchmine.llm.corpus import let
 
 MAX_LIMIT = 30
+MAX_PERCENT = 25
 
 _WIDTH = 4
 _NO_CHARACTER = b"\xff" * _WIDTH
+_VERY_LONG = 10_000
+_NARROW_BAND = 8
 
 
 def segment_keys(line: Column, length: Column, limit: int) -> Column:
@@ -46,6 +49,50 @@ def segment_keys(line: Column, length: Column, limit: int) -> Column:
     return F.array(*(key(*place) for place in own + probes))
 
 
+def edits_allowed(length: Column, percent: int) -> Column:
+    """The limit of a pair whose longer line has ``length`` characters: ``percent`` of them, rounded down."""
+    return _quotient(length.cast("bigint") * percent, F.lit(100))
+
+
+def segments(lines: DataFrame, percent: int) -> DataFrame:
+    """The ``key`` of each segment of each ``line``, for a limit of ``percent`` of the longer line of a pair.
+
+    A line has one segment more than the edits that any partner is allowed, so one stays intact.
+    """
+    length, width = F.col("length"), F.col("width")
+    sized = lines.withColumns({"points": _code_points(F.col("line")), "width": _segment_width(length, percent)})
+    numbered = sized.withColumn("number", F.explode(F.sequence(F.lit(0), _most_edits(length, percent))))
+    return numbered.select(F.xxhash64(_characters(F.col("points"), F.col("number") * width, width)).alias("key"))
+
+
+def windows(lines: DataFrame, percent: int) -> DataFrame:
+    """Replace ``line`` by every stretch of it that could be a partner's segment: ``key``, ``at`` and ``is_segment``.
+
+    That is about one key per character, whereas the number of ``segment_keys`` grows with the cube
+    of the limit. The line's own segments are among them.
+    """
+    length, width, at = F.col("length"), F.col("width"), F.col("at")
+    most = _most_edits(length, percent)
+    partners = (length - edits_allowed(length, percent), length + most)
+    widths = F.explode(F.sequence(*(_segment_width(each, percent) for each in partners)))
+    sized = lines.withColumn("points", _code_points(F.col("line"))).withColumn("width", widths)
+    last_segment = F.when(width == _segment_width(length, percent), most * width).otherwise(-1)
+    placed = sized.withColumn("last_segment", last_segment).withColumn("at", F.explode(_positions(length - width + 1)))
+    key = F.xxhash64(_characters(F.col("points"), at, width))
+    is_segment = (at <= F.col("last_segment")) & (at % width == 0)
+    return placed.select(*lines.drop("line").columns, key.alias("key"), "at", is_segment.alias("is_segment"))
+
+
+def _most_edits(length: Column, percent: int) -> Column:
+    """The limit of a line and the longest partner that it can have."""
+    return _quotient(length.cast("bigint") * percent, F.lit(100 - percent))
+
+
+def _segment_width(length: Column, percent: int) -> Column:
+    """A width at which a line holds ``_most_edits + 1`` segments. It never shrinks as the length grows."""
+    return _quotient(length.cast("bigint") * (100 - percent), length.cast("bigint") * percent + (100 - percent))
+
+
 def class_hashes(line: Column, limit: int) -> Column:
     """Deal the alphabet into ``2 * limit + 1`` classes, and hash the line's characters of each class in order.
 
@@ -93,6 +140,17 @@ def banded_distance(one: Column, other: Column, limit: int) -> Column:
     return let(let(let(pair, _without_prefix), _without_suffix), lambda core: _band(core[0], core[1], limit))
 
 
+def bounded_distance(one: Column, other: Column, limit: Column) -> Column:
+    """The edit distance of two strings, or null if it exceeds ``limit``, which may be of any size and vary by row.
+
+    Spark's function takes quadratic time even on close strings, so very long ones try a narrow band first.
+    """
+    is_very_long = (F.octet_length(one) > _VERY_LONG) & (limit >= _NARROW_BAND)
+    narrow = F.when(is_very_long, banded_distance(one, other, _NARROW_BAND))
+    full = F.call_function("levenshtein", one, other, limit)
+    return F.coalesce(narrow, let(full, lambda distance: F.when(distance >= 0, distance)))
+
+
 def _band(pattern: Column, text: Column, limit: int) -> Column:
     """Word ``e`` of the state has bit ``limit + d`` set if ``e`` edits turn the text read so far, ``j``
     characters, into the first ``j + d`` characters of the pattern."""
@@ -164,5 +222,9 @@ def _positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor).cast("int")
+
+
 def _long(value: int) -> Column:
     return F.lit(value).cast("bigint")

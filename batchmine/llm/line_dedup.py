@@ -1,12 +1,16 @@
-"""Removes lines that repeat an earlier line of the corpus up to a few edits, with SQL functions alone.
+"""Removes lines that repeat an earlier line of the corpus up to a share of edits, with SQL functions alone.
 
 Lines travel as hashes for as long as possible. A first pass over the segment index finds the lines
 that share a segment with a different line, without forming pairs. Only those lines are read again,
 once per distinct text, to be paired and verified.
+
+Short lines have a flat limit and look for segments in a few places. The limit of long lines grows
+with their length, so they look for segments everywhere. Neither search loses a match.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,18 +19,25 @@ from pyspark.sql import functions as F
 from batchmine.llm.corpus import ROW_KEY, attach, let, named, row_key, without_places
 from batchmine.llm.edit_distance import (
     MAX_LIMIT,
+    MAX_PERCENT,
     banded_distance,
     bigram_sketch,
+    bounded_distance,
     class_hashes,
+    edits_allowed,
     segment_keys,
+    segments,
     sketches_allow,
+    windows,
 )
 from batchmine.llm.sieve import sift
 from batchmine.operators.joins import repartition_join
-from batchmine.plans.lineage import Measured, snapshot
+from batchmine.plans.lineage import Measured, measure, snapshot
 from batchmine.plans.lookups import lookup
+from batchmine.plans.settings import shuffle_partitions
 
 MAX_EDITS = 2
+EDIT_PERCENT = 5
 MIN_CHARS = 24
 
 # Two independent hashes, 96 bits together, stand for the text of a line.
@@ -45,7 +56,7 @@ class LineMatches:
     links: DataFrame
 
     def repeats(self) -> DataFrame:
-        """The places of the lines that match an earlier one, with the ``original`` place of the earliest match."""
+        """The places of the lines that match an earlier one, with the ``original`` place of the earliest link."""
         place = F.struct(*_PLACE)
         both_ways = self.links.select(*LINE, *OTHER_LINE).union(self.links.select(*OTHER_LINE, *LINE))
         linked = snapshot(both_ways.select(*LINE, F.lit(True).alias("is_linked")).distinct())
@@ -62,37 +73,58 @@ class LineMatches:
         return joined.where(place > original).select(*_PLACE, original.alias("original"))
 
 
-def match_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> LineMatches:
-    """Link every two distinct lines of ``min_chars`` or more characters that are within ``max_edits`` edits.
+def match_lines(
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_chars: int = MIN_CHARS,
+    edit_percent: int = EDIT_PERCENT,
+    every_link: bool = True,
+) -> LineMatches:
+    """Link every two distinct lines of ``min_chars`` or more characters that are within their limit of edits.
 
-    Copies of a line count as one line here, so they are never expanded into pairs.
+    The limit is ``edit_percent`` of the longer line's length, rounded down, or ``max_edits`` if that is more.
+    Copies of a line count as one line here, so they are never expanded into pairs. Without
+    ``every_link``, a line that matches earlier ones is linked to at least one of them, which yields the same repeats.
     """
     if not 0 <= max_edits <= MAX_LIMIT or min_chars <= max_edits:
         raise ValueError(f"Allow 0 to {MAX_LIMIT} edits, and fewer than the shortest line has characters")
-    lines = _lines(docs)
-    keys = F.when(F.col("length") >= min_chars, segment_keys(F.col("line"), F.col("length"), max_edits))
+    if edit_percent not in range(MAX_PERCENT + 1):
+        raise ValueError(f"Allow edits in a whole percentage of a line, from 0 to {MAX_PERCENT}")
+    lines, length = _lines(docs), F.col("length")
+    has_flat_limit = (length >= min_chars) & (edits_allowed(length, edit_percent) <= max_edits)
+    keys = F.when(has_flat_limit, segment_keys(F.col("line"), length, max_edits))
     occurrences = snapshot(lines.select(*_PLACE, *LINE, keys.alias("keys"))).rows
-    sharing = _sharing_a_segment(occurrences, max_edits)
-    suspects = lookup(sift(lines, sharing, ["line_hash"]), sharing, ["line_hash"], "left_semi", occurrences)
-    distinct = suspects.select(*LINE, "line", "length").distinct()
-    texts = snapshot(distinct.withColumns({"keys": keys, "sketch": bigram_sketch(F.col("line"))}))
-    return LineMatches(occurrences.drop("keys"), _verified(_candidates(texts.rows, max_edits), texts, max_edits))
+    suspects = _texts_of(_sharing_a_segment(occurrences, max_edits), lines, occurrences)
+    texts = snapshot(suspects.withColumns({"keys": keys, "sketch": bigram_sketch(F.col("line"))}))
+    distance = banded_distance(F.col("line"), F.col("other_line"), max_edits)
+    links = _verified(_candidates(texts.rows, max_edits), texts, distance)
+    if edit_percent:
+        shortest_partner = math.ceil(100 * (max_edits + 1) / edit_percent) - (max_edits + 1)
+        long_lines = lines.where(length >= max(min_chars, shortest_partner))
+        links = links.union(_long_links(long_lines, occurrences, max_edits, edit_percent, every_link))
+    return LineMatches(occurrences.drop("keys"), links)
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, removed_column: str | None = None
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_chars: int = MIN_CHARS,
+    removed_column: str | None = None,
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """Rewrite ``text`` without the lines that match an earlier line. ``removed_column`` gets their numbers, if named.
 
     Lines end at ``\\n`` and are numbered from 0. They match if they are equal, or if both have
-    ``min_chars`` characters and are within ``max_edits`` edits; in shorter lines a few edits change
-    the meaning. Earlier means by ``doc_id``, null last, and then by line number. Different texts
+    ``min_chars`` characters and are within ``max_edits`` edits or ``edit_percent`` of the longer
+    one's length, whichever is more; in shorter lines a few edits change the meaning.
+
+    Earlier means by ``doc_id``, null last, and then by line number. Different texts
     under one id are ordered by their hash, and repeated rows are rewritten alike.
 
     Every row is returned with its other columns, even if no line is left. Blank lines always stay,
     and a text that loses nothing is unchanged, so a null text stays null.
     """
-    repeats = match_lines(docs, max_edits, min_chars).repeats()
+    repeats = match_lines(docs, max_edits, min_chars, edit_percent, every_link=False).repeats()
     removals = repeats.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
     joined = attach(docs, snapshot(removals), row_key())
     removed = joined["line_nos"]
@@ -110,6 +142,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumns({**identity, "length": F.length("line")})
 
 
+def _texts_of(hashes: Measured, lines: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The distinct lines with the given hashes."""
+    found = lookup(sift(lines, hashes, ["line_hash"]), hashes, ["line_hash"], "left_semi", occurrences)
+    return found.select(*LINE, "line", "length").distinct()
+
+
 def _own_keys(max_edits: int) -> Column:
     return F.slice("keys", 1, max_edits + 1).alias("own_keys")
 
@@ -157,9 +195,61 @@ def _candidates(texts: DataFrame, max_edits: int) -> DataFrame:
     return snapshot(pairs.select(*LINE, *OTHER_LINE).distinct()).rows
 
 
-def _verified(pairs: DataFrame, texts: Measured, max_edits: int) -> DataFrame:
+def _shared_windows(lines: DataFrame, percent: int) -> DataFrame:
+    """One row per distinct line and key that another line may have as a segment, or may find among its segments.
+
+    The key occurs between the positions ``low`` and ``high``, and ``first`` is the line's earliest place.
+    """
+    found = snapshot(sift(windows(lines, percent), measure(segments(lines, percent)), ["key"])).rows
+    owners = found.groupBy("key").agg((F.min("line_hash") != F.max("line_hash")).alias("is_shared"), _any_segment())
+    shared = snapshot(owners.where("is_shared AND is_segment").select("key"))
+    hits = lookup(sift(found, shared, ["key"]), shared, ["key"], "left_semi", found)
+    extent = [F.min("at").alias("low"), F.max("at").alias("high"), F.min(F.struct(*_PLACE)).alias("first")]
+    return snapshot(hits.groupBy(*LINE, "length", "key").agg(*extent, _any_segment())).rows
+
+
+def _any_segment() -> Column:
+    return F.bool_or("is_segment").alias("is_segment")
+
+
+def _long_links(lines: DataFrame, occurrences: DataFrame, max_edits: int, percent: int, every_link: bool) -> DataFrame:
+    """The links from lines to earlier ones, of the pairs whose limit by ``percent`` exceeds ``max_edits``.
+
+    Unless every link is wanted, a line first tries the earliest owner of each segment that it holds.
+    Only if none of those matches is it paired with all owners, so close variants do not form all their pairs.
+    """
+    limit = edits_allowed(F.greatest("length", "other_length"), percent)
+    # A segment that has moved by s characters takes |s| edits before it and |longer_by - s| after it.
+    longer_by = F.col("length") - F.col("other_length")
+    is_possible = (
+        (limit > max_edits)
+        & (F.abs(longer_by) <= limit)
+        & (2 * (F.col("low") - F.col("other_high")) <= longer_by + limit)
+        & (2 * (F.col("high") - F.col("other_low")) >= longer_by - limit)
+        & (F.col("other_first") < F.col("first"))
+    )
+
+    def linked(meetings: DataFrame) -> DataFrame:
+        possible = meetings.where(is_possible).select(*LINE, *OTHER_LINE, limit.alias("limit")).distinct()
+        # Pairs are small but slow to verify, so Spark would leave them to too few tasks.
+        pairs = snapshot(possible.repartition(shuffle_partitions(lines.sparkSession), *LINE, *OTHER_LINE)).rows
+        hashes = pairs.select(F.explode(F.array("line_hash", "other_line_hash")).alias("line_hash")).distinct()
+        distance = bounded_distance(F.col("line"), F.col("other_line"), F.col("limit"))
+        return _verified(pairs, snapshot(_texts_of(snapshot(hashes), lines, occurrences)), distance)
+
+    facts = [F.col(name).alias(f"other_{name}") for name in ["first", *LINE, "length", "low", "high"]]
+    probes = _shared_windows(lines, percent)
+    index = probes.where("is_segment")
+    if every_link:
+        return linked(repartition_join(probes, index.select("key", *facts), "key"))
+    earliest = snapshot(index.groupBy("key").agg(F.min(F.struct(*facts)).alias("owner")).select("key", "owner.*"))
+    links = linked(lookup(probes, earliest, ["key"]))
+    unmatched = lookup(probes, snapshot(links.select(*LINE).distinct()), LINE, "left_anti")
+    return links.union(linked(repartition_join(unmatched, index.select("key", *facts), "key")))
+
+
+def _verified(pairs: DataFrame, texts: Measured, distance: Column) -> DataFrame:
     others = texts.select(*(F.col(name).alias(f"other_{name}") for name in [*LINE, "line"]))
     paired = lookup(lookup(pairs, texts.select(*LINE, "line"), LINE), others, OTHER_LINE, keys_from=pairs)
-    distance = banded_distance(F.col("line"), F.col("other_line"), max_edits)
     # Filtering only after the distances are stored keeps Spark from computing them twice.
     return snapshot(paired.select(*LINE, *OTHER_LINE, distance.alias("distance"))).rows.where("distance IS NOT NULL")

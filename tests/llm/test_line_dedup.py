@@ -1,7 +1,9 @@
+import functools
 import itertools
 import random
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tests.llm.samples import CLASHING_COLUMNS, ODD_DOCUMENTS, prose
 from tests.support import assert_same_rows
 
 
+@functools.cache
 def levenshtein(one, other):
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, 1):
@@ -28,6 +31,26 @@ def edited(rng, text, edits, alphabet="abé😀 "):
     return text
 
 
+def long_levenshtein(one, other):
+    """The same full table, a row at a time."""
+    points = np.array([ord(each) for each in other])
+    row = steps = np.arange(len(other) + 1)
+    for i, a in enumerate(one, 1):
+        from_above = np.append(i, np.minimum(row[1:] + 1, row[:-1] + (points != ord(a))))
+        row = np.minimum.accumulate(from_above - steps) + steps
+    return row[-1]
+
+
+def limit_of(one, other, percent=5):
+    return max(2, max(len(one), len(other)) * percent // 100)
+
+
+def are_close(one, other, percent=5):
+    limit = limit_of(one, other, percent)
+    is_comparable = min(len(one), len(other)) >= 24 and abs(len(one) - len(other)) <= limit
+    return is_comparable and long_levenshtein(one, other) <= limit
+
+
 def without_repeats(rows, max_edits, min_chars):
     def matches(one, other):
         is_comparable = min(len(one), len(other)) >= min_chars and abs(len(one) - len(other)) <= max_edits
@@ -78,16 +101,47 @@ def test_removals_and_links_match_brute_force_on_a_crowded_family(documents, as_
     assert_same_rows(match_lines(documents(rows)).links.select("distance"), [(d,) for d in distances if d <= 2])
 
 
-def test_odd_rows(documents):
+def test_a_long_line_goes_if_one_word_is_changed_and_stays_if_many_are(documents):
+    # The lines and their changes are made up for the test.
+    words = prose(1, 60).split()
+    original, one_word, many_words = (" ".join(words[:30] + ["changed"] * n + words[30 + n :]) for n in (0, 1, 12))
+    result = remove_repeated_lines(documents([(1, original), (2, f"title\n{one_word}"), (3, many_words)]))
+    assert_same_rows(result.select("doc_id", "text"), [(1, original), (2, "title"), (3, many_words)])
+
+
+@pytest.mark.parametrize("percent", [5, 20])
+def test_lines_around_a_growing_limit_match_brute_force(documents, as_if_huge, percent):
+    # Made-up lines, corrupted on purpose with as many edits as are allowed and with a few more.
+    rng, lines = random.Random(percent), set()
+    for length in (24, 56, 57, 59, 60, 71, 80, 100, 160, 341):
+        base = (prose(length, 90) if length != 80 else "la 😀 " * 20)[:length]
+        for edits in range(length * percent // 100, length * percent // 100 + 3):
+            spread = {(2 * n + 1) * length // (2 * edits) for n in range(edits)}
+            for change in ("", "#", "{}😀"):
+                lines.add("".join(change.format(each) if at in spread else each for at, each in enumerate(base)))
+            lines |= {base, base[edits:], "#" * edits + base, edited(rng, base, edits)}
+    rows = list(enumerate(rng.sample(sorted(lines), len(lines))))
+    close = [(one, other) for (_, one), (_, other) in itertools.combinations(rows, 2) if are_close(one, other, percent)]
+    repeats = {later for _, later in close}
+
+    result = remove_repeated_lines(documents(rows), edit_percent=percent)
+    assert_same_rows(result.select("doc_id", "text"), [(n, "" if line in repeats else line) for n, line in rows])
+    links = match_lines(documents(rows), edit_percent=percent).links
+    assert_same_rows(links.select("distance"), [(levenshtein(*pair),) for pair in close])
+
+
+@pytest.mark.parametrize("edit_percent", [0, 5])
+def test_odd_rows(documents, edit_percent):
     long_line = prose(10, 30_000)
     docs = documents([*ODD_DOCUMENTS, (12, f"x{long_line}x"), (13, f"yyy{long_line[3:]}y")])
-    result = remove_repeated_lines(docs, removed_column="removed")
+    result = remove_repeated_lines(docs, removed_column="removed", edit_percent=edit_percent)
     assert result.columns == [*docs.columns, "removed"]
     changed = {
         (None, prose(7, 80)): ("", [0]),
         (-(2**63), "same line\nsame line\n\n\nsame line"): ("same line\n\n", [1, 4]),
         (2**63 - 1, long_line): ("", [0]),
         (12, f"x{long_line}x"): ("", [0]),
+        (13, f"yyy{long_line[3:]}y"): ("", [0]) if edit_percent else (f"yyy{long_line[3:]}y", []),
     }
     expected = [(row.doc_id, *changed.get(row[:2], (row.text, [])), *CLASHING_COLUMNS) for row in docs.collect()]
     assert_same_rows([(row.doc_id, row.text, row.removed, *row[5:-1]) for row in result.collect()], expected)
@@ -101,18 +155,23 @@ def test_an_empty_table_and_senseless_limits(documents):
 
 def test_the_query_removes_exactly_the_lines_with_an_earlier_match(spark, data_dir):
     folder = data_dir / "sf0.001"
-    expected = duckdb.sql(rf"""
+    lines = duckdb.sql(rf"""
         WITH lines AS (
             SELECT * FROM (
                 SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) - 1 AS line_no
                 FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM '{folder}/documents.parquet')
             ) WHERE regexp_matches(line, '\S')
         )
-        SELECT a.doc_id, a.line_no, a.line, b.line FROM lines a, lines b
-        WHERE (b.doc_id, b.line_no) < (a.doc_id, a.line_no) AND abs(length(a.line) - length(b.line)) <= 2
-          AND (a.line = b.line OR least(length(a.line), length(b.line)) >= 24
-               AND levenshtein(a.line[:24], b.line[:24]) <= 8)
+        SELECT doc_id, line_no, line FROM lines ORDER BY doc_id, line_no
     """).fetchall()
-    repeats = {(doc_id, no) for doc_id, no, line, other in expected if line == other or levenshtein(line, other) <= 2}
+    repeats, seen = set(), {}
+    for doc_id, no, line in lines:
+        stretches = {line[at : at + 6] for at in range(len(line) - 5)}
+        alike = (other for other in seen if abs(len(line) - len(other)) <= limit_of(line, other))
+        # An edit destroys six stretches of six characters at most.
+        near = (other for other in alike if len(stretches - seen[other]) <= 6 * limit_of(line, other))
+        if line in seen or any(are_close(line, other) for other in near):
+            repeats.add((doc_id, no))
+        seen[line] = stretches
     result = queries.deduplicated_lines(spark, str(folder)).collect()
     assert repeats and {(row.doc_id, no) for row in result for no in row.removed_lines} == repeats
