@@ -9,15 +9,14 @@ against the confirmed examples. The model is the average of these classifiers.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchmine.llm.batches import Columns, filter_texts, lists_by_owner, map_slices, map_tasks
+from batchmine.llm.batches import Columns, filter_texts, lists_by_owner, map_slices
 from batchmine.llm.corpus import whole_text
 from batchmine.llm.pu_learning import Examples, fit, sigmoid
 from batchmine.llm.word_features import all_features, listed_features
@@ -33,15 +32,14 @@ class Training:
     """The bounds and the regularization of a toxicity model.
 
     Beyond ``max_confirmed`` confirmed examples, a hashed sample of about that many is used; all
-    unlabelled documents are always used, ``shard_documents`` per classifier. Of the features in two
-    or more confirmed examples, the ``max_candidates`` most common are counted in the corpus. One
+    unlabelled documents are always used, ``shard_documents`` per classifier. All features in two
+    or more confirmed examples are counted in the corpus, however many or rare they are. One
     enters the model if the likelihood-ratio statistic of its excess reaches ``min_evidence``, and
     if by the prior at least a share ``min_precision`` of the documents that have it are toxic.
     ``penalty`` is the price of a unit of weight, in errors on confirmed examples.
     """
 
     max_confirmed: int = 50_000
-    max_candidates: int = 1 << 18
     shard_documents: int = 50_000
     min_evidence: float = 8.0
     min_precision: float = 0.5
@@ -76,18 +74,13 @@ def train_toxicity(
     uninformed = ToxicityModel(pa.array([], pa.string()), np.zeros(0), math.log(prior / (1 - prior)))
     positives = _bounded_sample(confirmed, training.max_confirmed)
     texts = unlabelled.select(F.xxhash64("doc_id", "text").alias("draw"), whole_text())
-    candidates, in_positives = _candidates(positives.rows, training.max_candidates)
-    in_corpus, documents = _document_counts(texts, candidates)
-    if not documents or not len(candidates):
+    documents = texts.count()
+    if not documents or not positives.count:
         return uninformed
-    is_significant = _evidence(in_positives, positives.count, in_corpus, documents) >= training.min_evidence
-    # In a large corpus even the slightest excess of a common word is significant, so it must also be large.
-    is_telling = prior * in_positives / positives.count >= training.min_precision * in_corpus / documents
-    stands_out = is_significant & is_telling
-    if not stands_out.any():
+    features = _telling_features(positives, texts, documents, prior, training)
+    if not len(features):
         return uninformed
 
-    features = candidates.filter(stands_out)
     penalties = np.full(len(features), training.penalty * prior / positives.count)
     known = Examples.of(_feature_sets(positives.rows, features).groupBy("features").count().sort("features").toArrow())
 
@@ -126,39 +119,37 @@ def _bounded_sample(docs: DataFrame, limit: int) -> Measured:
     return drawn if drawn.count <= limit else snapshot(drawn.rows.where(F.pmod("draw", F.lit(drawn.count)) < limit))
 
 
-def _candidates(positives: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    def count(part: pa.RecordBatch) -> Columns:
-        _, codes, features = all_features(part["text"])
-        return {"feature": features, "count": np.bincount(codes, minlength=len(features))}
-
-    counts = map_slices(positives, count, "feature string, count bigint").groupBy("feature").sum("count")
-    shared = counts.toDF("feature", "count").where(f"count > 1 AND octet_length(feature) <= {_MAX_FEATURE_BYTES}")
-    common = shared.orderBy(F.desc("count"), "feature").limit(limit).toArrow()
-    return common["feature"].combine_chunks(), common["count"].to_numpy()
+def _telling_features(
+    positives: Measured, texts: DataFrame, documents: int, prior: float, training: Training
+) -> pa.Array:
+    """Test every feature that confirmed examples share against the corpus, and collect only those that pass."""
+    shared = _document_counts(positives.rows, "in_positives").where("in_positives > 1")
+    counted = shared.join(_document_counts(texts, "in_corpus").hint("merge"), "feature", "left")
+    in_positives, in_corpus = F.col("in_positives"), F.coalesce("in_corpus", F.lit(0))
+    is_significant = _evidence(in_positives, positives.count, in_corpus, documents) >= training.min_evidence
+    # In a large corpus even the slightest excess of a common word is significant, so it must also be large.
+    is_telling = prior * in_positives / positives.count >= training.min_precision * in_corpus / documents
+    telling = counted.where(is_significant & is_telling).select("feature").toArrow()
+    return telling["feature"].combine_chunks().sort()
 
 
-def _document_counts(texts: DataFrame, features: pa.Array) -> tuple[np.ndarray, int]:
-    """The number of texts with each feature, and the number of all texts."""
+def _document_counts(texts: DataFrame, name: str) -> DataFrame:
+    """Each ``feature`` and, under ``name``, the number of texts that have it."""
 
-    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(len(features) + 1, np.int64)
-        for part in parts:
-            counts[:-1] += np.bincount(listed_features(part["text"], features)[1], minlength=len(features))
-            counts[-1] += len(part)
-        yield {"position": np.flatnonzero(counts), "count": counts[counts > 0]}
+    def count(part: pa.RecordBatch) -> Columns:
+        _, codes, features = all_features(part["text"])
+        return {"feature": features, "count": np.bincount(codes, minlength=len(features))}
 
-    per_task = map_tasks(texts, count, "position bigint, count bigint")
-    positions, sums = per_task.groupBy("position").sum("count").toArrow()
-    totals = np.zeros(len(features) + 1, np.int64)
-    totals[positions.to_numpy()] = sums.to_numpy()
-    return totals[:-1], int(totals[-1])
+    counts = map_slices(texts.select("text"), count, "feature string, count bigint")
+    usable = counts.where(F.octet_length("feature") <= _MAX_FEATURE_BYTES)
+    return usable.groupBy("feature").agg(F.sum("count").alias(name))
 
 
-def _evidence(in_positives: np.ndarray, positives: int, in_corpus: np.ndarray, documents: int) -> np.ndarray:
-    """The G statistic of each feature's count among the positives against its rate in the corpus, or 0 if lower."""
+def _evidence(in_positives: Column, positives: int, in_corpus: Column, documents: int) -> Column:
+    """The G statistic of a feature's count among the positives against its rate in the corpus, or 0 if lower."""
     seen, expected = in_positives / (positives + 1), (in_corpus + 0.5) / (documents + 1)
-    divergence = seen * np.log(seen / expected) + (1 - seen) * np.log((1 - seen) / (1 - expected))
-    return np.where(seen > expected, 2 * positives * divergence, 0)
+    divergence = seen * F.log(seen / expected) + (1 - seen) * F.log((1 - seen) / (1 - expected))
+    return F.when(seen > expected, 2 * positives * divergence).otherwise(0)
 
 
 def _feature_sets(texts: DataFrame, features: pa.Array) -> DataFrame:

@@ -55,6 +55,15 @@ def test_a_word_that_toxic_documents_share_with_many_clean_ones_stays_out_of_the
     assert "grxwump " in model.features.to_pylist() and "xylo " not in model.features.to_pylist()
 
 
+def test_a_rare_insult_is_learned_among_very_many_more_common_features(documents):
+    # Made-up texts, in which 270,000 numbers stand for the harmless words that all of them share.
+    filler = " ".join(map(str, range(270_000)))
+    rows = [(n, f"{filler} grxwump" if n < 4 else filler) for n in range(20)]
+    model = train_toxicity(documents(rows[:5]), documents([*rows, *((n, "fine") for n in range(20, 50))]), 0.08)
+    assert "grxwump " in model.features.to_pylist()
+    assert (model.probabilities(pa.array(["a grxwump", "fine", filler])) >= 0.5).tolist() == [True, False, False]
+
+
 @pytest.mark.parametrize(("confirmed", "unlabelled"), [(0, 0), (0, 5), (5, 0), (3, 5)])
 def test_without_evidence_every_text_gets_the_prior(documents, confirmed, unlabelled):
     model = train_toxicity(documents(ODD_DOCUMENTS[:confirmed]), documents(ODD_DOCUMENTS[:unlabelled]), 0.1)
