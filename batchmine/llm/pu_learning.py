@@ -19,6 +19,7 @@ _LAST_RATE = 0.02
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.999
 _PATIENCE = 15
 _PROGRESS = 1e-3
+_FIRST_MARGIN = 4.0
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,10 @@ class Examples:
         """The classifier's output for each set. The last parameter is the bias."""
         return np.bincount(self.owners, parameters[self.features], len(self.shares)) + parameters[-1]
 
+    def rates(self, count: int) -> np.ndarray:
+        """The share of the examples that have each of ``count`` features."""
+        return np.bincount(self.features, self.shares[self.owners], count)
+
     def risk(self, parameters: np.ndarray, label: int) -> tuple[float, np.ndarray]:
         """The mean sigmoid loss if all examples had the label +1 or -1, and its gradient."""
         losses = sigmoid(-label * self.margins(parameters))
@@ -68,10 +73,25 @@ def non_negative_risk(
 def fit(positives: Examples, unlabelled: Examples, prior: float, penalties: np.ndarray) -> np.ndarray:
     """Weights that are not negative, followed by the bias, minimizing the risk plus ``penalties @ weights``.
 
-    Adam takes the steps. Its rate is halved whenever the objective stalls, until it is negligible.
+    Zero weights are a local minimum for features that mark positives only in combination. So a second
+    descent starts from weights in proportion to the logarithm of each feature's lift, and the better one wins.
     """
-    parameters = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
-    penalties = np.append(penalties, 0)
+    bias = np.log(prior / (1 - prior))
+    starts = [np.append(np.zeros(len(penalties)), bias)]
+    seen, expected = positives.rates(len(penalties)), unlabelled.rates(len(penalties))
+    if (seen > expected).any():
+        lifts = np.divide(seen, np.maximum(expected, prior * seen), out=np.ones(len(seen)), where=seen > expected)
+        weights = np.log(lifts) * _FIRST_MARGIN / (np.log(lifts) @ (seen - expected))
+        starts.append(np.append(weights, bias - weights @ expected))
+    ends = [_descend(positives, unlabelled, prior, penalties, start) for start in starts]
+    return min(ends, key=lambda end: non_negative_risk(positives, unlabelled, prior, end)[0] + penalties @ end[:-1])
+
+
+def _descend(
+    positives: Examples, unlabelled: Examples, prior: float, penalties: np.ndarray, start: np.ndarray
+) -> np.ndarray:
+    """Adam takes the steps. Its rate is halved whenever the objective stalls, until it is negligible."""
+    parameters, penalties = start.copy(), np.append(penalties, 0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     rate, best, stalled, step = _FIRST_RATE, np.inf, 0, 0
     while rate >= _LAST_RATE:

@@ -35,14 +35,15 @@ class Training:
     unlabelled documents are always used, ``shard_documents`` per classifier. All features in two
     or more confirmed examples are counted in the corpus, however many or rare they are. One
     enters the model if the likelihood-ratio statistic of its excess reaches ``min_evidence``, and
-    if by the prior at least a share ``min_precision`` of the documents that have it are toxic.
+    if the documents that have it are toxic ``min_lift`` times as often as all, or at least half the time.
+    It need not predict toxicity on its own: whether a weak feature gets a weight is left to the learner.
     ``penalty`` is the price of a unit of weight, in errors on confirmed examples.
     """
 
     max_confirmed: int = 50_000
     shard_documents: int = 50_000
     min_evidence: float = 8.0
-    min_precision: float = 0.5
+    min_lift: float = 1.5
     penalty: float = 0.03
 
 
@@ -127,8 +128,9 @@ def _telling_features(
     counted = shared.join(_document_counts(texts, "in_corpus").hint("merge"), "feature", "left")
     in_positives, in_corpus = F.col("in_positives"), F.coalesce("in_corpus", F.lit(0))
     is_significant = _evidence(in_positives, positives.count, in_corpus, documents) >= training.min_evidence
-    # In a large corpus even the slightest excess of a common word is significant, so it must also be large.
-    is_telling = prior * in_positives / positives.count >= training.min_precision * in_corpus / documents
+    # In a large corpus even the slightest excess of a common word is significant, so some lift is asked for too.
+    lift = min(training.min_lift, THRESHOLD / prior)
+    is_telling = in_positives / positives.count >= lift * in_corpus / documents
     telling = counted.where(is_significant & is_telling).select("feature").toArrow()
     return telling["feature"].combine_chunks().sort()
 

@@ -64,6 +64,14 @@ def test_a_rare_insult_is_learned_among_very_many_more_common_features(documents
     assert (model.probabilities(pa.array(["a grxwump", "fine", filler])) >= 0.5).tolist() == [True, False, False]
 
 
+def test_words_that_are_toxic_only_together_are_learned(documents):
+    # Made-up words. Each is also in clean texts, so under a third of the texts that have it are toxic.
+    words = ["zib", "qof", "wux", "jek"]
+    rows = [(n, " ".join(words) if n < 40 else words[n % 4]) for n in range(400)]
+    model = train_toxicity(documents(rows[:30]), documents(rows), 0.1)
+    assert (model.probabilities(pa.array([" ".join(words), *words])) >= 0.5).tolist() == [True] + [False] * 4
+
+
 @pytest.mark.parametrize(("confirmed", "unlabelled"), [(0, 0), (0, 5), (5, 0), (3, 5)])
 def test_without_evidence_every_text_gets_the_prior(documents, confirmed, unlabelled):
     model = train_toxicity(documents(ODD_DOCUMENTS[:confirmed]), documents(ODD_DOCUMENTS[:unlabelled]), 0.1)
