@@ -52,6 +52,23 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture
+def results_of(monkeypatch):
+    """Record what a function returns whenever a module calls it."""
+
+    def record(module, name):
+        results, function = [], getattr(module, name)
+
+        def recorded(*arguments, **options):
+            results.append(function(*arguments, **options))
+            return results[-1]
+
+        monkeypatch.setattr(module, name, recorded)
+        return results
+
+    return record
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

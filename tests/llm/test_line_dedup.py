@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from batchmine.llm import queries
+from batchmine.llm import line_dedup, queries
 from batchmine.llm.edit_distance import banded_distance, bigram_sketch, class_hashes, segment_keys, sketches_allow
 from batchmine.llm.line_dedup import match_lines, remove_repeated_lines
+from batchmine.plans.settings import ROWS_PER_TASK
 from tests.llm.samples import CLASHING_COLUMNS, ODD_DOCUMENTS, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, temporary_settings
 
 
 @functools.cache
@@ -130,6 +131,21 @@ def test_lines_around_a_growing_limit_match_brute_force(documents, as_if_huge, p
     assert_same_rows(links.select("distance"), [(levenshtein(*pair),) for pair in close])
 
 
+def test_long_lines_are_searched_in_small_cells_without_storing_their_windows(spark, documents, as_if_huge, results_of):
+    # Made-up lines, corrupted on purpose with about as many edits as are allowed.
+    rng = random.Random(2)
+    bases = [prose(length, 300)[:length] for length in (70, 200, 330, 700)]
+    lines = {edited(rng, base, rng.randint(1, len(base) // 16)) for base in bases for _ in range(12)} | set(bases)
+    rows = list(enumerate(rng.sample(sorted(lines), len(lines))))
+    repeats = {later for (_, one), (_, later) in itertools.combinations(rows, 2) if are_close(one, later)}
+
+    stored = results_of(line_dedup, "snapshot")
+    with temporary_settings(spark, {ROWS_PER_TASK: "10"}):
+        result = remove_repeated_lines(documents(rows))
+    assert_same_rows(result.select("doc_id", "text"), [(n, "" if line in repeats else line) for n, line in rows])
+    assert repeats and max(table.count for table in stored) < sum(map(len, lines)) / 10
+
+
 @pytest.mark.parametrize("edit_percent", [0, 5])
 def test_odd_rows(documents, edit_percent):
     long_line = prose(10, 30_000)
