@@ -146,6 +146,13 @@ def test_long_lines_are_searched_in_small_cells_without_storing_their_windows(sp
     assert repeats and max(table.count for table in stored) < sum(map(len, lines)) / 10
 
 
+def test_a_line_whose_likeliest_partner_matches_is_compared_with_no_other(documents):
+    # A made-up line, corrupted on purpose in a different place for each copy.
+    base = prose(3, 200)[:400]
+    rows = [(n, f"{base[: 19 * n]}###{base[19 * n + 3 :]}") for n in range(20)]
+    assert match_lines(documents(rows), every_link=False).links.count() == len(rows) - 1
+
+
 @pytest.mark.parametrize("edit_percent", [0, 5])
 def test_odd_rows(documents, edit_percent):
     long_line = prose(10, 30_000)
