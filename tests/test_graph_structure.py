@@ -1,12 +1,14 @@
 """The iterative graph algorithms against brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
+from batchmine.operators.graph import communities
 from batchmine.operators.graph.adjacency import Adjacency
 from batchmine.operators.graph.communities import friend_communities
 from batchmine.operators.graph.components import connected_components
@@ -195,6 +197,19 @@ def test_planted_circles_are_found_despite_an_account_that_befriends_everyone(ta
     assert found == {**{vertex: circle[0] for circle in circles for vertex in circle}, 900: 900, 901: 901}
 
 
+def test_a_sweep_over_circles_shuffles_its_offers_once_by_receiver(table, monkeypatch):
+    plans = []
+
+    def explained(rows, **metrics):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows, **metrics)
+
+    monkeypatch.setattr(communities, "checkpoint", explained)
+    assert_same_rows(friend_communities(table(SIGNED, [(1, 2, True)])), [(1, 1, 2), (2, 1, 2)])
+    shuffles = [re.findall(r"Exchange hashpartitioning\((.*)", plan) for plan in plans]
+    assert shuffles and not any("volume" in keys for plan in shuffles for keys in plan)
+
+
 def test_circles_of_the_sample_network_hold_friends_and_few_foes_and_have_settled(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     marks = sql_rows(folder, "SELECT DISTINCT src, dst, sign_text = '+1' FROM signed_edges")
