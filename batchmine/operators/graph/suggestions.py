@@ -1,13 +1,18 @@
 """Friends of friends that an account has not marked yet.
 
-Following every friend's likes would pair each admirer of a hub with everyone the hub likes. So each
-account sets its busiest friend aside. That friend adds one to the candidates that the others bring.
+There are far more paths of two steps than edges, so no path is shuffled as a row. Each account is
+sent its friends' likes as whole lists, and counts and ranks its candidates in the task that gets them.
+
+Following every friend's likes would pair each admirer of a hub with everyone the hub likes. So an account sets
+its busiest friend aside if that one dwarfs the others. That friend adds one to the candidates that the others bring.
 Candidates that it alone brings are all tied, so only the few with the smallest ids can be chosen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchmine.operators.graph.edges import is_loop
@@ -15,7 +20,13 @@ from batchmine.operators.joins import broadcast_join
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
 from batchmine.plans.lookups import lookup
 from batchmine.plans.ranking import rank_with_running_share, top_per_group
-from batchmine.plans.settings import shuffle_partitions
+from batchmine.plans.sessions import moved_to, private_session
+from batchmine.plans.settings import ADAPTIVE, SHUFFLE_PARTITIONS, rows_per_task, shuffle_partitions
+
+_IDS_PER_LIST = 256
+# About this many ids in a list take the room of one candidate in a row of its own.
+_LISTED_IDS_PER_ROW = 8
+_PIECES_PER_TASK = 8
 
 
 def suggest_friends(edges: DataFrame, limit: int = 10) -> DataFrame:
@@ -28,33 +39,74 @@ def suggest_friends(edges: DataFrame, limit: int = 10) -> DataFrame:
     ranked = rank_with_running_share(pairs.where("likes").withColumn("one", F.lit(1)), ["src", "dst"], "one")
     likes = snapshot(ranked.selectExpr("src AS via", "dst AS suggested", "rank AS place"))
     friendships = likes.rows.selectExpr("via AS id", "suggested AS via")
-    busiest = _busiest_friends(friendships, likes.rows, pairs, limit)
-
-    others = lookup(friendships, busiest.select("id", "busiest"), ["id"]).where("via != busiest")
-    dealt = snapshot(others).rows.repartition(shuffle_partitions(edges.sparkSession), "id", "via")
-    brought = broadcast_join(dealt, likes.select("via", "suggested"), "via").withColumn("votes", F.lit(1))
-    places = busiest.rows.selectExpr("id", "busiest", "explode(sequence(first, last)) AS place", "0 AS votes")
-    smallest = lookup(places, likes.select("place", "suggested"), ["place"])
-    candidates = (
-        brought.unionByName(smallest, allowMissingColumns=True)
-        .where("id != suggested")
-        .groupBy("id", "suggested")
-        .agg(F.max("busiest").alias("busiest"), F.sum("votes").alias("votes"))
-        .join(pairs.selectExpr("src AS id", "dst AS suggested"), ["id", "suggested"], "left_anti")
-    )
+    accounts = _accounts(friendships, likes.rows, pairs, limit)
+    special = accounts.where("is_special").select("id", "busiest", "pieces")
+
+    spark = edges.sparkSession
+    tasks = max(shuffle_partitions(spark), math.ceil((accounts.metrics["paths"] or 0) / rows_per_task(spark)))
+    # The join that deals the lists writes far more than it reads, so its tasks must not be merged by their input.
+    dealers = max(shuffle_partitions(spark), tasks // _LISTED_IDS_PER_ROW)
+    dealing = private_session(spark, {ADAPTIVE: "false", SHUFFLE_PARTITIONS: dealers})
+    others = snapshot(lookup(friendships, special, ["id"], "left").where("via IS DISTINCT FROM busiest")).rows
+    runs = likes.rows.groupBy("via", F.expr(f"place DIV {_IDS_PER_LIST}"))
+    lists = snapshot(runs.agg(F.sort_array(F.collect_list("suggested")).alias("ids")).select("via", "ids"))
+    brought = broadcast_join(moved_to(dealing, others), lists, "via").withColumn("votes", F.lit(1)).drop("via")
+    aside = accounts.rows.where("busiest IS NOT NULL")
+    places = aside.selectExpr("id", "busiest", "pieces", "explode(sequence(first, last)) AS place", "0 AS votes")
+    smallest = lookup(places, likes.select("place", "suggested"), ["place"]).withColumn("ids", F.array("suggested"))
+    marked = lookup(pairs.selectExpr("src AS id", "array(dst) AS ids", "-1 AS votes"), special, ["id"], "left")
+    dealt = brought.unionByName(smallest.drop("place", "suggested")).unionByName(marked)
+    shortlist = snapshot(_shortlist(dealt, tasks, limit)).rows
+
     of_busiest = likes.select(F.col("via").alias("busiest"), "suggested", "place")
-    counted = lookup(candidates, of_busiest, ["busiest", "suggested"], "left", keys_from=smallest).selectExpr(
-        "id", "suggested", "votes + int(place IS NOT NULL) AS via_friends"
+    counted = (
+        lookup(shortlist.where("busiest IS NOT NULL"), of_busiest, ["busiest", "suggested"], "left")
+        .unionByName(shortlist.where("busiest IS NULL"), allowMissingColumns=True)
+        .selectExpr("id", "suggested", "votes + int(place IS NOT NULL) AS via_friends")
     )
     best = top_per_group(counted, "id", [F.desc("via_friends"), "suggested"], limit)
     return best.select("id", "rank", "suggested", "via_friends")
 
 
-def _busiest_friends(friendships: DataFrame, likes: DataFrame, pairs: DataFrame, limit: int) -> Measured:
-    """``(id, busiest, first, last)``: the places of enough of that friend's likes to leave ``limit`` unmarked ones."""
+def _accounts(friendships: DataFrame, likes: DataFrame, pairs: DataFrame, limit: int) -> Measured:
+    """``(id, busiest, first, last, pieces)``: any friend set aside, and how many tasks share the other ``paths``.
+
+    ``first`` to ``last`` are the places of enough of that friend's likes to leave ``limit`` unmarked ones.
+    """
     lists = checkpoint(likes.groupBy("via").agg(F.count("*").alias("size"), F.min("place").alias("first")))
-    sized = lookup(friendships, lists, ["via"])
-    longest = sized.groupBy("id").agg(F.max(F.struct("size", "via", "first")).alias("list"))
+    sized = lookup(friendships, lists, ["via"]).groupBy("id")
+    longest = sized.agg(F.max(F.struct("size", "via", "first")).alias("list"), F.sum("size").alias("total"))
     marked = pairs.groupBy(F.col("src").alias("id")).count()
-    last = f"list.first + least(list.size - 1, count + {limit}) AS last"
-    return snapshot(longest.join(marked, "id").selectExpr("id", "list.via AS busiest", "list.first", last))
+    dwarfs = f"list.size > {_LISTED_IDS_PER_ROW} * (total - list.size + count + {limit})"
+    accounts = longest.join(marked, "id").selectExpr(
+        "id",
+        f"if({dwarfs}, list.via, NULL) AS busiest",
+        "list.first",
+        f"list.first + least(list.size - 1, count + {limit}) AS last",
+        f"total + count - if({dwarfs}, list.size - {limit}, 0) AS paths",
+    )
+    pieces = F.ceil(F.col("paths") * _PIECES_PER_TASK / rows_per_task(pairs.sparkSession))
+    flagged = accounts.withColumns({"pieces": pieces, "is_special": F.col("busiest").isNotNull() | (pieces > 1)})
+    return snapshot(flagged, paths=F.sum("paths"), is_special=F.count_if("is_special"))
+
+
+def _shortlist(dealt: DataFrame, tasks: int, limit: int) -> DataFrame:
+    """Add up ``(id, busiest, pieces, ids, votes)`` per candidate and keep those that can win. A vote of -1 vetoes.
+
+    The lists of an account with several pieces are taken apart, so that each candidate is counted in one piece.
+    """
+    parts = F.explode(F.expr("if(pieces > 1, transform(ids, one -> array(one)), array(ids))"))
+    standing = F.row_number().over(Window.partitionBy("id", "piece").orderBy(F.desc("votes"), "suggested"))
+    return (
+        dealt.withColumn("ids", parts)
+        .selectExpr("id", "if(pieces > 1, pmod(xxhash64(ids[0]), pieces), 0) AS piece", "busiest", "ids", "votes")
+        .repartition(tasks, "id", "piece")
+        .withColumn("suggested", F.explode("ids"))
+        .where("id != suggested")
+        .groupBy("id", "piece", "busiest", "suggested")
+        .agg(F.sum("votes").alias("votes"), F.min("votes").alias("lowest"))
+        .where("lowest >= 0")
+        .select("id", "busiest", "suggested", "votes", standing.alias("standing"))
+        .where(f"standing <= {limit} OR busiest IS NOT NULL")
+        .drop("standing")
+    )
