@@ -50,6 +50,10 @@ class LabelLayout:
         """One SQL text per lane. In the template, ``{i}`` is the lane and ``{slot}`` its label's index."""
         return [template.format(i=lane, slot=f"(block * {self.width} + {lane})") for lane in range(self.width)]
 
+    def per_model(self, template: str, models: Sequence[str]) -> list[str]:
+        """``per_lane`` for each of several models that share a row. In the template, ``{m}`` is the model's prefix."""
+        return [text for model in models for text in self.per_lane(template.replace("{m}", model))]
+
     def greatest(self, template: str) -> str:
         """SQL for the greatest value among the lanes."""
         return f"greatest(NULL, {', '.join(self.per_lane(template))})"
@@ -88,17 +92,20 @@ class LabelLayout:
         return wide.withColumns({"frequency": F.max("frequency").over(key), "leads": leads})
 
 
-def sum_weights(documents: DataFrame, weights: LongTailed, on: Sequence[str], layout: LabelLayout) -> DataFrame:
+def sum_weights(
+    documents: DataFrame, weights: LongTailed, on: Sequence[str], layout: LabelLayout, models: Sequence[str] = ("",)
+) -> DataFrame:
     """Per document and block: its ``length``, how many of its terms are ``known``, and the lane sums.
 
     A document is identified by its columns other than ``terms``; those named in ``on`` must also
     match in ``weights``. Common terms are looked up by broadcast and summed before any shuffle, and
-    a term meets only the blocks in which it has a weight.
+    a term meets only the blocks in which it has a weight. Several ``models`` can share a row and its
+    lookup, each under its own prefix to the names of the lanes.
     """
     identity = [column for column in documents.columns if column != "terms"]
     matches = weights.lookup(documents.select(*identity, F.explode_outer("terms").alias("term")), [*on, "term"])
     counts = ["count_if(term IS NOT NULL AND leads IS NOT FALSE) AS length", "count_if(leads) AS known"]
-    sums = [F.expr(each) for each in [*counts, *layout.per_lane("coalesce(sum(w{i}), 0D) AS w{i}")]]
+    sums = [F.expr(each) for each in [*counts, *layout.per_model("coalesce(sum({m}w{i}), 0D) AS {m}w{i}", models)]]
     if len(layout.blocks) == 1:
         # Grouping by the document alone saves a second shuffle in whatever follows per document.
         return matches.groupBy(*identity).agg(F.expr("coalesce(max(block), 0) AS block"), *sums)

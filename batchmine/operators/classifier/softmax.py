@@ -17,14 +17,16 @@ from batchmine.plans.iteration import loop_session
 from batchmine.plans.lineage import Measured, checkpoint, snapshot
 from batchmine.plans.lookups import LongTailed
 from batchmine.plans.sessions import moved_to
-from batchmine.plans.small import collect_bounded, each_of, local_table
+from batchmine.plans.small import collect_bounded, local_table
 
 # Added to a term's frequency when its gradient is averaged, so rare terms take smaller steps.
 _RARE_TERM_DAMPING = 5
 _VALIDATION_FOLDS = 5
 _MIN_VALIDATION_DOCUMENTS = 30
 _ROUNDING = 1e-9
-_EXAMPLE = ["doc_id", "target", "is_trial", "is_checked"]
+_EXAMPLE = ["doc_id", "target", "is_checked"]
+# The real model and the trial model share their rows, so a term is looked up and shuffled once for both.
+_MODELS = ["", "trial_"]
 
 
 class SoftmaxModel(NamedTuple):
@@ -63,13 +65,12 @@ def train_softmax(documents: DataFrame, learning_rate: float = 4.0, tolerance: f
     sizes = collect_bounded(labeled.groupBy("label").agg(*counts), "labels")
     occurrences, trained, spared = (sum(row[column] or 0 for row in sizes) for column in (1, 2, 3))
     layout = LabelLayout([row.label for row in sizes])
-    lanes = layout.per_lane("w{i} double")
-    columns = ["is_trial boolean, block int, term string, frequency bigint, leads boolean", *lanes]
+    lanes = layout.per_model("{m}w{i} double", _MODELS)
+    columns = ["block int, term string, frequency bigint, leads boolean", *lanes]
 
-    targeted = moved_to(loop_session(spark, occurrences), labeled).select(
-        "doc_id", layout.slot_of("label").alias("target"), each_of([False, True], "boolean").alias("is_trial"), "terms"
+    flagged = moved_to(loop_session(spark, occurrences), labeled).select(
+        "doc_id", layout.slot_of("label").alias("target"), is_spared.alias("is_checked"), "terms"
     )
-    flagged = targeted.withColumn("is_checked", F.col("is_trial") & is_spared)
     examples = checkpoint(flagged.repartition(*_EXAMPLE).sortWithinPartitions(*_EXAMPLE)).rows
     current = _evaluate(examples, Measured(local_table(spark, [], ", ".join(columns)), 0, 0), layout)
     growth, last_gain = 2, 0.0
@@ -87,7 +88,7 @@ def train_softmax(documents: DataFrame, learning_rate: float = 4.0, tolerance: f
         else:
             growth, learning_rate = 1, learning_rate / 2
 
-    learned = moved_to(spark, current.rows).where("NOT is_trial")
+    learned = moved_to(spark, current.rows)
     weights = learned.selectExpr("term", "frequency", layout.unstack(slot="{slot}", weight="w{i}"))
     named = weights.select("term", "frequency", layout.label_at("slot").alias("label"), "weight")
     return SoftmaxModel(local_table(spark, zip(layout.labels), "label string"), named.where("label IS NOT NULL"))
@@ -108,22 +109,24 @@ def predict_softmax(documents: DataFrame, model: SoftmaxModel) -> DataFrame:
 
 
 def _step(current: Measured, learning_rate: float, layout: LabelLayout) -> Measured:
-    moved = layout.per_lane(f"w{{i}} + {learning_rate}D * g{{i}} / (frequency + {_RARE_TERM_DAMPING}) AS w{{i}}")
-    return current.select("is_trial", "block", "term", "frequency", *map(F.expr, ["block = 0 AS leads", *moved]))
+    step = f"{learning_rate}D * {{m}}g{{i}} / ({{m}}frequency + {_RARE_TERM_DAMPING})"
+    moved = layout.per_model("{m}w{i} + " + step + " AS {m}w{i}", _MODELS)
+    return current.select("block", "term", "frequency", *map(F.expr, ["block = 0 AS leads", *moved]))
 
 
 def _evaluate(examples: DataFrame, weights: Measured, layout: LabelLayout) -> Measured:
-    """The weights ``w0, ...`` beside their downhill gradient ``g0, ...``.
+    """The weights ``w0, ...`` beside their downhill gradient ``g0, ...``, and the same with ``trial_`` before.
 
     The metric ``loss`` is that of the real model, and ``checked_loss`` that of the trial model on the spared documents.
     """
     sums = [
-        "count_if(NOT is_checked) AS frequency",
-        "sum(if(is_trial, 0, loss)) AS loss",
-        "sum(if(is_checked, loss, 0)) AS checked_loss",
-        *layout.per_lane("sum(if(is_checked, 0, g{i})) AS g{i}"),
+        "count(*) AS frequency",
+        "count_if(NOT is_checked) AS trial_frequency",
+        "sum(loss) AS loss",
+        "sum(if(is_checked, trial_loss, 0)) AS checked_loss",
+        *layout.per_model("sum({m}g{i}) AS {m}g{i}", _MODELS),
     ]
-    key = ["is_trial", "block", "term"]
+    key = ["block", "term"]
     gradient = (
         examples.join(_residuals(examples, weights, layout).hint("merge"), _EXAMPLE)
         .withColumn("term", F.explode("terms"))
@@ -132,26 +135,35 @@ def _evaluate(examples: DataFrame, weights: Measured, layout: LabelLayout) -> Me
         .agg(*map(F.expr, sums))
     )
     beside = gradient.join(weights.rows.drop("frequency").hint("merge"), key, "left")
-    complete = beside.selectExpr(*gradient.columns, *layout.per_lane("coalesce(w{i}, 0D) AS w{i}"))
+    complete = beside.selectExpr(*gradient.columns, *layout.per_model("coalesce({m}w{i}, 0D) AS {m}w{i}", _MODELS))
     return snapshot(complete, loss=F.sum("loss"), checked_loss=F.sum("checked_loss"))
 
 
 def _residuals(examples: DataFrame, weights: Measured, layout: LabelLayout) -> DataFrame:
     """Per document and block, what each of its term occurrences adds to the loss and the gradient."""
     document = Window.partitionBy(*_EXAMPLE)
-    margins = layout.per_lane(f"if({{slot}} < {len(layout.labels)}, w{{i}} / sqrt(length), double('-inf')) AS m{{i}}")
-    own_loss = " + ".join(layout.per_lane("if({slot} = target, log_mass - m{i}, 0)"))
+    margin = f"if({{slot}} < {len(layout.labels)}, {{m}}w{{i}} / sqrt(length), double('-inf')) AS {{m}}m{{i}}"
+    residual = "(double({slot} = target) - exp({m}m{i} - {m}log_mass)) / sqrt(length)"
+
+    def total(template: str, model: str) -> Column:
+        return F.expr(" + ".join(layout.per_model(template, [model])))
+
+    peaks = {m: F.array_max(F.array(layout.per_model("{m}m{i}", [m]))) for m in _MODELS}
+    losses = {m: total("if({slot} = target, {m}log_mass - {m}m{i}, 0)", m) for m in _MODELS}
     return (
-        sum_weights(examples, LongTailed(weights, "frequency"), ["is_trial"], layout)
+        sum_weights(examples, LongTailed(weights, "frequency"), [], layout, _MODELS)
         .where(F.col("length") > 0)
-        .selectExpr(*_EXAMPLE, "block", "length", *margins)
-        .withColumn("peak", F.max(F.array_max(F.array(layout.per_lane("m{i}")))).over(document))
-        .withColumn("mass", F.sum(F.expr(" + ".join(layout.per_lane("exp(m{i} - peak)")))).over(document))
-        .withColumn("log_mass", F.col("peak") + F.ln("mass"))
+        .selectExpr(*_EXAMPLE, "block", "length", *layout.per_model(margin, _MODELS))
+        .withColumns({f"{m}peak": F.max(peaks[m]).over(document) for m in _MODELS})
+        .withColumns({f"{m}mass": F.sum(total("exp({m}m{i} - {m}peak)", m)).over(document) for m in _MODELS})
+        .withColumns({f"{m}log_mass": F.col(f"{m}peak") + F.ln(f"{m}mass") for m in _MODELS})
+        .withColumns({f"{m}loss": losses[m] / F.col("length") for m in _MODELS})
         .selectExpr(
             *_EXAMPLE,
             "block",
-            f"({own_loss}) / length AS loss",
-            *layout.per_lane("(double({slot} = target) - exp(m{i} - log_mass)) / sqrt(length) AS g{i}"),
+            "loss",
+            "trial_loss",
+            *layout.per_model(residual + " AS g{i}", [""]),
+            *layout.per_model(f"if(is_checked, 0, {residual}) AS trial_g{{i}}", ["trial_"]),
         )
     )

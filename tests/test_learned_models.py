@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from batchmine.operators.classifier import softmax
 from batchmine.operators.classifier.softmax import SoftmaxModel, predict_softmax, train_softmax
 from batchmine.operators.graph.signs import predict_signs
 from batchmine.queries import classifier, classifier_sql, network
@@ -107,6 +108,12 @@ def test_softmax_regression_with_more_labels_than_lanes(spark, table, tmp_path):
     assert len(found) == 200 and all(row.predicted == row.label for row in found)
 
 
+def test_softmax_regression_trains_both_its_models_on_one_row_per_term(table, results_of):
+    steps = results_of(softmax, "snapshot")
+    train_softmax(table(DOCUMENTS, [(index, "ab"[index % 2], ["the", f"t{index % 2}"]) for index in range(20)]))
+    assert {step.count for step in steps} == {3}
+
+
 def test_softmax_regression_shortens_steps_that_overshoot(table):
     documents = table(DOCUMENTS, [(index, "b" if index % 10 < 7 else "a", ["same"]) for index in range(500)])
     found = predict_softmax(documents.limit(1), train_softmax(documents, learning_rate=64)).first()
