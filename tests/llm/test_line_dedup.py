@@ -153,6 +153,15 @@ def test_a_line_whose_likeliest_partner_matches_is_compared_with_no_other(docume
     assert match_lines(documents(rows), every_link=False).links.count() == len(rows) - 1
 
 
+def test_texts_and_tallies_are_never_gathered_for_a_broadcast(documents, results_of):
+    # Made-up lines, each followed by a copy that is corrupted on purpose.
+    short, long = prose(5, 30)[:40], prose(6, 90)[:200]
+    broadcast = results_of(F, "broadcast")
+    result = remove_repeated_lines(documents([(1, f"{short}\n{long}"), (2, f"{short}#\n{long}#")]))
+    assert_same_rows(result.select("doc_id", "text"), [(1, f"{short}\n{long}"), (2, "")])
+    assert broadcast and not any({"line", "other_line", "tally"} & set(table.columns) for table in broadcast)
+
+
 @pytest.mark.parametrize("edit_percent", [0, 5])
 def test_odd_rows(documents, edit_percent):
     long_line = prose(10, 30_000)
