@@ -153,6 +153,15 @@ def test_a_line_whose_likeliest_partner_matches_is_compared_with_no_other(docume
     assert match_lines(documents(rows), every_link=False).links.count() == len(rows) - 1
 
 
+def test_repetitive_lines_meet_once_for_each_segment_that_they_share(documents, results_of):
+    # Made-up lines with one repetitive opening. Only the last is close to another.
+    lines = ["la " * 200 + prose(seed, 60)[:150] for seed in range(12)]
+    rows = list(enumerate([*lines, lines[5] + "#"]))
+    meetings = results_of(line_dedup, "meet")
+    assert_same_rows(remove_repeated_lines(documents(rows)).select("doc_id", "text"), [*rows[:-1], (12, "")])
+    assert max(met.count() for met in meetings) < 2 * sum(map(len, lines))
+
+
 def test_texts_and_tallies_are_never_gathered_for_a_broadcast(documents, results_of):
     # Made-up lines, each followed by a copy that is corrupted on purpose.
     short, long = prose(5, 30)[:40], prose(6, 90)[:200]
