@@ -110,6 +110,14 @@ def test_very_long_chains_without_slack_are_peeled_in_few_steps(table, sent, sha
     assert len(sent) < 50
 
 
+def test_only_vertices_that_are_peeled_off_send_anything(table, sent):
+    ring = [(vertex, (vertex + 1) % 1000) for vertex in range(1000)]
+    pairs = [*ring, *pairwise(range(999, 1010))]
+    assert_same_rows(core_numbers(table(PAIRS, pairs)), brute_force.core_numbers(pairs))
+    _, messages = sent[6]
+    assert 0 < messages.count() < 10
+
+
 def test_cores_of_the_sample_network(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     pairs = sql_rows(folder, "SELECT src, dst FROM signed_edges")
