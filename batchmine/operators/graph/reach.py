@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from batchmine.functions.draws import DEFAULT_SEED
 from batchmine.operators.graph.adjacency import Adjacency, adjacency
 from batchmine.operators.graph.edges import with_loops
+from batchmine.operators.graph.relay import relay
 from batchmine.operators.graph.sampling import DEFAULT_FORWARDING_PROBABILITY, DEFAULT_ROUNDS, live_edges
 from batchmine.plans.lineage import checkpoint, snapshot
 from batchmine.plans.small import local_table
@@ -34,12 +35,13 @@ def approx_hop_plot(edges: DataFrame, max_hops: int = 6, precision: int = DEFAUL
     """The ordered pairs of different vertices within each number of hops: ``(hops, estimated_pairs)``."""
     others = F.sum(F.hll_sketch_estimate("sketch") - 1)
     estimates = []
-    with adjacency(with_loops(edges)) as graph:
-        sketches = _sketch_senders(graph.edges, precision)
+    looped = snapshot(with_loops(edges))
+    with relay(looped, precision) as hops:
+        sketches = hops.place(_sketch_senders(looped.rows, precision))
         for _ in range(max_hops):
             stored = checkpoint(sketches, pairs=others)
             estimates.append(stored.metrics["pairs"] or 0)
-            sketches = _merge_sketches(graph, stored.rows)
+            sketches = hops.merge(stored.rows)
     rising = enumerate(accumulate(estimates, max), start=1)
     return local_table(edges.sparkSession, rising, "hops int, estimated_pairs bigint")
 

@@ -48,6 +48,13 @@ def final_plan(frame):
     return "\n".join(kept)
 
 
+def shuffled_bytes(spark):
+    """The bytes that all shuffles have written so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def connect(folder):
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
