@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from batchmine.llm import line_dedup, queries
 from batchmine.llm.edit_distance import banded_distance, bigram_sketch, class_hashes, segment_keys, sketches_allow
 from batchmine.llm.line_dedup import match_lines, remove_repeated_lines
-from batchmine.plans.settings import ROWS_PER_TASK
+from batchmine.llm.segment_grid import SegmentGrid
+from batchmine.plans.sessions import private_session
+from batchmine.plans.settings import ROWS_PER_TASK, SHUFFLE_PARTITIONS
 from tests.llm.samples import CLASHING_COLUMNS, ODD_DOCUMENTS, prose
 from tests.support import assert_same_rows, temporary_settings
 
@@ -146,6 +148,37 @@ def test_long_lines_are_searched_in_small_cells_without_storing_their_windows(sp
     assert repeats and max(table.count for table in stored) < sum(map(len, lines)) / 10
 
 
+def grid_sides(spark, count):
+    """The sides of a grid of made-up lines with 384 characters each."""
+    columns = ["id AS line_hash", "repeat(sha2(string(id), 512), 3) AS line", "384 AS length", "id AS rank"]
+    lines = spark.range(count).selectExpr(*columns)
+    return list(SegmentGrid.fit(lines, 5).sides(lines, lines))
+
+
+def test_lines_are_cut_alike_in_a_larger_corpus_with_more_partitions(spark, results_of):
+    pieces, counts = results_of(SegmentGrid, "_pieces"), []
+    for scale in (1, 5):
+        pieces.clear()
+        session = private_session(spark, {SHUFFLE_PARTITIONS: 2 * scale})
+        grid_sides(session, 2000 * scale)
+        counts.append(sum(each.count() for each in pieces))
+    assert counts[1] == 5 * counts[0]
+
+
+def test_a_band_that_overflows_a_task_makes_its_windows_once(spark):
+    session = private_session(spark, {ROWS_PER_TASK: 200})
+    small, large = (grid_sides(session, count) for count in (300, 900))
+    assert sum(windows.count() for windows, _ in large) == 3 * sum(windows.count() for windows, _ in small)
+    assert all(row["count"] < 300 for _, segments in large for row in segments.groupBy("part").count().collect())
+
+
+def test_finished_steps_release_their_memory_and_the_result_stays_readable(documents, results_of):
+    releases = results_of(line_dedup, "release_finished_work")
+    result = remove_repeated_lines(documents([(1, prose(1, 30)), (2, prose(1, 30))]))
+    assert len(releases) >= 4
+    assert_same_rows(result.select("doc_id", "text"), [(1, prose(1, 30)), (2, "")])
+
+
 def test_a_line_whose_likeliest_partner_matches_is_compared_with_no_other(documents):
     # A made-up line, corrupted on purpose in a different place for each copy.
     base = prose(3, 200)[:400]
