@@ -1,13 +1,14 @@
 import functools
 import itertools
 import random
+import time
 
 import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from batchmine.llm import line_dedup, queries
+from batchmine.llm import edit_distance, line_dedup, queries
 from batchmine.llm.edit_distance import banded_distance, bigram_sketch, class_hashes, segment_keys, sketches_allow
 from batchmine.llm.line_dedup import match_lines, remove_repeated_lines
 from batchmine.llm.segment_grid import SegmentGrid
@@ -90,6 +91,33 @@ def test_distances_match_the_full_table_and_no_filter_loses_a_pair(table, limit)
         assert passed or distance > limit, (one, other)
 
 
+def test_comparing_by_stretches_accepts_exactly_the_close_pairs(table):
+    # Made-up lines, corrupted on purpose with scattered edits, a lost block or a moved one.
+    rng, rows = random.Random(4), []
+    for seed in range(150):
+        base = (prose(seed, 200) if seed % 3 else "la 😀\ufeff " * 200)[: rng.choice([0, 60, 210, 500, 1100])]
+        changed = edited(rng, base, rng.randint(0, 40), "abé😀\ufeff ")
+        other = rng.choice([changed, changed, changed[:100] + changed[160:], changed[40:] + changed[:40]])
+        distance = int(long_levenshtein(base, other))
+        limits = {max(distance - 1, 0), distance, distance + 20}
+        rows += [(*pair, limit, distance) for pair in [(base, other), (other, base)] for limit in limits]
+    edits = edit_distance.sufficient_edits(F.col("one"), F.col("other"), F.col("limit"))
+    pairs = table("one string, other string, limit int, distance int", rows)
+    for one, _, limit, distance, found, tally in pairs.select("*", edits, edit_distance.tally(F.col("one"))).collect():
+        assert found is None if distance > limit else distance <= found <= limit
+        assert tally == [sum(ord(each) % 16 == number for each in one) for number in range(16)]
+
+
+def test_a_very_long_line_with_edits_throughout_is_compared_in_linear_time(table):
+    # A made-up line, corrupted on purpose. Comparing it whole takes over 100 billion steps.
+    line = prose(11, 70_000)
+    changed = "#".join(line[at : at + 500] for at in range(0, len(line), 500))
+    edits = edit_distance.sufficient_edits(F.col("one"), F.col("other"), F.lit(len(line) // 20))
+    began = time.monotonic()
+    assert table("one string, other string", [(line, changed)]).select(edits).first()[0] >= changed.count("#")
+    assert time.monotonic() - began < 60
+
+
 def test_removals_and_links_match_brute_force_on_a_crowded_family(documents, as_if_huge):
     rng = random.Random(1)
     template = "the same long opening of many lines"
