@@ -223,6 +223,63 @@ def test_repetitive_lines_meet_once_for_each_segment_that_they_share(documents,
     assert max(met.count() for met in meetings) < 2 * sum(map(len, lines))
 
 
+def test_lines_that_share_a_segment_by_chance_are_not_fetched(documents, results_of):
+    # Made-up lines of random letters and one phrase, which is a segment of the first and lies nearby in the others.
+    rng = random.Random(5)
+    noise = [("".join(rng.choices("abcdefghijklmnop", k=183)), at) for at in (85, 83, 84, 86, 87, 88, 89)]
+    rows = list(enumerate(f"{line[:at]}and one of others{line[at:]}" for line, at in noise))
+    fetched = results_of(line_dedup, "_texts_of")
+    assert match_lines(documents(rows)).links.count() == 0
+    assert fetched and not any(texts.count() for texts in fetched)
+
+
+def test_a_family_just_beyond_the_limit_is_compared_without_storing_its_pairs(documents, results_of, monkeypatch):
+    # A made-up line, corrupted on purpose by shuffling its end. Only the last copy is close to another.
+    monkeypatch.setattr(line_dedup, "_CHARS_OF_A_BLOCK", 10_000, raising=False)
+    rng, ending = random.Random(6), [chr(0x4E00 + n) for n in range(40)]
+    lines = [prose(3, 200)[:160] + "".join(rng.sample(ending, 40)) for _ in range(300)]
+    stored = results_of(line_dedup, "snapshot")
+    matches = match_lines(documents(list(enumerate([*lines, lines[150][:-1]]))), every_link=False)
+    assert_same_rows(matches.repeats().select("row_id", "original.row_id"), [(300, 150)])
+    assert max(table.count for table in stored) < 30 * len(lines)
+
+
+def test_a_sweep_over_periodic_text_ends_after_one_period(spark):
+    # A made-up line that repeats two words.
+    columns = ["id AS line_hash", "repeat('so on ', 1000) AS line", "6000 AS length", "id AS rank"]
+    lines = spark.range(1).selectExpr(*columns)
+    assert sum(windows.count() for windows, _ in SegmentGrid.fit(lines, 5).sides(lines, lines)) < 300
+
+
+@pytest.mark.parametrize("percent", [5, 25])
+def test_lines_with_edits_up_to_the_limit_share_a_crowd_wherever_the_edits_lie(table, percent):
+    # Made-up lines, some periodic, corrupted on purpose at even steps or at random.
+    rng, pairs = random.Random(percent), []
+    for _ in range(600):
+        length, alphabet = rng.choice([60, 61, 79, 120, 333, 420, 900]), "abcdefghé語😀"
+        base = ("".join(rng.choices(alphabet, k=rng.choice([9, length, length]))) * length)[:length]
+        edits, step = length * percent // 100, rng.randint(1, 100 // percent)
+        even = [(rng.choice([0, length // 2]) * (step % 2) + n * step) % length for n in range(edits)]
+        places = rng.choice([even, [length - 1 - at for at in even], rng.sample(range(length), edits)])
+        changes = rng.choice([[""], ["#"], ["#{}"], ["{}#"], ["", "#", "#{}"]])
+        other = "".join(rng.choice(changes).format(each) if at in places else each for at, each in enumerate(base))
+        pairs.append((base, other))
+    rows = [(n, line, len(line), n) for n, line in enumerate(itertools.chain(*pairs))]
+    lines = table("line_hash bigint, line string, length int, rank int", rows)
+    ((windows, segments),) = SegmentGrid.fit(lines, percent).sides(lines, lines)
+    members = line_dedup._members(line_dedup._stored([line_dedup._hits(windows, segments, percent)]))
+    crowds = dict(members.groupBy("line_hash").agg(F.collect_set("owner")).collect())
+    assert all(set(crowds[2 * n]) & set(crowds[2 * n + 1]) for n in range(len(pairs)))
+
+
+def test_only_texts_that_are_compared_are_shuffled(documents, results_of):
+    # Made-up lines with one opening and very different ends. Only the last is close to another.
+    lines = [prose(3, 200)[:150] + letter * 50 for letter in "abcdefghijkl"]
+    shuffled = results_of(line_dedup, "_needed")
+    assert match_lines(documents(list(enumerate([*lines, lines[0] + "#"])))).links.count() == 1
+    assert sum(texts.count() for texts in shuffled) == 2
+
+
 def test_texts_and_tallies_are_never_gathered_for_a_broadcast(documents, results_of):
     # Made-up lines, each followed by a copy that is corrupted on purpose.
     short, long = prose(5, 30)[:40], prose(6, 90)[:200]
