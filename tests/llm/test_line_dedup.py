@@ -280,6 +280,12 @@ def test_only_texts_that_are_compared_are_shuffled(documents, results_of):
     assert sum(texts.count() for texts in shuffled) == 2
 
 
+def test_a_paragraph_travels_in_few_pieces(spark, results_of):
+    pieces = results_of(SegmentGrid, "_pieces")
+    grid_sides(spark, 100)
+    assert sum(each.count() for each in pieces) <= 3 * 100
+
+
 def test_texts_and_tallies_are_never_gathered_for_a_broadcast(documents, results_of):
     # Made-up lines, each followed by a copy that is corrupted on purpose.
     short, long = prose(5, 30)[:40], prose(6, 90)[:200]
